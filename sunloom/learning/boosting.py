@@ -187,8 +187,9 @@ def _boost(cells: pd.DataFrame, settings: Boosting) -> BoostedModel:
     residuals = means - base
     trees = []
     for _ in range(settings.n_trees):
-        trees.append(grow_tree(points, weights, residuals, settings.max_depth))
-        residuals -= settings.learning_rate * trees[-1].predict(points)
+        tree, fitted = grow_tree(points, weights, residuals, settings.max_depth)
+        trees.append(tree)
+        residuals -= settings.learning_rate * fitted
     return BoostedModel(float(base), settings.learning_rate, trees)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.times import day_number
 from sunloom.learning.boosting import BoostedModel, fit_boosting
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
-from sunloom.measures import CEILINGS
+from sunloom.measures import CEILINGS, doubles
 from sunloom.operators.bounds import apply_bounds, limit_to
 from sunloom.plans.collect import average_sites
 from sunloom.session import run_together
@@ -14,7 +14,7 @@ from sunloom.sources.irradiance import IRRADIANCE_SITES
 from sunloom.storage.day_table import DayTable
 from sunloom.storage.workspace import checkpoint, output_folder
 
-ESTIMATE_COLUMNS = ", ".join(f"{name} double" for name in (*FEATURES, "predicted_mw"))
+ESTIMATE_COLUMNS = doubles([*FEATURES, "predicted_mw"])
 
 _TARGET = ["grid_id", "reading_ts"]
 _FORECAST_SCHEMA = f"grid_id bigint, reading_ts timestamp, payload_id bigint, {ESTIMATE_COLUMNS}"

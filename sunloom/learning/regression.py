@@ -8,7 +8,7 @@ from sunloom.functions.stats import root_mean_square
 from sunloom.functions.times import utc_day
 from sunloom.learning import linear
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
-from sunloom.measures import CEILINGS, GRID, GRID_HOUR
+from sunloom.measures import CEILINGS, GRID, GRID_HOUR, doubles
 from sunloom.operators.bounds import apply_bounds, clip_negative, limit_to
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.skew import attach
@@ -62,7 +62,7 @@ def fit_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
             coefficients = linear.solve_lasso(gram, alpha)
             cost = linear.lasso_cost(gram, coefficients, alpha)
             path.append((alpha, linear.row_count(gram), *coefficients, cost))
-    numbers = ", ".join(f"{name} double" for name in (*linear.COEFFICIENT_NAMES, "objective"))
+    numbers = doubles([*linear.COEFFICIENT_NAMES, "objective"])
     return small_table(spark, path, f"alpha bigint, n_rows bigint, {numbers}")
 
 

@@ -1,5 +1,6 @@
 """One weighted regression tree over a small table of summary points."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,8 @@ class Tree:
         return np.array(self.leaves)[nodes - len(features)]
 
 
-def grow_tree(points: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int) -> Tree:
-    """Fit the targets by least squares. ``points`` has one column of bin numbers per feature."""
+def grow_tree(points: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int) -> tuple[Tree, np.ndarray]:
+    """The least-squares tree and its fitted values. ``points`` has one column of bin numbers per feature."""
     n_points, n_features = points.shape
     n_bins = points.max() + 1
     sums = weights * targets
@@ -36,14 +37,14 @@ def grow_tree(points: np.ndarray, weights: np.ndarray, targets: np.ndarray, dept
         shape = (2**level, n_features, n_bins)
         places = (nodes[:, None] * (n_features * n_bins) + slots).ravel()
         histograms = [
-            np.bincount(places, amounts.repeat(n_features), np.prod(shape)).reshape(shape)
+            np.bincount(places, amounts.repeat(n_features), math.prod(shape)).reshape(shape)
             for amounts in (weights, sums)
         ]
         features, thresholds, gains = _best_splits(*histograms)
         splits.append((features, thresholds, gains))
         nodes = 2 * nodes + (points[np.arange(n_points), features[nodes]] > thresholds[nodes])
     leaves = np.bincount(nodes, sums, 2**depth) / np.maximum(np.bincount(nodes, weights, 2**depth), 1)
-    return Tree(*(np.concatenate(part).tolist() for part in zip(*splits)), leaves.tolist())
+    return Tree(*(np.concatenate(part).tolist() for part in zip(*splits)), leaves.tolist()), leaves[nodes]
 
 
 def _best_splits(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

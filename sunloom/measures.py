@@ -4,6 +4,8 @@ Power is in MW and irradiance in W/m². A grid has one national generation serie
 and some regions.
 """
 
+from collections.abc import Iterable
+
 SOLAR = "solar_production_mw"
 GHI = "ghi"
 DNI = "dni"
@@ -38,4 +40,10 @@ GRID = ["grid_id"]
 GRID_HOUR = ["grid_id", "hour_ts"]
 GRID_DAY = ["grid_id", "utc_day"]
 REGION = ["grid_id", "region_name"]
+REGION_HOUR = [*REGION, "hour_ts"]
 PARK = ["grid_id", "park_id"]
+
+
+def doubles(names: Iterable[str]) -> str:
+    """The DDL of columns of type double."""
+    return ", ".join(f"{name} double" for name in names)

@@ -73,22 +73,23 @@ def reach_of_changes(
 ) -> DataFrame:
     """Per series with ``changed`` hours, the span ``from_ts`` to ``until_ts`` in which filled values may move.
 
-    ``hourly`` already holds the changes. They reach back to the known value before them, and forward
-    to the known value after them or else to the end of the series.
+    ``hourly`` already holds the changes, which add hours and values but remove none. A new value
+    reaches back to the known value before it, and forward to the next one or else to the end of the
+    series. A new hour at either end also brings in the hours up to its neighbour.
     """
-    hour = F.col("hour_ts")
-    spans = changed.groupBy(*keys).agg(F.min(hour).alias("from_ts"), F.max(hour).alias("until_ts"))
-    earlier, later = hour < F.col("from_ts"), hour > F.col("until_ts")
-    known_before = [F.max(F.when(earlier & F.isnotnull(name), hour)) for name in measures]
-    known_after = [F.coalesce(F.min(F.when(later & F.isnotnull(name), hour)), F.max(hour)) for name in measures]
-    return (
-        hourly.join(spans, list(keys))
-        .groupBy(*keys)
-        .agg(
-            F.least(F.min("from_ts"), F.max(F.when(earlier, hour)), *known_before).alias("from_ts"),
-            F.greatest(F.max("until_ts"), *known_after).alias("until_ts"),
-        )
+    spans = changed.groupBy(*keys).agg(
+        F.min("hour_ts").alias("from_ts"),
+        F.max("hour_ts").alias("until_ts"),
+        *(F.expr(f"count(`{name}`) > 0 AS `_has_{name}`") for name in measures),
     )
+    before = "max(hour_ts) FILTER (WHERE hour_ts < from_ts AND `{}` IS NOT NULL)".format
+    after = "min(hour_ts) FILTER (WHERE hour_ts > until_ts AND `{}` IS NOT NULL)".format
+    starts, ends = ["min(from_ts)", before("hour_ts")], ["max(until_ts)", after("hour_ts")]
+    for name in measures:
+        starts.append(f"if(any(`_has_{name}`), {before(name)}, NULL)")
+        ends.append(f"if(any(`_has_{name}`), coalesce({after(name)}, max(hour_ts)), NULL)")
+    reach = [F.least(*map(F.expr, starts)).alias("from_ts"), F.greatest(*map(F.expr, ends)).alias("until_ts")]
+    return hourly.join(spans, list(keys)).groupBy(*keys).agg(*reach)
 
 
 def fill_hours_within(spanned: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-
-from sunloom.functions.numbers import finite
+from pyspark.sql import functions as F
 
 
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinities into null, before they poison a mean or a sum."""
-    return rows.withColumns({name: finite(name) for name in columns})
+    return rows.withColumns({name: F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)") for name in columns})
 
 
 def drop_incomplete(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -14,16 +14,21 @@ from sunloom.operators.duplicates import collapse_mean
 from sunloom.operators.missing import drop_incomplete
 
 
+def with_hour(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, with the start of their hour as ``hour_ts``."""
+    return drop_incomplete(readings, ["reading_ts"]).withColumn("hour_ts", floor_hour("reading_ts"))
+
+
 def hourly_mean(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The plain mean of each hour's ``n_rows`` rows, labelled by the hour's start, ``hour_ts``."""
-    return (
-        drop_incomplete(readings, [*keys, "reading_ts"])
-        .groupBy(*keys, floor_hour("reading_ts").alias("hour_ts"))
-        .agg(*(F.avg(name).alias(name) for name in measures), F.count("*").alias("n_rows"))
-    )
+    """The plain mean of each hour's ``n_rows`` rows."""
+    return collapse_mean(with_hour(readings), [*keys, "hour_ts"], measures)
 
 
 def hourly_mean_of_instants(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Average per instant and then per hour, so that each of the ``n_instants`` weighs the same."""
+    """Average per instant and then per hour, so that the hour's ``n_instants`` weigh the same.
+
+    An instant that is sent ten times would otherwise dominate the ``n_rows`` rows of its hour.
+    """
     instants = collapse_mean(readings, [*keys, "reading_ts"], measures)
-    return hourly_mean(instants, keys, measures).withColumnRenamed("n_rows", "n_instants")
+    counts = [F.count("*").alias("n_instants"), F.sum("n_rows").alias("n_rows")]
+    return with_hour(instants).groupBy(*keys, "hour_ts").agg(*(F.avg(name).alias(name) for name in measures), *counts)

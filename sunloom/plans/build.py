@@ -7,11 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloom.measures import GRID, IRRADIANCE, SOLAR
 from sunloom.operators.periods import Period
-from sunloom.operators.resample import hourly_mean
+from sunloom.operators.resample import with_hour
 from sunloom.plans.collect import average_sites
-from sunloom.plans.hourly import join_and_report, national_totals
+from sunloom.plans.hourly import align_sources, filled_regions, join_and_report
 from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
@@ -46,7 +45,7 @@ def build_hourly_dataset(
 
     intake_dir = f"{output_dir}/intake_{period.label}"
     intakes = run_together(spark, *(partial(source.take_in, spark, data_dir, intake_dir) for source in SOURCES))
-    hourly, measures = join_and_report(_source_hours(period, *(intake.accepted for intake in intakes)))
+    hourly, measures = join_and_report(_align(period, *(intake.accepted for intake in intakes)))
 
     dataset = f"{output_dir}/hourly_{period.label}.{output_format}"
     publish(hourly, dataset, output_format)
@@ -60,13 +59,10 @@ def build_hourly_dataset(
     return read_published(spark, dataset, output_format)
 
 
-def _source_hours(
-    period: Period, generation: DataFrame, site_readings: DataFrame, regional: DataFrame
-) -> dict[str, DataFrame]:
-    irradiance = average_sites(period.restrict(site_readings, "reading_ts"))
-    return {
-        "generation": hourly_mean(period.restrict(generation, "reading_ts"), GRID, [SOLAR]),
-        "irradiance": hourly_mean(irradiance, GRID, IRRADIANCE),
+def _align(period: Period, generation: DataFrame, site_readings: DataFrame, regional: DataFrame) -> DataFrame:
+    return align_sources(
+        with_hour(period.restrict(generation, "reading_ts")),
+        with_hour(average_sites(period.restrict(site_readings, "reading_ts"))),
         # Regions are cut last, because readings outside the period still anchor interpolation.
-        "regional": period.restrict(national_totals(regional), "hour_ts"),
-    }
+        period.restrict(filled_regions(regional), "hour_ts"),
+    )

@@ -9,7 +9,6 @@ times. Cleaning comes last because the ceilings are national, and the nulls it m
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 from sunloom.measures import (
     CEILINGS,
-    CONSUMPTION,
-    GRID,
     GRID_HOUR,
     IRRADIANCE,
     MEASURES,
@@ -30,9 +27,10 @@ from sunloom.measures import (
     SOLAR_TYPE,
     SOURCE_MEASURES,
 )
-from sunloom.operators.bounds import apply_bounds, null_above
+from sunloom.operators.bounds import apply_bounds
+from sunloom.operators.duplicates import collapse_mean
 from sunloom.operators.interpolate import fill_hours
-from sunloom.operators.resample import hourly_mean, hourly_mean_of_instants
+from sunloom.operators.resample import hourly_mean_of_instants, with_hour
 from sunloom.operators.reshape import stack
 from sunloom.session import run_together
 from sunloom.sources.tables import FEEDS, GENERATION_READINGS, IRRADIANCE_READINGS, REGIONAL_READINGS
@@ -64,58 +62,62 @@ def region_hours(regional: DataFrame) -> DataFrame:
     return hourly_mean_of_instants(regional, REGION, REGION_MEASURES)
 
 
-def sum_regions(filled: DataFrame) -> DataFrame:
-    """Add up hourly regions per grid. A region without a value adds nothing, so no values sum to 0."""
-    return filled.groupBy(*GRID_HOUR).agg(
-        F.coalesce(F.sum(SOLAR), F.lit(0.0)).alias(REGIONAL_SOLAR),
-        F.coalesce(F.sum(CONSUMPTION), F.lit(0.0)).alias(CONSUMPTION),
-        F.count("*").alias("n_regions"),
-    )
+def filled_regions(regional: DataFrame) -> DataFrame:
+    """Each region's unbroken hourly series, from raw readings."""
+    return fill_hours(region_hours(regional), REGION, REGION_MEASURES)
 
 
-def national_totals(regional: DataFrame) -> DataFrame:
-    """Hourly totals per grid from raw regional readings: resample, fill, then sum."""
-    return sum_regions(fill_hours(region_hours(regional), REGION, REGION_MEASURES))
+def sum_regions(filled: DataFrame) -> DataFrame:
+    """Add up hourly regions per grid. A region without a value adds nothing, so no values sum to 0."""
+    sums = [F.sum(measure).alias(measure) for measure in SOURCE_MEASURES["regional"]]
+    return _contributions(filled).groupBy(*GRID_HOUR).agg(*sums, F.count("*").alias("n_regions"))
 
 
-def feed_hours(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The uncleaned hourly series of each of the three feeds."""
-    return {
-        "generation": hourly_mean(solar_readings(GENERATION_READINGS.read(spark, data_dir)), GRID, [SOLAR]),
-        "irradiance": hourly_mean_of_instants(IRRADIANCE_READINGS.read(spark, data_dir), GRID, IRRADIANCE),
-        "regional": national_totals(REGIONAL_READINGS.read(spark, data_dir)),
-    }
+def _contributions(filled: DataFrame) -> DataFrame:
+    return filled.fillna(0.0, list(REGION_MEASURES)).withColumnRenamed(SOLAR, REGIONAL_SOLAR)
 
 
-def align_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Every grid and hour that any source has, with the six measures and a flag ``has_<source>`` each.
+def align_sources(generation: DataFrame, irradiance: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every grid and hour that any source has, with the six measures uncleaned and flags ``has_<source>``.
 
-    Stacking and grouping does a three-way full outer join in a single step.
+    Each input may have many rows per grid and ``hour_ts``: those of generation and irradiance are
+    averaged, and the filled regions are summed. Stacking them lets one shuffle do the work of three
+    aggregations and a full outer join.
     """
+    sources = {"generation": generation, "irradiance": irradiance, "regional": _contributions(regions)}
     stacked = stack(
-        hourly.select(*GRID_HOUR, *SOURCE_MEASURES[source], F.lit(True).alias(f"has_{source}"))
-        for source, hourly in sources.items()
+        rows.selectExpr(*GRID_HOUR, *SOURCE_MEASURES[source], f"true AS has_{source}")
+        for source, rows in sources.items()
     )
     return stacked.groupBy(*GRID_HOUR).agg(
-        *(F.max(measure).alias(measure) for measure in MEASURES),
-        *((F.count(f"has_{source}") > 0).alias(f"has_{source}") for source in SOURCE_MEASURES),
+        *(F.avg(measure).alias(measure) for measure in (SOLAR, *IRRADIANCE)),
+        *(F.sum(measure).alias(measure) for measure in SOURCE_MEASURES["regional"]),
+        *(F.isnotnull(F.max(f"has_{source}")).alias(f"has_{source}") for source in sources),
     )
 
 
+def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``align_sources`` for the three feeds."""
+    generation = solar_readings(GENERATION_READINGS.read(spark, data_dir))
+    irradiance = collapse_mean(IRRADIANCE_READINGS.read(spark, data_dir), ["grid_id", "reading_ts"], IRRADIANCE)
+    regions = filled_regions(REGIONAL_READINGS.read(spark, data_dir))
+    return align_sources(with_hour(generation), with_hour(irradiance), regions)
+
+
 def join_sources(aligned: DataFrame) -> DataFrame:
     """The cleaned hours that all three sources have, even where measures are null."""
     return apply_bounds(aligned.where(IN_ALL_SOURCES).select(*GRID_HOUR, *MEASURES))
 
 
-def join_and_report(sources: Mapping[str, DataFrame]) -> tuple[DataFrame, list[MeasureReport]]:
+def join_and_report(aligned: DataFrame) -> tuple[DataFrame, list[MeasureReport]]:
     """Build the hourly table, counting in the same pass what cleaning changes and what is null."""
-    counts = {}
+    conditions = {}
     for measure, ceiling in CEILINGS.items():
-        value = F.col(measure)
-        counts[f"n_negative_{measure}"] = F.count_if(value < 0)
-        counts[f"n_above_{measure}"] = F.count_if(value > ceiling)
-        counts[f"n_null_{measure}"] = F.count_if(F.expr(IN_ALL_SOURCES) & null_above(value, ceiling).isNull())
-    aligned, found = checkpoint_and_measure(align_sources(sources), **counts)
+        conditions[f"n_negative_{measure}"] = f"{measure} < 0"
+        conditions[f"n_above_{measure}"] = f"{measure} > {ceiling}"
+        conditions[f"n_null_{measure}"] = f"{IN_ALL_SOURCES} AND ({measure} IS NULL OR {measure} > {ceiling})"
+    counts = {name: F.count_if(F.expr(condition)) for name, condition in conditions.items()}
+    aligned, found = checkpoint_and_measure(aligned, **counts)
 
     reports = []
     for source, measures in SOURCE_MEASURES.items():
@@ -130,10 +132,10 @@ def join_and_report(sources: Mapping[str, DataFrame]) -> tuple[DataFrame, list[M
 def unified_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the three feeds on UTC hours, then clean and join them into one hourly table per grid."""
     run_together(spark, *(partial(feed.check, spark, data_dir) for feed in FEEDS.values()))
-    hourly, _ = join_and_report(feed_hours(spark, data_dir))
+    hourly, _ = join_and_report(align_feeds(spark, data_dir))
     return hourly
 
 
 def outer_join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every hour that any feed has, and show which feeds have it."""
-    return apply_bounds(align_sources(feed_hours(spark, data_dir)))
+    return apply_bounds(align_feeds(spark, data_dir))

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import NEGLIGIBLE
-from sunloom.functions.times import add_hours, floor_hour
-from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, REGION, REGION_MEASURES, REGIONAL_SOLAR, SOLAR
+from sunloom.functions.times import add_hours
+from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, REGION, REGION_HOUR, REGION_MEASURES, REGIONAL_SOLAR, doubles
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
+from sunloom.operators.resample import with_hour
 from sunloom.operators.skew import attach
 from sunloom.plans.hourly import region_hours, sum_regions
 from sunloom.sources.tables import REGIONAL_READINGS
 from sunloom.storage.day_table import DayTable
-from sunloom.storage.workspace import checkpoint, output_folder
+from sunloom.storage.workspace import output_folder
 
 ON_TIME_HOURS = 2
-REGION_HOUR = [*REGION, "hour_ts"]
 
-REGION_HOURS_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp, {SOLAR} double, {CONSUMPTION} double"
+_REGION_HOURS_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp, {doubles(REGION_MEASURES)}"
 _TOTALS_SCHEMA = f"grid_id bigint, hour_ts timestamp, {REGIONAL_SOLAR} double, {CONSUMPTION} double, n_regions bigint"
 
 
@@ -36,7 +36,7 @@ class TotalsStore:
     """Hourly totals per grid, kept beside the unfilled region hours that they are made from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.region_hours = DayTable(spark, f"{folder}/region_hours", REGION_HOURS_SCHEMA, "hour_ts")
+        self.region_hours = DayTable(spark, f"{folder}/region_hours", _REGION_HOURS_SCHEMA, "hour_ts")
         self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, "hour_ts")
 
     def load(self, readings: DataFrame) -> None:
@@ -50,13 +50,11 @@ class TotalsStore:
         The touched hours are recomputed from the readings rather than adjusted, so applying the same
         rows again, whole or after a stop, is harmless.
         """
-        hour = floor_hour("reading_ts")
-        touched = late.select(*REGION, hour.alias("hour_ts")).distinct()
-        changed = checkpoint(region_hours(attach(readings.withColumn("hour_ts", hour), touched, REGION_HOUR)))
-        self.region_hours.upsert(changed, REGION_HOUR)
-
-        before, after = self.totals.stored_beside(revised_totals(self.region_hours.read(), changed))
-        self.totals.upsert(after, GRID_HOUR)
+        touched = with_hour(late).select(*REGION_HOUR).distinct()
+        hours = region_hours(attach(with_hour(readings), touched, REGION_HOUR))
+        changed = self.region_hours.upsert(hours, REGION_HOUR)
+        before = self.totals.read()
+        after = self.totals.upsert(revised_totals(self.region_hours.read(), changed), GRID_HOUR)
         return _moved(before, after)
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from sunloom.measures import CONSUMPTION, IRRADIANCE, PARK, REGION, REGION_MEASURES, SOLAR
 from sunloom.operators.duplicates import collapse_by_type, collapse_mean, later_occurrences
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.interpolate import fill_hours
 from sunloom.operators.skew import attach
-from sunloom.plans.hourly import national_totals, region_hours
+from sunloom.plans.hourly import filled_regions, region_hours, sum_regions
 from sunloom.sources.tables import IRRADIANCE_READINGS, REGIONAL_READINGS
 from sunloom.storage.workspace import output_folder, save_table
 
@@ -42,12 +41,12 @@ def site_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring irregular, repeating regional readings to one value per region and hour."""
-    return region_hours(REGIONAL_READINGS.read(spark, data_dir))
+    return region_hours(REGIONAL_READINGS.read(spark, data_dir)).drop("n_rows")
 
 
 def interpolate_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each region an unbroken hourly series, marking the hours and values that were filled in."""
-    return fill_hours(resample_hourly(spark, data_dir), REGION, REGION_MEASURES).select(
+    return filled_regions(REGIONAL_READINGS.read(spark, data_dir)).select(
         *REGION,
         "hour_ts",
         *REGION_MEASURES,
@@ -59,7 +58,7 @@ def interpolate_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the regularised regions into hourly solar output and consumption per grid, uncleaned."""
-    return national_totals(REGIONAL_READINGS.read(spark, data_dir))
+    return sum_regions(filled_regions(REGIONAL_READINGS.read(spark, data_dir)))
 
 
 def compact_regional_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from sunloom.operators.periods import Period
 from sunloom.operators.resample import hourly_mean
 from sunloom.operators.skew import attach
 from sunloom.plans.collect import average_sites
-from sunloom.plans.hourly import national_totals
+from sunloom.plans.hourly import filled_regions, sum_regions
 from sunloom.plans.requests import GRID_PERIOD, OK, is_ok, read_runs
 from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
@@ -51,7 +51,7 @@ def run_requested_builds(spark: SparkSession, data_dir: str, output_dir: str | N
     generation, irradiance, regional = run_together(spark, generation_hours, irradiance_hours, regional_readings)
     datasets, runs = run_together(
         spark,
-        lambda: checkpoint(_join_periods(generation, irradiance, national_totals(regional))),
+        lambda: checkpoint(_join_periods(generation, irradiance, sum_regions(filled_regions(regional)))),
         lambda: checkpoint(_with_source_status(runs, generation, irradiance, regional)),
     )
     run_together(spark, *(partial(_publish, datasets, runs, output_dir, name) for name in FORMATS))

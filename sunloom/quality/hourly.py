@@ -10,7 +10,7 @@ from sunloom.measures import CEILINGS, GRID, MEASURES, REGION, REGIONAL_SOLAR, S
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.ranges import expand_range
 from sunloom.operators.reshape import aggregate_each, stack
-from sunloom.plans.hourly import IN_ALL_SOURCES, feed_hours, solar_readings
+from sunloom.plans.hourly import IN_ALL_SOURCES, align_feeds, solar_readings
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY
 
 
@@ -20,15 +20,13 @@ def count_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     def counts(source: str, measure: str) -> list[Column]:
         return [
             F.lit(source).alias("source"),
-            F.count("*").alias("n_hours"),
+            F.count_if(f"has_{source}").alias("n_hours"),
             F.count_if(F.col(measure) < -NOISE).alias("n_negative"),
             F.count_if(F.col(measure) > CEILINGS[measure] + NOISE).alias("n_above"),
         ]
 
-    return stack(
-        aggregate_each(hours, GRID, {measure: counts(source, measure) for measure in SOURCE_MEASURES[source]})
-        for source, hours in feed_hours(spark, data_dir).items()
-    )
+    columns = {measure: counts(source, measure) for source, measures in SOURCE_MEASURES.items() for measure in measures}
+    return aggregate_each(align_feeds(spark, data_dir), GRID, columns).where("n_hours > 0")
 
 
 def count_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

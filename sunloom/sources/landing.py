@@ -25,6 +25,8 @@ from sunloom.storage.workspace import checkpoint, output_folder
 # Listing and opening more loose files than this would cost far more than parsing them.
 MAX_RESTORED_FILES = 20_000
 PART_LINES = 20_000
+# A delimited file larger than this is shared among tasks.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -60,12 +62,27 @@ def read_archived(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``table`` for all files under a folder. A JSON file may span many lines."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{_suffix(table)}"}
-    if _holds_lines(table):
-        rows = _number_lines(spark.read.text(folder, lineSep="\n", **options), table)
-    else:
-        documents = spark.read.text(folder, wholetext=True, **options)
-        rows = documents.select(*_parse_name("_metadata.file_name", table), F.col("value").alias("body"))
-    return rows.select(*table.columns)
+    # Left alone, Spark gives a task 32 files however tiny they are, and each task writes its own output.
+    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // WHOLE_FILE_BYTES)
+    files = spark.read.text(folder, wholetext=True, **options)
+    fields = _parse_name("_metadata.file_name", table)
+    if not _holds_lines(table):
+        return files.select(*fields, F.col("value").alias("body")).coalesce(n_tasks)
+
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    rows = (
+        files.where(is_small)
+        .select(*fields, "value")
+        .coalesce(n_tasks)
+        .select("*", F.posexplode(lines).alias("place", "line_text"))
+        .withColumn("line_no", F.expr("line_no + place"))
+        .select(*table.columns)
+    )
+    if files.where(~is_small).isEmpty():
+        return rows
+    large = spark.read.text(folder, lineSep="\n", **options).where(~is_small)
+    return rows.unionByName(_number_lines(large, table).select(*table.columns))
 
 
 def _number_lines(text: DataFrame, table: Table) -> DataFrame:

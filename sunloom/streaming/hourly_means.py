@@ -1,48 +1,23 @@
 """Hourly means of per-instant means, kept exact while readings keep coming."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sunloom.functions.times import floor_hour
-from sunloom.streaming.job import StreamJob
+from sunloom.operators.resample import hourly_mean_of_instants, with_hour
+from sunloom.storage.day_table import DayTable
 
 
-class HourlyMeans:
-    """A log of sums and counts per series and instant, from which touched hours are recomputed.
+def revise_hours(
+    log: DayTable, batch: DataFrame, batch_id: int, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Add a batch to the log of readings, once, and resample the hours of the series that it touches.
 
-    A later reading can change the weight of every instant in its hour, so hourly sums wouldn't do.
-    ``keys`` maps the series' columns to their types.
+    A later reading can change the weight of every instant in its hour, so running sums per hour would
+    not do. Only the days of the batch are read, and only the touched hours are aggregated.
     """
-
-    def __init__(self, job: StreamJob, keys: Mapping[str, str], measures: Sequence[str]):
-        self.keys = list(keys)
-        self.measures = measures
-        columns = [f"{name} {kind}" for name, kind in keys.items()]
-        columns += [f"sum_{name} double, n_{name} bigint" for name in measures]
-        self.log = job.table("instants", f"reading_ts timestamp, n_rows bigint, {', '.join(columns)}", "reading_ts")
-
-    def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch, once, and return the hours that it touches with their means and ``n_rows``."""
-        instant, hour = [*self.keys, "reading_ts"], [*self.keys, "hour_ts"]
-        partials = readings.groupBy(*instant).agg(
-            F.count("*").alias("n_rows"),
-            *(F.sum(name).alias(f"sum_{name}") for name in self.measures),
-            *(F.count(name).alias(f"n_{name}") for name in self.measures),
-        )
-        change = self.log.append(partials, batch_id)
-
-        hour_ts = floor_hour("reading_ts").alias("hour_ts")
-        touched = self.log.read_change(change).select(*self.keys, hour_ts).distinct()
-        means = [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(name) for name in self.measures]
-        n_rows = F.sum("n_rows").alias("n_rows")
-        return (
-            self.log.read(change.written_days())
-            .select("*", hour_ts)
-            .join(touched, hour, "left_semi")
-            .groupBy(*instant)
-            .agg(*means, n_rows)
-            .groupBy(*self.keys, hour_ts)
-            .agg(*(F.avg(name).alias(name) for name in self.measures), n_rows)
-        )
+    change = log.append(batch, batch_id)
+    hour = [*keys, "hour_ts"]
+    touched = with_hour(log.read_change(change)).select(*hour).distinct()
+    readings = with_hour(log.read(change.written_days())).join(touched, hour, "left_semi")
+    return hourly_mean_of_instants(readings, keys, measures)

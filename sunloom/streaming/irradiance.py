@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from sunloom.learning.boosting import BoostedModel
 from sunloom.learning.forecast import ESTIMATE_COLUMNS, estimate_output, save_history_model
-from sunloom.measures import CEILINGS, GRID_HOUR, IRRADIANCE
+from sunloom.measures import CEILINGS, GRID, GRID_HOUR, IRRADIANCE, doubles
 from sunloom.operators.missing import drop_incomplete
 from sunloom.sources.tables import IRRADIANCE_READINGS, SOLAR_PARKS
 from sunloom.storage.workspace import output_folder
-from sunloom.streaming.hourly_means import HourlyMeans
+from sunloom.streaming.hourly_means import revise_hours
 from sunloom.streaming.job import StreamJob
 
 _ALERT_SCHEMA = """
     reading_id bigint, measure string, kind string, observed double, grid_id bigint, park_id bigint,
     reading_ts timestamp, latitude double, longitude double, received_at timestamp
 """
+_READING_SCHEMA = f"grid_id bigint, reading_ts timestamp, {doubles(IRRADIANCE)}"
 
 
 class BoundsAlertStream(StreamJob):
@@ -56,14 +57,15 @@ class ScoringStream(StreamJob):
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.model = BoostedModel.load(spark, model_dir)
-        self.means = HourlyMeans(self, {"grid_id": "bigint"}, IRRADIANCE)
+        self.readings = self.table("readings", _READING_SCHEMA, "reading_ts")
         self.estimates = self.table("estimates", f"grid_id bigint, hour_ts timestamp, {ESTIMATE_COLUMNS}", "hour_ts")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return drop_incomplete(readings, ["reading_ts"]).select("grid_id", "reading_ts", *IRRADIANCE)
+        return drop_incomplete(readings, ["reading_ts"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.estimates.upsert(estimate_output(self.means.absorb(batch, batch_id), self.model), GRID_HOUR)
+        hours = revise_hours(self.readings, batch, batch_id, GRID, IRRADIANCE)
+        self.estimates.upsert(estimate_output(hours, self.model), GRID_HOUR)
 
     def result(self) -> DataFrame:
         return self.estimates.read()

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import add_hours
-from sunloom.measures import REGION_MEASURES
-from sunloom.plans.late import REGION_HOUR, REGION_HOURS_SCHEMA
+from sunloom.measures import REGION, REGION_HOUR, REGION_MEASURES, doubles
 from sunloom.session import run_together
 from sunloom.sources.tables import REGIONAL_READINGS
-from sunloom.streaming.hourly_means import HourlyMeans
+from sunloom.streaming.hourly_means import revise_hours
 from sunloom.streaming.job import StreamJob
 
 MAX_DELAY_HOURS = 24
 
+_ACCEPTED_SCHEMA = f"grid_id bigint, region_name string, reading_ts timestamp, {doubles(REGION_MEASURES)}"
+_HOURLY_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp, {doubles(REGION_MEASURES)}, n_rows bigint"
+
 
 class RegionalHourlyStream(StreamJob):
     """Keeps ``hourly`` values per region, neither filled nor cleaned; unusable rows go to ``diverted``.
@@ -24,8 +26,8 @@ class RegionalHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.means = HourlyMeans(self, {"grid_id": "bigint", "region_name": "string"}, REGION_MEASURES)
-        self.hourly = self.table("hourly", f"{REGION_HOURS_SCHEMA}, n_rows bigint", "hour_ts")
+        self.accepted = self.table("accepted", _ACCEPTED_SCHEMA, "reading_ts")
+        self.hourly = self.table("hourly", _HOURLY_SCHEMA, "hour_ts")
         self.diverted = self.table("diverted", f"{REGIONAL_READINGS.schema}, reason string", "received_at")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -38,11 +40,11 @@ class RegionalHourlyStream(StreamJob):
         return readings.withColumn("reason", reason)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self.diverted.append(batch.where(F.isnotnull("reason")), batch_id),
-            lambda: self.hourly.upsert(self.means.absorb(batch.where(F.isnull("reason")), batch_id), REGION_HOUR),
-        )
+        def resample() -> None:
+            hours = revise_hours(self.accepted, batch.where("reason IS NULL"), batch_id, REGION, REGION_MEASURES)
+            self.hourly.upsert(hours, REGION_HOUR)
+
+        run_together(self.spark, resample, lambda: self.diverted.append(batch.where("reason IS NOT NULL"), batch_id))
 
     def result(self) -> DataFrame:
         return self.hourly.read()

@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import floor_hour
-from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, IRRADIANCE, REGION, REGION_MEASURES, SOLAR
+from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, IRRADIANCE, REGION, REGION_MEASURES, SOLAR, doubles
 from sunloom.operators.interpolate import fill_hours_within, reach_of_changes
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
-from sunloom.plans.hourly import align_sources, join_sources, solar_readings, sum_regions
+from sunloom.plans.hourly import align_sources, join_sources, solar_readings
 from sunloom.plans.late import grid_spans
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY
-from sunloom.streaming.hourly_means import HourlyMeans
+from sunloom.streaming.hourly_means import revise_hours
 from sunloom.streaming.job import StreamJob
 
 # Generation and irradiance are series without a region, under the empty name.
-_SERIES = {"source": "string", "grid_id": "bigint", "region_name": "string"}
+_SERIES = ["source", *REGION]
 _MEASURES = (SOLAR, *IRRADIANCE, CONSUMPTION)
-_SERIES_HOURS_SCHEMA = ", ".join(
-    f"{name} {kind}" for name, kind in {**_SERIES, "hour_ts": "timestamp", **dict.fromkeys(_MEASURES, "double")}.items()
-)
+_COLUMNS = f"source string, grid_id bigint, region_name string, {doubles(_MEASURES)}"
 _IS_REGIONAL = "source = 'regional'"
 
 
@@ -35,8 +33,8 @@ class UnifiedHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.means = HourlyMeans(self, _SERIES, _MEASURES)
-        self.series_hours = self.table("series_hours", _SERIES_HOURS_SCHEMA, "hour_ts")
+        self.readings = self.table("readings", f"reading_ts timestamp, {_COLUMNS}", "reading_ts")
+        self.series_hours = self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts")
         self.hourly = self.table("hourly", HOURLY_HISTORY.schema, "hour_ts")
 
     def prepare(self, generation: DataFrame, irradiance: DataFrame, regional: DataFrame) -> DataFrame:
@@ -51,16 +49,17 @@ class UnifiedHourlyStream(StreamJob):
         return drop_incomplete(readings, [*_SERIES, "reading_ts"]).select(*_SERIES, "reading_ts", *_MEASURES)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.series_hours.upsert(self.means.absorb(batch, batch_id), [*_SERIES, "hour_ts"])
+        hours = revise_hours(self.readings, batch, batch_id, _SERIES, _MEASURES)
+        changed = self.series_hours.upsert(hours, [*_SERIES, "hour_ts"])
         stored = self.series_hours.read()
         spanned = attach(stored, _affected_spans(stored, changed), GRID)
         inside = spanned.where("hour_ts BETWEEN from_ts AND until_ts")
-        sources = {
-            "generation": inside.where("source = 'generation'"),
-            "irradiance": inside.where("source = 'irradiance'"),
-            "regional": sum_regions(fill_hours_within(spanned.where(_IS_REGIONAL), REGION, REGION_MEASURES)),
-        }
-        self.hourly.upsert(join_sources(align_sources(sources)), GRID_HOUR)
+        aligned = align_sources(
+            inside.where("source = 'generation'"),
+            inside.where("source = 'irradiance'"),
+            fill_hours_within(spanned.where(_IS_REGIONAL), REGION, REGION_MEASURES),
+        )
+        self.hourly.upsert(join_sources(aligned), GRID_HOUR)
 
     def result(self) -> DataFrame:
         return self.hourly.read()
