@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from sunloom.learning import evaluation, forecast, regression, robust, training
-from sunloom.plans import build, collect, energy, history, hourly, late, requests, series, serve
+from sunloom.plans import build, collect, direct_normal, energy, history, hourly, late, requests, series, serve
 from sunloom.profiling import datasets, lag, sketches
 from sunloom.profiling import history as history_profile
 from sunloom.quality import exports, landed, parks, regions
@@ -39,6 +39,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         series.interpolate_time,
         series.national_sum,
         series.compact_regional_series,
+        direct_normal.convert_direct_normal,
     ),
     "Building": (
         hourly.unified_hourly,
@@ -64,6 +65,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Auditing": (
         landed.validate_landed_sources,
+        landed.summarise_quarantine,
         landed.check_time_range,
         landed.payload_disagreements,
         landed.forecast_archive_error,
@@ -71,6 +73,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         exports.count_null_tokens,
         exports.utc_offset_audit,
         regions.overcount_audit,
+        regions.interpolated_share,
         regions.find_series_gaps,
         regions.reading_cadence,
         regions.interpolation_backtest,
@@ -78,6 +81,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         parks.match_parks_to_sites,
         parks.park_representativeness,
         parks.irradiance_closure_check,
+        parks.find_masked_outliers,
+        hourly_quality.validate_feeds,
         hourly_quality.count_out_of_bounds,
         hourly_quality.count_nulls,
         hourly_quality.join_coverage,
@@ -106,6 +111,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         training.train_test_split,
         training.train_production_model,
         training.fit_boosting_per_grid,
+        training.model_error_by_hour,
         training.irradiance_feature_importance,
         regression.fit_ridge_per_grid,
         regression.fit_lasso_path,

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for ``withColumn``, in a form that later steps cannot duplicate.
+
+    Catalyst pushes a filter through a projection by copying in the expression behind every column it
+    mentions, which would parse the same text half a dozen times. It cannot do that to a generator.
+    """
+    return F.explode(F.array(value))

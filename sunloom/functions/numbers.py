@@ -19,7 +19,8 @@ NEGLIGIBLE = 1e-6
 NULL_TOKENS = ("N/A", "-", "ND", "NA", "NaN", "NULL", "null", "None", "n/a", "")
 
 # An integer, or a number with a decimal point. Spark writes very small doubles like 1.0E-4.
-_NUMBER = r"^ *[+-]?(\d+|(\d+\.\d*|\.\d+)([eE][+-]?\d+)?) *\z"
+# The limits on digits keep it within the range of a double.
+_NUMBER = r"^ *[+-]?(?=\.?\d)\d{0,200}(?:\.\d*(?:[eE](?:-\d+|\+?\d\d?))?)? *\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -58,4 +59,4 @@ def parse_number(text: ColumnOrName) -> Column:
     A bare cast would also take ``NaN``, ``Infinity``, ``12d`` and ``0x1p3`` for numbers.
     """
     text = as_column(text)
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))

@@ -13,9 +13,9 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_PATTERN = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
-_OFFSET_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)"
+DATE_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK_PATTERN = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_OFFSET_PATTERN = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _DATE_WIDTH = len("2025-01-31")
 _MINUTE_WIDTH = len("2025-01-31T09:00")
 
@@ -45,7 +45,7 @@ def written_day(text: ColumnOrName) -> Column:
 
 def written_offset(text: ColumnOrName) -> Column:
     """The offset of a time that ``parse_utc`` reads, like ``+02:00``; null if it has none."""
-    offset = F.regexp_extract(_after_minutes(text), _OFFSET_PATTERN, 1)
+    offset = F.regexp_extract(_after_minutes(text), _OFFSET_PATTERN, 0)
     digits = F.rpad(F.translate(offset, "Z:", "+"), 5, "0")
     return F.when(offset != "", F.concat_ws(":", F.substring(digits, 1, 3), F.substring(digits, 4, 2)))
 

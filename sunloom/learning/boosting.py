@@ -1,37 +1,26 @@
-"""Gradient-boosted trees in a single pass over the data.
+"""Gradient-boosted regression trees in a single pass over the data.
 
-Trees only see binned features, and under squared loss all rows in one cell of that lattice act
-through their count and label total. Spark therefore aggregates any number of rows into cells, and
-boosting on the cells gives the same trees as boosting on the rows. ``GBTRegressor`` would instead
-read every row for each level of each tree, 300 times by default, and fits one model at a time.
-
-The lattice is fixed by the physical ceilings and has under 900,000 cells, which bounds what a task
-ever holds. It owes nothing to the data, so held-out rows cannot leak into a model through its bins.
+MLlib's ``GBTRegressor`` runs a job over its input for each level of each tree, 300 by default, and
+fits one model at a time. Here Spark first reduces the rows to cells. The cells of one model fit in a
+task, so models for any number of grids, folds or weeks are fitted side by side in one stage.
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloom.learning.examples import FEATURES, LABEL
+from sunloom.learning.cells import BIN_WIDTH, LATTICE, bins_of, cell_number
+from sunloom.learning.examples import FEATURES
 from sunloom.learning.trees import Tree, grow_tree
-from sunloom.measures import CEILINGS
-from sunloom.operators.bounds import limit_to
-from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
 from sunloom.session import shuffle_partitions
 from sunloom.storage.files import Folder
 
-BIN_WIDTH = 10.0
-# Per feature: a bin for darkness, bins up to the ceiling, and one for everything above it.
-LATTICE = tuple(math.ceil(CEILINGS[feature] / BIN_WIDTH) + 2 for feature in FEATURES)
-
 _MODEL_FILE = "model.json"
 _LAYOUT = {"features": list(FEATURES), "bin_width": BIN_WIDTH, "lattice": list(LATTICE)}
 
@@ -66,7 +55,7 @@ class BoostedModel:
 
     def predict_cells(self, cells: np.ndarray) -> np.ndarray:
         """The model's output for each cell number."""
-        points = _bins_of(cells)
+        points = bins_of(cells)
         start = np.full(len(points), self.base, dtype=float)
         return sum((self.learning_rate * tree.predict(points) for tree in self.trees), start)
 
@@ -92,7 +81,7 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
-        Folder(spark, folder).write_text(_MODEL_FILE, self.to_json())
+        Folder(spark, folder).replace_text(_MODEL_FILE, self.to_json())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
@@ -100,53 +89,13 @@ class BoostedModel:
         return cls.from_json(Folder(spark, folder).read_text(_MODEL_FILE))
 
 
-def cell_number() -> Column:
-    """The lattice cell in which a row's features lie; null if one of them is null."""
-    number = F.lit(0)
-    for feature, n_bins in zip(FEATURES, LATTICE):
-        number = number * n_bins + F.ceil(limit_to(F.col(feature) / BIN_WIDTH, n_bins - 1))
-    return number.cast("int")
-
-
-def summarise_cells(rows: DataFrame, keys: Sequence[str] = (), learn_from: Column | None = None) -> DataFrame:
-    """Per key and ``cell``, the ``n_rows`` and label ``total`` to learn from.
-
-    Rows outside ``learn_from`` add nothing to either, but their cells are listed so as to be predicted.
-    """
-    label = F.col(LABEL) if learn_from is None else F.when(learn_from, F.col(LABEL))
-    cells = rows.groupBy(*keys, cell_number().alias("cell"))
-    return cells.agg(F.count(label).alias("n_rows"), F.sum(label).alias("total"))
+def fit_boosting(cells: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
+    """Fit one model on cells that were summarised without keys."""
 
+    def fit(lattice: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"model": [_boost(lattice, settings).to_json()]})
 
-def leave_block_out(cells: DataFrame, block: str, blocks: Sequence, use_later: bool) -> DataFrame:
-    """Turn cells summarised per ``block``, such as a fold or week, into training cells for each of ``blocks``.
-
-    A block learns from the blocks before it and, with ``use_later``, those after it. Summaries add up,
-    so no row is read or copied again.
-    """
-    placeholders = cells.select("cell").distinct().withColumn(block, F.explode(F.lit(list(blocks))))
-    by_block = Window.partitionBy("cell").orderBy(block)
-    frames = [by_block.rowsBetween(Window.unboundedPreceding, -1)]
-    if use_later:
-        frames.append(by_block.rowsBetween(1, Window.unboundedFollowing))
-    amounts = ("n_rows", "total")
-    others = {name: sum(F.coalesce(F.sum(name).over(frame), F.lit(0)) for frame in frames) for name in amounts}
-    return (
-        stack([cells, placeholders])
-        .groupBy("cell", block)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns(others)
-        .where(F.col(block).isin(*blocks))
-    )
-
-
-def fit_boosting(rows: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
-    """Fit one model on all rows, whose features and label must be known."""
-
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"model": [_boost(cells, settings).to_json()]})
-
-    fitted = summarise_cells(rows).groupBy().applyInPandas(fit, "model string").first()
+    fitted = cells.groupBy().applyInPandas(fit, "model string").first()
     return BoostedModel.from_json(fitted.model) if fitted else BoostedModel(None, settings.learning_rate, [])
 
 
@@ -155,7 +104,7 @@ def fit_and_predict(
 ) -> DataFrame:
     """Fit a model on ``cells`` for each key and ``variant`` number, and add its ``predicted_mw`` to ``rows``.
 
-    The models are fitted side by side. They predict cells, so the rows themselves never leave the JVM.
+    The models predict cells, so the rows themselves never leave the JVM.
     """
     model_keys = [*keys, "variant"]
 
@@ -179,7 +128,7 @@ def _boost(cells: pd.DataFrame, settings: Boosting) -> BoostedModel:
     cells = cells[cells["n_rows"] > 0].sort_values("cell")
     if cells.empty:
         return BoostedModel(None, settings.learning_rate, [])
-    points = _bins_of(cells["cell"].to_numpy()) * np.isin(FEATURES, settings.features)
+    points = bins_of(cells["cell"].to_numpy()) * np.isin(FEATURES, settings.features)
     weights = cells["n_rows"].to_numpy(dtype=float)
     # Single precision hides the order in which Spark summed, which could otherwise tip a tied split.
     means = (cells["total"].to_numpy() / weights).astype(np.float32).astype(float)
@@ -191,7 +140,3 @@ def _boost(cells: pd.DataFrame, settings: Boosting) -> BoostedModel:
         trees.append(tree)
         residuals -= settings.learning_rate * fitted
     return BoostedModel(float(base), settings.learning_rate, trees)
-
-
-def _bins_of(cells: np.ndarray) -> np.ndarray:
-    return np.column_stack(np.unravel_index(cells.astype(np.intp), LATTICE))

@@ -1,0 +1,79 @@
+"""Reducing any number of training rows to a bounded table of cells.
+
+Trees only see binned features, and under squared loss all rows in one cell of that lattice act
+through their count and label total. Fitting on the cells therefore gives the same trees as fitting on
+the rows, after a single aggregation that combines on the map side.
+
+The lattice is fixed by the physical ceilings and has under 900,000 cells, which bounds what a task
+ever holds. It owes nothing to the data, so held-out rows cannot leak into a model through its bins.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sunloom.learning.examples import FEATURES, LABEL
+from sunloom.measures import CEILINGS
+from sunloom.operators.bounds import limit_to
+from sunloom.operators.reshape import stack
+
+BIN_WIDTH = 10.0
+# Per feature: a bin for darkness, bins up to the ceiling, and one for everything above it.
+LATTICE = tuple(math.ceil(CEILINGS[feature] / BIN_WIDTH) + 2 for feature in FEATURES)
+
+
+def cell_number() -> Column:
+    """The cell in which a row's features lie; null if one of them is null."""
+    number = F.lit(0)
+    for feature, n_bins in zip(FEATURES, LATTICE):
+        number = number * n_bins + F.ceil(limit_to(F.col(feature) / BIN_WIDTH, n_bins - 1))
+    return number.cast("int")
+
+
+def bins_of(cells: np.ndarray) -> np.ndarray:
+    """For each cell number, a row with the bin of each feature."""
+    return np.column_stack(np.unravel_index(cells.astype(np.intp), LATTICE))
+
+
+def summarise_cells(rows: DataFrame, keys: Sequence[str] = (), learn_from: Column | None = None) -> DataFrame:
+    """Per key and ``cell``, the ``n_rows`` and label ``total`` to learn from. Features must be known.
+
+    Rows outside ``learn_from`` add nothing to either, but their cells are listed so as to be predicted.
+    """
+    label = F.col(LABEL) if learn_from is None else F.when(learn_from, F.col(LABEL))
+    cells = rows.groupBy(*keys, cell_number().alias("cell"))
+    return cells.agg(F.count(label).alias("n_rows"), F.sum(label).alias("total"))
+
+
+def as_examples(cells: DataFrame) -> DataFrame:
+    """Each cell as one example of weight ``n_rows``, with the features at its centre and its mean label."""
+    centres = {}
+    for place, feature in enumerate(FEATURES):
+        bin_number = F.floor(F.col("cell") / math.prod(LATTICE[place + 1 :])) % LATTICE[place]
+        centres[feature] = F.greatest((bin_number - 0.5) * BIN_WIDTH, F.lit(0.0))
+    return cells.withColumns({**centres, LABEL: F.try_divide("total", "n_rows")})
+
+
+def leave_block_out(cells: DataFrame, block: str, blocks: Sequence, use_later: bool) -> DataFrame:
+    """Turn cells summarised per ``block``, such as a fold or week, into training cells for each of ``blocks``.
+
+    A block learns from the blocks before it and, with ``use_later``, those after it. Summaries add up,
+    so no row is read or copied again.
+    """
+    placeholders = cells.select("cell").distinct().withColumn(block, F.explode(F.lit(list(blocks))))
+    by_block = Window.partitionBy("cell").orderBy(block)
+    frames = [by_block.rowsBetween(Window.unboundedPreceding, -1)]
+    if use_later:
+        frames.append(by_block.rowsBetween(1, Window.unboundedFollowing))
+    amounts = ("n_rows", "total")
+    others = {name: sum(F.coalesce(F.sum(name).over(frame), F.lit(0)) for frame in frames) for name in amounts}
+    return (
+        stack([cells, placeholders])
+        .groupBy("cell", block)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns(others)
+        .where(F.col(block).isin(*blocks))
+    )

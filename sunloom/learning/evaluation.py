@@ -1,6 +1,4 @@
-"""Jobs that judge models on whole days or weeks. A shuffled split flatters them, as hours resemble their
-neighbours.
-"""
+"""Jobs that judge models on whole days or weeks, since neighbouring hours make a shuffled split flattering."""
 
 import math
 from collections.abc import Mapping
@@ -16,14 +14,16 @@ from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, mean_absolute, root_mean_square
 from sunloom.functions.times import day_number, week_start
 from sunloom.learning import linear
-from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting, leave_block_out, summarise_cells
+from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting
+from sunloom.learning.cells import as_examples, leave_block_out, summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
 from sunloom.measures import GRID
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.reshape import aggregate_each
-from sunloom.operators.shift import values_hours_later
+from sunloom.operators.shift import values_around
 from sunloom.session import run_together, small_table
 from sunloom.sources.tables import HOURLY_HISTORY
+from sunloom.storage.workspace import checkpoint
 
 TEST_DAY_INTERVAL = 5
 N_FOLDS = 3
@@ -31,6 +31,7 @@ N_FOLDS = 3
 CANDIDATES = tuple(Boosting(n_trees, max_depth) for n_trees in (25, 50, 100) for max_depth in (3, 5))
 MIN_BACKTEST_ROWS = 1_000
 
+_CELL_PARTITIONS = 4
 _COMPARISON_SCHEMA = "model_name string, n_train bigint, n_test bigint, mae double, rmse double, r2 double"
 _TUNING_SCHEMA = "max_depth int, n_trees int, n_rows bigint, cv_rmse double, linear_cv_rmse double, is_best boolean"
 _BACKTEST_SCHEMA = "week_start date, n_train bigint, n_test bigint, mae double, rmse double, linear_rmse double"
@@ -39,17 +40,15 @@ _BACKTEST_SCHEMA = "week_start date, n_train bigint, n_test bigint, mae double,
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the same-hour-yesterday forecast per grid: the baseline that a day-ahead model must beat."""
     known = drop_incomplete(HOURLY_HISTORY.read(spark, data_dir), [LABEL])
-    pairs = drop_incomplete(values_hours_later(known, known, GRID, {LABEL: "yesterday"}, -24), ["yesterday"])
-    return pairs.groupBy(*GRID).agg(F.count("*").alias("n_pairs"), *error_metrics(LABEL, "yesterday"))
+    pairs = values_around(known, GRID, LABEL, [-24]).where("shifted IS NOT NULL")
+    return pairs.groupBy(*GRID).agg(F.count("*").alias("n_pairs"), *error_metrics(LABEL, "shifted"))
 
 
 def tree_estimators() -> dict[str, Estimator]:
     """The MLlib regressors that take part in a comparison by default."""
     return {
-        "tree": DecisionTreeRegressor(maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=DEFAULT_SEED),
-        "forest": RandomForestRegressor(
-            numTrees=20, maxDepth=6, featureSubsetStrategy="2", minInstancesPerNode=5, seed=DEFAULT_SEED
-        ),
+        "tree": DecisionTreeRegressor(maxDepth=6, maxBins=64, seed=DEFAULT_SEED),
+        "forest": RandomForestRegressor(numTrees=20, maxDepth=6, featureSubsetStrategy="2", seed=DEFAULT_SEED),
     }
 
 
@@ -59,7 +58,7 @@ def compare_regressors(
     """Compare kinds of regressor, trained on four days in five and tested on the fifth.
 
     Least squares, ridge, lasso and boosting always take part. ``estimators`` may name any MLlib
-    regressors to set beside them, in place of a tree and a forest.
+    regressors to set beside them, in place of a tree and a forest; they learn from weighted cells.
     """
     rows = complete_history(spark, data_dir)
     is_test = day_number("hour_ts") % TEST_DAY_INTERVAL == 0
@@ -67,20 +66,24 @@ def compare_regressors(
     if len(grams) < 2:
         return small_table(spark, [], _COMPARISON_SCHEMA)
 
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    train, test, gram = rows.where(~is_test), rows.where(is_test), grams[False]
+    gram, cells = grams[False], checkpoint(summarise_cells(rows.where(~is_test)))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    # A fixed layout makes a forest's random draws the same on every cluster.
+    arranged = cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
+    examples = assembler.transform(as_examples(arranged))
     estimators = tree_estimators() if estimators is None else estimators
     fits = [
-        partial(estimator.fit, train, {estimator.labelCol: LABEL, estimator.predictionCol: name})
-        for name, estimator in estimators.items()
+        partial(model.fit, examples, {model.labelCol: LABEL, model.weightCol: "n_rows", model.predictionCol: name})
+        for name, model in estimators.items()
     ]
-    boosted, *models = run_together(spark, partial(fit_boosting, train), *fits)
+    boosted, *models = run_together(spark, partial(fit_boosting, cells), *fits)
     lines = {
         "linear": linear.solve_ridge(gram),
         "ridge": linear.solve_ridge(gram, penalty=1.0),
         "lasso": linear.solve_lasso(gram, alpha=1.0),
     }
 
+    test = assembler.transform(rows.where(is_test))
     for model in models:
         test = model.transform(test)
     scored = test.withColumn("boosting", boosted.prediction()).withColumns(

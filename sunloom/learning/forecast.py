@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.times import day_number
 from sunloom.learning.boosting import BoostedModel, fit_boosting
+from sunloom.learning.cells import summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
 from sunloom.measures import CEILINGS, doubles
 from sunloom.operators.bounds import apply_bounds, limit_to
@@ -22,7 +23,7 @@ _FORECAST_SCHEMA = f"grid_id bigint, reading_ts timestamp, payload_id bigint, {E
 
 def save_history_model(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Fit one model on the complete stored hours of all grids, and store it."""
-    fit_boosting(complete_history(spark, data_dir)).save(spark, folder)
+    fit_boosting(summarise_cells(complete_history(spark, data_dir))).save(spark, folder)
 
 
 def estimate_output(irradiance: DataFrame, model: BoostedModel) -> DataFrame:

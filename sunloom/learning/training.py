@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, root_mean_square
-from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting, summarise_cells
+from sunloom.functions.times import hour_label
+from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting
+from sunloom.learning.cells import summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
 from sunloom.measures import GRID, GRID_HOUR, MEASURES
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.skew import attach
 from sunloom.session import run_together, small_table
 from sunloom.sources.datasets import CORRECTED, DATASETS
-from sunloom.storage.workspace import output_folder, save_table
+from sunloom.storage.workspace import checkpoint, output_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,7 @@ def train_production_model(
     published = DATASETS.take_in(spark, data_dir, output_dir).accepted.where(F.col("edition") == CORRECTED)
     rows = drop_incomplete(published, MEASURES).withColumn("is_test", is_held_out(LINE, seed))
 
-    model = fit_boosting(rows.where("NOT is_test"))
+    model = fit_boosting(summarise_cells(rows.where("NOT is_test")))
     model.save(spark, f"{output_dir}/model")
     scored = rows.select(*LINE, "is_test", F.col(LABEL).alias("actual_mw"), model.prediction().alias("predicted_mw"))
     predictions = save_table(scored, f"{output_dir}/predictions")
@@ -78,6 +80,22 @@ def _held_out_metrics(predictions: DataFrame, keys: list[str]) -> DataFrame:
     return held_out.agg(F.count("*").alias("n_test"), *error_metrics("actual_mw", "predicted_mw"))
 
 
+def model_error_by_hour(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Break the held-out error of the model of all grids down by UTC hour of day.
+
+    Nights are easy and flatter the overall score. A ``bias`` (predicted minus actual) of one sign in
+    the morning and the other in the evening is the mark of a lag between irradiance and output.
+    """
+    rows = train_test_split(spark, data_dir, seed)
+    model = fit_boosting(summarise_cells(rows.where("NOT is_test")))
+    scored = rows.where("is_test").withColumn("predicted_mw", model.prediction())
+    return scored.groupBy(hour_label("hour_ts").alias("hour_of_day")).agg(
+        F.count("*").alias("n_test"),
+        F.avg(F.col("predicted_mw") - F.col(LABEL)).alias("bias"),
+        *error_metrics(LABEL, "predicted_mw"),
+    )
+
+
 def irradiance_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tell how much global, direct and diffuse irradiance each contribute to the boosted model.
 
@@ -86,16 +104,16 @@ def irradiance_feature_importance(spark: SparkSession, data_dir: str, seed: int
     models refitted without the feature and on it alone, next to the full model's, shows whether it is.
     """
     rows = train_test_split(spark, data_dir, seed)
+    cells = checkpoint(summarise_cells(rows, learn_from=~F.col("is_test")))
     without = {feature: tuple(other for other in FEATURES if other != feature) for feature in FEATURES}
     subsets = [FEATURES, *without.values(), *((feature,) for feature in FEATURES)]
 
     def held_out_errors() -> dict:
-        cells = summarise_cells(rows, learn_from=~F.col("is_test"))
         scored = fit_and_predict(rows.where("is_test"), cells, [], [Boosting(features=s) for s in subsets])
         errors = scored.groupBy("variant").agg(root_mean_square(F.col(LABEL) - F.col("predicted_mw")))
         return {subsets[variant]: error for variant, error in errors.collect()}
 
-    gains, rmse = run_together(spark, lambda: fit_boosting(rows.where("NOT is_test")).gains(), held_out_errors)
+    gains, rmse = run_together(spark, lambda: fit_boosting(cells).gains(), held_out_errors)
     whole = sum(gains.values())
     importance = [
         (name, gain / whole if whole else None, rmse.get(FEATURES), rmse.get(without[name]), rmse.get((name,)))

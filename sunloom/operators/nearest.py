@@ -28,9 +28,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, keys: Sequence[str], point
     sites within a millimetre of the least distance, the lowest latitude wins, then the lowest
     longitude. Points without a position or without any site give no row.
     """
-    candidates = checkpoint(
-        _candidates(_placed(points, [*keys, point_id]), _placed(sites, keys).distinct(), keys, point_id)
-    )
+    candidates = checkpoint(candidate_pairs(points, sites, keys, point_id))
     least = candidates.groupBy(point_id).agg(F.min("distance_km").alias("least_km"))
     return (
         candidates.join(least, point_id)
@@ -45,9 +43,10 @@ def _placed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_finite(["latitude", "longitude"])).select(*columns, "latitude", "longitude")
 
 
-def _candidates(points: DataFrame, sites: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
+def candidate_pairs(points: DataFrame, sites: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
     """Pairs of a point and a site, among which are all of each point's nearest sites."""
     position, root = cartesian("latitude", "longitude"), F.lit("")
+    points, sites = _placed(points, [*keys, point_id]), _placed(sites, keys).distinct()
     points = points.select(*keys, point_id, position.alias("point"), root.alias("parent"))
     sites = sites.select(
         *keys,

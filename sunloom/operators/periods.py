@@ -49,6 +49,6 @@ class Period:
 def _parse_day(text: str | None, default: date) -> date:
     if text is None:
         return default
-    if not re.fullmatch(DATE_PATTERN, text):
+    if not re.fullmatch(DATE_PATTERN, text, re.ASCII):
         raise ValueError(f"a date must be written YYYY-MM-DD, not {text!r}")
     return date.fromisoformat(text)

@@ -1,4 +1,9 @@
-"""Exact quantiles and box-plot numbers. Inputs hold their non-null observations in ``value``."""
+"""Exact quantiles and box-plot numbers, per key and measure, for groups of any size.
+
+Spark's own ``percentile`` keeps a whole group in one task's memory. Here groups are counted first.
+Those found to be small are sorted as arrays, which is several times faster than a window. A large one
+is reduced to counts of its distinct values, and those are ranked across many tasks.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,17 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import NOISE
-from sunloom.operators.ranking import cumulate_in_pieces, cumulate_in_place
-from sunloom.operators.skew import attach, has_hot_group
+from sunloom.operators.ranking import cumulate_in_pieces
+from sunloom.operators.reshape import aggregate_each, known_values, stack
+from sunloom.operators.skew import attach, split_by_group_size
+from sunloom.storage.workspace import checkpoint
 
-# Gives the wanted rank, counted from 1 and possibly fractional, in a group of n values.
-RankRule = Callable[[Column], Column]
+# Per output column, its rank in a group of n values: counted from 1, and possibly fractional.
+RankRules = Mapping[str, Callable[[Column], Column]]
 
 FENCE_BOX_LENGTHS = 1.5
 
 
-def quantile_rank(share: float) -> RankRule:
-    """The usual interpolated quantile (Hyndman and Fan's type 7)."""
+def quantile_rank(share: float) -> Callable[[Column], Column]:
+    """The rank of the usual interpolated quantile (Hyndman and Fan's type 7)."""
     return lambda n: (n - 1) * share + 1
 
 
@@ -29,55 +36,92 @@ QUARTILES = {"q1": quantile_rank(0.25), **MEDIAN, "q3": quantile_rank(0.75)}
 TUKEY_HINGES = {"q1": _hinge_depth, **MEDIAN, "q3": lambda n: n + 1 - _hinge_depth(n)}
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], rules: Mapping[str, RankRule]) -> DataFrame:
-    """Per key, ``n_values`` and one column per rule: the sorted value at its rank, interpolated if need be.
-
-    Spark's own ``percentile`` keeps a whole group in one task's memory. Here groups go through a sort
-    that can spill, and a hot group is first reduced to counts of distinct values and then split.
-    """
-    values = values.select(*keys, "value")
-    if has_hot_group(values, keys):
-        counts = values.groupBy(*keys, "value").count()
-        ranked = cumulate_in_pieces(counts, keys, "value", "count")
-    else:
-        ranked = cumulate_in_place(values, keys, "value", None)
-
-    running, value = F.col("running"), F.col("value")
-
-    def value_at(rank: Column) -> Column:
-        below = F.min(F.when(running >= F.floor(rank), value))
-        above = F.min(F.when(running >= rank, value))
-        return below + (above - below) * F.max(rank % 1)
-
-    quantiles = [value_at(rule(F.col("total"))).alias(name) for name, rule in rules.items()]
-    return ranked.groupBy(*keys).agg(F.max("total").alias("n_values"), *quantiles)
-
-
-def with_fences(values: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each value's box (``q1``, ``q3``, ...) and, for an outlier, its ``side`` and the ``fence`` passed."""
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * FENCE_BOX_LENGTHS
-    lower, upper = q1 - margin, q3 + margin
-    is_low, is_high = value < lower - NOISE, value > upper + NOISE
-    return attach(values, boxes, keys).withColumns(
-        {
-            "side": F.when(is_low, "low").when(is_high, "high"),
-            "fence": F.when(is_low, lower).when(is_high, upper),
-        }
-    )
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], rules: RankRules) -> DataFrame:
+    """Per key and ``measure`` that has values, the sorted value at each rule's rank, interpolated."""
+    small, large = split_by_group_size(rows, keys)
+    parts = []
+    if small is not None:
+        parts.append(_pick_from_arrays(small, keys, measures, rules).drop("values"))
+    if large is not None:
+        parts.append(_pick_from_counts(_count_values(large, keys, measures), [*keys, "measure"], rules))
+    return stack(parts)
+
+
+def exact_boxes(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], rules: RankRules) -> DataFrame:
+    """The columns of ``complete_boxes``, for the box that ``QUARTILES`` or ``TUKEY_HINGES`` define."""
+    group = [*keys, "measure"]
+    small, large = split_by_group_size(rows, keys)
+    parts = []
+    if small is not None:
+        boxes = _pick_from_arrays(small, keys, measures, rules).withColumns(_fences())
+        judged = boxes.withColumn("inside", F.filter("values", lambda value: _side(value).isNull()))
+        parts.append(
+            judged.select(
+                *group,
+                F.size("values").cast("long").alias("n_values"),
+                F.array_min("inside").alias("lower_whisker"),
+                *rules,
+                F.array_max("inside").alias("upper_whisker"),
+                (F.size("values") - F.size("inside")).cast("long").alias("n_outliers"),
+            )
+        )
+    if large is not None:
+        counts = _count_values(large, keys, measures)
+        parts.append(complete_boxes(counts, _pick_from_counts(counts, group, rules), group, F.col("count")))
+    return stack(parts)
 
 
-def box_plot(values: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Complete the boxes with whiskers, the furthest values inside the fences, and ``n_outliers``."""
-    inside = F.when(F.isnull("side"), F.col("value"))
+def complete_boxes(values: DataFrame, boxes: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Add to each box ``n_values``, the whiskers (the furthest values inside its fences) and ``n_outliers``."""
+    is_inside = F.isnull("side")
+    inside = F.when(is_inside, F.col("value"))
     return (
         with_fences(values, boxes, keys)
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_values"),
+            F.sum(weight).alias("n_values"),
             F.min(inside).alias("lower_whisker"),
             *(F.first(name).alias(name) for name in QUARTILES),
             F.max(inside).alias("upper_whisker"),
-            F.count("side").alias("n_outliers"),
+            F.sum(F.when(is_inside, 0).otherwise(weight)).alias("n_outliers"),
         )
     )
+
+
+def with_fences(values: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each ``value`` its box, ``low_fence`` and ``high_fence``, and the ``side`` on which it passes one."""
+    return attach(values, boxes.withColumns(_fences()), keys).withColumn("side", _side(F.col("value")))
+
+
+def _fences() -> dict[str, Column]:
+    margin = f"{FENCE_BOX_LENGTHS} * (q3 - q1)"
+    return {"low_fence": F.expr(f"q1 - {margin}"), "high_fence": F.expr(f"q3 + {margin}")}
+
+
+def _side(value: Column) -> Column:
+    return F.when(value < F.col("low_fence") - NOISE, "low").when(value > F.col("high_fence") + NOISE, "high")
+
+
+def _pick_from_arrays(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], rules: RankRules) -> DataFrame:
+    def value_at(rank: Column) -> Column:
+        below, above = (F.element_at("values", whole(rank).cast("int")) for whole in (F.floor, F.ceil))
+        return below + (above - below) * (rank % 1)
+
+    arrays = {name: [F.sort_array(F.collect_list(name)).alias("values")] for name in measures}
+    sorted_values = aggregate_each(rows, keys, arrays).where("size(values) > 0")
+    return sorted_values.withColumns({name: value_at(rule(F.size("values"))) for name, rule in rules.items()})
+
+
+def _count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return checkpoint(known_values(rows, keys, measures).groupBy(*keys, "measure", "value").count())
+
+
+def _pick_from_counts(counts: DataFrame, keys: Sequence[str], rules: RankRules) -> DataFrame:
+    running, value = F.col("running"), F.col("value")
+
+    def value_at(rank: Column) -> Column:
+        below, above = (F.min(F.when(running >= whole(rank), value)) for whole in (F.floor, F.ceil))
+        return below + (above - below) * F.max(rank % 1)
+
+    ranked = cumulate_in_pieces(counts, keys, "value", "count")
+    return ranked.groupBy(*keys).agg(*(value_at(rule(F.col("total"))).alias(name) for name, rule in rules.items()))

@@ -16,11 +16,11 @@ def cumulate(rows: DataFrame, keys: Sequence[str], order: str, weight: str | Non
     ``total`` is the group's whole weight and ``lowest`` its least ``order``. Null keys match each
     other, and ties are taken in any order.
     """
-    plan = cumulate_in_pieces if has_hot_group(rows, keys) else cumulate_in_place
+    plan = cumulate_in_pieces if has_hot_group(rows, keys) else _cumulate_in_place
     return plan(rows, keys, order, weight)
 
 
-def cumulate_in_place(rows: DataFrame, keys: Sequence[str], order: str, weight: str | None) -> DataFrame:
+def _cumulate_in_place(rows: DataFrame, keys: Sequence[str], order: str, weight: str | None) -> DataFrame:
     """``cumulate`` with one shuffle, for groups that are each known to fit a task."""
     amount = weight or F.lit(1)
     ordered = Window.partitionBy(*keys).orderBy(order)
@@ -58,7 +58,7 @@ def cumulate_in_pieces(rows: DataFrame, keys: Sequence[str], order: str, weight:
             F.min("lowest").over(group).alias("lowest"),
         )
     )
-    within = cumulate_in_place(pieces, ["_piece"], order, weight).drop("total", "lowest")
+    within = _cumulate_in_place(pieces, ["_piece"], order, weight).drop("total", "lowest")
     joined = attach(within, summaries, ["_piece"])
     return joined.withColumn("running", F.col("running") + F.col("_carried")).drop("_piece", "_carried")
 

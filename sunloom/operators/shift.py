@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloom.functions.times import add_hours
+from sunloom.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, add_hours
+
+_HOUR_MICROS = HOUR_SECONDS * MICROS_PER_SECOND
+_BLOCK_MICROS = 2_048 * _HOUR_MICROS
 
 
 def values_hours_later(
@@ -17,3 +20,27 @@ def values_hours_later(
     """
     found = series.select(*keys, F.col("hour_ts").alias("_at"), *(F.col(old).alias(new) for old, new in names.items()))
     return rows.withColumn("_at", add_hours("hour_ts", hours)).join(found, [*keys, "_at"], "left").drop("_at")
+
+
+def values_around(series: DataFrame, keys: Sequence[str], measure: str, lags: Sequence[int]) -> DataFrame:
+    """One row per input row and lag: ``lag_hours``, and as ``shifted`` the measure exactly that much later.
+
+    The series is shuffled once for all lags. Windows cover blocks of time rather than whole series,
+    and a row near the edge of its block is lent to the next.
+    """
+    reach = max(map(abs, lags)) * _HOUR_MICROS
+    at = F.col("_at")
+    blocks = F.sequence(F.floor((at - reach) / _BLOCK_MICROS), F.floor((at + reach) / _BLOCK_MICROS))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(at)
+
+    def found(lag: int) -> Column:
+        that_hour = in_block.rangeBetween(lag * _HOUR_MICROS, lag * _HOUR_MICROS)
+        return F.struct(F.lit(lag).alias("lag_hours"), F.max(measure).over(that_hour).alias("shifted"))
+
+    return (
+        series.withColumn("_at", F.unix_micros("hour_ts"))
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_found", F.array(*map(found, lags)))
+        .where(F.col("_block") == F.floor(at / _BLOCK_MICROS))
+        .select(*series.columns, F.inline("_found"))
+    )

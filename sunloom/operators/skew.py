@@ -4,18 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from sunloom.session import shuffle_partitions
-from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
+from sunloom.storage.workspace import checkpoint_and_measure
 
 # A group of up to this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 50_000
-# Lookups are narrow, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 # Any key outside the heaviest thousand holds at most a thousandth of the rows.
 SALTED_KEYS = 1_000
 
 _BUCKETS_PER_TASK = 16
+_ROW_OVERHEAD_BYTES = 64
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -30,6 +31,21 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return total is not None and largest > max(SMALL_GROUP_ROWS, total / n_tasks)
 
 
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of groups with at most ``SMALL_GROUP_ROWS``, and those of larger ones. Keys aren't null.
+
+    A side is None if all rows are on the other, which spares its plan.
+    """
+    sizes = rows.groupBy(*keys).agg((F.count("*") > SMALL_GROUP_ROWS).alias("_is_large"))
+    any_large, all_large = sizes.agg(F.bool_or("_is_large"), F.bool_and("_is_large")).first()
+    if not any_large:
+        return rows, None
+    if all_large:
+        return None, rows
+    marked = attach(rows, sizes.where("_is_large"), keys, "left")
+    return marked.where("_is_large IS NULL").drop("_is_large"), marked.where("_is_large").drop("_is_large")
+
+
 def scatter_key(rows: DataFrame) -> Column:
     """A number that differs within a group, even among exact copies, and is the same on a task retry."""
     return F.xxhash64(*rows.columns, F.spark_partition_id())
@@ -38,29 +54,50 @@ def scatter_key(rows: DataFrame) -> Column:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-group values, such as a mean or a file's header, onto the group's rows (inner or left).
 
-    The lookup is computed once and counted. A small one is broadcast, so ``rows`` isn't shuffled at
+    The lookup is computed once and measured. A small one is broadcast, so ``rows`` isn't shuffled at
     all. A large one is joined by a shuffle in which the heavy keys are salted.
     """
-    lookup, size = checkpoint_and_measure(lookup, n_rows=F.count("*"))
-    if size["n_rows"] <= BROADCAST_ROWS:
+    lookup, size = checkpoint_and_measure(lookup, n_bytes=F.sum(F.expr(_row_bytes(lookup.schema))))
+    if (size["n_bytes"] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    heavy_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / SMALL_GROUP_ROWS).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join (inner or left) that spreads each heavy key of ``rows`` over many tasks.
+
+    Only the lookup rows of those keys are repeated, and only as often as the key's size calls for.
+    """
+    keys = list(keys)
+    most_salts = F.lit(shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK)
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    heaviest = sizes.orderBy(F.desc("count")).limit(SALTED_KEYS)
+    heavy_keys, found = checkpoint_and_measure(
+        heaviest.select(*keys, F.least(F.ceil(F.col("count") / SMALL_GROUP_ROWS), most_salts).alias("_salts")),
+        n_keys=F.count("*"),
     )
-    n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(n_tasks * _BUCKETS_PER_TASK))
+    if not found["n_keys"]:
+        return rows.join(lookup, keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(heavy_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
+        marked = side.join(F.broadcast(heavy_keys), keys, "left")
+        return marked.withColumn("_salt", salt).fillna(0, ["_salt"]).drop("_salts")
 
-    scattered = salted(rows, F.pmod(scatter_key(rows), n_salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
+    scattered = salted(rows, F.pmod(scatter_key(rows), "_salts"))
+    repeated = salted(lookup, F.explode_outer(F.expr("sequence(0L, _salts - 1)")))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for about how many bytes a row takes in a hash table. Arrays are taken to hold numbers."""
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(schema))]
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        match field.dataType:
+            case StringType():
+                sizes.append(f"coalesce(octet_length({name}), 0)")
+            case ArrayType():
+                sizes.append(f"coalesce(8 * array_size({name}), 0)")
+            case StructType():
+                sizes.append(_row_bytes(field.dataType, f"{name}."))
+    return " + ".join(sizes)

@@ -54,7 +54,7 @@ def build_hourly_dataset(
         "intake": {source.name: intake.counts for source, intake in zip(SOURCES, intakes)},
         "measures": [asdict(measure) for measure in measures],
     }
-    Folder(spark, output_dir).write_text(f"report_{period.label}.json", json.dumps(report, indent=2))
+    Folder(spark, output_dir).replace_text(f"report_{period.label}.json", json.dumps(report, indent=2))
     log.info("published %s", dataset)
     return read_published(spark, dataset, output_format)
 

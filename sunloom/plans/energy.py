@@ -7,10 +7,11 @@ from sunloom.functions.numbers import NEGLIGIBLE, ratio
 from sunloom.functions.times import utc_day
 from sunloom.measures import CEILINGS, CONSUMPTION, GRID_DAY, REGION, SOLAR, SOLAR_TYPE
 from sunloom.operators.bounds import apply_bounds, clip_negative
-from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.interpolate import fill_hours
+from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.ranking import rank_with_margin
 from sunloom.operators.resample import hourly_mean, hourly_mean_of_instants
+from sunloom.operators.skew import attach
 from sunloom.sources.tables import GENERATION_READINGS, HOURLY_HISTORY, REGIONAL_READINGS
 from sunloom.storage.workspace import checkpoint
 
@@ -70,4 +71,4 @@ def generation_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_day_total(rows: DataFrame, days: DataFrame, energy: str) -> DataFrame:
-    return rows.join(days.groupBy(*GRID_DAY).agg(F.sum(energy).alias("day_total")), GRID_DAY)
+    return attach(rows, days.groupBy(*GRID_DAY).agg(F.sum(energy).alias("day_total")), GRID_DAY)

@@ -7,7 +7,7 @@ from sunloom.functions.times import parse_day, utc_day
 from sunloom.measures import GRID, GRID_DAY, GRID_HOUR, MEASURES
 from sunloom.operators.ranges import subtract_day_ranges
 from sunloom.operators.reshape import stack
-from sunloom.operators.skew import attach
+from sunloom.operators.skew import attach, salted_join
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
 from sunloom.sources.tables import HOURLY_HISTORY, RUN_REQUESTS
@@ -106,7 +106,7 @@ def extract_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("first_day <= newest AND last_day >= oldest")
         .select("run_id", "grid_id", F.explode(days).alias("utc_day"))
     )
-    return history.join(run_days, GRID_DAY).select("run_id", *GRID_HOUR, *MEASURES)
+    return salted_join(run_days, history, GRID_DAY).select("run_id", *GRID_HOUR, *MEASURES)
 
 
 def plan_missing_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def _publish(datasets: DataFrame, runs: DataFrame, output_dir: str, output_forma
     if Folder(spark, folder).names():
         earlier = read_published(spark, folder, output_format, ["period"])
         beside = attach(earlier, asked.select("period").distinct(), ["period"])
-        rows = rows.unionByName(checkpoint(beside.join(asked, asked.columns, "left_anti")))
+        rows = rows.unionByName(beside.join(asked, asked.columns, "left_anti"))
     publish_partitions(rows, folder, output_format, "period")
 
 

@@ -14,8 +14,8 @@ from sunloom.functions.stats import pearson, trend_line, varies
 from sunloom.functions.times import hour_label, hour_of_day, utc_day
 from sunloom.measures import DNI, GHI, MEASURES, REGIONAL_SOLAR, SOLAR
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.quantiles import MEDIAN, QUARTILES, TUKEY_HINGES, box_plot, exact_quantiles
-from sunloom.operators.reshape import aggregate_each, known_values
+from sunloom.operators.quantiles import MEDIAN, QUARTILES, TUKEY_HINGES, exact_boxes, exact_quantiles
+from sunloom.operators.reshape import aggregate_each
 from sunloom.operators.standardise import standardise
 
 # The measures that are compared day by day, with the names of their z-scores.
@@ -39,39 +39,29 @@ def summarise(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     group = [*keys, "measure"]
     moments = aggregate_each(rows, keys, {measure: statistics(measure) for measure in MEASURES})
-    medians = exact_quantiles(known_values(rows, keys, MEASURES), group, MEDIAN).drop("n_values")
-    both = moments.join(medians, group, "left")
+    both = moments.join(exact_quantiles(rows, keys, MEASURES, MEDIAN), group, "left")
     return both.select(*group, "n_values", "min_value", "max_value", "mean_value", "median_value", "sd_value")
 
 
 def tukey_boxes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A box plot with Tukey hinges per key and measure."""
-    group = [*keys, "measure"]
-    values = known_values(rows, keys, MEASURES)
-    boxes = box_plot(values, exact_quantiles(values, group, TUKEY_HINGES), group)
+    boxes = exact_boxes(rows, keys, MEASURES, TUKEY_HINGES)
     return boxes.withColumnsRenamed({"q1": "lower_hinge", "q3": "upper_hinge"})
 
 
 def hourly_boxes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A box plot of z-scores per key, hour of day and curve measure."""
     scores = standardise(rows, keys, {measure: measure for measure in CURVE_MEASURES})
-    values = values_by_hour(scores, keys)
-    group = [*keys, "hour_of_day", "measure"]
-    boxes = box_plot(values, exact_quantiles(values, group, QUARTILES), group)
+    labelled = scores.withColumn("hour_of_day", hour_label("hour_ts"))
+    boxes = exact_boxes(labelled, [*keys, "hour_of_day"], CURVE_MEASURES, QUARTILES)
     return boxes.withColumnRenamed("median_value", "median_z")
 
 
-def values_by_hour(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The known values of the curve measures in long form, with ``hour_of_day`` as two digits."""
-    return known_values(rows.withColumn("hour_of_day", hour_label("hour_ts")), [*keys, "hour_of_day"], CURVE_MEASURES)
-
-
 def peak_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and curve measure, the hour of day with the highest median; the earliest on ties."""
     group = [*keys, "measure"]
-    values = known_values(rows.withColumn("hour", hour_of_day("hour_ts")), [*keys, "hour"], CURVE_MEASURES)
     return (
-        exact_quantiles(values, [*group, "hour"], MEDIAN)
+        exact_quantiles(rows.withColumn("hour", hour_of_day("hour_ts")), [*keys, "hour"], CURVE_MEASURES, MEDIAN)
         .withColumn("highest", F.max("median_value").over(Window.partitionBy(*group)))
         .where(F.col("median_value") >= F.col("highest") - NOISE)
         .groupBy(*group)

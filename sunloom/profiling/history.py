@@ -24,10 +24,11 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that lie over 1.5 box lengths beyond the Tukey hinges of their own grid."""
-    group = ["grid_id", "measure"]
-    values = known_values(HOURLY_HISTORY.read(spark, data_dir), GRID_HOUR, MEASURES)
-    outliers = with_fences(values, exact_quantiles(values, group, TUKEY_HINGES), group).where(F.isnotnull("side"))
-    return outliers.select(*GRID_HOUR, "measure", F.col("value").alias("observed"), "side", "fence")
+    history = HOURLY_HISTORY.read(spark, data_dir)
+    boxes = exact_quantiles(history, GRID, MEASURES, TUKEY_HINGES)
+    judged = with_fences(known_values(history, GRID_HOUR, MEASURES), boxes, ["grid_id", "measure"])
+    fence = "if(side = 'low', low_fence, high_fence) AS fence"
+    return judged.where("side IS NOT NULL").selectExpr(*GRID_HOUR, "measure", "value AS observed", "side", fence)
 
 
 def daily_mean_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.numbers import NOISE
 from sunloom.functions.stats import pearson
 from sunloom.measures import GHI, GRID, GRID_HOUR, IRRADIANCE, MEASURES, SOLAR
-from sunloom.operators.shift import values_hours_later
+from sunloom.operators.shift import values_around, values_hours_later
 from sunloom.operators.skew import attach
 from sunloom.sources.tables import HOURLY_HISTORY
 from sunloom.storage.workspace import output_folder, save_table
@@ -19,14 +19,13 @@ def lag_correlations(hourly: DataFrame, max_lag: int = MAX_LAG_HOURS) -> DataFra
 
     ``is_best`` marks the grid's highest; among near ties the smallest shift wins, then the negative one.
     """
-    shifts = hourly.select(*GRID_HOUR, SOLAR, F.explode(F.lit(list(range(-max_lag, max_lag + 1)))).alias("lag_hours"))
     lag, grid = F.col("lag_hours"), Window.partitionBy(*GRID)
     contends = F.col("r") >= F.col("highest") - NOISE
     best_lag = F.min(F.when(contends, F.struct(F.abs(lag), lag))).over(grid)["lag_hours"]
     return (
-        values_hours_later(shifts, hourly, GRID, {GHI: GHI}, lag)
+        values_around(hourly, GRID, GHI, range(-max_lag, max_lag + 1))
         .groupBy("grid_id", "lag_hours")
-        .agg(F.regr_count(SOLAR, GHI).alias("n_pairs"), pearson(SOLAR, GHI).alias("r"))
+        .agg(F.regr_count(SOLAR, "shifted").alias("n_pairs"), pearson(SOLAR, "shifted").alias("r"))
         .withColumn("highest", F.max("r").over(grid))
         .withColumn("is_best", lag.eqNullSafe(best_lag))
         .drop("highest")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED, uniform_draw
-from sunloom.functions.times import seconds_between, utc_day
+from sunloom.functions.times import hour_label, seconds_between, utc_day
 from sunloom.measures import GHI, GRID, GRID_HOUR, MEASURES, REGION, SOLAR
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.quantiles import QUARTILES, box_plot
+from sunloom.operators.quantiles import QUARTILES, complete_boxes
 from sunloom.operators.reshape import known_values, stack
-from sunloom.profiling.describe import values_by_hour
+from sunloom.profiling.describe import CURVE_MEASURES
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY, REGIONAL_READINGS
 
 # A quantile's rank is off by at most the number of values divided by the accuracy.
@@ -43,10 +43,11 @@ def approx_fleet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hourly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box plots per hour of day over all grids. Quartiles are estimates; the rest follows exactly."""
     group = ["hour_of_day", "measure"]
-    values = values_by_hour(HOURLY_HISTORY.read(spark, data_dir), [])
+    history = HOURLY_HISTORY.read(spark, data_dir).withColumn("hour_of_day", hour_label("hour_ts"))
+    values = known_values(history, ["hour_of_day"], CURVE_MEASURES)
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], BOX_ACCURACY)
     boxes = values.groupBy(*group).agg(*(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)))
-    return box_plot(values, boxes, group)
+    return complete_boxes(values, boxes, group, F.lit(1))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.numbers import NOISE
 from sunloom.functions.stats import mean_absolute
 from sunloom.functions.times import hour_number
-from sunloom.measures import CEILINGS, GRID, MEASURES, REGION, REGIONAL_SOLAR, SOLAR, SOURCE_MEASURES
+from sunloom.measures import CEILINGS, GRID, MEASURES, REGION, REGIONAL_SOLAR, SOLAR, SOLAR_TYPE, SOURCE_MEASURES
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.ranges import expand_range
 from sunloom.operators.reshape import aggregate_each, stack
@@ -14,6 +14,36 @@ from sunloom.plans.hourly import IN_ALL_SOURCES, align_feeds, solar_readings
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY
 
 
+def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each feed grid by grid, since one that is absent from a feed silently drops out of the join.
+
+    ``status`` is ``absent`` without rows, ``unusable`` if the build could use none of them, else ``ok``.
+    """
+    conditions = {
+        "generation": F.col("production_type") == SOLAR_TYPE,
+        "irradiance": F.lit(True),
+        "regional": F.isnotnull("region_name"),
+    }
+
+    def readings(source: str) -> DataFrame:
+        usable_ts = F.when(conditions[source], F.col("reading_ts")).alias("usable_ts")
+        return FEEDS[source].read_raw(spark, data_dir).select("grid_id", F.lit(source).alias("feed"), usable_ts)
+
+    def findings(source: str) -> list[Column]:
+        is_own = F.col("feed") == source
+        time = F.when(is_own, F.col("usable_ts"))
+        n_rows, n_usable = F.count_if(is_own), F.count(time)
+        return [
+            F.when(n_rows == 0, "absent").when(n_usable == 0, "unusable").otherwise("ok").alias("status"),
+            n_rows.alias("n_rows"),
+            n_usable.alias("n_usable"),
+            F.min(time).alias("first_ts"),
+            F.max(time).alias("last_ts"),
+        ]
+
+    return aggregate_each(stack(map(readings, FEEDS)), GRID, {source: findings(source) for source in FEEDS}, "source")
+
+
 def count_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hourly values that cleaning will clip or blank, per grid, source and measure."""
 

@@ -58,6 +58,22 @@ def _judge(source: str, parsed: DataFrame, item_id: str, n_rows: Column) -> Data
     )
 
 
+def summarise_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the collectors set aside, per source, grid and reason, to show whose files need mending.
+
+    ``n_records`` counts the payloads, sites, readings or lines, and ``n_items`` the payloads or files.
+    """
+    rejects = stack(
+        source.parsed(spark, data_dir)
+        .where(F.isnotnull("reason"))
+        .select(F.lit(source.name).alias("source"), "grid_id", "reason", F.col(source.columns[0]).alias("item_id"))
+        for source in (GENERATION, IRRADIANCE_SITES, REGIONAL)
+    )
+    return rejects.groupBy("source", "grid_id", "reason").agg(
+        F.count("*").alias("n_records"), F.count_distinct("item_id").alias("n_items")
+    )
+
+
 def check_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of saved responses whose readings lie outside the period that was asked for.
 

@@ -1,12 +1,12 @@
 """Audits of the solar parks: where they are, and whether their irradiance can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloom.functions.numbers import NOISE
+from sunloom.functions.numbers import NEGLIGIBLE, NOISE
 from sunloom.functions.stats import pearson
-from sunloom.measures import DHI, DNI, GHI, GRID, GRID_HOUR, IRRADIANCE, PARK, SOLAR
-from sunloom.operators.bounds import apply_bounds
+from sunloom.measures import CEILINGS, DHI, DNI, GHI, GRID, GRID_HOUR, IRRADIANCE, PARK, SOLAR
+from sunloom.operators.bounds import apply_bounds, null_above
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.nearest import nearest_site
 from sunloom.operators.resample import hourly_mean, hourly_mean_of_instants
@@ -64,3 +64,23 @@ def irradiance_closure_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_off).alias("n_off"),
         )
     )
+
+
+def find_masked_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours in which averaging hides an impossibly high irradiance reading from cleaning.
+
+    Ceilings apply to the mean of the parks, so one park's spike can pass inside a ``kept_value`` that
+    looks plausible. ``sound_value`` is the mean without the readings above the ceiling.
+    """
+    sound = {f"sound_{name}": null_above(name, CEILINGS[name]) for name in IRRADIANCE}
+    readings = IRRADIANCE_READINGS.read(spark, data_dir).withColumns(sound)
+
+    def finding(name: str) -> Column:
+        kept = null_above(name, CEILINGS[name]).alias("kept_value")
+        return F.struct(F.lit(name).alias("measure"), kept, F.col(f"sound_{name}").alias("sound_value"))
+
+    return (
+        hourly_mean_of_instants(readings, GRID, [*IRRADIANCE, *sound])
+        .select(*GRID_HOUR, F.inline(F.array(*map(finding, IRRADIANCE))))
+        .where(F.col("kept_value") - F.col("sound_value") > NEGLIGIBLE)
+    )

@@ -3,7 +3,7 @@
 Windows over a series only ever see one row per hour, so the calendar bounds them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import NEGLIGIBLE, ratio
@@ -17,12 +17,12 @@ from sunloom.functions.times import (
     seconds_between,
     utc_day,
 )
-from sunloom.measures import CONSUMPTION, GRID_HOUR, REGION, REGION_MEASURES, SOLAR
-from sunloom.operators.missing import drop_incomplete
+from sunloom.measures import CONSUMPTION, GRID_DAY, GRID_HOUR, REGION, REGION_MEASURES, SOLAR
 from sunloom.operators.interpolate import fill_hours, interpolate_between
+from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.resample import hourly_mean_of_instants
-from sunloom.operators.reshape import known_values
-from sunloom.plans.hourly import region_hours
+from sunloom.operators.reshape import aggregate_each, known_values
+from sunloom.plans.hourly import filled_regions, region_hours
 from sunloom.sources.tables import REGIONAL_READINGS
 from sunloom.storage.workspace import checkpoint
 
@@ -65,6 +65,25 @@ def overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def interpolated_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per grid and day how much of the regional totals was filled in rather than measured.
+
+    The hourly table doesn't mark filled values, so a day of outage looks as sound as any other.
+    Shares are of absolute values, which keeps them between 0 and 1 where readings are negative.
+    """
+
+    def shares(measure: str) -> list[Column]:
+        is_filled, amount = F.col(f"{measure}_filled"), F.abs(measure)
+        return [
+            F.count(measure).alias("n_values"),
+            F.count_if(is_filled).alias("n_filled"),
+            ratio(F.sum(F.when(is_filled, amount).otherwise(0.0)), F.sum(amount)).alias("filled_share"),
+        ]
+
+    hours = filled_regions(_readings(spark, data_dir)).withColumn("utc_day", utc_day("hour_ts"))
+    return aggregate_each(hours, GRID_DAY, {measure: shares(measure) for measure in REGION_MEASURES})
+
+
 def find_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of each region's solar series without a measured value, for review.
 
@@ -111,13 +130,18 @@ def reading_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     instants = _readings(spark, data_dir).select(*REGION, "reading_ts").distinct()
     is_off_beat = F.unix_micros("reading_ts") % (NOMINAL_STEP_SECONDS * MICROS_PER_SECOND) != 0
-    step = seconds_between("previous_ts", "reading_ts")
-    return _with_previous_instant(instants).groupBy(*REGION).agg(
-        F.count("*").alias("n_instants"),
-        F.count_if(is_off_beat).alias("n_off_beat"),
-        F.min(step).alias("min_step_s"),
-        F.median(step).alias("median_step_s"),
-        F.max(step).alias("max_step_s"),
+    return (
+        _with_previous_instant(instants)
+        .groupBy(*REGION, seconds_between("previous_ts", "reading_ts").alias("step"))
+        .agg(F.count("*").alias("n_instants"), F.count_if(is_off_beat).alias("n_off_beat"))
+        .groupBy(*REGION)
+        .agg(
+            F.sum("n_instants").alias("n_instants"),
+            F.sum("n_off_beat").alias("n_off_beat"),
+            F.min("step").alias("min_step_s"),
+            F.percentile("step", 0.5, F.col("n_instants")).alias("median_step_s"),
+            F.max("step").alias("max_step_s"),
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sunloom.sources.checks import SourceError
 from sunloom.sources.landing import read_archived, read_landed
 from sunloom.sources.tables import Table
-from sunloom.storage.workspace import output_folder
+from sunloom.storage.workspace import output_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -69,11 +69,7 @@ class LandedSource:
         observation = Observation()
         tallies = [F.count_if(reason == name).alias(name) for name in self.reasons]
         observed = sorted_out.observe(observation, F.count_if(reason.isNull()).alias("accepted"), *tallies)
-        observed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            folder, partitionBy="outcome"
-        )
-
-        stored = spark.read.schema(sorted_out.schema).parquet(folder)
+        stored = save_table(observed, folder, partition_by="outcome")
         intake = Intake(
             accepted=stored.where("outcome = 'accepted'").select(*self.columns),
             quarantined=stored.where("outcome = 'quarantined'").drop("outcome"),

@@ -63,20 +63,21 @@ def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``table`` for all files under a folder. A JSON file may span many lines."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{_suffix(table)}"}
     # Left alone, Spark gives a task 32 files however tiny they are, and each task writes its own output.
-    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // WHOLE_FILE_BYTES)
+    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // _SMALLEST_SPLIT_BYTES)
     files = spark.read.text(folder, wholetext=True, **options)
     fields = _parse_name("_metadata.file_name", table)
     if not _holds_lines(table):
         return files.select(*fields, F.col("value").alias("body")).coalesce(n_tasks)
 
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    text = F.col("value")
+    unterminated = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
     rows = (
         files.where(is_small)
         .select(*fields, "value")
         .coalesce(n_tasks)
-        .select("*", F.posexplode(lines).alias("place", "line_text"))
-        .withColumn("line_no", F.expr("line_no + place"))
+        .select("*", F.posexplode(F.split(unterminated, "\n")).alias("place", "line_text"))
+        .withColumns({"line_no": F.expr("line_no + place"), "line_text": F.rtrim("line_text", F.lit("\r"))})
         .select(*table.columns)
     )
     if files.where(~is_small).isEmpty():

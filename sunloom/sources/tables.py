@@ -32,10 +32,13 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows, with non-finite numbers made null."""
-        return self.normalise(self.read_raw(spark, data_dir))
+        return self._normalise(self.read_raw(spark, data_dir))
 
-    def normalise(self, rows: DataFrame) -> DataFrame:
-        """Make the non-finite numbers in rows of this table null."""
+    def read_stream(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Like ``read``, for the Parquet files that appear anywhere under a folder."""
+        return self._normalise(spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True))
+
+    def _normalise(self, rows: DataFrame) -> DataFrame:
         return null_non_finite(rows, [name for name, kind in self.columns.items() if kind == "double"])
 
     def check(self, spark: SparkSession, data_dir: str) -> None:

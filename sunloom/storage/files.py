@@ -1,11 +1,19 @@
-"""Small file operations on whichever file system a path belongs to."""
+"""Small file operations on whichever file system a path belongs to. None of them deletes anything."""
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
+
+def draft_name() -> str:
+    """A fresh name that readers pass over."""
+    return f"_draft-{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration, for listings and small text files."""
@@ -48,31 +56,57 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file."""
-        stream = self._system.create(self._child(name), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
     def add_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
-        draft = f".{uuid.uuid4().hex}"
-        self.write_text(draft, text)
+        """Make a new, small UTF-8 file appear whole or not at all."""
+        self.rename(self._draft_text(text), name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Like ``add_text``, but taking the place of an earlier file."""
+        self.promote(self._draft_text(text), name)
+
+    def promote(self, draft: str, name: str) -> None:
+        """Give a finished draft its name. Whatever had that name is kept under ``_superseded``."""
+        if self.has(name):
+            self.rename(name, f"{SUPERSEDED}/{uuid.uuid4().hex}/{name}")
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         if self.has(new_name):
             raise FileExistsError(f"{self.uri}/{new_name}")
-        if not self._system.rename(self._child(name), self._child(new_name)):
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
 
+    def _draft_text(self, text: str) -> str:
+        draft = draft_name()
+        stream = self._system.create(self._child(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a folder that then takes the place of the one at ``path``.
+
+    Spark's overwrite mode deletes first, so a run that fails would leave no output at all.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    home = Folder(spark, parent or ".")
+    if not home.has(name):
+        write(path)
+        return
+    draft = draft_name()
+    write(f"{home.uri}/{draft}")
+    home.promote(draft, name)
+
+
 class TaskFolder:
     """A folder as Python tasks reach it. They have no JVM, so this goes through Arrow's file systems."""
 
@@ -88,7 +122,7 @@ class TaskFolder:
 
     def put(self, name: str, content: bytes) -> None:
         """Make a file appear whole, so that a lost or repeated task never leaves half of one."""
-        draft = f"{self._root}/.{uuid.uuid4().hex}"
+        draft = f"{self._root}/{draft_name()}"
         with self._system.open_output_stream(draft) as stream:
             stream.write(content)
         self._system.move(draft, f"{self._root}/{name}")

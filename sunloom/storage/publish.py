@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from sunloom.measures import GRID_HOUR, MEASURES
+from sunloom.storage.files import Folder, draft_name, replace_folder
 
 FORMAT_OPTIONS = {
     "csv": {"header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx"},
@@ -28,14 +29,17 @@ def check_format(output_format: str) -> None:
 
 def publish(hourly: DataFrame, folder: str, output_format: str) -> None:
     """Write the dataset in order of grid and hour, in place of an earlier one in that folder."""
-    _writer(hourly.orderBy(*GRID_HOUR), output_format).save(folder)
+    replace_folder(hourly.sparkSession, folder, _writer(hourly.orderBy(*GRID_HOUR), output_format).save)
 
 
 def publish_partitions(hourly: DataFrame, folder: str, output_format: str, partition: str) -> None:
     """Write one subfolder per value of ``partition``, replacing only the subfolders that get rows."""
     arranged = hourly.hint("rebalance", partition).sortWithinPartitions(partition, *GRID_HOUR)
-    writer = _writer(arranged, output_format, [partition]).partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").save(folder)
+    draft = draft_name()
+    _writer(arranged, output_format, [partition]).partitionBy(partition).save(f"{folder}/{draft}")
+    home = Folder(hourly.sparkSession, folder)
+    for name in Folder(hourly.sparkSession, f"{folder}/{draft}").names():
+        home.promote(f"{draft}/{name}", name)
 
 
 def read_published(
@@ -50,4 +54,4 @@ def read_published(
 def _writer(hourly: DataFrame, output_format: str, partitions: Sequence[str] = ()) -> DataFrameWriter:
     check_format(output_format)
     records = hourly.select(*GRID_HOUR, *MEASURES, *partitions).withColumnRenamed("hour_ts", "timestamp")
-    return records.write.format(output_format).mode("overwrite").options(**FORMAT_OPTIONS[output_format])
+    return records.write.format(output_format).options(**FORMAT_OPTIONS[output_format])

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from sunloom.storage.files import replace_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,7 +41,7 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
     return saved, observation.get
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
+def save_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's Parquet output in place of its previous one, and return it as read back."""
-    rows.write.mode("overwrite").parquet(folder)
+    replace_folder(rows.sparkSession, folder, lambda path: rows.write.parquet(path, partitionBy=partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sunloom.operators.resample import hourly_mean_of_instants, with_hour
+from sunloom.operators.skew import attach
 from sunloom.storage.day_table import DayTable
 
 
@@ -19,5 +20,5 @@ def revise_hours(
     change = log.append(batch, batch_id)
     hour = [*keys, "hour_ts"]
     touched = with_hour(log.read_change(change)).select(*hour).distinct()
-    readings = with_hour(log.read(change.written_days())).join(touched, hour, "left_semi")
+    readings = attach(with_hour(log.read(change.written_days())), touched, hour)
     return hourly_mean_of_instants(readings, keys, measures)

@@ -52,12 +52,7 @@ class StreamJob(ABC):
         With an ``interval`` such as ``5 minutes`` the query keeps running; without, it ends once it
         has absorbed what is there.
         """
-        streams = [
-            table.normalise(
-                self.spark.readStream.schema(table.schema).parquet(f"{inbox_dir}/{table.name}", recursiveFileLookup=True)
-            )
-            for table in self.inputs
-        ]
+        streams = [table.read_stream(self.spark, f"{inbox_dir}/{table.name}") for table in self.inputs]
         writer = self.prepare(*streams).writeStream.foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
@@ -81,8 +76,8 @@ class StreamJob(ABC):
         """Cut a table by arrival time into deliveries of about equal size, without a shuffle."""
         rows = table.read_raw(self.spark, data_dir)
         arrival = F.unix_seconds(self.arrival_column)
-        shares = [number / n_deliveries for number in range(1, n_deliveries)]
-        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+        shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
         delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
         parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         parcels.parquet(f"{self.output_dir}/undelivered/{table.name}")

@@ -17,8 +17,8 @@ from tests.support import utc, write_table
 
 GRIDS = (-7, 1, 2)
 FIRST_DAY, LAST_DAY = date(2025, 10, 25), date(2025, 10, 26)
-REGIONS = ("Nord", "nord", "Nord ", "Île", "Île", "", "～", "\U0001f31e", None)
-ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -8.0, 0.0, 250_000.0)
+REGIONS = ("Île", "île", "Île ", "I\N{COMBINING CIRCUMFLEX ACCENT}le", "", "\N{FULLWIDTH TILDE}", "\N{SUNRISE}", None)
+ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -8.0, 0.0, 1_450.0, 250_000.0)
 BAD_TIMES = (None, "", "2025-10-25", "2025-10-32T10:00", "2025-10-25T10:61", "25/10/2025 10h00", "now", 7)
 ODD_JSON_VALUES = (None, "12", "NaN", True, [1], {"value": 1}, -3, 1e6)
 ODD_TEXT_VALUES = ("", "ND", "-", "NaN", "inf", " 12 ", "12,5", "12d", "0x10", "+3.", "-.5", "1.5E-4", " N/A")
@@ -96,7 +96,7 @@ def _payloads(chance: random.Random, make_body, endpoints: list[list[str]]) -> l
 
 def _file(chance: random.Random, names: list[str], separator: str, makers: dict) -> list[tuple[int, str]]:
     header = separator.join(names)
-    lines = [(1, chance.choice(["", "﻿"]) + header)]
+    lines = [(1, chance.choice(["", "\N{BYTE ORDER MARK}"]) + header)]
     for line_no in chance.sample(range(2, 90), 80):
         fields = [
             makers[name]() if name in makers else _mostly(chance, chance.randrange(4_000) / 4, ODD_TEXT_VALUES)
@@ -158,6 +158,7 @@ def _history(chance: random.Random) -> list:
     hours = [utc("2025-08-29T00:00") + timedelta(hours=hour) for hour in range(110)]
     rows = [(grid, hour, *measures()) for grid in GRIDS for hour in chance.sample(hours, 100)]
     rows += [(3, hour, *[0.0] * 6) for hour in hours]
+    rows += [(7, hour, 10.0 * hour.hour * (hour.day != 31), 1.0 * hour.hour, *[1.0] * 4) for hour in hours]
     rows += [(4, hour, *[None] * 6) for hour in hours[:3]]
     rows += [(6, hour, None, *measures()[1:]) for hour in hours[:30]]
     return [*rows, (5, utc("1969-12-31T23:00"), 1e-7, 2.0, 3.0, 4.0, 0.1 + 0.2, 1e12)]

@@ -1,17 +1,23 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from sunloom.learning.examples import FEATURES, LABEL
 from sunloom.sources.tables import Table
+from sunloom.storage.files import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,6 +47,31 @@ def write_table(data_dir: Path, table: Table, rows: Iterable[Sequence]) -> str:
     return str(data_dir)
 
 
+def reshuffled(data_dir: str, table: Table, new_dir: Path) -> str:
+    """A data folder with the table's rows in another order and spread over several files."""
+    rows = pq.read_table(Path(data_dir) / table.file_name)
+    (new_dir / table.file_name).mkdir()
+    for number, places in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 5)):
+        pq.write_table(rows.take(places), new_dir / table.file_name / f"{number}.parquet")
+    return str(new_dir)
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_before_commit(table: str, number: int):
+    """A context in which the day table of that name crashes between writing a change and committing it."""
+    add_text = Folder.add_text
+
+    def add_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.uri.endswith(f"/{table}/commits") and int(name.removesuffix(".json")) == number:
+            raise Stopped
+        add_text(folder, name, text)
+
+    return mock.patch.object(Folder, "add_text", add_or_stop)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls last and instants in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
@@ -55,6 +86,13 @@ def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return table.cast(pa.schema(zip(table.column_names, types))).to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pd.DataFrame:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -75,3 +113,18 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pd.DataFrame) -> N
     order = sorted(found.columns, key=lambda name: pa.types.is_floating(table.schema.field(name).type))
     found, expected = (rows.sort_values(order, ignore_index=True) for rows in (found, expected))
     pd.testing.assert_frame_equal(found, expected, check_exact=False, rtol=1e-9, atol=1e-8)
+
+
+def design(rows: pd.DataFrame) -> np.ndarray:
+    """A column of ones beside the features."""
+    return np.column_stack([np.ones(len(rows)), rows[list(FEATURES)]])
+
+
+def least_squares(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+    """What the least-squares line of the training rows predicts for the test rows."""
+    return design(test) @ np.linalg.lstsq(design(train), train[LABEL])[0]
+
+
+def rms(errors) -> float:
+    """The root mean square; NaN if any error is missing."""
+    return float(np.sqrt(np.mean(np.square(np.asarray(errors)))))
