@@ -1,14 +1,11 @@
 """Solar-energy time series on Spark: collect, align, check, profile and model."""
 
-import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-logging.getLogger(__name__).addHandler(logging.NullHandler())
-
 # The few helpers that run in Python workers travel with their tasks, so that executors do not
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.times import hour_number, hour_start
 from sunloom.operators.ranges import expand_range
+from sunloom.operators.skew import attach
 
 
 def interpolate_between(before: Column, after: Column, hour: Column) -> Column:
@@ -89,7 +90,7 @@ def reach_of_changes(
         starts.append(f"if(any(`_has_{name}`), {before(name)}, NULL)")
         ends.append(f"if(any(`_has_{name}`), coalesce({after(name)}, max(hour_ts)), NULL)")
     reach = [F.least(*map(F.expr, starts)).alias("from_ts"), F.greatest(*map(F.expr, ends)).alias("until_ts")]
-    return hourly.join(spans, list(keys)).groupBy(*keys).agg(*reach)
+    return attach(hourly, spans, keys).groupBy(*keys).agg(*reach)
 
 
 def fill_hours_within(spanned: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

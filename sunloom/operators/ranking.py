@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloom.operators.skew import attach, has_hot_group, scatter_key
+from sunloom.operators.skew import attach, scatter_key, split_off_hot_groups
 from sunloom.storage.workspace import checkpoint
 
 
@@ -16,8 +16,9 @@ def cumulate(rows: DataFrame, keys: Sequence[str], order: str, weight: str | Non
     ``total`` is the group's whole weight and ``lowest`` its least ``order``. Null keys match each
     other, and ties are taken in any order.
     """
-    plan = cumulate_in_pieces if has_hot_group(rows, keys) else _cumulate_in_place
-    return plan(rows, keys, order, weight)
+    ordinary, hot = split_off_hot_groups(rows, keys)
+    summed = _cumulate_in_place(ordinary, keys, order, weight)
+    return summed if hot is None else summed.unionByName(cumulate_in_pieces(hot, keys, order, weight))
 
 
 def _cumulate_in_place(rows: DataFrame, keys: Sequence[str], order: str, weight: str | None) -> DataFrame:

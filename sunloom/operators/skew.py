@@ -19,16 +19,18 @@ _BUCKETS_PER_TASK = 16
 _ROW_OVERHEAD_BYTES = 64
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key may hold more than one task's fair share of the rows.
+def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys proven to hold at most one task's fair share, and the other rows if there are any.
 
     Rows are counted per hash bucket rather than per key. That bounds every group from above and
     shuffles only a few counters per task, however many keys there are.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), n_tasks * _BUCKETS_PER_TASK)).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(SMALL_GROUP_ROWS, total / n_tasks)
+    bucket = F.pmod(F.xxhash64(*keys), n_tasks * _BUCKETS_PER_TASK)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) / n_tasks)
+    hot = [number for number, size in sizes.items() if size > fair_share]
+    return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:

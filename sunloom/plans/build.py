@@ -1,8 +1,6 @@
 """The whole build: landed files in, one published hourly dataset out."""
 
-import json
 import logging
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +13,8 @@ from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
 from sunloom.sources.regional import REGIONAL
-from sunloom.storage.files import Folder
 from sunloom.storage.publish import DEFAULT_FORMAT, check_format, publish, read_published
-from sunloom.storage.workspace import output_folder
+from sunloom.storage.workspace import output_folder, save_report
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +46,8 @@ def build_hourly_dataset(
 
     dataset = f"{output_dir}/hourly_{period.label}.{output_format}"
     publish(hourly, dataset, output_format)
-    report = {
-        "dataset": dataset,
-        "intake": {source.name: intake.counts for source, intake in zip(SOURCES, intakes)},
-        "measures": [asdict(measure) for measure in measures],
-    }
-    Folder(spark, output_dir).replace_text(f"report_{period.label}.json", json.dumps(report, indent=2))
+    counts = {source.name: intake.counts for source, intake in zip(SOURCES, intakes)}
+    save_report(spark, output_dir, f"report_{period.label}", {"intake": counts, "measures": measures})
     log.info("published %s", dataset)
     return read_published(spark, dataset, output_format)
 

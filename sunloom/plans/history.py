@@ -1,34 +1,48 @@
 """Jobs that clean, export and extend the stored hourly table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import all_finite
 from sunloom.functions.times import utc_day
 from sunloom.measures import CEILINGS, CONSUMPTION, GRID_HOUR, MEASURES, SOLAR
 from sunloom.operators.bounds import apply_bounds
+from sunloom.operators.periods import Period
 from sunloom.plans.hourly import unified_hourly
 from sunloom.session import run_together
 from sunloom.sources.tables import HOURLY_HISTORY
 from sunloom.storage.day_table import DayTable
 from sunloom.storage.publish import publish, read_published
-from sunloom.storage.workspace import output_folder
+from sunloom.storage.workspace import output_folder, save_report, save_table
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_COMMIT = 7
 
 
-def clean_physical_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the physical limits to the stored table, counting per row the values clipped and nulled."""
+def clean_physical_bounds(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES, ceilings: Mapping[str, float] = CEILINGS
+) -> DataFrame:
+    """Apply the physical limits to the stored table, counting per row the values clipped and nulled.
+
+    A listed column that is absent is ignored, and one without a ceiling is only clipped.
+    """
+
+    def how_many(conditions: Iterable[Column]) -> Column:
+        return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+
     history = HOURLY_HISTORY.read(spark, data_dir)
-    n_clipped = sum(F.when(F.col(name) < 0, 1).otherwise(0) for name in MEASURES)
-    n_nulled = sum(F.when(F.col(name) > ceiling, 1).otherwise(0) for name, ceiling in CEILINGS.items())
-    return apply_bounds(history.withColumns({"n_clipped": n_clipped, "n_nulled": n_nulled}), MEASURES, CEILINGS)
+    present = [name for name in history.columns if name in columns]
+    counts = {
+        "n_clipped": how_many(F.col(name) < 0 for name in present),
+        "n_nulled": how_many(F.col(name) > ceilings[name] for name in present if name in ceilings),
+    }
+    return apply_bounds(history.withColumns(counts), present, ceilings)
 
 
 def export_history(history: DataFrame, output_dir: str, output_format: str) -> DataFrame:
@@ -56,17 +70,19 @@ def upsert_hourly_history(spark: SparkSession, data_dir: str, output_dir: str |
     The table starts as a copy of the history. ``change_kind`` tells how a row stands to that copy:
     kept, updated or inserted. Repeating a merge, whole or after a stop, changes nothing.
     """
-    path = f"{output_folder(spark, 'history', output_dir)}/hourly"
-    table = DayTable(spark, path, f"{HOURLY_HISTORY.schema}, change_kind string", "hour_ts")
+    output_dir = output_folder(spark, "history", output_dir)
+    table = DayTable(spark, f"{output_dir}/hourly", f"{HOURLY_HISTORY.schema}, change_kind string", "hour_ts")
 
     def start_table() -> None:
         if not table.head().number:
             table.append(HOURLY_HISTORY.read(spark, data_dir).withColumn("change_kind", F.lit("kept")))
 
-    _, new_hours = run_together(spark, start_table, lambda: unified_hourly(spark, data_dir))
+    _, new_hours = run_together(spark, start_table, lambda: unified_hourly(spark, data_dir, output_dir))
     table.merge(new_hours, _replace_hours)
     merged = table.read()
-    log.info("stored hours by kind of change: %s", dict(merged.groupBy("change_kind").count().collect()))
+    counts = dict.fromkeys(["inserted", "updated", "kept"], 0) | dict(merged.groupBy("change_kind").count().collect())
+    log.info("stored hours by kind of change: %s", counts)
+    save_report(spark, output_dir, "merge_report", counts)
     return merged
 
 
@@ -93,7 +109,8 @@ def backfill(
     days = rows.agg(F.collect_set(table.day)).first()[0]
     committed = []
     for batch in batched(sorted(set(days) - table.head().days.keys()), days_per_commit):
-        version = table.stage(rows.where(table.day.isin(*batch)))
+        period = Period(date.fromisoformat(batch[0]), date.fromisoformat(batch[-1]))
+        version = table.stage(period.restrict(rows, table.time_column).where(table.day.isin(*batch)))
         if should_stop():
             log.warning("backfill stopped; %s to %s are not committed", batch[0], batch[-1])
             break
@@ -108,9 +125,11 @@ def resume_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     This is the recovery drill for ``backfill``. Hours are built once from all readings, so their
     values don't depend on where the stop falls.
     """
-    path = f"{output_folder(spark, 'backfill', output_dir)}/hourly"
-    table = DayTable(spark, path, HOURLY_HISTORY.schema, "hour_ts")
-    hourly = unified_hourly(spark, data_dir)
+    output_dir = output_folder(spark, "backfill", output_dir)
+    table = DayTable(spark, f"{output_dir}/hourly", HOURLY_HISTORY.schema, "hour_ts")
+    # In files sorted by time, each batch of days skips the pages of all the others.
+    hourly = unified_hourly(spark, data_dir, output_dir).sortWithinPartitions("hour_ts")
+    hourly = save_table(hourly, f"{output_dir}/built")
     backfill(table, hourly, should_stop=lambda: bool(table.head().days))
     backfill(table, hourly)
     return table.read().groupBy("grid_id", utc_day("hour_ts").alias("utc_day")).agg(

@@ -34,7 +34,7 @@ from sunloom.operators.resample import hourly_mean_of_instants, with_hour
 from sunloom.operators.reshape import stack
 from sunloom.session import run_together
 from sunloom.sources.tables import FEEDS, GENERATION_READINGS, IRRADIANCE_READINGS, REGIONAL_READINGS
-from sunloom.storage.workspace import checkpoint_and_measure
+from sunloom.storage.workspace import checkpoint_and_measure, output_folder, save_report
 
 log = logging.getLogger(__name__)
 
@@ -129,10 +129,15 @@ def join_and_report(aligned: DataFrame) -> tuple[DataFrame, list[MeasureReport]]
     return join_sources(aligned), reports
 
 
-def unified_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align the three feeds on UTC hours, then clean and join them into one hourly table per grid."""
+def unified_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Align the three feeds on UTC hours, then clean and join them into one hourly table per grid.
+
+    Fails if a feed is empty or lacks a column. What cleaning changed, and the nulls that remain, are
+    logged and written to ``cleaning_report.json`` under ``output_dir``.
+    """
     run_together(spark, *(partial(feed.check, spark, data_dir) for feed in FEEDS.values()))
-    hourly, _ = join_and_report(align_feeds(spark, data_dir))
+    hourly, measures = join_and_report(align_feeds(spark, data_dir))
+    save_report(spark, output_folder(spark, "hourly", output_dir), "cleaning_report", {"measures": measures})
     return hourly
 
 

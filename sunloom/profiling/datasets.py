@@ -30,7 +30,7 @@ def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_folder(spark, "profile", output_dir)
     rows = DATASETS.take_in(spark, data_dir, output_dir).accepted
-    days = describe.daily_means(rows, DATASET)
+    days = checkpoint(describe.daily_means(rows, DATASET))
     analyses = {
         "summary": lambda: describe.summarise(rows, DATASET),
         "boxes": lambda: describe.tukey_boxes(rows, DATASET),

@@ -10,6 +10,7 @@ from sunloom.operators.reshape import known_values, to_long
 from sunloom.operators.standardise import standardise
 from sunloom.profiling import describe
 from sunloom.sources.tables import HOURLY_HISTORY
+from sunloom.storage.workspace import checkpoint
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average irradiance and both solar series per day, and standardise them within each grid."""
-    days = describe.daily_means(HOURLY_HISTORY.read(spark, data_dir), GRID)
+    days = checkpoint(describe.daily_means(HOURLY_HISTORY.read(spark, data_dir), GRID))
     return standardise(days, GRID, describe.DAILY_SCORES)
 
 

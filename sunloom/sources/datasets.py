@@ -27,4 +27,5 @@ DATASETS = LandedSource(
     parse=parse_datasets,
     columns=("file_id", "line_no", "grid_id", "edition", "hour_ts", *MEASURES),
     reasons=LINE_REASONS,
+    is_required=False,
 )

@@ -44,6 +44,7 @@ class LandedSource:
     parse: Callable[..., DataFrame]
     columns: tuple[str, ...]
     reasons: tuple[str, ...]
+    is_required: bool = True
 
     def parsed(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """All parsed rows with their ``reason``, lazily."""
@@ -56,7 +57,7 @@ class LandedSource:
     def take_in(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> Intake:
         """Parse the files into ``<name>/outcome=accepted`` and ``<name>/outcome=quarantined``.
 
-        Fails if no row is usable, but only once the quarantine is there to show why.
+        A required source fails if no row is usable, but only once the quarantine is there to show why.
         """
         folder = f"{output_folder(spark, 'intake', output_dir)}/{self.name}"
         reason = F.col("reason")
@@ -83,7 +84,7 @@ class LandedSource:
         for reason in self.reasons:
             if intake.counts[reason]:
                 log.warning("source %s: %d set aside as %s", self.name, intake.counts[reason], reason)
-        if not intake.counts["accepted"]:
+        if self.is_required and not intake.counts["accepted"]:
             lacking = intake.quarantined.where(F.col("reason") == MISSING_FIELD).select("evidence").first()
             cause = f", and lacks the field {lacking.evidence!r}" if lacking else ""
             raise SourceError(f"source {self.name} has no usable rows{cause}; see {folder}")

@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.operators.skew import attach
-from sunloom.session import shuffle_partitions
 from sunloom.sources.tables import Table
 from sunloom.storage.files import Folder, TaskFolder
 from sunloom.storage.workspace import checkpoint, output_folder
 
-# Listing and opening more loose files than this would cost far more than parsing them.
-MAX_RESTORED_FILES = 20_000
+# About ten thousand responses. Writing, listing and opening more would cost far more than parsing them.
+MAX_RESTORED_BYTES = 8 * 2**20
 PART_LINES = 20_000
 # A delimited file larger than this is shared among tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -35,12 +34,13 @@ def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a source from its files, as the ingestion jobs do.
 
     Where only the archive is left, its files are first restored to the shared folder, so that
-    ingestion is replayed on what once landed. An archive of very many files is read in place.
+    ingestion is replayed on what once landed. A large archive is read in place instead.
     """
-    if Folder(spark, data_dir).has(table.name):
+    home = Folder(spark, data_dir)
+    if home.has(table.name):
         return read_files(spark, f"{data_dir}/{table.name}", table)
     archive = table.read_raw(spark, data_dir)
-    if archive.agg(F.approx_count_distinct(archive.columns[0])).first()[0] > MAX_RESTORED_FILES:
+    if home.size_of(table.file_name) > MAX_RESTORED_BYTES:
         return read_archived(spark, data_dir, table)
     folder = output_folder(spark, table.name)
     restore_files(archive, table, folder)
@@ -49,12 +49,13 @@ def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_archived(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a source from its archive, as audits do, or from its files if it has none."""
-    if not Folder(spark, data_dir).has(table.file_name):
+    home = Folder(spark, data_dir)
+    if not home.has(table.file_name):
         return read_files(spark, f"{data_dir}/{table.name}", table)
     archive = table.read_raw(spark, data_dir)
     # This text compresses so well that an archive too small to split is still worth every core.
     n_cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size_of(table.file_name) < n_cores * _SMALLEST_SPLIT_BYTES:
+    if home.size_of(table.file_name) < n_cores * _SMALLEST_SPLIT_BYTES:
         return archive.repartition(n_cores, *_name_fields(table)[:2])
     return archive
 
@@ -119,7 +120,7 @@ def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
     else:
         # Spark passes over empty files, so a lost body becomes a blank one that is found unreadable.
         content = F.when(F.col("body") != "", F.col("body")).otherwise("\n")
-        files = archive.repartition(shuffle_partitions(spark), "payload_id").withColumn("content", content)
+        files = archive.repartition(spark.sparkContext.defaultParallelism, "payload_id").withColumn("content", content)
     target = Folder(spark, folder)
     target.create()
     uri = target.uri
@@ -142,7 +143,7 @@ def _assemble_parts(lines: DataFrame, table: Table) -> DataFrame:
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return (
         lines.withColumn("block", F.floor(F.col("line_no") / PART_LINES))
-        .repartition(shuffle_partitions(lines.sparkSession), *owner, "block")
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, *owner, "block")
         .withColumn("run", F.col("line_no") - F.row_number().over(in_block))
         .groupBy(*owner, "block", "run")
         .agg(F.min("line_no").alias("line_no"), F.concat(F.array_join(texts, "\n"), F.lit("\n")).alias("content"))

@@ -1,11 +1,13 @@
 """The shared work folder, where lineage is cut and where outputs go unless a job is told otherwise."""
 
+import json
 import tempfile
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sunloom.storage.files import replace_folder
+from sunloom.storage.files import Folder, replace_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +47,8 @@ def save_table(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     """Write a job's Parquet output in place of its previous one, and return it as read back."""
     replace_folder(rows.sparkSession, folder, lambda path: rows.write.parquet(path, partitionBy=partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def save_report(spark: SparkSession, folder: str, name: str, report: dict) -> None:
+    """Write a run's few findings, which may include dataclasses, as ``<name>.json``."""
+    Folder(spark, folder).replace_text(f"{name}.json", json.dumps(report, indent=2, default=asdict))

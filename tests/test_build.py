@@ -185,9 +185,9 @@ def test_restoring_an_archive_and_reading_its_files_is_a_round_trip(spark, awkwa
     assert_same_rows(landing.read_files(spark, str(tmp_path), tables.DATASET_CSV_LINES), archive)
 
 
-def test_an_archive_of_many_files_is_read_in_place(spark, awkward_dir, monkeypatch):
+def test_a_large_archive_is_read_in_place(spark, awkward_dir, monkeypatch):
     restored = collect_generation(spark, awkward_dir)
-    monkeypatch.setattr(landing, "MAX_RESTORED_FILES", 3)
+    monkeypatch.setattr(landing, "MAX_RESTORED_BYTES", 100)
     assert landing.read_landed(spark, awkward_dir, tables.GENERATION_PAYLOADS).inputFiles()[0].endswith(".parquet")
     assert_same_rows(collect_generation(spark, awkward_dir), restored)
 

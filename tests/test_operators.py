@@ -163,8 +163,9 @@ def test_rank_with_margin_matches_counting(spark, either_plan):
 
 def test_only_a_lopsided_table_has_a_hot_group(spark):
     ids = spark.range(600_000)
-    assert not skew.has_hot_group(ids.selectExpr("id % 1000 AS k"), ["k"])
-    assert skew.has_hot_group(ids.selectExpr("if(id % 3 = 0, 0, id) AS k"), ["k"])
+    assert skew.split_off_hot_groups(ids.selectExpr("id % 1000 AS k"), ["k"])[1] is None
+    ordinary, hot = skew.split_off_hot_groups(ids.selectExpr("if(id % 3 = 0, 0, id) AS k"), ["k"])
+    assert hot.where("k = 0").count() == 200_000 and ordinary.count() > 390_000
 
 
 def test_attach_spreads_a_hot_key_when_it_cannot_broadcast(spark, at_scale):
