@@ -112,7 +112,8 @@ def fit_and_predict(
         model = _boost(group, variants[group["variant"].iat[0]])
         return group.assign(predicted_mw=model.predict_cells(group["cell"].to_numpy()))
 
-    tasks = cells.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
+    variant = F.explode(F.lit(list(range(len(variants))))).alias("variant")
+    tasks = cells.select(*keys, variant, "cell", "n_rows", "total")
     schema = tasks.withColumn("predicted_mw", F.lit(None).cast("double")).schema
     predictions = (
         # Fitting costs far more than these few bytes suggest, so the partitions must not be coalesced.

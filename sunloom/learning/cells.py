@@ -41,11 +41,11 @@ def bins_of(cells: np.ndarray) -> np.ndarray:
 def summarise_cells(rows: DataFrame, keys: Sequence[str] = (), learn_from: Column | None = None) -> DataFrame:
     """Per key and ``cell``, the ``n_rows`` and label ``total`` to learn from. Features must be known.
 
-    Rows outside ``learn_from`` add nothing to either, but their cells are listed so as to be predicted.
+    Rows outside ``learn_from`` only count in ``n_seen``, but their cells are listed so as to be predicted.
     """
     label = F.col(LABEL) if learn_from is None else F.when(learn_from, F.col(LABEL))
     cells = rows.groupBy(*keys, cell_number().alias("cell"))
-    return cells.agg(F.count(label).alias("n_rows"), F.sum(label).alias("total"))
+    return cells.agg(F.count(label).alias("n_rows"), F.sum(label).alias("total"), F.count("*").alias("n_seen"))
 
 
 def as_examples(cells: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
@@ -13,7 +13,6 @@ from sunloom.learning.cells import summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
 from sunloom.measures import GRID, GRID_HOUR, MEASURES
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.skew import attach
 from sunloom.session import run_together, small_table
 from sunloom.sources.datasets import CORRECTED, DATASETS
 from sunloom.storage.workspace import checkpoint, output_folder, save_table
@@ -65,8 +64,11 @@ def fit_boosting_per_grid(
     """
     output_dir = output_folder(spark, "grid-models", output_dir)
     rows = train_test_split(spark, data_dir, seed)
-    large_grids = rows.groupBy(*GRID).count().where(F.col("count") >= MIN_GRID_ROWS).select(*GRID)
-    cells = summarise_cells(attach(rows, large_grids, GRID), GRID, learn_from=~F.col("is_test"))
+    cells = (
+        summarise_cells(rows, GRID, learn_from=~F.col("is_test"))
+        .withColumn("grid_rows", F.sum("n_seen").over(Window.partitionBy(*GRID)))
+        .where(F.col("grid_rows") >= MIN_GRID_ROWS)
+    )
     scored = fit_and_predict(rows, cells, GRID).withColumnRenamed(LABEL, "actual_mw")
     predictions = save_table(
         scored.select(*GRID_HOUR, "is_test", "actual_mw", "predicted_mw"), f"{output_dir}/predictions"

@@ -8,13 +8,13 @@ million sites take about four.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.geo import AXES, arc_km, cartesian, chord_km, chord_to_box_km
 from sunloom.functions.numbers import NEGLIGIBLE, all_finite
 from sunloom.operators.reshape import stack
-from sunloom.operators.skew import attach
+from sunloom.operators.skew import attach, salted_join
 from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
 
 CELL_SITES = 32
@@ -28,10 +28,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, keys: Sequence[str], point
     sites within a millimetre of the least distance, the lowest latitude wins, then the lowest
     longitude. Points without a position or without any site give no row.
     """
-    candidates = checkpoint(candidate_pairs(points, sites, keys, point_id))
-    least = candidates.groupBy(point_id).agg(F.min("distance_km").alias("least_km"))
     return (
-        candidates.join(least, point_id)
+        candidate_pairs(points, sites, keys, point_id)
+        .withColumn("least_km", F.min("distance_km").over(Window.partitionBy(point_id)))
         .where(F.col("distance_km") <= F.col("least_km") + NEGLIGIBLE)
         .groupBy(point_id)
         .agg(F.min(F.struct("site_latitude", "site_longitude", "distance_km")).alias("site"))
@@ -63,7 +62,7 @@ def candidate_pairs(points: DataFrame, sites: DataFrame, keys: Sequence[str], po
         sites = checkpoint(sites)
         cells, found = checkpoint_and_measure(_cells(sites, keys), n_crowded=F.count_if("is_crowded"))
         visits = _promising(attach(points, cells, [*keys, "parent"]), keys, point_id)
-        final = visits.where("NOT is_crowded").join(sites, in_cell)
+        final = salted_join(visits.where("NOT is_crowded"), sites, in_cell)
         pairs.append(final.select(point_id, "site_latitude", "site_longitude", distance))
         if not found["n_crowded"]:
             return stack(pairs)
@@ -88,12 +87,10 @@ def _cells(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _promising(visits: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
     """Keep, for each point, the cells whose box is no further away than its nearest witness."""
-    reach = visits.groupBy(point_id).agg(F.min(chord_km("point", "witness")).alias("reach"))
-    return (
-        visits.join(reach, point_id)
+    return checkpoint(
+        visits.withColumn("reach", F.min(chord_km("point", "witness")).over(Window.partitionBy(point_id)))
         .where(chord_to_box_km("point", "low", "high") <= F.col("reach") + 2 * NEGLIGIBLE)
         .select(*keys, point_id, "point", "cell", "is_crowded")
-        .transform(checkpoint)
     )
 
 

@@ -22,7 +22,7 @@ from sunloom.storage.workspace import output_folder, save_report, save_table
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_COMMIT = 7
+DAYS_PER_WRITE = 7
 
 
 def clean_physical_bounds(
@@ -98,24 +98,25 @@ def _replace_hours(stored: DataFrame, new_hours: DataFrame) -> DataFrame:
 def backfill(
     table: DayTable,
     rows: DataFrame,
-    days_per_commit: int = DAYS_PER_COMMIT,
-    should_stop: Callable[[], bool] = lambda: False,
+    days_per_write: int = DAYS_PER_WRITE,
+    should_stop: Callable[[float], bool] = lambda progress: False,
 ) -> list[str]:
-    """Store the days of ``rows`` that the table lacks, oldest first, and return those committed.
+    """Store the days of ``rows`` that the table lacks, committing them one by one, and return them.
 
-    ``should_stop`` is asked before each commit. Days that were written but not committed, whether
-    because of it or of a crash, are invisible, and the next run writes them afresh.
+    ``should_stop`` is told the share done before each commit. A day that was written but not committed,
+    whether because of it or of a crash, is invisible, and the next run writes it afresh.
     """
-    days = rows.agg(F.collect_set(table.day)).first()[0]
+    pending = sorted(set(rows.agg(F.collect_set(table.day)).first()[0]) - table.head().days.keys())
     committed = []
-    for batch in batched(sorted(set(days) - table.head().days.keys()), days_per_commit):
-        period = Period(date.fromisoformat(batch[0]), date.fromisoformat(batch[-1]))
-        version = table.stage(period.restrict(rows, table.time_column).where(table.day.isin(*batch)))
-        if should_stop():
-            log.warning("backfill stopped; %s to %s are not committed", batch[0], batch[-1])
-            break
-        table.commit_days(version)
-        committed.extend(batch)
+    for days in batched(pending, days_per_write):
+        period = Period(date.fromisoformat(days[0]), date.fromisoformat(days[-1]))
+        version = table.stage(period.restrict(rows, table.time_column).where(table.day.isin(*days)))
+        for day in days:
+            if should_stop(len(committed) / len(pending)):
+                log.warning("backfill stopped before committing %s", day)
+                return committed
+            table.commit_days(version, [day])
+            committed.append(day)
     return committed
 
 
@@ -130,7 +131,7 @@ def resume_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     # In files sorted by time, each batch of days skips the pages of all the others.
     hourly = unified_hourly(spark, data_dir, output_dir).sortWithinPartitions("hour_ts")
     hourly = save_table(hourly, f"{output_dir}/built")
-    backfill(table, hourly, should_stop=lambda: bool(table.head().days))
+    backfill(table, hourly, should_stop=lambda progress: progress >= 0.5)
     backfill(table, hourly)
     return table.read().groupBy("grid_id", utc_day("hour_ts").alias("utc_day")).agg(
         F.count("*").alias("n_hours"),

@@ -14,11 +14,12 @@ from sunloom.functions.numbers import all_finite
 from sunloom.functions.times import utc_day
 from sunloom.measures import GRID, GRID_HOUR, IRRADIANCE, MEASURES, REGION, REGION_MEASURES, SOLAR
 from sunloom.operators.bounds import apply_bounds
+from sunloom.operators.interpolate import fill_hours
 from sunloom.operators.periods import Period
 from sunloom.operators.resample import hourly_mean
 from sunloom.operators.skew import attach
 from sunloom.plans.collect import average_sites
-from sunloom.plans.hourly import filled_regions, sum_regions
+from sunloom.plans.hourly import region_hours, sum_regions
 from sunloom.plans.requests import GRID_PERIOD, OK, is_ok, read_runs
 from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
@@ -45,13 +46,15 @@ def run_requested_builds(spark: SparkSession, data_dir: str, output_dir: str | N
         sites = _first_response_readings(spark, data_dir, IRRADIANCE_SITES, wanted)
         return checkpoint(hourly_mean(average_sites(sites, ["first_day", "last_day"]), GRID_PERIOD, IRRADIANCE))
 
-    def regional_readings() -> DataFrame:
-        return checkpoint(REGIONAL.usable(spark, data_dir).select(*REGION, "reading_ts", *REGION_MEASURES))
+    def regional_hours() -> DataFrame:
+        # Rows without a region add nothing to the totals, but they do show that the grid has an export.
+        return checkpoint(region_hours(REGIONAL.usable(spark, data_dir).fillna("", ["region_name"])))
 
-    generation, irradiance, regional = run_together(spark, generation_hours, irradiance_hours, regional_readings)
+    generation, irradiance, regional = run_together(spark, generation_hours, irradiance_hours, regional_hours)
+    totals = sum_regions(fill_hours(regional.where("region_name != ''"), REGION, REGION_MEASURES))
     datasets, runs = run_together(
         spark,
-        lambda: checkpoint(_join_periods(generation, irradiance, sum_regions(filled_regions(regional)))),
+        lambda: checkpoint(_join_periods(generation, irradiance, totals)),
         lambda: checkpoint(_with_source_status(runs, generation, irradiance, regional)),
     )
     run_together(spark, *(partial(_publish, datasets, runs, output_dir, name) for name in FORMATS))

@@ -1,6 +1,6 @@
 """Audits of the regional feed: its rhythm, its gaps and the ways in which it can be counted twice.
 
-Windows over a series only ever see one row per hour, so the calendar bounds them.
+Windows and medians over a whole series only ever see one row per hour, so the calendar bounds them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

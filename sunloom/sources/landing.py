@@ -34,15 +34,16 @@ def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a source from its files, as the ingestion jobs do.
 
     Where only the archive is left, its files are first restored to the shared folder, so that
-    ingestion is replayed on what once landed. A large archive is read in place instead.
+    ingestion is replayed on what once landed. The archive is read in place instead if it is large,
+    or if Python tasks cannot write to that folder.
     """
     home = Folder(spark, data_dir)
     if home.has(table.name):
         return read_files(spark, f"{data_dir}/{table.name}", table)
     archive = table.read_raw(spark, data_dir)
-    if home.size_of(table.file_name) > MAX_RESTORED_BYTES:
+    folder = Folder(spark, output_folder(spark, table.name)).uri
+    if home.size_of(table.file_name) > MAX_RESTORED_BYTES or not TaskFolder.can_reach(folder):
         return read_archived(spark, data_dir, table)
-    folder = output_folder(spark, table.name)
     restore_files(archive, table, folder)
     return read_files(spark, folder, table)
 

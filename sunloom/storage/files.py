@@ -116,6 +116,15 @@ class TaskFolder:
         else:
             self._system, self._root = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
+    @classmethod
+    def can_reach(cls, uri: str) -> bool:
+        """Whether Arrow has a working file system for this address."""
+        try:
+            cls(uri)
+        except (ValueError, OSError):
+            return False
+        return True
+
     def has(self, name: str) -> bool:
         """Whether a file of that name exists here."""
         return self._system.get_file_info(f"{self._root}/{name}").is_file

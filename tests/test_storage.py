@@ -78,11 +78,11 @@ def test_a_failed_write_leaves_the_previous_output(spark, tmp_path):
     assert save_table(spark.range(5), folder).count() == 5
 
 
-@pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
+@pytest.mark.parametrize("commits_before_stop", range(5))
 def test_backfill_resumes_wherever_it_stopped(table, rows, commits_before_stop):
     source = rows(*((day, day) for day in range(1, 6)))
-    first = backfill(table, source, 2, lambda: table.head().number == commits_before_stop)
-    assert len(first) == 2 * commits_before_stop and table.unused_folders()
+    first = backfill(table, source, 2, lambda _: table.head().number == commits_before_stop)
+    assert len(first) == commits_before_stop and table.unused_folders()
     assert len(backfill(table, source, 2)) == 5 - len(first)
     assert tuples(table.read()) == tuples(source)
 
