@@ -28,9 +28,9 @@ from sunloom.plans.requests import (
     usable_periods,
     weather_endpoint,
 )
+from sunloom.sources.file_names import file_name
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
-from sunloom.sources.landing import file_name
 from sunloom.sources.services import Call, Service
 from sunloom.sources.tables import SOLAR_PARKS
 from sunloom.storage.day_table import DayTable

@@ -53,9 +53,9 @@ class TotalsStore:
         touched = with_hour(late).select(*REGION_HOUR).distinct()
         hours = region_hours(attach(with_hour(readings), touched, REGION_HOUR))
         changed = self.region_hours.upsert(hours, REGION_HOUR)
-        before = self.totals.read()
+        earlier = self.totals.head()
         after = self.totals.upsert(revised_totals(self.region_hours.read(), changed), GRID_HOUR)
-        return _moved(before, after)
+        return _moved(self.totals.read(self.totals.head().written_days(), as_of=earlier), after)
 
 
 def _moved(before: DataFrame, after: DataFrame) -> DataFrame:

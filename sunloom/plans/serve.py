@@ -25,7 +25,7 @@ from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.intake import LandedSource
 from sunloom.sources.irradiance import IRRADIANCE_SITES
-from sunloom.sources.landing import read_archived
+from sunloom.sources.landing import read_landed
 from sunloom.sources.regional import REGIONAL
 from sunloom.storage.files import Folder
 from sunloom.storage.publish import FORMATS, publish_partitions, read_published
@@ -73,7 +73,7 @@ def _first_response_readings(
     spark: SparkSession, data_dir: str, source: LandedSource, wanted: DataFrame
 ) -> DataFrame:
     """The readings of each wanted period's earliest response. The other responses are never parsed."""
-    payloads = read_archived(spark, data_dir, source.table).withColumnsRenamed(
+    payloads = read_landed(spark, data_dir, source.table).withColumnsRenamed(
         {"start_date": "first_day", "end_date": "last_day"}
     )
     earliest = (

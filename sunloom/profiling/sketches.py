@@ -12,6 +12,7 @@ from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.quantiles import QUARTILES, complete_boxes
 from sunloom.operators.reshape import known_values, stack
 from sunloom.profiling.describe import CURVE_MEASURES
+from sunloom.session import shuffle_partitions
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY, REGIONAL_READINGS
 
 # A quantile's rank is off by at most the number of values divided by the accuracy.
@@ -23,11 +24,17 @@ SKETCH_PRECISION = 17
 SCATTER_POINTS = 200
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all sketches of a key, so make one per core's worth of input rather than per split."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def approx_percentiles(values: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
     """Per key and ``pct``, the exact ``n_values`` and an ``estimate`` of that percentile of ``value``."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], FINE_ACCURACY)
     return (
-        values.groupBy(key)
+        _in_few_tasks(values)
+        .groupBy(key)
         .agg(F.count("*").alias("n_values"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("found"))
         .select(key, "n_values", F.explode("found").alias("pct", "estimate"))
         .select(key, "pct", "n_values", "estimate")
@@ -46,8 +53,8 @@ def approx_hourly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     history = HOURLY_HISTORY.read(spark, data_dir).withColumn("hour_of_day", hour_label("hour_ts"))
     values = known_values(history, ["hour_of_day"], CURVE_MEASURES)
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], BOX_ACCURACY)
-    boxes = values.groupBy(*group).agg(*(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)))
-    return complete_boxes(values, boxes, group, F.lit(1))
+    box = [quartiles[place].alias(name) for place, name in enumerate(QUARTILES)]
+    return complete_boxes(values, _in_few_tasks(values).groupBy(*group).agg(*box), group, F.lit(1))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,7 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     key = [*REGION, "reading_ts"]
     n_keys = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n_rows"))
     return (
-        drop_incomplete(REGIONAL_READINGS.read_raw(spark, data_dir), key)
+        _in_few_tasks(drop_incomplete(REGIONAL_READINGS.read_raw(spark, data_dir), key))
         .groupBy(utc_day("received_at").alias("day"))
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(*key), SKETCH_PRECISION).alias("sketch"))
         .withColumn("period_label", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))

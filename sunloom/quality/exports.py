@@ -7,7 +7,7 @@ from sunloom.functions.numbers import is_null_token
 from sunloom.functions.times import hour_number, written_day, written_offset
 from sunloom.measures import CONSUMPTION, SOLAR
 from sunloom.sources.delimited import split_by_header
-from sunloom.sources.landing import read_archived
+from sunloom.sources.landing import read_landed
 from sunloom.sources.regional import FIELDS, REGIONAL, SEPARATOR
 
 _TEXT_OF = {"region_name": "region_text", SOLAR: "solar_text", CONSUMPTION: "consumption_text"}
@@ -15,7 +15,7 @@ _TEXT_OF = {"region_name": "region_text", SOLAR: "solar_text", CONSUMPTION: "con
 
 def count_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per regional export, the lines that the reader skips, pads or finds to repeat the header."""
-    lines = split_by_header(read_archived(spark, data_dir, REGIONAL.table), SEPARATOR, FIELDS)
+    lines = split_by_header(read_landed(spark, data_dir, REGIONAL.table), SEPARATOR, FIELDS)
     in_body = F.col("line_no") != 1
     has_text = in_body & ~F.col("is_blank")
     surplus = F.col("n_fields") - F.col("n_header_fields")

@@ -13,7 +13,7 @@ from sunloom.sources.checks import SourceError
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.intake import MISSING_FIELD, UNREADABLE
 from sunloom.sources.irradiance import IRRADIANCE_SITES
-from sunloom.sources.landing import read_archived
+from sunloom.sources.landing import read_landed
 from sunloom.sources.regional import REGIONAL
 from sunloom.storage.workspace import checkpoint
 
@@ -25,7 +25,7 @@ def validate_landed_sources(spark: SparkSession, data_dir: str, strict: bool = F
     """
     is_usable = F.isnull("reason")
     n_instants = F.count_distinct(F.when(is_usable, F.col("reading_ts")))
-    lines = read_archived(spark, data_dir, REGIONAL.table)
+    lines = read_landed(spark, data_dir, REGIONAL.table)
     # A file with nothing but a sound header gives no parsed row, yet must be listed.
     headers = lines.where("line_no = 1").select("file_id", F.lit("header").alias("reason"))
     findings = stack(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.sources.checks import SourceError
-from sunloom.sources.landing import read_archived, read_landed
+from sunloom.sources.landing import read_landed, replay_landed
 from sunloom.sources.tables import Table
 from sunloom.storage.workspace import output_folder, save_table
 
@@ -48,7 +48,7 @@ class LandedSource:
 
     def parsed(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """All parsed rows with their ``reason``, lazily."""
-        return self.parse(read_archived(spark, data_dir, self.table), **options)
+        return self.parse(read_landed(spark, data_dir, self.table), **options)
 
     def usable(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """The usable rows with everything that the parser knows of them, lazily and without quarantine."""
@@ -61,7 +61,7 @@ class LandedSource:
         """
         folder = f"{output_folder(spark, 'intake', output_dir)}/{self.name}"
         reason = F.col("reason")
-        sorted_out = self.parse(read_landed(spark, data_dir, self.table), **options).select(
+        sorted_out = self.parse(replay_landed(spark, data_dir, self.table), **options).select(
             *self.columns,
             reason,
             F.when(reason.isNotNull(), F.col("evidence")).alias("evidence"),

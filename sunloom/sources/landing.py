@@ -1,29 +1,25 @@
-"""Landed files, and the archive tables that hold them once they are compacted.
+"""Reading landed files, and the archive tables that take their place once they are compacted.
 
-A data folder offers each landed source as loose UTF-8 files in ``<table>/``, as the archive
-``<table>.parquet``, or both. Either way the parsers get the same rows. A file's name is the table's
-other columns joined by commas, with text URL-encoded and instants in epoch microseconds::
-
-    generation_payloads/<payload_id>,<grid_id>,<start_date>,<end_date>,<fetched_at>.json
-    regional_csv_lines/<file_id>,<line_no>,<grid_id>.csv
-
-``line_no`` is that of the file's first line: 1, unless a long export comes in several parts.
+A data folder holds a landed source as loose UTF-8 files in ``<table>/``, as the archive
+``<table>.parquet``, or partly as each. Either way the parsers get rows of the archive's schema.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
+from sunloom.sources.checks import SourceError
+from sunloom.sources.file_names import holds_lines, name_fields, parse_file_name, suffix
+from sunloom.sources.restore import restore_files
 from sunloom.sources.tables import Table
 from sunloom.storage.files import Folder, TaskFolder
 from sunloom.storage.workspace import checkpoint, output_folder
 
 # About ten thousand responses. Writing, listing and opening more would cost far more than parsing them.
 MAX_RESTORED_BYTES = 8 * 2**20
-PART_LINES = 20_000
 # A delimited file larger than this is shared among tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
 
@@ -31,61 +27,68 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a source from its files, as the ingestion jobs do.
+    """All rows of a source, with its archive read in place."""
+    return _read_both(spark, data_dir, table, _read_archive)
+
 
-    Where only the archive is left, its files are first restored to the shared folder, so that
-    ingestion is replayed on what once landed. The archive is read in place instead if it is large,
-    or if Python tasks cannot write to that folder.
+def replay_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """All rows of a source, with its archive restored to the shared folder and read as the files it once was.
+
+    An archive is still read in place if it is large, or if Python tasks cannot write to that folder.
     """
+    return _read_both(spark, data_dir, table, _replay_archive)
+
+
+def _read_both(spark: SparkSession, data_dir: str, table: Table, read_archive: Callable[..., DataFrame]) -> DataFrame:
     home = Folder(spark, data_dir)
+    parts = [read_archive(spark, data_dir, table)] if home.has(table.file_name) else []
     if home.has(table.name):
-        return read_files(spark, f"{data_dir}/{table.name}", table)
-    archive = table.read_raw(spark, data_dir)
-    folder = Folder(spark, output_folder(spark, table.name)).uri
-    if home.size_of(table.file_name) > MAX_RESTORED_BYTES or not TaskFolder.can_reach(folder):
-        return read_archived(spark, data_dir, table)
-    restore_files(archive, table, folder)
-    return read_files(spark, folder, table)
+        parts.append(read_files(spark, f"{data_dir}/{table.name}", table))
+    if not parts:
+        raise SourceError(f"source {table.name} is not in {data_dir}")
+    return stack(parts)
 
 
-def read_archived(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a source from its archive, as audits do, or from its files if it has none."""
-    home = Folder(spark, data_dir)
-    if not home.has(table.file_name):
-        return read_files(spark, f"{data_dir}/{table.name}", table)
+def _read_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     archive = table.read_raw(spark, data_dir)
     # This text compresses so well that an archive too small to split is still worth every core.
     n_cores = spark.sparkContext.defaultParallelism
-    if home.size_of(table.file_name) < n_cores * _SMALLEST_SPLIT_BYTES:
-        return archive.repartition(n_cores, *_name_fields(table)[:2])
+    if Folder(spark, data_dir).size_of(table.file_name) < n_cores * _SMALLEST_SPLIT_BYTES:
+        return archive.repartition(n_cores, *name_fields(table)[:2])
     return archive
 
 
+def _replay_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    folder = Folder(spark, output_folder(spark, table.name)).uri
+    if Folder(spark, data_dir).size_of(table.file_name) > MAX_RESTORED_BYTES or not TaskFolder.can_reach(folder):
+        return _read_archive(spark, data_dir, table)
+    restore_files(table.read_raw(spark, data_dir), table, folder)
+    return read_files(spark, folder, table)
+
+
 def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``table`` for all files under a folder. A JSON file may span many lines."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{_suffix(table)}"}
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix(table)}"}
+    files = spark.read.text(folder, wholetext=True, **options)
+    columns = [*parse_file_name("_metadata.file_name", table), F.col("value").alias("body")]
     # Left alone, Spark gives a task 32 files however tiny they are, and each task writes its own output.
     n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // _SMALLEST_SPLIT_BYTES)
-    files = spark.read.text(folder, wholetext=True, **options)
-    fields = _parse_name("_metadata.file_name", table)
-    if not _holds_lines(table):
-        return files.select(*fields, F.col("value").alias("body")).coalesce(n_tasks)
+    if not holds_lines(table):
+        return files.select(*columns).coalesce(n_tasks)
 
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    text = F.col("value")
-    unterminated = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
-    rows = (
-        files.where(is_small)
-        .select(*fields, "value")
-        .coalesce(n_tasks)
-        .select("*", F.posexplode(F.split(unterminated, "\n")).alias("place", "line_text"))
-        .withColumns({"line_no": F.expr("line_no + place"), "line_text": F.rtrim("line_text", F.lit("\r"))})
-        .select(*table.columns)
-    )
-    if files.where(~is_small).isEmpty():
-        return rows
-    large = spark.read.text(folder, lineSep="\n", **options).where(~is_small)
-    return rows.unionByName(_number_lines(large, table).select(*table.columns))
+    parts = [_split_lines(files.where(is_small).select(*columns).coalesce(n_tasks))]
+    if not files.where(~is_small).isEmpty():
+        parts.append(_number_lines(spark.read.text(folder, lineSep="\n", **options).where(~is_small), table))
+    lines = stack(part.select(*table.columns) for part in parts)
+    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    body = F.col("body")
+    unterminated = F.left(body, F.length(body) - body.endswith("\n").cast("int"))
+    lines = files.select("*", F.posexplode(F.split(unterminated, "\n")).alias("place", "line_text"))
+    return lines.withColumn("line_no", F.expr("line_no + place"))
 
 
 def _number_lines(text: DataFrame, table: Table) -> DataFrame:
@@ -99,7 +102,7 @@ def _number_lines(text: DataFrame, table: Table) -> DataFrame:
             "_metadata.file_name",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            F.col("value").alias("line_text"),
         )
     )
     block = ["file_name", "file_block_start"]
@@ -108,83 +111,6 @@ def _number_lines(text: DataFrame, table: Table) -> DataFrame:
         lines.groupBy(*block)
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
         .withColumn("shift", lines_so_far - F.col("n_lines") - F.col("first_serial"))
-        .select(*block, "shift", *_parse_name("file_name", table))
+        .select(*block, "shift", *parse_file_name("file_name", table))
     )
     return attach(lines, blocks, block).withColumn("line_no", F.expr("line_no + (shift + serial)"))
-
-
-def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
-    """Write an archive's rows back as files. Executors write them, so ``folder`` must be shared."""
-    spark = archive.sparkSession
-    if _holds_lines(table):
-        files = _assemble_parts(archive, table)
-    else:
-        # Spark passes over empty files, so a lost body becomes a blank one that is found unreadable.
-        content = F.when(F.col("body") != "", F.col("body")).otherwise("\n")
-        files = archive.repartition(spark.sparkContext.defaultParallelism, "payload_id").withColumn("content", content)
-    target = Folder(spark, folder)
-    target.create()
-    uri = target.uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        destination = TaskFolder(uri)
-        for batch in batches:
-            for file in batch.to_pylist():
-                destination.put(file["name"], file["content"])
-            yield batch.select(["name"])
-
-    named = files.select(file_name(table).alias("name"), F.col("content").cast("binary"))
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _assemble_parts(lines: DataFrame, table: Table) -> DataFrame:
-    """Join lines into parts of at most ``PART_LINES``. A gap in the numbering also starts a new part."""
-    owner = [name for name in _name_fields(table) if name != "line_no"]
-    in_block = Window.partitionBy(*owner, "block").orderBy("line_no")
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    return (
-        lines.withColumn("block", F.floor(F.col("line_no") / PART_LINES))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, *owner, "block")
-        .withColumn("run", F.col("line_no") - F.row_number().over(in_block))
-        .groupBy(*owner, "block", "run")
-        .agg(F.min("line_no").alias("line_no"), F.concat(F.array_join(texts, "\n"), F.lit("\n")).alias("content"))
-    )
-
-
-def file_name(table: Table) -> Column:
-    """The name under which a row of ``table`` lands."""
-    encoders = {"timestamp": F.unix_micros, "string": F.url_encode}
-    parts = [encoders.get(table.columns[name], F.col)(name).cast("string") for name in _name_fields(table)]
-    return F.concat(F.concat_ws(",", *parts), F.lit(_suffix(table)))
-
-
-def _parse_name(name: str, table: Table) -> list[Column]:
-    fields = _name_fields(table)
-    parts = F.split(F.regexp_replace(name, r"\.[a-z]+$", ""), ",")
-    expected = ",".join(f"<{field}>" for field in fields) + _suffix(table)
-    complaint = F.raise_error(F.concat(F.lit(f"files of {table.name} must be named {expected}, not "), name))
-
-    def decoded(text: Column, kind: str) -> Column:
-        if kind == "timestamp":
-            return F.timestamp_micros(text.try_cast("bigint"))
-        if kind == "string":
-            # Spark reports a name as it stands in a URI, where our percent signs are escaped again.
-            return F.url_decode(F.replace(text, F.lit("%25"), F.lit("%")))
-        return text.try_cast(kind)
-
-    return [
-        F.coalesce(decoded(F.get(parts, place), table.columns[field]), complaint).alias(field)
-        for place, field in enumerate(fields)
-    ]
-
-
-def _holds_lines(table: Table) -> bool:
-    return "line_text" in table.columns
-
-
-def _suffix(table: Table) -> str:
-    return ".csv" if _holds_lines(table) else ".json"
-
-
-def _name_fields(table: Table) -> list[str]:
-    return [name for name in table.columns if name not in ("body", "line_text")]

@@ -1,0 +1,52 @@
+"""Turning an archive table back into the files that it was made from."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sunloom.sources.file_names import file_name, holds_lines, name_fields
+from sunloom.sources.tables import Table
+from sunloom.storage.files import Folder, TaskFolder
+
+PART_LINES = 20_000
+
+
+def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
+    """Write an archive's rows as files. Executors write them, so ``folder`` must be shared."""
+    spark = archive.sparkSession
+    target = Folder(spark, folder)
+    target.create()
+    uri = target.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        destination = TaskFolder(uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                destination.put(file["name"], file["content"])
+            yield batch.select(["name"])
+
+    n_tasks = spark.sparkContext.defaultParallelism
+    files = _parts(archive, table, n_tasks) if holds_lines(table) else _bodies(archive, n_tasks)
+    named = files.select(file_name(table).alias("name"), F.col("content").cast("binary"))
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _bodies(payloads: DataFrame, n_tasks: int) -> DataFrame:
+    """Spark passes over empty files, so a lost body becomes a blank one that will be found unreadable."""
+    content = F.when(F.col("body") != "", F.col("body")).otherwise("\n")
+    return payloads.repartition(n_tasks, "payload_id").withColumn("content", content)
+
+
+def _parts(lines: DataFrame, table: Table, n_tasks: int) -> DataFrame:
+    """Join lines into parts of at most ``PART_LINES``. A gap in the numbering also starts a new part."""
+    block = [*(name for name in name_fields(table) if name != "line_no"), "block"]
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        lines.withColumn("block", F.floor(F.col("line_no") / PART_LINES))
+        .repartition(n_tasks, *block)
+        .withColumn("run", F.col("line_no") - F.row_number().over(Window.partitionBy(*block).orderBy("line_no")))
+        .groupBy(*block, "run")
+        .agg(F.min("line_no").alias("line_no"), F.concat(F.array_join(texts, "\n"), F.lit("\n")).alias("content"))
+    )

@@ -16,7 +16,7 @@ from sunloom.plans.build import build_hourly_dataset
 from sunloom.plans.collect import collect_generation, load_dataset_csv, load_regional_csv
 from sunloom.plans.serve import read_run_dataset, run_requested_builds
 from sunloom.quality.landed import summarise_quarantine, validate_landed_sources
-from sunloom.sources import landing, tables
+from sunloom.sources import landing, restore, tables
 from sunloom.sources.checks import SourceError
 from sunloom.sources.generation import ENTRIES_FIELD, GENERATION
 from sunloom.sources.irradiance import VARIABLES
@@ -179,19 +179,26 @@ def test_lines_keep_their_numbers_when_tasks_share_a_large_file(spark, tmp_path,
 
 
 def test_restoring_an_archive_and_reading_its_files_is_a_round_trip(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "PART_LINES", 25)
+    monkeypatch.setattr(restore, "PART_LINES", 25)
     archive = tables.DATASET_CSV_LINES.read_raw(spark, awkward_dir)
-    landing.restore_files(archive, tables.DATASET_CSV_LINES, str(tmp_path))
+    restore.restore_files(archive, tables.DATASET_CSV_LINES, str(tmp_path))
     assert_same_rows(landing.read_files(spark, str(tmp_path), tables.DATASET_CSV_LINES), archive)
 
 
 def test_a_large_archive_is_read_in_place(spark, awkward_dir, monkeypatch):
     restored = collect_generation(spark, awkward_dir)
     monkeypatch.setattr(landing, "MAX_RESTORED_BYTES", 100)
-    assert landing.read_landed(spark, awkward_dir, tables.GENERATION_PAYLOADS).inputFiles()[0].endswith(".parquet")
+    assert landing.replay_landed(spark, awkward_dir, tables.GENERATION_PAYLOADS).inputFiles()[0].endswith(".parquet")
     assert_same_rows(collect_generation(spark, awkward_dir), restored)
 
 
+def test_archived_and_loose_files_are_read_together(spark, landed):
+    write_table(landed, tables.REGIONAL_CSV_LINES, [(8, n, 8, text) for n, text in enumerate(EXPORT.splitlines(), 1)])
+    assert tuples(load_regional_csv(spark, str(landed)).groupBy("file_id").count()) == [(7, 10), (8, 10)]
+    with pytest.raises(SourceError, match="source dataset_csv_lines is not in"):
+        load_dataset_csv(spark, str(landed))
+
+
 def test_a_misnamed_file_is_refused(spark, landed):
     (landed / "regional_csv_lines" / "export.csv").write_text(EXPORT)
     with pytest.raises(Exception, match="must be named <file_id>,<line_no>,<grid_id>.csv, not export.csv"):

@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from sunloom import cli
 from sunloom.plans import downloads
 from sunloom.plans.collect import scan_irradiance_sites
 from sunloom.sources import services, tables
@@ -112,3 +113,16 @@ def test_a_reply_without_a_token_fails_the_call(wire):
     wire[1].append(b'{"error": "invalid_client"}')
     with pytest.raises(PermissionError):
         GenerationService("https://grid.invalid", "https://grid.invalid/token", "id", "not-a-secret")(CALL)
+
+
+def test_the_fetch_command_needs_credentials_and_logs_failed_requests(spark, awkward_dir, tmp_path, monkeypatch):
+    urls = [f"--{name}-url={(tmp_path / 'absent').as_uri()}" for name in ("generation", "token", "forecast", "archive")]
+    command = ["fetch", f"--data-dir={awkward_dir}", f"--output-dir={tmp_path}", "--daily-quota=2", *urls]
+    for name in cli.CREDENTIAL_VARIABLES:
+        monkeypatch.delenv(name, raising=False)
+        assert cli.main(command) == 1
+        monkeypatch.setenv(name, "not-a-secret")
+    assert cli.main(command) == 0
+    failed = tuples(spark.read.parquet(str(tmp_path / "requests")).where("status = 'failed'"), "source", "error")
+    assert [source for source, _ in failed] == ["generation"] * 2 + ["irradiance"] * 2
+    assert all(error.startswith("URLError") for _, error in failed)

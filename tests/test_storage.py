@@ -1,13 +1,14 @@
 """Stored tables, and the jobs that must survive being stopped and repeated."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sunloom.catalog import job_sql
-from sunloom.plans.history import backfill, export_hourly_json, upsert_hourly_history
+from sunloom.plans.history import backfill, clean_physical_bounds, export_hourly_json, upsert_hourly_history
 from sunloom.plans.hourly import unified_hourly
 from sunloom.plans.late import TotalsStore, refresh_late_hours
 from sunloom.plans.series import compact_regional_series
@@ -16,7 +17,8 @@ from sunloom.sources import tables
 from sunloom.sources.checks import SourceError
 from sunloom.storage import day_table
 from sunloom.storage.day_table import DayTable
-from sunloom.storage.workspace import save_table
+from sunloom.storage.files import TaskFolder
+from sunloom.storage.workspace import save_table, shared_root
 from tests.support import Stopped, assert_same_rows, run_sql, stop_before_commit, tuples, utc, write_table
 
 SCHEMA = "t timestamp, v int"
@@ -130,3 +132,25 @@ def test_a_feed_without_rows_or_without_a_column_is_named(spark, awkward_dir, tm
         unified_hourly(spark, str(tmp_path))
     with pytest.raises(SourceError, match="generation_readings has no rows"):
         unified_hourly(spark, write_table(tmp_path, tables.GENERATION_READINGS, []))
+
+
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_root(session)).is_dir()
+    session.conf.get.return_value = "hdfs:///shared"
+    assert shared_root(session) == "hdfs:///shared"
+
+
+def test_tasks_know_which_folders_they_cannot_reach(tmp_path):
+    assert TaskFolder.can_reach(f"file:{tmp_path}")
+    assert not TaskFolder.can_reach("unheard-of://folder")
+
+
+def test_the_cleaning_job_takes_its_columns_and_ceilings_as_parameters(spark, tmp_path):
+    data_dir = write_table(tmp_path, tables.HOURLY_HISTORY, [(1, on_day(1), -1, 11, -2, 1e9, 1e9, 5)])
+    cleaned = clean_physical_bounds(spark, data_dir, ["ghi", "dni", "dhi", "absent"], {"ghi": 10})
+    assert tuples(cleaned) == [(1, on_day(1), -1, None, 0, 1e9, 1e9, 5, 1, 1)]
