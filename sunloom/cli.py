@@ -13,12 +13,29 @@ from sunloom.plans.build import build_hourly_dataset
 from sunloom.plans.downloads import DAILY_QUOTA, download_payloads
 from sunloom.session import create_session
 from sunloom.sources.services import GenerationService, WeatherService
+from sunloom.sources.tables import SOLAR_PARKS
 from sunloom.storage.publish import DEFAULT_FORMAT, FORMATS
 from sunloom.storage.workspace import save_table
+from sunloom.streaming.generation import NationalSolarStream, ReadingLandingStream
+from sunloom.streaming.irradiance import BoundsAlertStream, ScoringStream
+from sunloom.streaming.outages import OutageStream
+from sunloom.streaming.reconciliation import ReconciliationStream
+from sunloom.streaming.regional import RegionalHourlyStream
+from sunloom.streaming.unified import UnifiedHourlyStream
 
 log = logging.getLogger(__name__)
 
 CREDENTIAL_VARIABLES = ("SUNLOOM_CLIENT_ID", "SUNLOOM_CLIENT_SECRET")
+STREAMS = {
+    "national-solar": NationalSolarStream,
+    "generation-readings": ReadingLandingStream,
+    "regional-hourly": RegionalHourlyStream,
+    "unified-hourly": UnifiedHourlyStream,
+    "bounds-alerts": BoundsAlertStream,
+    "estimates": ScoringStream,
+    "outages": OutageStream,
+    "reconciliation": ReconciliationStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -69,6 +86,19 @@ def _fetch(options: argparse.Namespace) -> None:
     save_table(requests, f"{options.output_dir}/requests").groupBy("source", "status").count().show()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Absorb the Parquet files under DATA_DIR/<table>/ into a live table, going on from its checkpoint."""
+    spark = create_session()
+    kind, extras = STREAMS[options.stream], []
+    if kind is BoundsAlertStream:
+        extras = [SOLAR_PARKS.read_raw(spark, options.data_dir)]
+    elif kind is ScoringStream:
+        if not options.model_dir:
+            raise ValueError("the estimates stream needs --model-dir")
+        extras = [options.model_dir]
+    kind(spark, *extras, options.output_dir).start(options.data_dir, options.interval).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunloom", description="Solar-energy time series on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -93,4 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("generation", "token", "forecast", "archive"):
         fetch.add_argument(f"--{name}-url", required=True)
     fetch.add_argument("--daily-quota", type=int, default=DAILY_QUOTA, help="requests per service and UTC day")
+
+    stream = add("stream", _stream, folders)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--interval", help="keep running, with a batch this often, like '10 minutes'")
+    stream.add_argument("--model-dir", help="the stored model that makes the estimates")
     return parser

@@ -1,8 +1,11 @@
-"""Jobs that judge models on whole days or weeks, since neighbouring hours make a shuffled split flattering."""
+"""Jobs that score models on whole days or weeks, since neighbouring hours make a shuffled split flattering."""
 
 import math
+import operator
 from collections.abc import Mapping
-from functools import partial
+from datetime import date
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -62,11 +65,11 @@ def compare_regressors(
     """
     rows = complete_history(spark, data_dir)
     is_test = day_number("hour_ts") % TEST_DAY_INTERVAL == 0
-    grams = linear.collect_grams(rows, is_test)
-    if len(grams) < 2:
+    sides = linear.collect_moments(rows, is_test)
+    if len(sides) < 2:
         return small_table(spark, [], _COMPARISON_SCHEMA)
 
-    gram, cells = grams[False], checkpoint(summarise_cells(rows.where(~is_test)))
+    train, cells = sides[False], checkpoint(summarise_cells(rows.where(~is_test)))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # A fixed layout makes a forest's random draws the same on every cluster.
     arranged = cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
@@ -77,11 +80,7 @@ def compare_regressors(
         for name, model in estimators.items()
     ]
     boosted, *models = run_together(spark, partial(fit_boosting, cells), *fits)
-    lines = {
-        "linear": linear.solve_ridge(gram),
-        "ridge": linear.solve_ridge(gram, penalty=1.0),
-        "lasso": linear.solve_lasso(gram, alpha=1.0),
-    }
+    lines = {"linear": train.ridge(), "ridge": train.ridge(penalty=1.0), "lasso": train.lasso(alpha=1.0)}
 
     test = assembler.transform(rows.where(is_test))
     for model in models:
@@ -89,7 +88,7 @@ def compare_regressors(
     scored = test.withColumn("boosting", boosted.prediction()).withColumns(
         {name: linear.linear_prediction(F.lit(line.tolist())) for name, line in lines.items()}
     )
-    sizes = [F.lit(linear.row_count(gram)).cast("long").alias("n_train"), F.count("*").alias("n_test")]
+    sizes = [F.lit(train.n_rows).cast("long").alias("n_train"), F.count("*").alias("n_test")]
     scores = {name: [*sizes, *error_metrics(LABEL, name)] for name in (*lines, *estimators, "boosting")}
     return aggregate_each(scored, [], scores, label="model_name")
 
@@ -97,15 +96,13 @@ def compare_regressors(
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the depth and number of boosted trees by three-fold cross-validation over whole days."""
     rows = complete_history(spark, data_dir).withColumn("fold", F.pmod(day_number("hour_ts"), N_FOLDS))
-    grams = linear.collect_grams(rows, F.col("fold"))
-    if len(grams) < N_FOLDS:
+    folds = linear.collect_moments(rows, F.col("fold"))
+    if len(folds) < N_FOLDS:
         return small_table(spark, [], _TUNING_SCHEMA)
 
-    n_rows = linear.row_count(sum(grams.values()))
-    lines = {fold: linear.solve_ridge(sum(grams[other] for other in grams if other != fold)) for fold in grams}
-    linear_rmse = math.sqrt(sum(linear.squared_error(grams[fold], lines[fold]) for fold in grams) / n_rows)
-
-    cells = leave_block_out(summarise_cells(rows, ["fold"]), "fold", list(grams), use_later=True)
+    n_rows = sum(fold.n_rows for fold in folds.values())
+    linear_rmse = math.sqrt(_linear_cv_error(list(folds.values())) / n_rows)
+    cells = leave_block_out(summarise_cells(rows, ["fold"]), "fold", list(folds), use_later=True)
     scored = fit_and_predict(rows, cells, ["fold"], CANDIDATES)
     rmse = dict(scored.groupBy("variant").agg(root_mean_square(F.col(LABEL) - F.col("predicted_mw"))).collect())
     best = min(sorted(rmse), key=rmse.get)
@@ -116,10 +113,19 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, results, _TUNING_SCHEMA)
 
 
+def _linear_cv_error(folds: list[linear.Moments]) -> float:
+    """The sum of squared errors when each fold is predicted by a line fitted on the others."""
+    total = 0.0
+    for fold in folds:
+        others = reduce(operator.add, (other for other in folds if other is not fold))
+        total += fold.n_rows * fold.mean_squared_error(others.ridge())
+    return total
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the boosted model and a linear one on each week, trained only on the weeks before it."""
     rows = complete_history(spark, data_dir).withColumn("week_start", week_start("hour_ts"))
-    baselines = _weekly_baselines(linear.collect_grams(rows, F.col("week_start")))
+    baselines = _weekly_baselines(linear.collect_moments(rows, F.col("week_start")))
     if not baselines:
         return small_table(spark, [], _BACKTEST_SCHEMA)
 
@@ -135,12 +141,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _weekly_baselines(grams: dict) -> list[tuple]:
+def _weekly_baselines(weeks: Mapping[date, linear.Moments]) -> list[tuple]:
     """Each week with enough rows before it: its Monday, their number, and the RMSE of a line fitted on them."""
-    baselines, earlier = [], None
-    for week, gram in sorted(grams.items()):
-        if earlier is not None and linear.row_count(earlier) >= MIN_BACKTEST_ROWS:
-            error = linear.squared_error(gram, linear.solve_ridge(earlier))
-            baselines.append((week, linear.row_count(earlier), math.sqrt(error / linear.row_count(gram))))
-        earlier = gram if earlier is None else earlier + gram
-    return baselines
+    mondays = sorted(weeks)
+    return [
+        (monday, earlier.n_rows, math.sqrt(weeks[monday].mean_squared_error(earlier.ridge())))
+        for monday, earlier in zip(mondays[1:], accumulate(map(weeks.get, mondays)))
+        if earlier.n_rows >= MIN_BACKTEST_ROWS
+    ]

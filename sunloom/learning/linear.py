@@ -1,12 +1,13 @@
 """Linear models from one aggregate.
 
-The sums of products of a constant, the features and the label (a 5 by 5 Gram matrix) are all that
-least squares, ridge and lasso need. Spark computes them in one pass, per key, and matrices of
-disjoint rows add up. Coefficients are the intercept followed by the weights of the unscaled features.
+The count, means and covariances of features and label are all that least squares, ridge and lasso
+need. Spark computes them in one pass, per key, and those of disjoint rows can be added. Coefficients
+are the intercept followed by the weights of the unscaled features.
 """
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,98 +18,102 @@ from sunloom.learning.examples import FEATURES, LABEL
 
 COEFFICIENT_NAMES = ("intercept", *(f"w_{feature}" for feature in FEATURES))
 
-_TERMS = ("1D", *FEATURES, LABEL)
-_GRAM_SHAPE = (len(_TERMS), len(_TERMS))
-# Directions with less than this share of the largest variance are taken as exactly collinear.
+_TERMS = (*FEATURES, LABEL)
+# Directions with less than this share of the features' variance are taken as exactly collinear.
 _RANK_TOLERANCE = 1e-12
 
 
-def gram_matrix() -> Column:
-    """The aggregate of a group's Gram matrix, row by row. Its first entry is the number of rows."""
-    return F.expr(f"array({', '.join(f'sum({a} * {b})' for a in _TERMS for b in _TERMS)})")
+@dataclass(frozen=True)
+class Moments:
+    """A set of rows as linear models see it. ``scatter`` sums the products of deviations; the label is last."""
 
+    n_rows: int
+    means: np.ndarray
+    scatter: np.ndarray
 
-def collect_grams(rows: DataFrame, block: Column) -> dict:
-    """The Gram matrix for each value of ``block``, which must have few, like folds or weeks."""
-    grams = rows.groupBy(block.alias("block")).agg(gram_matrix()).collect()
-    return {value: np.reshape(gram, _GRAM_SHAPE) for value, gram in grams}
+    @staticmethod
+    def aggregate() -> Column:
+        """A group's moments, packed into one array."""
+        means = [f"avg({term})" for term in _TERMS]
+        covariances = [f"covar_pop({min(a, b)}, {max(a, b)})" for a in _TERMS for b in _TERMS]
+        return F.expr(f"array(count(*), {', '.join(means + covariances)})")
 
+    @classmethod
+    def unpack(cls, packed: Sequence[float]) -> "Moments":
+        """Read one value of ``aggregate``."""
+        means, *covariances = np.reshape(packed[1:], (-1, len(_TERMS)))
+        return cls(int(packed[0]), means, np.array(covariances) * packed[0])
 
-def row_count(gram: np.ndarray) -> int:
-    """The number of rows behind a Gram matrix."""
-    return int(gram[0, 0])
+    def __add__(self, other: "Moments") -> "Moments":
+        n_rows = self.n_rows + other.n_rows
+        shift = other.means - self.means
+        between = np.outer(shift, shift) * (self.n_rows * other.n_rows / n_rows)
+        return Moments(n_rows, self.means + shift * (other.n_rows / n_rows), self.scatter + other.scatter + between)
 
+    def mean_squared_error(self, coefficients: np.ndarray) -> float:
+        """A model's error on these rows."""
+        residual = np.append(coefficients[1:], -1.0)
+        spread = max(residual @ self.scatter @ residual, 0.0) / self.n_rows
+        return float(spread + (coefficients[0] + residual @ self.means) ** 2)
 
-def squared_error(gram: np.ndarray, coefficients: np.ndarray) -> float:
-    """A model's sum of squared errors on the rows behind a Gram matrix."""
-    residual = np.append(coefficients, -1.0)
-    return max(float(residual @ gram @ residual), 0.0)
+    def ridge(self, penalty: float = 0.0) -> np.ndarray:
+        """Minimise the sum of squared errors plus ``penalty`` times the squared weights; 0 is least squares."""
+        scatter, target = self.scatter[:-1, :-1], self.scatter[:-1, -1]
+        solve = np.linalg.solve if penalty else _shortest_solution
+        return self._with_intercept(solve(scatter + penalty * np.eye(len(target)), target))
 
+    def lasso(self, alpha: float) -> np.ndarray:
+        """Minimise ``lasso_cost`` exactly.
 
-def solve_ridge(gram: np.ndarray, penalty: float = 0.0) -> np.ndarray:
-    """Minimise the sum of squared errors plus ``penalty`` times the squared weights; 0 is least squares."""
-    means, scatter, target = _centre(gram)
-    if penalty:
-        weights = np.linalg.solve(scatter + penalty * np.eye(len(target)), target)
-    else:
-        weights = _solve_collinear(scatter, target, gram)
-    return _with_intercept(means, weights)
+        Given the signs of the weights the optimum solves a linear system, and three features have only
+        27 patterns of signs. Coordinate descent would crawl, as the features are nearly collinear.
+        """
 
+        def optimum(signs: tuple[int, ...]) -> np.ndarray:
+            active = np.flatnonzero(signs)
+            shrunk = self.scatter[:-1, -1] - alpha * self.n_rows * np.array(signs, dtype=float)
+            weights = np.zeros(len(signs))
+            weights[active] = _shortest_solution(self.scatter[np.ix_(active, active)], shrunk[active])
+            return self._with_intercept(weights)
 
-def solve_lasso(gram: np.ndarray, alpha: float) -> np.ndarray:
-    """Minimise ``lasso_cost`` exactly.
+        candidates = map(optimum, itertools.product((0, 1, -1), repeat=len(FEATURES)))
+        return min(candidates, key=lambda coefficients: self.lasso_cost(coefficients, alpha))
 
-    Given the signs of the weights the optimum solves a linear system, and three features have only 27
-    patterns of signs. Coordinate descent would crawl, as the features are nearly collinear.
-    """
-    means, scatter, target = _centre(gram)
+    def lasso_cost(self, coefficients: np.ndarray, alpha: float) -> float:
+        """Half the mean squared error plus ``alpha`` times the absolute weights."""
+        return self.mean_squared_error(coefficients) / 2 + alpha * float(np.abs(coefficients[1:]).sum())
 
-    def optimum(signs: np.ndarray) -> np.ndarray:
-        active = signs != 0
-        weights = np.zeros(len(signs))
-        shrunk = target - alpha * row_count(gram) * signs
-        weights[active] = _solve_collinear(scatter[np.ix_(active, active)], shrunk[active], gram)
-        return _with_intercept(means, weights)
+    def _with_intercept(self, weights: np.ndarray) -> np.ndarray:
+        return np.append(self.means[-1] - self.means[:-1] @ weights, weights)
 
-    patterns = map(np.array, itertools.product((0, 1, -1), repeat=len(target)))
-    return min(map(optimum, patterns), key=lambda coefficients: lasso_cost(gram, coefficients, alpha))
 
+def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.linalg.lstsq(scatter, target, rcond=_RANK_TOLERANCE)[0]
 
-def lasso_cost(gram: np.ndarray, coefficients: np.ndarray, alpha: float) -> float:
-    """Half the mean squared error plus ``alpha`` times the absolute weights."""
-    return squared_error(gram, coefficients) / (2 * row_count(gram)) + alpha * float(np.abs(coefficients[1:]).sum())
+
+def collect_moments(rows: DataFrame, block: Column) -> dict[object, Moments]:
+    """The moments for each value of ``block``, which must have few, like folds or weeks."""
+    packed = rows.groupBy(block.alias("block")).agg(Moments.aggregate()).collect()
+    return {value: Moments.unpack(moments) for value, moments in packed}
+
+
+def pooled_moments(rows: DataFrame) -> Moments | None:
+    """The moments of all rows together; None if there are none."""
+    return collect_moments(rows, F.lit("all")).get("all")
 
 
 def fit_ridge(rows: DataFrame, keys: Sequence[str], penalty: float, min_rows: int) -> DataFrame:
     """The ridge ``coefficients`` of each key that has at least ``min_rows``."""
 
     @F.pandas_udf("array<double>")
-    def solve(grams: pd.Series) -> pd.Series:
-        return grams.map(lambda gram: solve_ridge(gram.reshape(_GRAM_SHAPE), penalty))
+    def solve(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda moments: Moments.unpack(moments).ridge(penalty))
 
-    grams = rows.groupBy(*keys).agg(gram_matrix().alias("gram")).where(F.col("gram")[0] >= min_rows)
-    return grams.select(*keys, solve("gram").alias("coefficients"))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), Moments.aggregate().alias("moments"))
+    return groups.where(F.col("n_rows") >= min_rows).select(*keys, solve("moments").alias("coefficients"))
 
 
 def linear_prediction(coefficients: Column) -> Column:
     """The output, for a row's features, of the model in an array column."""
     terms = (coefficients[place] * F.col(feature) for place, feature in enumerate(FEATURES, start=1))
     return sum(terms, coefficients[0])
-
-
-def _centre(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The means of features and label, the features' scatter matrix, and their scatter with the label."""
-    means = gram[0, 1:] / gram[0, 0]
-    scatter = gram[1:, 1:] - gram[0, 0] * np.outer(means, means)
-    return means, scatter[:-1, :-1], scatter[:-1, -1]
-
-
-def _solve_collinear(scatter: np.ndarray, target: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """The shortest solution, leaving out directions whose scatter is only noise from centring."""
-    sizes, directions = np.linalg.eigh(scatter)
-    real = sizes > _RANK_TOLERANCE * np.trace(gram[1:-1, 1:-1])
-    return directions[:, real] @ (target @ directions[:, real] / sizes[real])
-
-
-def _with_intercept(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.append(means[-1] - means[:-1] @ weights, weights)

@@ -57,11 +57,10 @@ def underperforming_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit lasso models over all grids at rising penalties, to see which irradiance measures are needed."""
     path = []
-    for gram in linear.collect_grams(complete_history(spark, data_dir), F.lit("all")).values():
+    if moments := linear.pooled_moments(complete_history(spark, data_dir)):
         for alpha in LASSO_ALPHAS:
-            coefficients = linear.solve_lasso(gram, alpha)
-            cost = linear.lasso_cost(gram, coefficients, alpha)
-            path.append((alpha, linear.row_count(gram), *coefficients, cost))
+            coefficients = moments.lasso(alpha)
+            path.append((alpha, moments.n_rows, *coefficients, moments.lasso_cost(coefficients, alpha)))
     numbers = doubles([*linear.COEFFICIENT_NAMES, "objective"])
     return small_table(spark, path, f"alpha bigint, n_rows bigint, {numbers}")
 
@@ -74,8 +73,8 @@ def fill_missing_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = drop_incomplete(apply_bounds(HOURLY_HISTORY.read(spark, data_dir)), FEATURES)
     known = drop_incomplete(rows, [LABEL])
-    gram = linear.collect_grams(known, F.lit("all")).get("all")
-    pooled = np.zeros(len(linear.COEFFICIENT_NAMES)) if gram is None else linear.solve_ridge(gram, RIDGE_PENALTY)
+    moments = linear.pooled_moments(known)
+    pooled = moments.ridge(RIDGE_PENALTY) if moments else np.zeros(len(linear.COEFFICIENT_NAMES))
     models = linear.fit_ridge(known, GRID, RIDGE_PENALTY, MIN_GRID_ROWS)
     return (
         attach(rows, models, GRID, "left")

@@ -54,9 +54,9 @@ def exact_boxes(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], r
     parts = []
     if small is not None:
         boxes = _pick_from_arrays(small, keys, measures, rules).withColumns(_fences())
-        judged = boxes.withColumn("inside", F.filter("values", lambda value: _side(value).isNull()))
+        marked = boxes.withColumn("inside", F.filter("values", lambda value: _side(value).isNull()))
         parts.append(
-            judged.select(
+            marked.select(
                 *group,
                 F.size("values").cast("long").alias("n_values"),
                 F.array_min("inside").alias("lower_whisker"),

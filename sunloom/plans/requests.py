@@ -22,7 +22,7 @@ FORECAST_REACH_DAYS = 92
 
 
 def resolve_runs(requests: DataFrame) -> DataFrame:
-    """Fill in omitted arguments and judge each call, adding ``today``, its days and its ``status``.
+    """Fill in omitted arguments and check each call, adding ``today``, its days and its ``status``.
 
     The start defaults to yesterday, the end to today and the format to CSV; empty text isn't omitted.
     """

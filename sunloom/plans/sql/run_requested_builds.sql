@@ -16,7 +16,7 @@ WITH chosen AS (
         avg(ghi) <= 1400 AND avg(dni) <= 1000 AND avg(dhi) <= 600 AS is_whole
     FROM collect_irradiance
     GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT * REPLACE (
         CASE WHEN status != 'ok' THEN status
             WHEN (generation_id IN (SELECT generation_id FROM generation)) IS NOT TRUE THEN 'no_generation'
@@ -27,7 +27,7 @@ WITH chosen AS (
 ), built AS (
     SELECT run_id, hour_ts, solar,
         is_whole AND solar + solar_production_mw_csv + consumption_mw IS NOT NULL AS is_complete
-    FROM judged
+    FROM marked
     JOIN generation USING (generation_id)
     JOIN irradiance USING (irradiance_id, hour_ts)
     JOIN export_totals USING (grid_id, hour_ts)
@@ -37,5 +37,5 @@ SELECT run_id, grid_id, status,
     if(status = 'ok', count(hour_ts), NULL) AS n_rows,
     if(status = 'ok', count(*) FILTER (is_complete), NULL) AS n_complete,
     sum(solar) AS solar_mwh
-FROM judged LEFT JOIN built USING (run_id)
+FROM marked LEFT JOIN built USING (run_id)
 GROUP BY run_id, grid_id, status

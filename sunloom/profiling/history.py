@@ -27,9 +27,9 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that lie over 1.5 box lengths beyond the Tukey hinges of their own grid."""
     history = HOURLY_HISTORY.read(spark, data_dir)
     boxes = exact_quantiles(history, GRID, MEASURES, TUKEY_HINGES)
-    judged = with_fences(known_values(history, GRID_HOUR, MEASURES), boxes, ["grid_id", "measure"])
+    marked = with_fences(known_values(history, GRID_HOUR, MEASURES), boxes, ["grid_id", "measure"])
     fence = "if(side = 'low', low_fence, high_fence) AS fence"
-    return judged.where("side IS NOT NULL").selectExpr(*GRID_HOUR, "measure", "value AS observed", "side", fence)
+    return marked.where("side IS NOT NULL").selectExpr(*GRID_HOUR, "measure", "value AS observed", "side", fence)
 
 
 def daily_mean_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ WITH sorted AS (
         (v[-floor(d)::INT] + v[-ceil(d)::INT]) / 2 AS upper_hinge,
         1.5 * (upper_hinge - lower_hinge) + 1e-9 AS margin
     FROM sorted
-), judged AS (
+), marked AS (
     SELECT *, value BETWEEN lower_hinge - margin AND upper_hinge + margin AS inside
     FROM history_values JOIN boxes USING (measure)
 )
 SELECT measure, count(value) AS n_values, min(value) FILTER (inside) AS lower_whisker, lower_hinge, median_value,
     upper_hinge, max(value) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS n_outliers
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -30,9 +30,9 @@ def validate_landed_sources(spark: SparkSession, data_dir: str, strict: bool = F
     headers = lines.where("line_no = 1").select("file_id", F.lit("header").alias("reason"))
     findings = stack(
         [
-            _judge(GENERATION.name, GENERATION.parsed(spark, data_dir), "payload_id", F.count_if(is_usable)),
-            _judge(IRRADIANCE_SITES.name, IRRADIANCE_SITES.parsed(spark, data_dir), "payload_id", n_instants),
-            _judge(REGIONAL.name, stack([REGIONAL.parse(lines), headers]), "file_id", F.count_if(is_usable)),
+            _assess(GENERATION.name, GENERATION.parsed(spark, data_dir), "payload_id", F.count_if(is_usable)),
+            _assess(IRRADIANCE_SITES.name, IRRADIANCE_SITES.parsed(spark, data_dir), "payload_id", n_instants),
+            _assess(REGIONAL.name, stack([REGIONAL.parse(lines), headers]), "file_id", F.count_if(is_usable)),
         ]
     )
     if strict:
@@ -44,7 +44,7 @@ def validate_landed_sources(spark: SparkSession, data_dir: str, strict: bool = F
     return findings
 
 
-def _judge(source: str, parsed: DataFrame, item_id: str, n_rows: Column) -> DataFrame:
+def _assess(source: str, parsed: DataFrame, item_id: str, n_rows: Column) -> DataFrame:
     reason = F.col("reason")
     missing_name = F.max(F.when(reason == MISSING_FIELD, F.col("evidence")))
     status = (

@@ -81,7 +81,7 @@ def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if not files.where(~is_small).isEmpty():
         parts.append(_number_lines(spark.read.text(folder, lineSep="\n", **options).where(~is_small), table))
     lines = stack(part.select(*table.columns) for part in parts)
-    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
 
 
 def _split_lines(files: DataFrame) -> DataFrame:

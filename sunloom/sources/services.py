@@ -40,13 +40,14 @@ class WeatherService:
     urls: Mapping[str, str]
 
     def __call__(self, call: Call) -> bytes:
+        # The query parameters that the weather service expects.
         query = {
-            "start_date": call.first_day,
-            "end_date": call.last_day,
-            "timezone": "UTC",
             "latitude": _listed(call.latitudes),
             "longitude": _listed(call.longitudes),
             "hourly": _listed(VARIABLES.values()),
+            "start_date": call.first_day,
+            "end_date": call.last_day,
+            "timezone": "UTC",
         }
         return _send(Request(f"{self.urls[call.endpoint]}?{urlencode(query, safe=',')}"))
 

@@ -34,9 +34,10 @@ class Table:
         """The rows, with non-finite numbers made null."""
         return self._normalise(self.read_raw(spark, data_dir))
 
-    def read_stream(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, folder: str, **options) -> DataFrame:
         """Like ``read``, for the Parquet files that appear anywhere under a folder."""
-        return self._normalise(spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True))
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
+        return self._normalise(reader.parquet(folder))
 
     def _normalise(self, rows: DataFrame) -> DataFrame:
         return null_non_finite(rows, [name for name, kind in self.columns.items() if kind == "double"])

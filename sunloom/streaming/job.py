@@ -46,13 +46,13 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return DayTable(self.spark, f"{self.output_dir}/{name}", schema, time_column)
 
-    def start(self, inbox_dir: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, inbox_dir: str, interval: str | None = None, **reader_options) -> StreamingQuery:
         """Read Parquet files as they appear under ``<inbox_dir>/<table>/``.
 
         With an ``interval`` such as ``5 minutes`` the query keeps running; without, it ends once it
-        has absorbed what is there.
+        has absorbed what is there. An option such as ``maxBytesPerTrigger`` cuts a backlog into batches.
         """
-        streams = [table.read_stream(self.spark, f"{inbox_dir}/{table.name}") for table in self.inputs]
+        streams = [feed.read_stream(self.spark, f"{inbox_dir}/{feed.name}", **reader_options) for feed in self.inputs]
         writer = self.prepare(*streams).writeStream.foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")

@@ -40,7 +40,7 @@ class ReconciliationStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.merge(_total(batch), lambda stored, new: _judge(_total(stack([stored, new]))), batch_id)
+        self.windows.merge(_total(batch), lambda stored, new: _flag(_total(stack([stored, new]))), batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -51,7 +51,7 @@ def _total(rows: DataFrame) -> DataFrame:
     return rows.groupBy("grid_id", "window_start").agg(*sums)
 
 
-def _judge(windows: DataFrame) -> DataFrame:
+def _flag(windows: DataFrame) -> DataFrame:
     drift = ratio("regional_mwh", "national_mwh")
     is_alert = F.coalesce(~drift.between(*TOLERATED_RATIOS), F.lit(False))
     return windows.withColumns({"ratio": drift, "is_alert": is_alert})

@@ -19,7 +19,7 @@ _HOURLY_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp, {doubl
 class RegionalHourlyStream(StreamJob):
     """Keeps ``hourly`` values per region, neither filled nor cleaned; unusable rows go to ``diverted``.
 
-    Lateness is judged by each row's own two times, so the result doesn't depend on batch sizes.
+    Lateness is marked by each row's own two times, so the result doesn't depend on batch sizes.
     """
 
     inputs = (REGIONAL_READINGS,)

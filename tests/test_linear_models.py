@@ -10,7 +10,8 @@ from sunloom.learning.examples import FEATURES, LABEL, complete_history
 from sunloom.learning.linear import COEFFICIENT_NAMES
 from sunloom.learning.robust import huber_line, robust_daily_trend
 from sunloom.measures import GRID_HOUR
-from tests.support import design, frame, least_squares, rms, run_sql, tuples
+from sunloom.sources.tables import HOURLY_HISTORY
+from tests.support import design, frame, least_squares, rms, run_sql, tuples, write_table
 
 
 def ridge(rows: pd.DataFrame) -> np.ndarray:
@@ -33,6 +34,15 @@ def test_ridge_per_grid(spark, data_dir):
         assert numbers == pytest.approx(expected, rel=1e-7, abs=1e-7)
 
 
+def test_ridge_stays_exact_with_a_constant_and_a_collinear_feature(spark, tmp_path):
+    direct = np.random.default_rng(0).uniform(0, 700, 1_200)
+    hours = pd.date_range("2025-07-09", periods=len(direct), freq="h", tz="UTC")
+    rows = [(1, hour, 15 * dni + dni % 9, dni + 123.4, dni, 123.4, 0, 0) for hour, dni in zip(hours, direct)]
+    data_dir = write_table(tmp_path, HOURLY_HISTORY, rows)
+    [found] = tuples(regression.fit_ridge_per_grid(spark, data_dir), *COEFFICIENT_NAMES)
+    assert found == pytest.approx(ridge(large_grids(spark, data_dir)[1]), rel=1e-6, abs=1e-8)
+
+
 def test_underperforming_days(spark, data_dir):
     expected = []
     for grid_id, rows in large_grids(spark, data_dir).items():
