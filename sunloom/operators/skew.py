@@ -49,7 +49,7 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
 
 
 def scatter_key(rows: DataFrame) -> Column:
-    """A number that differs within a group, even among exact copies, and is the same on a task retry."""
+    """A number that spreads a group, with exact copies going by their partition. A task retry repeats it."""
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 

@@ -69,8 +69,8 @@ def _replay_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFra
 def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``table`` for all files under a folder. A JSON file may span many lines."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix(table)}"}
-    files = spark.read.text(folder, wholetext=True, **options)
-    columns = [*parse_file_name("_metadata.file_name", table), F.col("value").alias("body")]
+    files = spark.read.format("binaryFile").load(folder, **options)
+    columns = [*parse_file_name("_metadata.file_name", table), F.col("content").cast("string").alias("body")]
     # Left alone, Spark gives a task 32 files however tiny they are, and each task writes its own output.
     n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // _SMALLEST_SPLIT_BYTES)
     if not holds_lines(table):

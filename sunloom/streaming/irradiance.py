@@ -7,6 +7,7 @@ from sunloom.learning.boosting import BoostedModel
 from sunloom.learning.forecast import ESTIMATE_COLUMNS, estimate_output, save_history_model
 from sunloom.measures import CEILINGS, GRID, GRID_HOUR, IRRADIANCE, doubles
 from sunloom.operators.missing import drop_incomplete
+from sunloom.operators.skew import attach
 from sunloom.sources.tables import IRRADIANCE_READINGS, SOLAR_PARKS
 from sunloom.storage.workspace import output_folder
 from sunloom.streaming.hourly_means import revise_hours
@@ -37,7 +38,7 @@ class BoundsAlertStream(StreamJob):
         return findings.where(F.isnotnull("kind")).drop(*IRRADIANCE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.insert_unseen(batch.join(self.positions, "park_id", "left"), ["reading_id", "measure"])
+        self.alerts.insert_unseen(attach(batch, self.positions, ["park_id"], "left"), ["reading_id", "measure"])
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("received_at")

@@ -66,19 +66,23 @@ class StreamJob(ABC):
         run_together(self.spark, *(partial(self._pack, table, data_dir, n_deliveries) for table in self.inputs))
         for number in range(n_deliveries):
             for table in self.inputs:
-                parcel = f"undelivered/{table.name}/delivery={number}"
+                parcel = f"undelivered/{table.name}/{number}"
                 if home.has(parcel):
                     home.rename(parcel, f"inbox/{table.name}/{number}")
             self.start(f"{self.output_dir}/inbox").awaitTermination()
         return self.result()
 
     def _pack(self, table: Table, data_dir: str, n_deliveries: int) -> None:
-        """Cut a table by arrival time into deliveries of about equal size, without a shuffle."""
+        """Cut a table by arrival time into deliveries of about equal size, without a shuffle or a sort."""
         rows = table.read_raw(self.spark, data_dir)
-        arrival = F.unix_seconds(self.arrival_column)
+        arrival = F.col(self.arrival_column)
         shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
-        delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        parcels.parquet(f"{self.output_dir}/undelivered/{table.name}")
-        Folder(self.spark, f"{self.output_dir}/inbox/{table.name}").create()
+        ends = rows.select(F.unix_seconds(arrival).alias("second")).approxQuantile("second", shares, 0.01)
+        parcels = []
+        for end in ends[:-1]:
+            has_arrived = arrival <= F.timestamp_seconds(F.lit(end))
+            parcels.append(rows.where(has_arrived))
+            rows = rows.where(~has_arrived)
+        folder = f"{self.output_dir}/undelivered/{table.name}"
+        writes = [partial(parcel.write.parquet, f"{folder}/{number}") for number, parcel in enumerate([*parcels, rows])]
+        run_together(self.spark, *writes)

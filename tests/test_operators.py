@@ -71,6 +71,7 @@ def test_a_repeated_instant_weighs_once_in_its_hour(spark):
 
 def test_fill_hours_matches_numpy(spark):
     rows = [*gappy_series(1), (99, hour(0), 0, None), (99, hour(10_000), 1, None)]
+    rows += [(98, hour(n), None if n % 4_500 else n % 7, n % 5 or None) for n in range(10_000)]
     expected = []
     for key in {row[0] for row in rows}:
         own = sorted(((row[1] - hour(0)) // timedelta(hours=1), *row[2:]) for row in rows if row[0] == key)
