@@ -42,7 +42,7 @@ class TotalsStore:
     def load(self, readings: DataFrame) -> None:
         """Start the store from these readings alone."""
         self.region_hours.replace_all(region_hours(readings))
-        self.totals.replace_all(sum_regions(fill_hours(self.region_hours.read(), REGION, REGION_MEASURES)))
+        self._rebuild_totals()
 
     def apply(self, late: DataFrame, readings: DataFrame) -> DataFrame:
         """Take in the ``late`` rows among ``readings``, and return the totals that are new or moved.
@@ -54,8 +54,15 @@ class TotalsStore:
         hours = region_hours(attach(with_hour(readings), touched, REGION_HOUR))
         changed = self.region_hours.upsert(hours, REGION_HOUR)
         earlier = self.totals.head()
-        after = self.totals.upsert(revised_totals(self.region_hours.read(), changed), GRID_HOUR)
-        return _moved(self.totals.read(self.totals.head().written_days(), as_of=earlier), after)
+        if self.region_hours.head().spans_most_days():
+            self._rebuild_totals()
+        else:
+            self.totals.upsert(revised_totals(self.region_hours.read(), changed), GRID_HOUR)
+        days = self.totals.head().written_days()
+        return _moved(self.totals.read(days, as_of=earlier), self.totals.read(days))
+
+    def _rebuild_totals(self) -> None:
+        self.totals.replace_all(sum_regions(fill_hours(self.region_hours.read(), REGION, REGION_MEASURES)))
 
 
 def _moved(before: DataFrame, after: DataFrame) -> DataFrame:

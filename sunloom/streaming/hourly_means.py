@@ -1,6 +1,7 @@
 """Hourly means of per-instant means, kept exact while readings keep coming."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -9,16 +10,29 @@ from sunloom.operators.skew import attach
 from sunloom.storage.day_table import DayTable
 
 
-def revise_hours(
-    log: DayTable, batch: DataFrame, batch_id: int, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Add a batch to the log of readings, once, and resample the hours of the series that it touches.
+@dataclass(frozen=True)
+class HourlyMeans:
+    """A table of ``hours`` per series, derived from a ``log`` of the readings. ``finish`` may add columns.
 
     A later reading can change the weight of every instant in its hour, so running sums per hour would
-    not do. Only the days of the batch are read, and only the touched hours are aggregated.
+    not do. Hours are resampled from the log instead, of which only the days of a batch are read.
     """
-    change = log.append(batch, batch_id)
-    hour = [*keys, "hour_ts"]
-    touched = with_hour(log.read_change(change)).select(*hour).distinct()
-    readings = attach(with_hour(log.read(change.written_days())), touched, hour)
-    return hourly_mean_of_instants(readings, keys, measures)
+
+    log: DayTable
+    hours: DayTable
+    keys: Sequence[str]
+    measures: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame] = lambda hours: hours
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch, once, bring the hours up to date, and return those that were recomputed."""
+        change = self.log.append(batch, batch_id)
+        readings = self.log.read(change.written_days())
+        if self.log.fills_its_days(change):
+            return self.hours.read_change(self.hours.replace_days(self._resample(readings)))
+        hour = [*self.keys, "hour_ts"]
+        touched = with_hour(self.log.read_change(change)).select(*hour).distinct()
+        return self.hours.upsert(self._resample(attach(with_hour(readings), touched, hour)), hour)
+
+    def _resample(self, readings: DataFrame) -> DataFrame:
+        return self.finish(hourly_mean_of_instants(readings, self.keys, self.measures))

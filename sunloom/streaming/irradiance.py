@@ -1,16 +1,18 @@
 """Streaming jobs on the irradiance feed: alerts on impossible values, and live estimates of output."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.learning.boosting import BoostedModel
 from sunloom.learning.forecast import ESTIMATE_COLUMNS, estimate_output, save_history_model
-from sunloom.measures import CEILINGS, GRID, GRID_HOUR, IRRADIANCE, doubles
+from sunloom.measures import CEILINGS, GRID, IRRADIANCE, doubles
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.skew import attach
 from sunloom.sources.tables import IRRADIANCE_READINGS, SOLAR_PARKS
 from sunloom.storage.workspace import output_folder
-from sunloom.streaming.hourly_means import revise_hours
+from sunloom.streaming.hourly_means import HourlyMeans
 from sunloom.streaming.job import StreamJob
 
 _ALERT_SCHEMA = """
@@ -57,19 +59,22 @@ class ScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.model = BoostedModel.load(spark, model_dir)
-        self.readings = self.table("readings", _READING_SCHEMA, "reading_ts")
-        self.estimates = self.table("estimates", f"grid_id bigint, hour_ts timestamp, {ESTIMATE_COLUMNS}", "hour_ts")
+        self.means = HourlyMeans(
+            log=self.table("readings", _READING_SCHEMA, "reading_ts"),
+            hours=self.table("estimates", f"grid_id bigint, hour_ts timestamp, {ESTIMATE_COLUMNS}", "hour_ts"),
+            keys=GRID,
+            measures=IRRADIANCE,
+            finish=partial(estimate_output, model=BoostedModel.load(spark, model_dir)),
+        )
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return drop_incomplete(readings, ["reading_ts"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        hours = revise_hours(self.readings, batch, batch_id, GRID, IRRADIANCE)
-        self.estimates.upsert(estimate_output(hours, self.model), GRID_HOUR)
+        self.means.absorb(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.estimates.read()
+        return self.means.hours.read()
 
 
 def stream_bounds_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

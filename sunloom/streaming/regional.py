@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import add_hours
-from sunloom.measures import REGION, REGION_HOUR, REGION_MEASURES, doubles
+from sunloom.measures import REGION, REGION_MEASURES, doubles
 from sunloom.session import run_together
 from sunloom.sources.tables import REGIONAL_READINGS
-from sunloom.streaming.hourly_means import revise_hours
+from sunloom.streaming.hourly_means import HourlyMeans
 from sunloom.streaming.job import StreamJob
 
 MAX_DELAY_HOURS = 24
@@ -26,8 +26,8 @@ class RegionalHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.accepted = self.table("accepted", _ACCEPTED_SCHEMA, "reading_ts")
-        self.hourly = self.table("hourly", _HOURLY_SCHEMA, "hour_ts")
+        accepted = self.table("accepted", _ACCEPTED_SCHEMA, "reading_ts")
+        self.means = HourlyMeans(accepted, self.table("hourly", _HOURLY_SCHEMA, "hour_ts"), REGION, REGION_MEASURES)
         self.diverted = self.table("diverted", f"{REGIONAL_READINGS.schema}, reason string", "received_at")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -40,14 +40,14 @@ class RegionalHourlyStream(StreamJob):
         return readings.withColumn("reason", reason)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def resample() -> None:
-            hours = revise_hours(self.accepted, batch.where("reason IS NULL"), batch_id, REGION, REGION_MEASURES)
-            self.hourly.upsert(hours, REGION_HOUR)
-
-        run_together(self.spark, resample, lambda: self.diverted.append(batch.where("reason IS NOT NULL"), batch_id))
+        run_together(
+            self.spark,
+            lambda: self.means.absorb(batch.where("reason IS NULL"), batch_id),
+            lambda: self.diverted.append(batch.where("reason IS NOT NULL"), batch_id),
+        )
 
     def result(self) -> DataFrame:
-        return self.hourly.read()
+        return self.means.hours.read()
 
 
 def stream_regional_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.times import floor_hour
 from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, IRRADIANCE, REGION, REGION_MEASURES, SOLAR, doubles
-from sunloom.operators.interpolate import fill_hours_within, reach_of_changes
+from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
 from sunloom.plans.hourly import align_sources, join_sources, solar_readings
 from sunloom.plans.late import grid_spans
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY
-from sunloom.streaming.hourly_means import revise_hours
+from sunloom.streaming.hourly_means import HourlyMeans
 from sunloom.streaming.job import StreamJob
 
 # Generation and irradiance are series without a region, under the empty name.
@@ -26,15 +26,20 @@ class UnifiedHourlyStream(StreamJob):
     """Keeps ``hourly`` equal to the batch build over everything received so far.
 
     A batch updates the hours of the series that it touches. Each grid is then rebuilt over the span
-    that those hours can affect, which for regions includes the interpolated hours around them.
+    that those hours can affect, which for regions includes the interpolated hours around them. A
+    batch that touches most stored days, as when catching up, simply rebuilds them all.
     """
 
     inputs = tuple(FEEDS.values())
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.readings = self.table("readings", f"reading_ts timestamp, {_COLUMNS}", "reading_ts")
-        self.series_hours = self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts")
+        self.means = HourlyMeans(
+            log=self.table("readings", f"reading_ts timestamp, {_COLUMNS}", "reading_ts"),
+            hours=self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts"),
+            keys=_SERIES,
+            measures=_MEASURES,
+        )
         self.hourly = self.table("hourly", HOURLY_HISTORY.schema, "hour_ts")
 
     def prepare(self, generation: DataFrame, irradiance: DataFrame, regional: DataFrame) -> DataFrame:
@@ -49,16 +54,15 @@ class UnifiedHourlyStream(StreamJob):
         return drop_incomplete(readings, [*_SERIES, "reading_ts"]).select(*_SERIES, "reading_ts", *_MEASURES)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        hours = revise_hours(self.readings, batch, batch_id, _SERIES, _MEASURES)
-        changed = self.series_hours.upsert(hours, [*_SERIES, "hour_ts"])
-        stored = self.series_hours.read()
-        spanned = attach(stored, _affected_spans(stored, changed), GRID)
-        inside = spanned.where("hour_ts BETWEEN from_ts AND until_ts")
-        aligned = align_sources(
-            inside.where("source = 'generation'"),
-            inside.where("source = 'irradiance'"),
-            fill_hours_within(spanned.where(_IS_REGIONAL), REGION, REGION_MEASURES),
-        )
+        changed = self.means.absorb(batch, batch_id)
+        series = self.means.hours.read()
+        if self.means.hours.head().spans_most_days():
+            regions = fill_hours(series.where(_IS_REGIONAL), REGION, REGION_MEASURES)
+        else:
+            spanned = attach(series, _affected_spans(series, changed), GRID)
+            regions = fill_hours_within(spanned.where(_IS_REGIONAL), REGION, REGION_MEASURES)
+            series = spanned.where("hour_ts BETWEEN from_ts AND until_ts")
+        aligned = align_sources(series.where("source = 'generation'"), series.where("source = 'irradiance'"), regions)
         self.hourly.upsert(join_sources(aligned), GRID_HOUR)
 
     def result(self) -> DataFrame:

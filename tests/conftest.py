@@ -4,6 +4,7 @@ import pytest
 
 from sunloom.operators import skew
 from sunloom.session import create_session
+from sunloom.storage import day_table
 from tests.awkward import write_awkward_tables
 from tests.support import sample_dir
 
@@ -62,3 +63,9 @@ def either_plan(request):
     """Run a test under the plans for small inputs, and again under those for huge ones."""
     if request.param == "at scale":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture(params=[0, 2], ids=["in bulk", "traced"])
+def either_update(request, monkeypatch):
+    """Run a test with every change recomputed in bulk, and again with every change traced to its hours."""
+    monkeypatch.setattr(day_table, "BULK_SHARE", request.param)

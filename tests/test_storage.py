@@ -97,7 +97,7 @@ def test_an_interrupted_and_a_repeated_merge_give_the_same_history(spark, awkwar
         assert_same_rows(upsert_hourly_history(spark, awkward_dir, str(tmp_path)), expected)
 
 
-def test_late_readings_bring_the_store_to_the_full_totals_once(spark, awkward_dir, tmp_path):
+def test_late_readings_bring_the_store_to_the_full_totals_once(spark, awkward_dir, tmp_path, either_update):
     with stop_before_commit("totals", 2), pytest.raises(Stopped):
         refresh_late_hours(spark, awkward_dir, str(tmp_path))
     moved = refresh_late_hours(spark, awkward_dir, str(tmp_path))
