@@ -6,8 +6,9 @@ task, so models for any number of grids, folds or weeks are fitted side by side
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from sunloom.learning.cells import BIN_WIDTH, LATTICE, bins_of, cell_number
 from sunloom.learning.examples import FEATURES
-from sunloom.learning.trees import Tree, grow_tree
+from sunloom.learning.trees import Tree, grow_trees
 from sunloom.operators.skew import attach
 from sunloom.session import shuffle_partitions
 from sunloom.storage.files import Folder
 
+_MODELS_AT_ONCE = 16
 _MODEL_FILE = "model.json"
 _LAYOUT = {"features": list(FEATURES), "bin_width": BIN_WIDTH, "lattice": list(LATTICE)}
 
@@ -93,7 +95,7 @@ def fit_boosting(cells: DataFrame, settings: Boosting = Boosting()) -> BoostedMo
     """Fit one model on cells that were summarised without keys."""
 
     def fit(lattice: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"model": [_boost(lattice, settings).to_json()]})
+        return pd.DataFrame({"model": [model.to_json() for model in _boost([lattice], settings)]})
 
     fitted = cells.groupBy().applyInPandas(fit, "model string").first()
     return BoostedModel.from_json(fitted.model) if fitted else BoostedModel(None, settings.learning_rate, [])
@@ -106,11 +108,14 @@ def fit_and_predict(
 
     The models predict cells, so the rows themselves never leave the JVM.
     """
-    model_keys = [*keys, "variant"]
+    model_keys = ["variant", *keys]
 
-    def predict(group: pd.DataFrame) -> pd.DataFrame:
-        model = _boost(group, variants[group["variant"].iat[0]])
-        return group.assign(predicted_mw=model.predict_cells(group["cell"].to_numpy()))
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, alike in groupby(_whole_groups(batches, model_keys), lambda lattice: lattice["variant"].iat[0]):
+            for lattices in batched(alike, _MODELS_AT_ONCE):
+                models = _boost(lattices, variants[number])
+                outputs = [model.predict_cells(lattice["cell"].to_numpy()) for model, lattice in zip(models, lattices)]
+                yield pd.concat(lattices).assign(predicted_mw=np.concatenate(outputs))
 
     variant = F.explode(F.lit(list(range(len(variants))))).alias("variant")
     tasks = cells.select(*keys, variant, "cell", "n_rows", "total")
@@ -118,26 +123,37 @@ def fit_and_predict(
     predictions = (
         # Fitting costs far more than these few bytes suggest, so the partitions must not be coalesced.
         tasks.repartition(shuffle_partitions(rows.sparkSession), *model_keys)
-        .groupBy(*model_keys)
-        .applyInPandas(predict, schema)
+        .sortWithinPartitions(*model_keys)
+        .mapInPandas(predict, schema)
         .drop("n_rows", "total")
     )
     return attach(rows.withColumn("cell", cell_number()), predictions, [*keys, "cell"]).drop("cell")
 
 
-def _boost(cells: pd.DataFrame, settings: Boosting) -> BoostedModel:
-    cells = cells[cells["n_rows"] > 0].sort_values("cell")
-    if cells.empty:
-        return BoostedModel(None, settings.learning_rate, [])
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Each key's rows, from batches that are sorted by key."""
+    pieces = (piece for batch in batches for piece in batch.groupby(keys, sort=False))
+    for _, same_key in groupby(pieces, lambda piece: piece[0]):
+        yield pd.concat(rows for _, rows in same_key)
+
+
+def _boost(lattices: Sequence[pd.DataFrame], settings: Boosting) -> list[BoostedModel]:
+    """One model for each table of cells."""
+    cells = pd.concat([lattice.sort_values("cell") for lattice in lattices])
+    owners = np.arange(len(lattices)).repeat([len(lattice) for lattice in lattices])
     points = bins_of(cells["cell"].to_numpy()) * np.isin(FEATURES, settings.features)
     weights = cells["n_rows"].to_numpy(dtype=float)
     # Single precision hides the order in which Spark summed, which could otherwise tip a tied split.
-    means = (cells["total"].to_numpy() / weights).astype(np.float32).astype(float)
-    base = np.average(means, weights=weights)
-    residuals = means - base
-    trees = []
+    means = (cells["total"] / cells["n_rows"]).fillna(0).to_numpy(dtype=np.float32)
+    sizes = np.bincount(owners, weights)
+    bases = np.bincount(owners, weights * means) / np.maximum(sizes, 1)
+
+    residuals, stages = means - bases[owners], []
     for _ in range(settings.n_trees):
-        tree, fitted = grow_tree(points, weights, residuals, settings.max_depth)
-        trees.append(tree)
+        trees, fitted = grow_trees(points, owners, weights, residuals, settings.max_depth)
+        stages.append(trees)
         residuals -= settings.learning_rate * fitted
-    return BoostedModel(float(base), settings.learning_rate, trees)
+    return [
+        BoostedModel(float(base) if size else None, settings.learning_rate, trees)
+        for base, size, *trees in zip(bases, sizes, *stages)
+    ]

@@ -1,4 +1,4 @@
-"""One weighted regression tree over a small table of summary points."""
+"""Weighted regression trees over small tables of summary points."""
 
 import math
 from dataclasses import dataclass
@@ -25,26 +25,34 @@ class Tree:
         return np.array(self.leaves)[nodes - len(features)]
 
 
-def grow_tree(points: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int) -> tuple[Tree, np.ndarray]:
-    """The least-squares tree and its fitted values. ``points`` has one column of bin numbers per feature."""
+def grow_trees(
+    points: np.ndarray, owners: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int
+) -> tuple[list[Tree], np.ndarray]:
+    """The least-squares tree of each owner's points, and every point's fitted value.
+
+    ``points`` has one column of bin numbers per feature, and ``owners`` count from 0. Owners never
+    affect each other; they are only grown together because numpy is slow on tiny arrays.
+    """
     n_points, n_features = points.shape
-    n_bins = points.max() + 1
+    n_trees, n_bins = owners.max() + 1, points.max() + 1
     sums = weights * targets
     slots = points + np.arange(n_features) * n_bins
-    nodes = np.zeros(n_points, dtype=np.intp)
-    splits = []
+    nodes, splits = owners, []
     for level in range(depth):
-        shape = (2**level, n_features, n_bins)
+        shape = (n_trees * 2**level, n_features, n_bins)
         places = (nodes[:, None] * (n_features * n_bins) + slots).ravel()
         histograms = [
             np.bincount(places, amounts.repeat(n_features), math.prod(shape)).reshape(shape)
             for amounts in (weights, sums)
         ]
         features, thresholds, gains = _best_splits(*histograms)
-        splits.append((features, thresholds, gains))
+        splits.append([part.reshape(n_trees, -1) for part in (features, thresholds, gains)])
         nodes = 2 * nodes + (points[np.arange(n_points), features[nodes]] > thresholds[nodes])
-    leaves = np.bincount(nodes, sums, 2**depth) / np.maximum(np.bincount(nodes, weights, 2**depth), 1)
-    return Tree(*(np.concatenate(part).tolist() for part in zip(*splits)), leaves.tolist()), leaves[nodes]
+
+    n_leaves = n_trees * 2**depth
+    leaves = np.bincount(nodes, sums, n_leaves) / np.maximum(np.bincount(nodes, weights, n_leaves), 1)
+    fields = [*map(np.hstack, zip(*splits)), leaves.reshape(n_trees, -1)]
+    return list(map(Tree, *(field.tolist() for field in fields))), leaves[nodes]
 
 
 def _best_splits(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

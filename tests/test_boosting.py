@@ -124,6 +124,12 @@ def test_held_out_labels_and_other_grids_never_affect_a_model(spark, sample, tmp
     assert before and before == after
 
 
+def test_models_do_not_depend_on_how_their_cells_are_batched(spark, sample, configure):
+    whole = tuples(training.fit_boosting_per_grid(spark, sample))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    assert tuples(training.fit_boosting_per_grid(spark, sample)) == whole
+
+
 def test_comparing_regressors(spark, sample, history):
     train, test = history[history.day % 5 != 0], history[history.day % 5 == 0]
     scores = frame(evaluation.compare_regressors(spark, sample)).set_index("model_name")
