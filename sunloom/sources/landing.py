@@ -34,7 +34,7 @@ def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def replay_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """All rows of a source, with its archive restored to the shared folder and read as the files it once was.
 
-    An archive is still read in place if it is large, or if Python tasks cannot write to that folder.
+    An archive is still read in place if it is large, or if it cannot be restored there.
     """
     return _read_both(spark, data_dir, table, _replay_archive)
 
@@ -60,10 +60,10 @@ def _read_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 def _replay_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     folder = Folder(spark, output_folder(spark, table.name)).uri
-    if Folder(spark, data_dir).size_of(table.file_name) > MAX_RESTORED_BYTES or not TaskFolder.can_reach(folder):
-        return _read_archive(spark, data_dir, table)
-    restore_files(table.read_raw(spark, data_dir), table, folder)
-    return read_files(spark, folder, table)
+    is_small = Folder(spark, data_dir).size_of(table.file_name) <= MAX_RESTORED_BYTES
+    if is_small and TaskFolder.can_reach(folder) and restore_files(table.read_raw(spark, data_dir), table, folder):
+        return read_files(spark, folder, table)
+    return _read_archive(spark, data_dir, table)
 
 
 def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:

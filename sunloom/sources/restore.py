@@ -9,14 +9,35 @@ from pyspark.sql import functions as F
 from sunloom.sources.file_names import file_name, holds_lines, name_fields
 from sunloom.sources.tables import Table
 from sunloom.storage.files import Folder, TaskFolder
+from sunloom.storage.workspace import checkpoint_and_measure
 
 PART_LINES = 20_000
+MAX_FILES = 20_000
 
+_MAX_NAME_BYTES = 240
 
-def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
-    """Write an archive's rows as files. Executors write them, so ``folder`` must be shared."""
+
+def restore_files(archive: DataFrame, table: Table, folder: str) -> bool:
+    """Write an archive's rows as files, and tell whether that was done. ``folder`` must be shared.
+
+    Nothing is written if it would take too many files, or if they could not hold the rows faithfully.
+    """
     spark = archive.sparkSession
-    target = Folder(spark, folder)
+    n_tasks = spark.sparkContext.defaultParallelism
+    files = _parts(archive, table, n_tasks) if holds_lines(table) else _bodies(archive, n_tasks)
+    files, found = checkpoint_and_measure(
+        files.select(file_name(table).alias("name"), F.col("content").cast("binary"), "is_faithful"),
+        n_files=F.count("*"),
+        n_unfit=F.count_if(~F.col("is_faithful") | (F.length("name") > _MAX_NAME_BYTES)),
+    )
+    if found["n_files"] > MAX_FILES or found["n_unfit"]:
+        return False
+    _write_files(files, folder)
+    return True
+
+
+def _write_files(files: DataFrame, folder: str) -> None:
+    target = Folder(files.sparkSession, folder)
     target.create()
     uri = target.uri
 
@@ -27,16 +48,13 @@ def restore_files(archive: DataFrame, table: Table, folder: str) -> None:
                 destination.put(file["name"], file["content"])
             yield batch.select(["name"])
 
-    n_tasks = spark.sparkContext.defaultParallelism
-    files = _parts(archive, table, n_tasks) if holds_lines(table) else _bodies(archive, n_tasks)
-    named = files.select(file_name(table).alias("name"), F.col("content").cast("binary"))
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _bodies(payloads: DataFrame, n_tasks: int) -> DataFrame:
     """Spark passes over empty files, so a lost body becomes a blank one that will be found unreadable."""
     content = F.when(F.col("body") != "", F.col("body")).otherwise("\n")
-    return payloads.repartition(n_tasks, "payload_id").withColumn("content", content)
+    return payloads.repartition(n_tasks, "payload_id").withColumns({"content": content, "is_faithful": F.lit(True)})
 
 
 def _parts(lines: DataFrame, table: Table, n_tasks: int) -> DataFrame:
@@ -48,5 +66,9 @@ def _parts(lines: DataFrame, table: Table, n_tasks: int) -> DataFrame:
         .repartition(n_tasks, *block)
         .withColumn("run", F.col("line_no") - F.row_number().over(Window.partitionBy(*block).orderBy("line_no")))
         .groupBy(*block, "run")
-        .agg(F.min("line_no").alias("line_no"), F.concat(F.array_join(texts, "\n"), F.lit("\n")).alias("content"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.concat(F.array_join(texts, "\n"), F.lit("\n")).alias("content"),
+            F.bool_and(~F.col("line_text").rlike(r"[\r\n]")).alias("is_faithful"),
+        )
     )

@@ -181,7 +181,7 @@ def test_lines_keep_their_numbers_when_tasks_share_a_large_file(spark, tmp_path,
 def test_restoring_an_archive_and_reading_its_files_is_a_round_trip(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(restore, "PART_LINES", 25)
     archive = tables.DATASET_CSV_LINES.read_raw(spark, awkward_dir)
-    restore.restore_files(archive, tables.DATASET_CSV_LINES, str(tmp_path))
+    assert restore.restore_files(archive, tables.DATASET_CSV_LINES, str(tmp_path))
     assert_same_rows(landing.read_files(spark, str(tmp_path), tables.DATASET_CSV_LINES), archive)
 
 
@@ -192,6 +192,13 @@ def test_a_large_archive_is_read_in_place(spark, awkward_dir, monkeypatch):
     assert_same_rows(collect_generation(spark, awkward_dir), restored)
 
 
+@pytest.mark.parametrize(("edition", "text"), [("origin", "two\nlines"), ("very " * 60 + "long", "line")])
+def test_an_archive_that_files_cannot_hold_is_read_in_place(spark, tmp_path, edition, text):
+    rows = [(1, 1, 7, edition, text)]
+    data_dir = write_table(tmp_path, tables.DATASET_CSV_LINES, rows)
+    assert tuples(landing.replay_landed(spark, data_dir, tables.DATASET_CSV_LINES)) == rows
+
+
 def test_archived_and_loose_files_are_read_together(spark, landed):
     write_table(landed, tables.REGIONAL_CSV_LINES, [(8, n, 8, text) for n, text in enumerate(EXPORT.splitlines(), 1)])
     assert tuples(load_regional_csv(spark, str(landed)).groupBy("file_id").count()) == [(7, 10), (8, 10)]
