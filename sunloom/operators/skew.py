@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from sunloom.session import shuffle_partitions
 from sunloom.storage.workspace import checkpoint_and_measure
@@ -91,7 +91,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for about how many bytes a row takes in a hash table. Arrays are taken to hold numbers."""
+    """SQL for about how many bytes a row takes in a hash table. Arrays and maps are taken to hold numbers."""
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(schema))]
     for field in schema:
         name = f"{prefix}`{field.name}`"
@@ -100,6 +100,8 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
                 sizes.append(f"coalesce(octet_length({name}), 0)")
             case ArrayType():
                 sizes.append(f"coalesce(8 * array_size({name}), 0)")
+            case MapType():
+                sizes.append(f"coalesce(16 * array_size(map_keys({name})), 0)")
             case StructType():
                 sizes.append(_row_bytes(field.dataType, f"{name}."))
     return " + ".join(sizes)
