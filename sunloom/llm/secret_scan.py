@@ -52,8 +52,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
     def scan_chunk(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None)
-        return pa.array((scan_text(text) if text else [] for text in suspects.to_pylist()), spans)
+        suspects = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+        return pa.array((scan_text(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)), spans)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan_secrets(texts: pa.Array) -> pa.Array:
