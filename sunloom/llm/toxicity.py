@@ -85,7 +85,8 @@ def train_toxicity(
     lexicon = _learn_lexicon(examples, n_toxic / n_examples, settings.max_terms)
     features = dense_features(F.col("text"), F.col("fold"), share(documents.sparkSession, lexicon))
     described = examples.select("digest", "fold", "label", array_to_vector(features).alias("features"))
-    described = checkpoint(described.repartition(2 + n_examples // _ROWS_PER_TASK).sortWithinPartitions("digest"))
+    # Dealing the sample out from one fixed order makes the trees the same however the input was partitioned.
+    described = checkpoint(described.orderBy("digest").limit(n_examples).repartition(2 + n_examples // _ROWS_PER_TASK))
 
     # One fold is kept from the trees to calibrate them, provided that both parts get both classes.
     is_kept = F.col("fold") == _CALIBRATION_FOLD

@@ -2,8 +2,9 @@
 
 import re
 import string
+import zlib
 from collections.abc import Callable, Iterator, Mapping
-from enum import IntFlag, auto
+from enum import IntEnum
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -36,29 +37,34 @@ FOLDS = 5
 ALL_FOLDS = FOLDS
 _PASSAGE_WORDS = 100
 _EDGE_MARKS = string.punctuation + "¡¿«»“”‘’…"
-_STRETCHED = re.compile(r"(\w)\1{2,}")
+_SYMBOLS = frozenset("#$%&*@")
+_STRETCHED = re.compile(r"(.)\1\1+")
 
 
-class Mark(IntFlag):
-    """What a word may be. The last three come from the learnt lexicon."""
+class Mark(IntEnum):
+    """What a word may be, one bit each. The last three come from the learnt lexicon."""
 
-    INSULT = auto()
-    THREAT = auto()
-    SECOND_PERSON = auto()
-    CAPITALS = auto()
-    EXCLAIMED = auto()
-    SYMBOLS = auto()
-    OBFUSCATED = auto()
-    SURE_WORD = auto()
-    SUSPECT_WORD = auto()
-    SURE_STEM = auto()
+    INSULT = 1 << 0
+    THREAT = 1 << 1
+    SECOND_PERSON = 1 << 2
+    CAPITALS = 1 << 3
+    EXCLAIMED = 1 << 4
+    SYMBOLS = 1 << 5
+    OBFUSCATED = 1 << 6
+    SURE_WORD = 1 << 7
+    SUSPECT_WORD = 1 << 8
+    SURE_STEM = 1 << 9
 
 
+_LISTS = {Mark.INSULT: INSULTS, Mark.THREAT: THREATS, Mark.SECOND_PERSON: SECOND_PERSON}
+_LISTED = {word: int(mark) for mark, words in _LISTS.items() for word in words}
 _COUNTED = {mark.name.lower(): int(mark) for mark in Mark}
 _COUNTED["abuse"] = int(Mark.INSULT | Mark.SURE_WORD | Mark.SURE_STEM)
 FEATURES = (
     "n_words",
     *(f"{name}_{measure}" for name in _COUNTED for measure in ("count", "rate")),
+    "distinct_abuse",
+    "distinct_abuse_or_suspect",
     "abuse_near_second_person",
     "abuse_in_worst_passage",
     "obfuscated_abuse",
@@ -70,7 +76,7 @@ def plain_word(token: str) -> str:
     word = token.strip(_EDGE_MARKS).lower()
     if not word.isalpha():
         word = "".join(filter(str.isalpha, word.translate(_LOOK_ALIKES))) if any(map(str.isalpha, word)) else ""
-    return _STRETCHED.sub(r"\1", word)
+    return _STRETCHED.sub(r"\1", word) if _STRETCHED.search(word) else word
 
 
 def stem_term(word: str) -> str:
@@ -109,38 +115,42 @@ def _remembered(function: Callable) -> Callable:
 
 
 class _Marker:
-    """Marks tokens. Those with the same marks in every fold are of one kind, and each token's kind is remembered."""
+    """Marks tokens, and remembers the kind of each recent one.
+
+    A kind is a token's marks in every fold and, if a list or the lexicon knows its word, a code for that.
+    """
 
     def __init__(self, lexicon: Mapping[str, list[int]]):
         self._lexicon, self._kinds = lexicon, {}
         self._kind_of = _remembered(self._find_kind)
 
-    def marks(self, tokens: Iterator[str], folds: np.ndarray) -> np.ndarray:
+    def mark(self, tokens: Iterator[str], folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's marks in its fold, and its word's code."""
         kinds = np.fromiter(map(self._kind_of, tokens), np.int32, len(folds))
-        return np.array(list(self._kinds), np.int16).reshape(-1, FOLDS + 1)[kinds, folds]
+        table = np.array(list(self._kinds), np.int64).reshape(-1, FOLDS + 2)
+        return table[kinds, folds], table[kinds, -1]
 
     def _find_kind(self, token: str) -> int:
-        word, own = plain_word(token), 0
-        for mark, words in ((Mark.INSULT, INSULTS), (Mark.THREAT, THREATS), (Mark.SECOND_PERSON, SECOND_PERSON)):
-            if word in words:
-                own |= mark
+        word = plain_word(token)
+        own = listed = _LISTED.get(word, 0)
         if word != token:
             own |= Mark.CAPITALS * (len(word) > 1 and token.isupper())
             own |= Mark.EXCLAIMED * ("!" in token or "??" in token)
-            own |= Mark.SYMBOLS * (not set("#$%&*@").isdisjoint(token))
+            own |= Mark.SYMBOLS * (not _SYMBOLS.isdisjoint(token))
             own |= Mark.OBFUSCATED * (word not in ("", token.strip(_EDGE_MARKS).lower().replace("'", "")))
-        marks = (own,) * (FOLDS + 1)
-        for term in (word, stem_term(word)):
-            if term in self._lexicon:
-                marks = tuple(a | b for a, b in zip(marks, self._lexicon[term]))
-        return self._kinds.setdefault(marks, len(self._kinds))
+        marks, code = (own,) * (FOLDS + 1), 0
+        of_word, of_stem = self._lexicon.get(word), self._lexicon.get(stem_term(word))
+        if listed or of_word or of_stem:
+            marks = [own | a | b for a, b in zip(of_word or marks, of_stem or marks)]
+            code = zlib.crc32(word.encode())
+        return self._kinds.setdefault((*marks, code), len(self._kinds))
 
 
 def _features(marker: _Marker, texts: pa.Array, folds: pa.Array) -> pa.Array:
     tokens = [(text or "").split() for text in texts.to_pylist()]
     n_words = np.fromiter(map(len, tokens), np.int64)
     owners, _ = count_up(n_words)
-    marks = marker.marks(chain.from_iterable(tokens), folds.to_numpy()[owners])
+    marks, codes = marker.mark(chain.from_iterable(tokens), folds.to_numpy()[owners])
 
     def count(words: np.ndarray) -> np.ndarray:
         return np.bincount(owners[words], minlength=len(tokens))
@@ -155,6 +165,8 @@ def _features(marker: _Marker, texts: pa.Array, folds: pa.Array) -> pa.Array:
         columns += [counts, counts / np.maximum(n_words, 1)]
 
     abuse, pronouns = found["abuse"], found["second_person"]
+    for words in (abuse, np.union1d(abuse, found["suspect_word"])):
+        columns.append(count(words[np.unique(owners[words] << 32 | codes[words], return_index=True)[1]]))
     nearness = np.zeros(len(abuse))
     for side in (0, 1) if len(pronouns) else ():
         nearest = pronouns[np.clip(np.searchsorted(pronouns, abuse) - side, 0, len(pronouns) - 1)]
