@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sunloom.functions import ColumnOrName
 
+# The parser refuses a longer string, so it may refuse a longer text although that is valid.
+LONGEST_STRING = 20_000_000
+
 _END_MARK = "end of document"
 
 
@@ -16,10 +19,8 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the parsed text, or null unless all of it is one valid JSON value.
 
     The parser stops after the first value, so the text is parsed inside an array and counts as whole
-    only if the next element is the end mark. Of repeated object keys the last wins, which Spark only
-    offers as a session setting. Read from the document with ``document_get``.
+    only if the next element is the end mark. Read from the document with ``document_get``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
     return rows.withColumn("document", wrapped).withColumn("document", F.when(is_whole, F.col("document")))

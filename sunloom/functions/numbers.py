@@ -18,9 +18,8 @@ NEGLIGIBLE = 1e-6
 # The ways in which delimited files spell a missing value.
 NULL_TOKENS = ("N/A", "-", "ND", "NA", "NaN", "NULL", "null", "None", "n/a", "")
 
-# An integer, or a number with a decimal point. Spark writes very small doubles like 1.0E-4.
-# The limits on digits keep it within the range of a double.
-_NUMBER = r"^ *[+-]?(?=\.?\d)\d{0,200}(?:\.\d*(?:[eE](?:-\d+|\+?\d\d?))?)? *\z"
+# An integer, or a number with a decimal point; sign and exponent are optional.
+_NUMBER = r"^ *+[+-]?(?=\.?\d)\d*+(?:\.\d*+)?(?:[eE][+-]?\d++)? *\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -54,9 +53,9 @@ def null_if_token(text: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Read a number, ignoring surrounding spaces; any other text is null.
+    """Read a number, ignoring surrounding spaces; any other text is null, as is a number beyond a double.
 
     A bare cast would also take ``NaN``, ``Infinity``, ``12d`` and ``0x1p3`` for numbers.
     """
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))

@@ -4,11 +4,15 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunloom.functions.times import add_hours, day_start
+from sunloom.measures import REGION, REGION_MEASURES
+from sunloom.operators.interpolate import fill_hours_within
 from sunloom.operators.periods import Period
 from sunloom.operators.resample import with_hour
 from sunloom.plans.collect import average_sites
-from sunloom.plans.hourly import align_sources, filled_regions, join_and_report
+from sunloom.plans.hourly import align_sources, join_and_report, region_hours
 from sunloom.session import run_together
 from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
@@ -19,32 +23,34 @@ from sunloom.storage.workspace import output_folder, save_report
 log = logging.getLogger(__name__)
 
 SOURCES = (GENERATION, IRRADIANCE_SITES, REGIONAL)
+DEFAULT_START, DEFAULT_END = "2025-10-23", "2025-10-29"
 
 
 def build_hourly_dataset(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    start_date: str | None = "2025-10-23",
-    end_date: str | None = "2025-10-29",
+    start_date: str | None = DEFAULT_START,
+    end_date: str | None = DEFAULT_END,
     output_format: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Turn landed generation, irradiance and regional files into a clean hourly dataset for a period.
 
     The period defaults to the week of the autumn 2025 clock change; ``None`` means yesterday for the
     start and today for the end. Arguments are checked before anything is read. Under ``output_dir``
-    the run replaces the folder ``hourly_<period>.<format>``, the accepted and quarantined readings in
-    ``intake_<period>``, and ``report_<period>.json``. Returns the dataset as read back.
+    the run replaces the folder ``hourly_<period>.<format>`` and ``report_<period>.json``. The accepted
+    and quarantined readings in ``intake`` serve all periods, so only new files are parsed. Returns the
+    dataset as read back.
     """
     period = Period.parse(start_date, end_date)
     check_format(output_format)
     output_dir = output_folder(spark, "build", output_dir)
 
-    intake_dir = f"{output_dir}/intake_{period.label}"
-    intakes = run_together(spark, *(partial(source.take_in, spark, data_dir, intake_dir) for source in SOURCES))
+    intake_dir = f"{output_dir}/intake"
+    intakes = run_together(spark, *(partial(source.top_up, spark, data_dir, intake_dir) for source in SOURCES))
     hourly, measures = join_and_report(_align(period, *(intake.accepted for intake in intakes)))
 
-    dataset = f"{output_dir}/hourly_{period.label}.{output_format}"
+    dataset = dataset_folder(output_dir, period, output_format)
     publish(hourly, dataset, output_format)
     counts = {source.name: intake.counts for source, intake in zip(SOURCES, intakes)}
     save_report(spark, output_dir, f"report_{period.label}", {"intake": counts, "measures": measures})
@@ -52,10 +58,17 @@ def build_hourly_dataset(
     return read_published(spark, dataset, output_format)
 
 
+def dataset_folder(output_dir: str, period: Period, output_format: str) -> str:
+    """Where the build publishes a period."""
+    return f"{output_dir}/hourly_{period.label}.{output_format}"
+
+
 def _align(period: Period, generation: DataFrame, site_readings: DataFrame, regional: DataFrame) -> DataFrame:
+    first_hour, end = (day_start(F.lit(day)) for day in (period.first_day, period.last_day))
+    spanned = region_hours(regional).withColumns({"from_ts": first_hour, "until_ts": add_hours(end, 23)})
     return align_sources(
         with_hour(period.restrict(generation, "reading_ts")),
         with_hour(average_sites(period.restrict(site_readings, "reading_ts"))),
-        # Regions are cut last, because readings outside the period still anchor interpolation.
-        period.restrict(filled_regions(regional), "hour_ts"),
+        # Readings outside the period still anchor interpolation, but only the period is filled.
+        fill_hours_within(spanned, REGION, REGION_MEASURES),
     )

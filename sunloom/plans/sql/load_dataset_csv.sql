@@ -5,8 +5,9 @@ WITH lines AS (
     JOIN dataset_csv_lines AS header ON header.file_id = line.file_id AND header.line_no = 1
 ), typed AS (
     SELECT *,
-        [try_cast(regexp_extract(part, '^ *([+-]?(\d+|\d*\.\d*([eE][+-]?\d+)?)) *$', 1) AS DOUBLE)
-            FOR part IN parts] AS numbers,
+        [if(isfinite(x), x, NULL)
+            FOR x IN [try_cast(regexp_extract(part, '^ *([+-]?(\d+|\d*\.\d*)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
+                FOR part IN parts]] AS numbers,
         regexp_extract(parts[list_position(names, 'timestamp')],
             '^(\d{4}-\d\d-\d\d[T ][\d:.]{5,})(?:Z|([+-])(\d\d):?(\d\d)?)?$', ['clock', 's', 'h', 'm']) AS t,
         try_cast(t['clock'] AS TIMESTAMP)

@@ -11,7 +11,7 @@ from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.reshape import stack
 from sunloom.sources.checks import SourceError
 from sunloom.sources.generation import GENERATION
-from sunloom.sources.intake import MISSING_FIELD, UNREADABLE
+from sunloom.sources.intake import MISSING_FIELD, TOO_LARGE, UNREADABLE
 from sunloom.sources.irradiance import IRRADIANCE_SITES
 from sunloom.sources.landing import read_landed
 from sunloom.sources.regional import REGIONAL
@@ -48,7 +48,7 @@ def _assess(source: str, parsed: DataFrame, item_id: str, n_rows: Column) -> Dat
     reason = F.col("reason")
     missing_name = F.max(F.when(reason == MISSING_FIELD, F.col("evidence")))
     status = (
-        F.when(F.bool_or(reason == UNREADABLE), UNREADABLE)
+        F.when(F.bool_or(reason.isin(UNREADABLE, TOO_LARGE)), UNREADABLE)
         .when(missing_name.isNotNull(), MISSING_FIELD)
         .when(n_rows == 0, "empty")
         .otherwise("ok")

@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+ACTIONS_AT_ONCE = 8
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +29,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a JSON object's repeated keys win, which Spark only offers for a whole session.
+
+    Jobs call this when they open saved responses. Otherwise such a response would count as unreadable.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
@@ -42,10 +51,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+    """Run independent actions side by side, so that one fills the cores that another leaves idle.
 
     Results come back in the order given. If several fail, the error of the first is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """Published hourly datasets, read back from comma-separated files that may have been edited since."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import parse_number
 from sunloom.measures import MEASURES
@@ -12,13 +13,22 @@ from sunloom.sources.tables import DATASET_CSV_LINES
 ORIGIN = "origin"
 CORRECTED = "corrected"
 
-FIELDS = {"time_text": "timestamp", **{measure: measure for measure in MEASURES}}
+FIELDS = {"time_text": "timestamp", **{measure: measure for measure in MEASURES}, "grid_text": "grid_id"}
 
 
-def parse_datasets(lines: DataFrame) -> DataFrame:
-    """One row per line, with ``hour_ts`` as written and the six measures uncleaned."""
-    typed = {measure: parse_number(measure) for measure in MEASURES}
-    return parse_lines(lines, ",", FIELDS, "hour_ts").withColumns(typed)
+def parse_datasets(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """One row per line, with ``hour_ts`` as written and the six measures uncleaned.
+
+    A line that names its grid, as published ones do, keeps it whatever its file's is. A file of no
+    stated edition counts as corrected.
+    """
+    return parse_lines(lines, ",", FIELDS, "hour_ts", optional=["grid_id"], quoted=quoted).withColumns(
+        {
+            **{measure: parse_number(measure) for measure in MEASURES},
+            "grid_id": F.coalesce(F.col("grid_text").try_cast("bigint"), "grid_id"),
+            "edition": F.coalesce("edition", F.lit(CORRECTED)),
+        }
+    )
 
 
 DATASETS = LandedSource(

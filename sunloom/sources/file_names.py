@@ -1,6 +1,6 @@
 """How landed files are named.
 
-A name is the columns of the file's table, other than its content, joined by commas. Text is
+A full name is the columns of the file's table, other than its content, joined by commas. Text is
 URL-encoded and instants are in epoch microseconds::
 
     generation_payloads/<payload_id>,<grid_id>,<start_date>,<end_date>,<fetched_at>.json
@@ -8,9 +8,12 @@ URL-encoded and instants are in epoch microseconds::
     regional_csv_lines/<file_id>,<line_no>,<grid_id>.csv
     dataset_csv_lines/<file_id>,<line_no>,<grid_id>,<edition>.csv
 
-``line_no`` is that of the file's first line: 1, unless a long file comes in several parts.
+``line_no`` is that of the file's first line: 1, unless a long file comes in several parts. A file of any
+other name, such as ``export.csv``, gets an id made from its address, and the caller supplies the rest.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,33 +31,36 @@ def suffix(table: Table) -> str:
 
 
 def name_fields(table: Table) -> list[str]:
-    """The columns that a name spells out."""
+    """The columns that a full name spells out. The first is the file's id."""
     return [name for name in table.columns if name not in ("body", "line_text")]
 
 
-def file_name(table: Table) -> Column:
-    """The name under which a row of ``table`` lands."""
+def encode_ids(table: Table) -> Column:
+    """A row's ``name_fields`` joined by commas. A null leaves its place empty."""
     encoders = {"timestamp": F.unix_micros, "string": F.url_encode}
     parts = [encoders.get(table.columns[name], F.col)(name).cast("string") for name in name_fields(table)]
-    return F.concat(F.concat_ws(",", *parts), F.lit(suffix(table)))
+    return F.array_join(F.array(*parts), ",", null_replacement="")
 
 
-def parse_file_name(name: str, table: Table) -> list[Column]:
-    """The columns spelled out in the column ``name``. A name that doesn't fit fails the job."""
-    fields = name_fields(table)
-    parts = F.split(F.regexp_replace(name, r"\.[a-z]+$", ""), ",")
-    expected = ",".join(f"<{field}>" for field in fields) + suffix(table)
-    complaint = F.raise_error(F.concat(F.lit(f"files of {table.name} must be named {expected}, not "), name))
+def decode_ids(parts: Column, table: Table) -> dict[str, Column]:
+    """The inverse of ``encode_ids``, from the parts between the commas. What cannot be read is null."""
 
     def decoded(text: Column, kind: str) -> Column:
         if kind == "timestamp":
             return F.timestamp_micros(text.try_cast("bigint"))
-        if kind == "string":
-            # Spark reports a name as it stands in a URI, where our percent signs are escaped again.
-            return F.url_decode(F.replace(text, F.lit("%25"), F.lit("%")))
-        return text.try_cast(kind)
-
-    return [
-        F.coalesce(decoded(F.get(parts, place), table.columns[field]), complaint).alias(field)
-        for place, field in enumerate(fields)
-    ]
+        return F.try_url_decode(text) if kind == "string" else text.try_cast(kind)
+
+    return {name: decoded(F.get(parts, place), table.columns[name]) for place, name in enumerate(name_fields(table))}
+
+
+def file_name(table: Table) -> Column:
+    """The full name under which a row of ``table`` lands."""
+    return F.concat(encode_ids(table), F.lit(suffix(table)))
+
+
+def identify(path: Column, name: Column, table: Table, given: Mapping) -> dict[str, Column]:
+    """A file's ``name_fields``: those of its name if that is a full one, and else the ``given`` ones or null."""
+    spelled = decode_ids(F.split(F.regexp_replace(name, r"\.[a-z]+$", ""), ","), table)
+    is_full = F.least(*(value.isNotNull() for value in spelled.values()))
+    others = {name_fields(table)[0]: F.xxhash64(path), "line_no": 1, **given}
+    return {field: F.when(is_full, value).otherwise(others.get(field)) for field, value in spelled.items()}

@@ -6,24 +6,36 @@ the counts.
 """
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sunloom.functions.documents import LONGEST_STRING
+from sunloom.operators.skew import attach
 from sunloom.sources.checks import SourceError
-from sunloom.sources.landing import read_landed, replay_landed
+from sunloom.sources.landing import read_landed
 from sunloom.sources.tables import Table
-from sunloom.storage.workspace import output_folder, save_table
+from sunloom.storage.files import Folder
+from sunloom.storage.workspace import checkpoint, output_folder, save_table
 
 log = logging.getLogger(__name__)
 
-# Reasons that all sources have: a whole payload or file is unreadable or lacks a required field,
-# or one reading has no readable time.
+# Reasons that all sources have: a whole payload or file is unreadable, lacks a required field or
+# belongs to no known grid, or one reading has no readable time.
 UNREADABLE = "unreadable"
 MISSING_FIELD = "missing_field"
+UNKNOWN_GRID = "unknown_grid"
 BAD_TIME = "bad_time"
+# A response that could not be parsed, and is so long that it may be valid all the same.
+TOO_LARGE = "too_large"
+
+
+def why_unparsed(body: str) -> Column:
+    """The reason for a response that gave no document."""
+    return F.when(F.length(body) > LONGEST_STRING, TOO_LARGE).otherwise(UNREADABLE)
 
 
 @dataclass(frozen=True)
@@ -48,43 +60,78 @@ class LandedSource:
 
     def parsed(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """All parsed rows with their ``reason``, lazily."""
-        return self.parse(read_landed(spark, data_dir, self.table), **options)
+        return self._judge(read_landed(spark, data_dir, self.table), options)
 
     def usable(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """The usable rows with everything that the parser knows of them, lazily and without quarantine."""
         return self.parsed(spark, data_dir, **options).where(F.isnull("reason"))
 
-    def take_in(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> Intake:
+    def take_in(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, given: Mapping | None = None, **options
+    ) -> Intake:
         """Parse the files into ``<name>/outcome=accepted`` and ``<name>/outcome=quarantined``.
 
-        A required source fails if no row is usable, but only once the quarantine is there to show why.
+        ``given`` holds ids for files with ordinary names. A required source fails if no row is usable,
+        but only once the quarantine is there to show why.
         """
         folder = f"{output_folder(spark, 'intake', output_dir)}/{self.name}"
-        reason = F.col("reason")
-        sorted_out = self.parse(replay_landed(spark, data_dir, self.table), **options).select(
-            *self.columns,
-            reason,
-            F.when(reason.isNotNull(), F.col("evidence")).alias("evidence"),
-            F.when(reason.isNull(), "accepted").otherwise("quarantined").alias("outcome"),
-        )
+        landed = read_landed(spark, data_dir, self.table, given, output_folder(spark, self.table.name))
+        observation = Observation()
+        stored = save_table(self._sort_out(landed, options).observe(observation, *self._tallies()), folder, "outcome")
+        return self._report(stored, observation.get, folder)
+
+    def top_up(self, spark: SparkSession, data_dir: str, output_dir: str) -> Intake:
+        """Like ``take_in``, but parse only the payloads and files that are new or changed since the last call.
+
+        Each call adds a batch under ``<name>/``. The table ``<name>/items`` is replaced last, and gives
+        for every item that is still landed a digest of its content and the batch that holds its rows.
+        """
+        folder, item, batch = f"{output_dir}/{self.name}", self.columns[0], f"batch-{uuid.uuid4().hex}"
+        digest = F.bit_xor(F.xxhash64(*self.table.columns)).alias("digest")
+        items = read_landed(spark, data_dir, self.table).groupBy(item).agg(digest)
+        if Folder(spark, folder).has("items/_SUCCESS"):
+            items = checkpoint(items.join(spark.read.parquet(f"{folder}/items"), [item, "digest"], "left"))
+            items, new = items.fillna(batch, ["batch"]), items.where("batch IS NULL").select(item)
+        else:
+            items, new = items.withColumn("batch", F.lit(batch)), None
+
+        landed = read_landed(spark, data_dir, self.table, staging_dir=output_folder(spark, self.table.name), only=new)
         observation = Observation()
-        tallies = [F.count_if(reason == name).alias(name) for name in self.reasons]
-        observed = sorted_out.observe(observation, F.count_if(reason.isNull()).alias("accepted"), *tallies)
-        stored = save_table(observed, folder, partition_by="outcome")
-        intake = Intake(
-            accepted=stored.where("outcome = 'accepted'").select(*self.columns),
-            quarantined=stored.where("outcome = 'quarantined'").drop("outcome"),
-            counts=observation.get,
+        added = self._sort_out(landed, {}).withColumn("batch", F.lit(batch)).observe(observation, *self._tallies())
+        added.write.parquet(f"{folder}/{batch}")
+        items = save_table(items, f"{folder}/items")
+        if new is None:
+            return self._report(spark.read.schema(added.schema).parquet(f"{folder}/{batch}"), observation.get, folder)
+        batches = {batch, *items.agg(F.collect_set("batch")).first()[0]}
+        stored = spark.read.schema(added.schema).parquet(*(f"{folder}/{name}" for name in batches))
+        current = attach(stored, items.drop("digest"), [item, "batch"])
+        return self._report(current, current.agg(*self._tallies()).first().asDict(), folder)
+
+    def _judge(self, landed: DataFrame, options: Mapping) -> DataFrame:
+        reason = F.coalesce("reason", F.when(F.isnull("grid_id"), UNKNOWN_GRID))
+        return self.parse(landed, **options).withColumn("reason", reason)
+
+    def _sort_out(self, landed: DataFrame, options: Mapping) -> DataFrame:
+        return self._judge(landed, options).selectExpr(
+            *self.columns,
+            "reason",
+            "if(reason IS NULL, NULL, evidence) AS evidence",
+            "if(reason IS NULL, 'accepted', 'quarantined') AS outcome",
         )
-        self._report(intake, folder)
-        return intake
-
-    def _report(self, intake: Intake, folder: str) -> None:
-        log.info("source %s: %d rows accepted", self.name, intake.counts["accepted"])
-        for reason in self.reasons:
-            if intake.counts[reason]:
-                log.warning("source %s: %d set aside as %s", self.name, intake.counts[reason], reason)
-        if self.is_required and not intake.counts["accepted"]:
-            lacking = intake.quarantined.where(F.col("reason") == MISSING_FIELD).select("evidence").first()
+
+    def _tallies(self) -> list[Column]:
+        per_reason = (F.expr(f"count_if(reason = '{name}') AS {name}") for name in (*self.reasons, UNKNOWN_GRID))
+        return [F.expr("count_if(reason IS NULL) AS accepted"), *per_reason]
+
+    def _report(self, stored: DataFrame, counts: dict[str, int], folder: str) -> Intake:
+        accepted = stored.where("outcome = 'accepted'").select(*self.columns)
+        quarantined = stored.where("outcome = 'quarantined'").select(*self.columns, "reason", "evidence")
+        log.info("source %s: %d rows accepted", self.name, counts["accepted"])
+        for reason, count in counts.items():
+            if count and reason != "accepted":
+                log.warning("source %s: %d set aside as %s", self.name, count, reason)
+        if self.is_required and not counts["accepted"]:
+            lacking = quarantined.where(F.col("reason") == MISSING_FIELD).select("evidence").first()
             cause = f", and lacks the field {lacking.evidence!r}" if lacking else ""
             raise SourceError(f"source {self.name} has no usable rows{cause}; see {folder}")
+        return Intake(accepted, quarantined, counts)

@@ -1,116 +1,75 @@
 """Reading landed files, and the archive tables that take their place once they are compacted.
 
 A data folder holds a landed source as loose UTF-8 files in ``<table>/``, as the archive
-``<table>.parquet``, or partly as each. Either way the parsers get rows of the archive's schema.
+``<table>.parquet``, or partly as each. In its place a job on one source also takes a single file, or a
+folder with the files themselves. Either way the parsers get rows of the archive's schema.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
-from sunloom.sources.checks import SourceError
-from sunloom.sources.file_names import holds_lines, name_fields, parse_file_name, suffix
-from sunloom.sources.restore import restore_files
+from sunloom.session import accept_repeated_json_keys
+from sunloom.sources.checks import SourceError, require_columns
+from sunloom.sources.file_names import holds_lines, identify, name_fields, suffix
+from sunloom.sources.loose_files import SMALLEST_SPLIT_BYTES, LooseFiles, path_part
+from sunloom.sources.staging import through_files
 from sunloom.sources.tables import Table
-from sunloom.storage.files import Folder, TaskFolder
-from sunloom.storage.workspace import checkpoint, output_folder
-
-# About ten thousand responses. Writing, listing and opening more would cost far more than parsing them.
-MAX_RESTORED_BYTES = 8 * 2**20
-# A delimited file larger than this is shared among tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
-
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-
-def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """All rows of a source, with its archive read in place."""
-    return _read_both(spark, data_dir, table, _read_archive)
-
-
-def replay_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """All rows of a source, with its archive restored to the shared folder and read as the files it once was.
-
-    An archive is still read in place if it is large, or if it cannot be restored there.
+from sunloom.storage.files import Folder
+
+
+def read_landed(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    given: Mapping | None = None,
+    staging_dir: str | None = None,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """All rows of a source, or those of the payloads or files whose ids ``only`` lists.
+
+    ``given`` holds ids, such as the grid, for files whose names don't spell them out. With a
+    ``staging_dir``, the archive is written there as text files and read from those. Opening a source of
+    responses makes the session accept repeated JSON keys.
     """
-    return _read_both(spark, data_dir, table, _replay_archive)
 
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if only is None else attach(rows, only, only.columns)
 
-def _read_both(spark: SparkSession, data_dir: str, table: Table, read_archive: Callable[..., DataFrame]) -> DataFrame:
-    home = Folder(spark, data_dir)
-    parts = [read_archive(spark, data_dir, table)] if home.has(table.file_name) else []
+    home, parts = Folder(spark, data_dir), []
+    if not holds_lines(table):
+        accept_repeated_json_keys(spark)
+    if home.has(table.file_name):
+        archive = chosen(_read_archive(spark, data_dir, table))
+        parts.append(through_files(archive, table, staging_dir) if staging_dir else archive)
     if home.has(table.name):
-        parts.append(read_files(spark, f"{data_dir}/{table.name}", table))
-    if not parts:
-        raise SourceError(f"source {table.name} is not in {data_dir}")
-    return stack(parts)
+        parts.append(chosen(read_files(spark, f"{data_dir}/{table.name}", table, given)))
+    if parts:
+        return stack(parts)
+    if any(name.endswith(suffix(table)) for name in home.names()):
+        return chosen(read_files(spark, data_dir, table, given))
+    raise SourceError(f"source {table.name} is not in {data_dir}")
 
 
 def _read_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    require_columns(table.read_undeclared(spark, data_dir), table.name, table.columns)
     archive = table.read_raw(spark, data_dir)
     # This text compresses so well that an archive too small to split is still worth every core.
     n_cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size_of(table.file_name) < n_cores * _SMALLEST_SPLIT_BYTES:
+    if Folder(spark, data_dir).size_of(table.file_name) < n_cores * SMALLEST_SPLIT_BYTES:
         return archive.repartition(n_cores, *name_fields(table)[:2])
     return archive
 
 
-def _replay_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    folder = Folder(spark, output_folder(spark, table.name)).uri
-    is_small = Folder(spark, data_dir).size_of(table.file_name) <= MAX_RESTORED_BYTES
-    if is_small and TaskFolder.can_reach(folder) and restore_files(table.read_raw(spark, data_dir), table, folder):
-        return read_files(spark, folder, table)
-    return _read_archive(spark, data_dir, table)
-
-
-def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of ``table`` for all files under a folder. A JSON file may span many lines."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix(table)}"}
-    files = spark.read.format("binaryFile").load(folder, **options)
-    columns = [*parse_file_name("_metadata.file_name", table), F.col("content").cast("string").alias("body")]
-    # Left alone, Spark gives a task 32 files however tiny they are, and each task writes its own output.
-    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size_of(".") // _SMALLEST_SPLIT_BYTES)
+def read_files(spark: SparkSession, location: str, table: Table, given: Mapping | None = None) -> DataFrame:
+    """The rows of ``table`` for a file, or for all files under a folder. A JSON file may span many lines."""
+    files = LooseFiles(spark, location, f"*{suffix(table)}")
+    ids = identify(F.col("path"), path_part(-1), table, given or {})
     if not holds_lines(table):
-        return files.select(*columns).coalesce(n_tasks)
-
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    parts = [_split_lines(files.where(is_small).select(*columns).coalesce(n_tasks))]
-    if not files.where(~is_small).isEmpty():
-        parts.append(_number_lines(spark.read.text(folder, lineSep="\n", **options).where(~is_small), table))
-    lines = stack(part.select(*table.columns) for part in parts)
-    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
-
-
-def _split_lines(files: DataFrame) -> DataFrame:
-    body = F.col("body")
-    unterminated = F.left(body, F.length(body) - body.endswith("\n").cast("int"))
-    lines = files.select("*", F.posexplode(F.split(unterminated, "\n")).alias("place", "line_text"))
-    return lines.withColumn("line_no", F.expr("line_no + place"))
-
-
-def _number_lines(text: DataFrame, table: Table) -> DataFrame:
-    """Number each file's lines without sorting them, although several tasks may read one file.
-
-    Serial numbers are consecutive within a block of a file, so a block only needs to know how many
-    lines come before it.
-    """
-    lines = checkpoint(
-        text.select(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    block = ["file_name", "file_block_start"]
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-        .withColumn("shift", lines_so_far - F.col("n_lines") - F.col("first_serial"))
-        .select(*block, "shift", *parse_file_name("file_name", table))
-    )
-    return attach(lines, blocks, block).withColumn("line_no", F.expr("line_no + (shift + serial)"))
+        return files.bodies().withColumns(ids).select(*table.columns)
+    named = files.paths().withColumns(ids).withColumnRenamed("line_no", "first_line_no")
+    lines = attach(files.lines(), named, ["path"]).withColumn("line_no", F.expr("first_line_no + line_no - 1"))
+    return lines.select(*table.columns)

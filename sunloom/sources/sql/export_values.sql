@@ -7,7 +7,7 @@ WITH fields AS (
         parts[list_position(names, 'Solaire (MW)')] AS solar_text,
         parts[list_position(names, 'Consommation (MW)')] AS consumption_text,
         ['N/A', '-', 'ND', 'NA', 'NaN', 'NULL', 'null', 'None', 'n/a', ''] AS tokens,
-        '^ *([+-]?(\d+|\d*\.\d*([eE][+-]?\d+)?)) *$' AS number,
+        '^ *([+-]?(\d+|\d*\.\d*)([eE][+-]?\d+)?) *$' AS number,
         regexp_extract(time_text,
             '^(\d{4}-\d\d-\d\d[T ][\d:.]{5,})(?:Z|([+-])(\d\d):?(\d\d)?)?$', ['clock', 's', 'h', 'm']) AS t,
         try_cast(t['clock'] AS TIMESTAMP)
@@ -19,7 +19,7 @@ WITH fields AS (
 )
 SELECT *,
     if(list_contains(tokens, region_text), NULL, region_text) AS region_name,
-    try_cast(regexp_extract(solar_text, number, 1) AS DOUBLE) AS solar_production_mw,
-    try_cast(regexp_extract(consumption_text, number, 1) AS DOUBLE) AS consumption_mw
+    [x FOR x IN [try_cast(regexp_extract(solar_text, number, 1) AS DOUBLE)] IF isfinite(x)][1] AS solar_production_mw,
+    [x FOR x IN [try_cast(regexp_extract(consumption_text, number, 1) AS DOUBLE)] IF isfinite(x)][1] AS consumption_mw
 FROM fields
 WHERE reading_ts IS NOT NULL

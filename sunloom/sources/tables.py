@@ -30,6 +30,10 @@ class Table:
         """The rows exactly as stored."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.file_name}")
 
+    def read_undeclared(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The columns that are really there, whereas the declared schema reads an absent one as null."""
+        return spark.read.parquet(f"{data_dir}/{self.file_name}")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows, with non-finite numbers made null."""
         return self._normalise(self.read_raw(spark, data_dir))
@@ -43,8 +47,8 @@ class Table:
         return null_non_finite(rows, [name for name, kind in self.columns.items() if kind == "double"])
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
-        """Fail if the table is empty or lacks a column, which a declared schema would read as null."""
-        stored = spark.read.parquet(f"{data_dir}/{self.file_name}")
+        """Fail if the table is empty or lacks a column."""
+        stored = self.read_undeclared(spark, data_dir)
         require_rows(stored, self.name)
         require_columns(stored, self.name, self.columns)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunloom.functions import geo, numbers, stats, times
 from sunloom.functions.documents import document_get, json_number, with_document
 from sunloom.functions.sun import sun_height
-from sunloom.session import small_table
+from sunloom.session import accept_repeated_json_keys, small_table
 from tests.support import tuples, utc
 
 
@@ -59,7 +59,8 @@ def test_calendar_keys_floor_before_the_epoch_too(spark):
 
 
 def test_parse_number(spark):
-    expected = {"12": 12.0, " -1.5 ": -1.5, "+3.": 3.0, ".5": 0.5, "1.0E-4": 1e-4}
+    expected = {"12": 12.0, " -1.5 ": -1.5, "+3.": 3.0, ".5": 0.5, "1.0E-4": 1e-4, "1e3": 1e3, "1e-05": 1e-5}
+    expected |= {"1.0E100": 1e100, "1" + "0" * 300: 1e300}
     expected |= dict.fromkeys([*numbers.NULL_TOKENS, "1,5", "12d", "Infinity", "1.0E999", ".", "1 2", "9" * 400])
     assert applied(spark, expected, "string", numbers.parse_number) == expected
 
@@ -68,6 +69,7 @@ def test_a_document_must_be_valid_to_its_end(spark):
     expected = {'{"a": 1}': 1.0, ' {\n"a": 2.5e1}\n': 25.0, '{"a": 1, "a": 2}': 2.0}
     expected |= dict.fromkeys(['{"a": 1}}', '{"a": 1},{"a": 1}', '{"a": 1}]', "{'a': 1}", '{"a": 1, "b": NaN}'])
     expected |= dict.fromkeys(['{"a": "1"}', '{"a": true}', '{"a": 1e999}', '{"A": 1}'])
+    accept_repeated_json_keys(spark)
     documents = with_document(small_table(spark, [(text,) for text in expected], "text string"), "text")
     assert dict(tuples(documents.select("text", json_number(document_get("variant", "a"))))) == expected
 
