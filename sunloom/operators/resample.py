@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunloom.functions.times import floor_hour
+from sunloom.functions.times import floor_hour, hour_number, hour_start
 from sunloom.operators.duplicates import collapse_mean
 from sunloom.operators.missing import drop_incomplete
+from sunloom.operators.skew import attach
+from sunloom.storage.workspace import checkpoint_and_measure
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
@@ -32,3 +34,12 @@ def hourly_mean_of_instants(readings: DataFrame, keys: Sequence[str], measures:
     instants = collapse_mean(readings, [*keys, "reading_ts"], measures)
     counts = [F.count("*").alias("n_instants"), F.sum("n_rows").alias("n_rows")]
     return with_hour(instants).groupBy(*keys, "hour_ts").agg(*(F.avg(name).alias(name) for name in measures), *counts)
+
+
+def in_hours_of(readings: DataFrame, changed: DataFrame, series_hour: Sequence[str]) -> DataFrame:
+    """The readings that share a series and hour with a changed one. The span of those hours reaches the scan."""
+    hour = hour_number("hour_ts")
+    touched = with_hour(changed).select(*series_hour).distinct()
+    touched, span = checkpoint_and_measure(touched, start=F.min(hour), end=F.max(hour) + 1)
+    start, end = (hour_start(F.lit(span[edge]).cast("long")) for edge in ("start", "end"))
+    return attach(with_hour(readings.where(F.col("reading_ts").between(start, end))), touched, series_hour)

@@ -71,11 +71,12 @@ def upsert_hourly_history(spark: SparkSession, data_dir: str, output_dir: str |
     kept, updated or inserted. Repeating a merge, whole or after a stop, changes nothing.
     """
     output_dir = output_folder(spark, "history", output_dir)
-    table = DayTable(spark, f"{output_dir}/hourly", f"{HOURLY_HISTORY.schema}, change_kind string", "hour_ts")
+    schema = f"{HOURLY_HISTORY.schema}, change_kind string"
+    table = DayTable(spark, f"{output_dir}/hourly", schema, "hour_ts", GRID_HOUR)
 
     def start_table() -> None:
         if not table.head().number:
-            table.append(HOURLY_HISTORY.read(spark, data_dir).withColumn("change_kind", F.lit("kept")))
+            table.replace_all(HOURLY_HISTORY.read(spark, data_dir).withColumn("change_kind", F.lit("kept")))
 
     _, new_hours = run_together(spark, start_table, lambda: unified_hourly(spark, data_dir, output_dir))
     table.merge(new_hours, _replace_hours)

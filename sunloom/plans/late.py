@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.numbers import NEGLIGIBLE
 from sunloom.functions.times import add_hours
-from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, REGION, REGION_HOUR, REGION_MEASURES, REGIONAL_SOLAR, doubles
-from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
+from sunloom.measures import CONSUMPTION, GRID_HOUR, REGION, REGION_HOUR, REGION_MEASURES, REGIONAL_SOLAR, doubles
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.resample import with_hour
-from sunloom.operators.skew import attach
+from sunloom.operators.resample import in_hours_of
 from sunloom.plans.hourly import region_hours, sum_regions
+from sunloom.plans.region_history import RegionHistory
 from sunloom.sources.tables import REGIONAL_READINGS
-from sunloom.storage.day_table import DayTable
+from sunloom.storage.day_table import Commit, DayTable
 from sunloom.storage.workspace import output_folder
 
 ON_TIME_HOURS = 2
@@ -21,28 +20,17 @@ _REGION_HOURS_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp,
 _TOTALS_SCHEMA = f"grid_id bigint, hour_ts timestamp, {REGIONAL_SOLAR} double, {CONSUMPTION} double, n_regions bigint"
 
 
-def grid_spans(reach: DataFrame) -> DataFrame:
-    """Per grid, the one span from ``from_ts`` to ``until_ts`` that covers those of all its series."""
-    return reach.groupBy(*GRID).agg(F.min("from_ts").alias("from_ts"), F.max("until_ts").alias("until_ts"))
-
-
-def revised_totals(all_hours: DataFrame, changed_hours: DataFrame) -> DataFrame:
-    """The national totals that changed region hours can move, given all region hours after the change."""
-    spans = grid_spans(reach_of_changes(all_hours, changed_hours, REGION, REGION_MEASURES))
-    return sum_regions(fill_hours_within(attach(all_hours, spans, GRID), REGION, REGION_MEASURES))
-
-
 class TotalsStore:
     """Hourly totals per grid, kept beside the unfilled region hours that they are made from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.region_hours = DayTable(spark, f"{folder}/region_hours", _REGION_HOURS_SCHEMA, "hour_ts")
-        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, "hour_ts")
+        self.region_hours = DayTable(spark, f"{folder}/region_hours", _REGION_HOURS_SCHEMA, "hour_ts", REGION_HOUR)
+        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, "hour_ts", GRID_HOUR)
+        self._history = RegionHistory(self.region_hours)
 
     def load(self, readings: DataFrame) -> None:
         """Start the store from these readings alone."""
-        self.region_hours.replace_all(region_hours(readings))
-        self._rebuild_totals()
+        self._rebuild(self.region_hours.replace_all(region_hours(readings)))
 
     def apply(self, late: DataFrame, readings: DataFrame) -> DataFrame:
         """Take in the ``late`` rows among ``readings``, and return the totals that are new or moved.
@@ -50,19 +38,19 @@ class TotalsStore:
         The touched hours are recomputed from the readings rather than adjusted, so applying the same
         rows again, whole or after a stop, is harmless.
         """
-        touched = with_hour(late).select(*REGION_HOUR).distinct()
-        hours = region_hours(attach(with_hour(readings), touched, REGION_HOUR))
-        changed = self.region_hours.upsert(hours, REGION_HOUR)
         earlier = self.totals.head()
-        if self.region_hours.head().spans_most_days():
-            self._rebuild_totals()
+        change = self.region_hours.upsert(region_hours(in_hours_of(readings, late, REGION_HOUR)))
+        if change.spans_most_days():
+            self._rebuild(change)
         else:
-            self.totals.upsert(revised_totals(self.region_hours.read(), changed), GRID_HOUR)
-        days = self.totals.head().written_days()
-        return _moved(self.totals.read(days, as_of=earlier), self.totals.read(days))
-
-    def _rebuild_totals(self) -> None:
-        self.totals.replace_all(sum_regions(fill_hours(self.region_hours.read(), REGION, REGION_MEASURES)))
+            self._history.note_edges(change)
+            self.totals.upsert(sum_regions(self._history.filled_within(*self._history.reach(change))))
+        revised = self.totals.head()
+        return _moved(self.totals.read(revised.written_days(), as_of=earlier), self.totals.read_change(revised))
+
+    def _rebuild(self, change: Commit) -> None:
+        self._history.note_edges(change)
+        self.totals.replace_all(sum_regions(self._history.filled()))
 
 
 def _moved(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Small file operations on whichever file system a path belongs to. None of them deletes anything."""
+"""Small file operations on whichever file system a path belongs to."""
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -79,6 +79,10 @@ class Folder:
         if not self._system.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
 
+    def delete(self, name: str) -> None:
+        """Remove an entry with all that it holds. This is only for what the caller made itself, in this run."""
+        self._system.delete(self._child(name), True)
+
     def _draft_text(self, text: str) -> str:
         draft = draft_name()
         stream = self._system.create(self._child(draft))
@@ -116,22 +120,14 @@ class TaskFolder:
         else:
             self._system, self._root = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
-    @classmethod
-    def can_reach(cls, uri: str) -> bool:
-        """Whether Arrow has a working file system for this address."""
-        try:
-            cls(uri)
-        except (ValueError, OSError):
-            return False
-        return True
-
     def has(self, name: str) -> bool:
         """Whether a file of that name exists here."""
         return self._system.get_file_info(f"{self._root}/{name}").is_file
 
-    def put(self, name: str, content: bytes) -> None:
+    def put(self, name: str, pieces: Iterable[bytes]) -> None:
         """Make a file appear whole, so that a lost or repeated task never leaves half of one."""
-        draft = f"{self._root}/{draft_name()}"
-        with self._system.open_output_stream(draft) as stream:
-            stream.write(content)
-        self._system.move(draft, f"{self._root}/{name}")
+        draft, target = f"{self._root}/{draft_name()}", f"{self._root}/{name}"
+        self._system.create_dir(target.rpartition("/")[0])
+        with self._system.open_output_stream(draft, buffer_size=2**16) as stream:
+            stream.writelines(pieces)
+        self._system.move(draft, target)

@@ -7,7 +7,7 @@ from sunloom.functions.times import floor_hour
 from sunloom.measures import GRID_HOUR, SOLAR
 from sunloom.operators.bounds import apply_bounds
 from sunloom.operators.reshape import stack
-from sunloom.session import run_together
+from sunloom.session import accept_repeated_json_keys, run_together
 from sunloom.sources.generation import parse_generation
 from sunloom.sources.tables import GENERATION_PAYLOADS, GENERATION_READINGS
 from sunloom.storage.workspace import checkpoint
@@ -31,7 +31,8 @@ class NationalSolarStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.hourly = self.table("hourly", _HOURLY_SCHEMA, "hour_ts")
+        accept_repeated_json_keys(spark)
+        self.hourly = self.table("hourly", _HOURLY_SCHEMA, "hour_ts", GRID_HOUR)
         self.quarantine = self.table("quarantine", _QUARANTINE_SCHEMA, "fetched_at")
 
     def prepare(self, payloads: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _add_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
 class ReadingLandingStream(StreamJob):
     """Appends each generation reading to ``readings`` once, whenever it is delivered again.
 
-    A redelivery repeats its arrival time too, so it is only looked for among that day's rows.
+    A redelivery repeats its arrival time too, so it is only looked for within the batch's span of time.
     """
 
     inputs = (GENERATION_READINGS,)

@@ -1,38 +1,44 @@
 """Hourly means of per-instant means, kept exact while readings keep coming."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sunloom.operators.resample import hourly_mean_of_instants, with_hour
-from sunloom.operators.skew import attach
-from sunloom.storage.day_table import DayTable
+from sunloom.operators.resample import in_hours_of, with_hour
+from sunloom.storage.day_table import Commit, DayTable
 
 
-@dataclass(frozen=True)
 class HourlyMeans:
-    """A table of ``hours`` per series, derived from a ``log`` of the readings. ``finish`` may add columns.
+    """A keyed table of ``hours`` per series, derived from a ``log`` beside it. ``finish`` may add columns.
 
     A later reading can change the weight of every instant in its hour, so running sums per hour would
-    not do. Hours are resampled from the log instead, of which only the days of a batch are read.
+    not do. The log holds each batch's sums and counts per instant, and touched hours are redone from it.
     """
 
-    log: DayTable
-    hours: DayTable
-    keys: Sequence[str]
-    measures: Sequence[str]
-    finish: Callable[[DataFrame], DataFrame] = lambda hours: hours
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch, once, bring the hours up to date, and return those that were recomputed."""
-        change = self.log.append(batch, batch_id)
-        readings = self.log.read(change.written_days())
+    def __init__(
+        self, hours: DayTable, measures: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda hours: hours
+    ):
+        self.hours, self._measures, self._finish = hours, measures, finish
+        series = [hours.schema[name] for name in hours.keys if name != "hour_ts"]
+        self._instant = [*(column.name for column in series), "reading_ts"]
+        columns = [f"{column.name} {column.dataType.simpleString()}" for column in series]
+        columns += ["reading_ts timestamp, n_rows bigint", *(f"{name} double, n_{name} bigint" for name in measures)]
+        self.log = DayTable(hours.spark, f"{hours.path}_instants", ", ".join(columns), "reading_ts")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> Commit:
+        """Log a batch, once, and bring the hours that it touches up to date."""
+        sums = [F.sum(name).alias(name) for name in self._measures]
+        counts = [F.count("*").alias("n_rows"), *(F.count(name).alias(f"n_{name}") for name in self._measures)]
+        change = self.log.append(batch.groupBy(*self._instant).agg(*sums, *counts), batch_id)
+        self.log.expire()
+        logged = self.log.read(change.written_days())
         if self.log.fills_its_days(change):
-            return self.hours.read_change(self.hours.replace_days(self._resample(readings)))
-        hour = [*self.keys, "hour_ts"]
-        touched = with_hour(self.log.read_change(change)).select(*hour).distinct()
-        return self.hours.upsert(self._resample(attach(with_hour(readings), touched, hour)), hour)
-
-    def _resample(self, readings: DataFrame) -> DataFrame:
-        return self.finish(hourly_mean_of_instants(readings, self.keys, self.measures))
+            return self.hours.replace_days(self._resample(logged))
+        return self.hours.upsert(self._resample(in_hours_of(logged, self.log.read_change(change), self.hours.keys)))
+
+    def _resample(self, logged: DataFrame) -> DataFrame:
+        n_rows = F.sum("n_rows").alias("n_rows")
+        means = [F.expr(f"try_divide(sum({name}), sum(n_{name})) AS {name}") for name in self._measures]
+        instants = with_hour(logged.groupBy(*self._instant).agg(*means, n_rows)).groupBy(*self.hours.keys)
+        return self._finish(instants.agg(*(F.avg(name).alias(name) for name in self._measures), n_rows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunloom.learning.boosting import BoostedModel
 from sunloom.learning.forecast import ESTIMATE_COLUMNS, estimate_output, save_history_model
-from sunloom.measures import CEILINGS, GRID, IRRADIANCE, doubles
+from sunloom.measures import CEILINGS, GRID_HOUR, IRRADIANCE
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.skew import attach
 from sunloom.sources.tables import IRRADIANCE_READINGS, SOLAR_PARKS
@@ -19,13 +19,12 @@ _ALERT_SCHEMA = """
     reading_id bigint, measure string, kind string, observed double, grid_id bigint, park_id bigint,
     reading_ts timestamp, latitude double, longitude double, received_at timestamp
 """
-_READING_SCHEMA = f"grid_id bigint, reading_ts timestamp, {doubles(IRRADIANCE)}"
 
 
 class BoundsAlertStream(StreamJob):
     """Appends to ``alerts`` one row per physically impossible value, with the position of its park.
 
-    A redelivered reading repeats its arrival time, and is recognised among that day's alerts.
+    A redelivered reading repeats its arrival time, and is recognised among the alerts of that time.
     """
 
     inputs = (IRRADIANCE_READINGS,)
@@ -59,13 +58,9 @@ class ScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.means = HourlyMeans(
-            log=self.table("readings", _READING_SCHEMA, "reading_ts"),
-            hours=self.table("estimates", f"grid_id bigint, hour_ts timestamp, {ESTIMATE_COLUMNS}", "hour_ts"),
-            keys=GRID,
-            measures=IRRADIANCE,
-            finish=partial(estimate_output, model=BoostedModel.load(spark, model_dir)),
-        )
+        schema = f"grid_id bigint, hour_ts timestamp, {ESTIMATE_COLUMNS}"
+        score = partial(estimate_output, model=BoostedModel.load(spark, model_dir))
+        self.means = HourlyMeans(self.table("estimates", schema, "hour_ts", GRID_HOUR), IRRADIANCE, finish=score)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return drop_incomplete(readings, ["reading_ts"])
@@ -83,7 +78,11 @@ def stream_bounds_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_score_irradiance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store a model on the hourly history, then stream the irradiance feed through it."""
+    """Fit and store a model on the hourly history, then stream the irradiance feed through it.
+
+    A run that goes on after a stop keeps the model that made the earlier estimates.
+    """
     output_dir = output_folder(spark, "stream", output_dir)
-    save_history_model(spark, data_dir, f"{output_dir}/model")
-    return ScoringStream(spark, f"{output_dir}/model", output_dir).replay(data_dir)
+    if not BoostedModel.is_saved(spark, model_dir := f"{output_dir}/model"):
+        save_history_model(spark, data_dir, model_dir)
+    return ScoringStream(spark, model_dir, output_dir).replay(data_dir)

@@ -1,6 +1,9 @@
 """What all streaming jobs share: reading an inbox, running to a checkpoint, and replaying stored tables."""
 
+import json
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 from typing import ClassVar
 
@@ -16,6 +19,8 @@ from sunloom.storage.workspace import output_folder
 
 DELIVERIES = 3
 
+_PACKED = "packed.json"
+
 
 class StreamJob(ABC):
     """Streams of the ``inputs`` tables, absorbed batch by batch into tables under ``output_dir``.
@@ -29,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_folder(spark, "stream", output_dir)
+        self._tables: list[DayTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -42,9 +48,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def table(self, name: str, schema: str, time_column: str) -> DayTable:
-        """One of the job's tables."""
-        return DayTable(self.spark, f"{self.output_dir}/{name}", schema, time_column)
+    def table(self, name: str, schema: str, time_column: str, keys: Sequence[str] = ()) -> DayTable:
+        """One of the job's tables. Versions that the job has replaced in it expire as it runs."""
+        self._tables.append(DayTable(self.spark, f"{self.output_dir}/{name}", schema, time_column, keys))
+        return self._tables[-1]
 
     def start(self, inbox_dir: str, interval: str | None = None, **reader_options) -> StreamingQuery:
         """Read Parquet files as they appear under ``<inbox_dir>/<table>/``.
@@ -53,26 +60,36 @@ class StreamJob(ABC):
         has absorbed what is there. An option such as ``maxBytesPerTrigger`` cuts a backlog into batches.
         """
         streams = [feed.read_stream(self.spark, f"{inbox_dir}/{feed.name}", **reader_options) for feed in self.inputs]
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.absorb)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
     def replay(self, data_dir: str, n_deliveries: int = DELIVERIES) -> DataFrame:
         """Feed the job whole stored tables in order of arrival, and return its result.
 
-        The query is stopped after each delivery and resumed from its checkpoint for the next.
+        The query is stopped after each delivery and resumed from its checkpoint for the next. The tables
+        are packed into deliveries only once, so a replay that was stopped goes on with those that are left.
         """
         home = Folder(self.spark, self.output_dir)
-        run_together(self.spark, *(partial(self._pack, table, data_dir, n_deliveries) for table in self.inputs))
+        if not home.has(_PACKED):
+            parcels = f"undelivered-{uuid.uuid4().hex}"
+            packs = (partial(self._pack, table, data_dir, n_deliveries, parcels) for table in self.inputs)
+            run_together(self.spark, *packs)
+            home.add_text(_PACKED, json.dumps([parcels, n_deliveries]))
+        parcels, n_deliveries = json.loads(home.read_text(_PACKED))
         for number in range(n_deliveries):
             for table in self.inputs:
-                parcel = f"undelivered/{table.name}/{number}"
-                if home.has(parcel):
+                if home.has(parcel := f"{parcels}/{table.name}/{number}"):
                     home.rename(parcel, f"inbox/{table.name}/{number}")
             self.start(f"{self.output_dir}/inbox").awaitTermination()
         return self.result()
 
-    def _pack(self, table: Table, data_dir: str, n_deliveries: int) -> None:
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.absorb(batch, batch_id)
+        for table in self._tables:
+            table.expire()
+
+    def _pack(self, table: Table, data_dir: str, n_deliveries: int, destination: str) -> None:
         """Cut a table by arrival time into deliveries of about equal size, without a shuffle or a sort."""
         rows = table.read_raw(self.spark, data_dir)
         arrival = F.col(self.arrival_column)
@@ -83,6 +100,6 @@ class StreamJob(ABC):
             has_arrived = arrival <= F.timestamp_seconds(F.lit(end))
             parcels.append(rows.where(has_arrived))
             rows = rows.where(~has_arrived)
-        folder = f"{self.output_dir}/undelivered/{table.name}"
+        folder = f"{self.output_dir}/{destination}/{table.name}"
         writes = [partial(parcel.write.parquet, f"{folder}/{number}") for number, parcel in enumerate([*parcels, rows])]
         run_together(self.spark, *writes)

@@ -1,6 +1,8 @@
 """Tracking when a park's feed goes silent and when it comes back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import hour_number, seconds_between
@@ -10,25 +12,29 @@ from sunloom.sources.tables import IRRADIANCE_READINGS
 from sunloom.storage.workspace import checkpoint_and_measure
 from sunloom.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 SILENCE_SECONDS = 150 * 60
 
+_OUTAGE_KEY = [*PARK, "silent_since"]
 _OUTAGE_SCHEMA = "grid_id bigint, park_id bigint, silent_since timestamp, resumed_at timestamp"
-_LAST_HEARD_SCHEMA = "grid_id bigint, park_id bigint, last_at timestamp, is_reported boolean"
+_HEARD_SCHEMA = "grid_id bigint, park_id bigint, first_at timestamp, last_at timestamp, is_reported boolean"
 
 
 class OutageStream(StreamJob):
     """Opens a row in ``outages`` once a park has been silent for 150 minutes, and closes it on its return.
 
     Time is the feed's own: the latest arrival from anywhere, rows without a park included. Between
-    batches only each park's last arrival is kept, so files are expected in order of arrival.
+    batches only each park's first and last arrival are kept. Arrivals from before the last, as in a
+    backlog that is cut into batches by file, are counted in the log and split the outages they fall in.
     """
 
     inputs = (IRRADIANCE_READINGS,)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.outages = self.table("outages", _OUTAGE_SCHEMA, "silent_since")
-        self.last_heard = self.table("last_heard", _LAST_HEARD_SCHEMA, "last_at")
+        self.outages = self.table("outages", _OUTAGE_SCHEMA, "silent_since", _OUTAGE_KEY)
+        self.last_heard = self.table("last_heard", _HEARD_SCHEMA, "last_at")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select(*PARK, "received_at")
@@ -36,44 +42,62 @@ class OutageStream(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.last_heard.has_batch(batch_id):
             return
-        silences, found = checkpoint_and_measure(
-            _silences(self.last_heard.read(), batch), now=F.max(F.unix_micros("silent_since"))
+        spans, found = checkpoint_and_measure(
+            _heard_spans(self.last_heard.read(), batch),
+            now=F.max(F.unix_micros("last_at")),
+            n_old=F.sum(F.when(F.col("is_old"), F.col("n_arrivals"))),
         )
+        stretches = spans
+        if found["n_old"]:
+            log.warning("batch %d: %d arrivals are older than their park's last one", batch_id, found["n_old"])
+            stretches = _cut_at_outages(spans, self.outages.read().where(_is_long("resumed_at")))
         now = F.timestamp_micros(F.lit(found["now"]).cast("long"))
-        is_outage = seconds_between("silent_since", F.coalesce("resumed_at", now)) > SILENCE_SECONDS
+        is_outage = _is_long(F.coalesce("resumed_at", now))
         is_news = F.when(F.col("is_reported"), F.isnotnull("resumed_at")).otherwise(is_outage)
 
-        # The outages go first: they can be written again, whereas the last arrivals end the batch.
-        self.outages.upsert(silences.where(is_news & F.isnotnull("park_id")), [*PARK, "silent_since"])
-        ongoing = silences.where(F.isnull("resumed_at")).withColumn("is_reported", is_outage)
-        self.last_heard.replace_all(ongoing.withColumnRenamed("silent_since", "last_at"), batch_id)
+        # The outages go first, as they depend on the spans that the second change replaces.
+        self.outages.upsert(_silences(stretches).where(is_news & F.isnotnull("park_id")), batch_id)
+        parks = spans.groupBy(*PARK).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        self.last_heard.replace_all(parks.withColumn("is_reported", _is_long(now, "last_at")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outages.read()
+        """The outages, without those that old arrivals have since cut short."""
+        return self.outages.read().where(F.isnull("resumed_at") | _is_long("resumed_at"))
+
 
+def _is_long(until: Column | str, since: str = "silent_since") -> Column:
+    return seconds_between(since, until) > SILENCE_SECONDS
 
-def _silences(last_heard: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The silence after each park's last known arrival, and after each later hour in which it was heard.
 
-    No outage fits within an hour, so an hour is reduced to its first and last arrival, and the window
-    sees a handful of rows even for a park that floods the feed.
+def _heard_spans(last_heard: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each park's stored span, and one for each hour in which it was heard in this batch.
+
+    No outage fits within an hour, so an hour is reduced to its first and last arrival, and windows see
+    a handful of rows even for a park that floods the feed.
     """
     hours = arrivals.groupBy(*PARK, hour_number("received_at").alias("hour")).agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-    )
-    in_order = Window.partitionBy(*PARK).orderBy(F.asc_nulls_first("hour"))
-    heard_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stack([last_heard, hours])
-        .withColumn("heard_before", heard_before)
-        .where("heard_before IS NULL OR last_at > heard_before")
-        .select(
-            *PARK,
-            F.col("last_at").alias("silent_since"),
-            F.lead("first_at").over(in_order).alias("resumed_at"),
-            "is_reported",
-        )
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("n_arrivals")
     )
+    stored_last = F.max(F.when(F.isnull("hour"), F.col("last_at"))).over(Window.partitionBy(*PARK))
+    return stack([last_heard, hours]).withColumn("is_old", F.isnotnull("hour") & (F.col("first_at") < stored_last))
+
+
+def _cut_at_outages(spans: DataFrame, closed: DataFrame) -> DataFrame:
+    """Replace the stored span of each park with old arrivals by the stretches between its closed outages."""
+    own = closed.join(spans.where("is_old"), PARK, "left_semi")
+    edges = own.selectExpr(*PARK, "silent_since AS last_at", "resumed_at", "true AS is_reported")
+    park = Window.partitionBy(*PARK)
+    first_at = F.coalesce(F.lag("resumed_at").over(park.orderBy("last_at")), F.min("first_at").over(park))
+    stored = stack([spans.where("hour IS NULL"), edges]).withColumn("first_at", first_at)
+    return stack([spans.where("hour IS NOT NULL"), stored])
+
+
+def _silences(stretches: DataFrame) -> DataFrame:
+    """The silence after each instant at which a stretch ends. It is empty if another stretch goes on from there."""
+    latest_first = Window.partitionBy(*PARK).orderBy(F.desc("silent_since")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = stretches.groupBy(*PARK, F.col("last_at").alias("silent_since"))
+    distinct = ends.agg(F.min("first_at").alias("first_at"), F.bool_or("is_reported").alias("is_reported"))
+    return distinct.withColumn("resumed_at", F.min("first_at").over(latest_first))
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

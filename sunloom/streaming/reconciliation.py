@@ -28,7 +28,7 @@ class ReconciliationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.windows = self.table("windows", _WINDOW_SCHEMA, "window_start")
+        self.windows = self.table("windows", _WINDOW_SCHEMA, "window_start", ["grid_id", "window_start"])
 
     def prepare(self, hours: DataFrame) -> DataFrame:
         return drop_incomplete(hours, [SOLAR, REGIONAL_SOLAR]).select(

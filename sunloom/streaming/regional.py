@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import add_hours
-from sunloom.measures import REGION, REGION_MEASURES, doubles
+from sunloom.measures import REGION_HOUR, REGION_MEASURES, doubles
 from sunloom.session import run_together
 from sunloom.sources.tables import REGIONAL_READINGS
 from sunloom.streaming.hourly_means import HourlyMeans
@@ -12,7 +12,6 @@ from sunloom.streaming.job import StreamJob
 
 MAX_DELAY_HOURS = 24
 
-_ACCEPTED_SCHEMA = f"grid_id bigint, region_name string, reading_ts timestamp, {doubles(REGION_MEASURES)}"
 _HOURLY_SCHEMA = f"grid_id bigint, region_name string, hour_ts timestamp, {doubles(REGION_MEASURES)}, n_rows bigint"
 
 
@@ -26,8 +25,7 @@ class RegionalHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        accepted = self.table("accepted", _ACCEPTED_SCHEMA, "reading_ts")
-        self.means = HourlyMeans(accepted, self.table("hourly", _HOURLY_SCHEMA, "hour_ts"), REGION, REGION_MEASURES)
+        self.means = HourlyMeans(self.table("hourly", _HOURLY_SCHEMA, "hour_ts", REGION_HOUR), REGION_MEASURES)
         self.diverted = self.table("diverted", f"{REGIONAL_READINGS.schema}, reason string", "received_at")
 
     def prepare(self, readings: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.times import floor_hour
-from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, IRRADIANCE, REGION, REGION_MEASURES, SOLAR, doubles
-from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
+from sunloom.measures import CONSUMPTION, GRID, GRID_HOUR, IRRADIANCE, REGION, SOLAR, doubles
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.reshape import stack
 from sunloom.operators.skew import attach
 from sunloom.plans.hourly import align_sources, join_sources, solar_readings
-from sunloom.plans.late import grid_spans
+from sunloom.plans.region_history import RegionHistory
+from sunloom.session import run_together
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY
 from sunloom.streaming.hourly_means import HourlyMeans
 from sunloom.streaming.job import StreamJob
@@ -19,7 +19,6 @@ from sunloom.streaming.job import StreamJob
 _SERIES = ["source", *REGION]
 _MEASURES = (SOLAR, *IRRADIANCE, CONSUMPTION)
 _COLUMNS = f"source string, grid_id bigint, region_name string, {doubles(_MEASURES)}"
-_IS_REGIONAL = "source = 'regional'"
 
 
 class UnifiedHourlyStream(StreamJob):
@@ -34,13 +33,9 @@ class UnifiedHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.means = HourlyMeans(
-            log=self.table("readings", f"reading_ts timestamp, {_COLUMNS}", "reading_ts"),
-            hours=self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts"),
-            keys=_SERIES,
-            measures=_MEASURES,
-        )
-        self.hourly = self.table("hourly", HOURLY_HISTORY.schema, "hour_ts")
+        hours = self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts", [*_SERIES, "hour_ts"])
+        self.means, self.regions = HourlyMeans(hours, _MEASURES), RegionHistory(hours, "source = 'regional'")
+        self.hourly = self.table("hourly", HOURLY_HISTORY.schema, "hour_ts", GRID_HOUR)
 
     def prepare(self, generation: DataFrame, irradiance: DataFrame, regional: DataFrame) -> DataFrame:
         no_region = {"region_name": F.lit("")}
@@ -54,25 +49,23 @@ class UnifiedHourlyStream(StreamJob):
         return drop_incomplete(readings, [*_SERIES, "reading_ts"]).select(*_SERIES, "reading_ts", *_MEASURES)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.means.absorb(batch, batch_id)
-        series = self.means.hours.read()
-        if self.means.hours.head().spans_most_days():
-            regions = fill_hours(series.where(_IS_REGIONAL), REGION, REGION_MEASURES)
-        else:
-            spanned = attach(series, _affected_spans(series, changed), GRID)
-            regions = fill_hours_within(spanned.where(_IS_REGIONAL), REGION, REGION_MEASURES)
-            series = spanned.where("hour_ts BETWEEN from_ts AND until_ts")
-        aligned = align_sources(series.where("source = 'generation'"), series.where("source = 'irradiance'"), regions)
-        self.hourly.upsert(join_sources(aligned), GRID_HOUR)
+        change = self.means.absorb(batch, batch_id)
+        if change.spans_most_days():
+            rebuilt = _join(self.means.hours.read(), self.regions.filled())
+            run_together(self.spark, lambda: self.regions.note_edges(change), lambda: self.hourly.replace_all(rebuilt))
+            return
+        self.regions.note_edges(change)
+        spans, days = self.regions.reach(change)
+        series = attach(self.means.hours.read(days), spans, GRID).where("hour_ts BETWEEN from_ts AND until_ts")
+        self.hourly.upsert(_join(series, self.regions.filled_within(spans, days)))
 
     def result(self) -> DataFrame:
         return self.hourly.read()
 
 
-def _affected_spans(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    themselves = changed.select("grid_id", F.col("hour_ts").alias("from_ts"), F.col("hour_ts").alias("until_ts"))
-    around = reach_of_changes(stored.where(_IS_REGIONAL), changed.where(_IS_REGIONAL), REGION, REGION_MEASURES)
-    return grid_spans(stack([themselves, around]))
+def _join(series: DataFrame, regions: DataFrame) -> DataFrame:
+    generation, irradiance = series.where("source = 'generation'"), series.where("source = 'irradiance'")
+    return join_sources(align_sources(generation, irradiance, regions))
 
 
 def stream_unified_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

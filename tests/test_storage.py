@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that must survive being stopped and repeated."""
 
+import json
 from pathlib import Path
 from unittest import mock
 
@@ -17,7 +18,6 @@ from sunloom.sources import tables
 from sunloom.sources.checks import SourceError
 from sunloom.storage import day_table
 from sunloom.storage.day_table import DayTable
-from sunloom.storage.files import TaskFolder
 from sunloom.storage.workspace import save_table, shared_root
 from tests.support import Stopped, assert_same_rows, run_sql, stop_before_commit, tuples, utc, write_table
 
@@ -38,12 +38,26 @@ def rows(spark):
     return lambda *pairs: small_table(spark, [(on_day(day), value) for day, value in pairs], SCHEMA)
 
 
-def test_upsert_rewrites_only_the_days_that_it_touches(table, rows):
-    first = table.append(rows((1, 10), (2, 20)))
-    table.upsert(rows((2, None), (3, 30)), ["t"])
+def test_an_upsert_writes_only_its_own_rows_and_the_newest_wins(spark, tmp_path, rows):
+    table = DayTable(spark, str(tmp_path), SCHEMA, "t", keys=["t"])
+    table.append(rows((1, 10), (2, 20)))
+    table.upsert(rows((2, 21), (3, 30)))
+    change = table.upsert(rows((2, None)))
     assert tuples(table.read()) == tuples(rows((1, 10), (2, None), (3, 30)))
-    assert table.head().days["2026-01-01"] == [first.version]
-    assert table.unused_folders() == [f"{table.path}/data/{first.version}/utc_day=2026-01-02"]
+    assert tuples(table.read_change(change)) == tuples(rows((2, None))) and not table.unused_folders()
+
+
+def test_compaction_keeps_the_newest_rows_and_expiry_removes_only_the_runs_own(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(day_table, "MAX_VERSIONS_PER_DAY", 3)
+    monkeypatch.setattr(day_table, "KEPT_COMMITS", 1)
+    earlier_run, table = (DayTable(spark, str(tmp_path), SCHEMA, "t", keys=["t"]) for _ in range(2))
+    foreign = earlier_run.append(rows((1, 0)))
+    for pair in ((1, 1), (1, 2), (2, 3)):
+        table.upsert(rows(pair))
+    assert len(table.unused_folders()) == 3
+    table.expire()
+    assert table.unused_folders() == [f"{table.path}/data/{foreign.version}/utc_day=2026-01-01"]
+    assert tuples(table.read()) == tuples(rows((1, 2), (2, 3)))
 
 
 def test_a_batch_is_appended_once_and_a_stream_may_not_fall_behind(table, rows):
@@ -96,6 +110,13 @@ def test_an_interrupted_and_a_repeated_merge_give_the_same_history(spark, awkwar
     for _ in range(2):
         assert_same_rows(upsert_hourly_history(spark, awkward_dir, str(tmp_path)), expected)
 
+    assert json.loads((tmp_path / "merge_report.json").read_text()) == dict(expected.change_kind.value_counts())
+    bounds = run_sql(awkward_dir, job_sql("count_out_of_bounds")).groupby("measure").sum()
+    nulls = run_sql(awkward_dir, job_sql("unified_hourly")).isna().sum()
+    for entry in json.loads((tmp_path / "cleaning_report.json").read_text())["measures"]:
+        counts = [*bounds.loc[entry["measure"], ["n_negative", "n_above"]], nulls[entry["measure"]]]
+        assert [entry["n_negative"], entry["n_above"], entry["n_null"]] == counts
+
 
 def test_late_readings_bring_the_store_to_the_full_totals_once(spark, awkward_dir, tmp_path, either_update):
     with stop_before_commit("totals", 2), pytest.raises(Stopped):
@@ -145,11 +166,6 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert shared_root(session) == "hdfs:///shared"
 
 
-def test_tasks_know_which_folders_they_cannot_reach(tmp_path):
-    assert TaskFolder.can_reach(f"file:{tmp_path}")
-    assert not TaskFolder.can_reach("unheard-of://folder")
-
-
 def test_the_cleaning_job_takes_its_columns_and_ceilings_as_parameters(spark, tmp_path):
     data_dir = write_table(tmp_path, tables.HOURLY_HISTORY, [(1, on_day(1), -1, 11, -2, 1e9, 1e9, 5)])
     cleaned = clean_physical_bounds(spark, data_dir, ["ghi", "dni", "dhi", "absent"], {"ghi": 10})
