@@ -1,35 +1,33 @@
-"""Gradient-boosted regression trees in a single pass over the data.
-
-MLlib's ``GBTRegressor`` runs a job over its input for each level of each tree, 300 by default, and
-fits one model at a time. Here Spark first reduces the rows to cells. The cells of one model fit in a
-task, so models for any number of grids, folds or weeks are fitted side by side in one stage.
-"""
+"""Gradient-boosted regression trees, fitted by MLlib on all training rows as they are."""
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import batched, groupby
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloom.learning.cells import BIN_WIDTH, LATTICE, bins_of, cell_number
-from sunloom.learning.examples import FEATURES
-from sunloom.learning.trees import Tree, grow_trees
-from sunloom.operators.skew import attach
+from sunloom.functions.draws import DEFAULT_SEED
+from sunloom.functions.numbers import all_finite
+from sunloom.learning.examples import FEATURES, LABEL
 from sunloom.session import shuffle_partitions
-from sunloom.storage.files import Folder
+from sunloom.storage.files import Folder, replace_folder
+from sunloom.storage.workspace import checkpoint
+
+# Split points are quantiles of the training rows, so no feature's scale or range matters.
+MAX_BINS = 256
 
-_MODELS_AT_ONCE = 16
-_MODEL_FILE = "model.json"
-_LAYOUT = {"features": list(FEATURES), "bin_width": BIN_WIDTH, "lattice": list(LATTICE)}
+_ROWS_PER_TASK = 25_000
+_DESCRIPTION = "model.json"
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit."""
+    """The settings of a fit under squared loss."""
 
     n_trees: int = 100
     max_depth: int = 3
@@ -39,121 +37,83 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted model. One that had no rows to learn from has no ``base``, and predicts null."""
-
-    base: float | None
-    learning_rate: float
-    trees: list[Tree]
+    """A fitted model. One that had no rows to learn from has no ``trees``, and predicts null."""
 
-    def prediction(self) -> Column:
-        """The model's output for a row's features; null if one of them is null."""
+    features: tuple[str, ...]
+    trees: GBTRegressionModel | None
 
-        @F.pandas_udf("double")
-        def predict(cells: pd.Series) -> pd.Series:
-            distinct = cells.dropna().unique()
-            return cells.map(pd.Series(self.predict_cells(distinct), index=distinct))
+    def score(self, rows: DataFrame, name: str = "predicted_mw") -> DataFrame:
+        """Add the model's output for each row's features; null if one of them is."""
+        if self.trees is None:
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        return with_prediction(self.trees, rows, name, self.features)
 
-        return predict(cell_number())
+    def staged_errors(self, rows: DataFrame) -> list[float]:
+        """The mean squared error on these rows of the first tree, of the first two, and so on."""
+        return self.trees.evaluateEachIteration(rows.select(LABEL, _vector(self.features)), "squared")
 
-    def predict_cells(self, cells: np.ndarray) -> np.ndarray:
-        """The model's output for each cell number."""
-        points = bins_of(cells)
-        start = np.full(len(points), self.base, dtype=float)
-        return sum((self.learning_rate * tree.predict(points) for tree in self.trees), start)
+    def gain_shares(self) -> dict[str, float | None]:
+        """Each feature's part of the squared error that all splits remove; None if there are no splits."""
+        shares = self.trees.featureImportances.toArray().tolist() if self.trees else []
+        return dict(zip(self.features, shares)) if any(shares) else dict.fromkeys(self.features)
 
-    def gains(self) -> dict[str, float]:
-        """Per feature, the fall in squared error over all splits on it."""
-        totals = dict.fromkeys(FEATURES, 0.0)
-        for tree in self.trees:
-            for feature, gain in zip(tree.features, tree.gains):
-                totals[FEATURES[feature]] += gain
-        return totals
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder, in place of an earlier one."""
 
-    def to_json(self) -> str:
-        """The model with the lattice that its thresholds count in."""
-        return json.dumps({"layout": _LAYOUT, **asdict(self)})
+        def write(path: str) -> None:
+            if self.trees is not None:
+                self.trees.save(f"{path}/trees")
+            Folder(spark, path).add_text(_DESCRIPTION, json.dumps({"features": self.features}))
 
-    @classmethod
-    def from_json(cls, text: str) -> "BoostedModel":
-        """The inverse of ``to_json``."""
-        saved = json.loads(text)
-        if saved["layout"] != _LAYOUT:
-            raise ValueError(f"the model was fitted on other bins, {saved['layout']}; fit it again")
-        return cls(saved["base"], saved["learning_rate"], [Tree(**tree) for tree in saved["trees"]])
+        replace_folder(spark, folder, write)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a folder."""
-        Folder(spark, folder).replace_text(_MODEL_FILE, self.to_json())
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds a whole model."""
+        return Folder(spark, folder).has(_DESCRIPTION)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         """The model stored in a folder."""
-        return cls.from_json(Folder(spark, folder).read_text(_MODEL_FILE))
+        home = Folder(spark, folder)
+        features = tuple(json.loads(home.read_text(_DESCRIPTION))["features"])
+        return cls(features, GBTRegressionModel.load(f"{folder}/trees") if home.has("trees") else None)
+
+
+def fit_boosting(rows: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
+    """Fit one model on rows whose features and label are known."""
+    examples = as_examples(rows, settings.features)
+    if examples.isEmpty():
+        return BoostedModel(settings.features, None)
+    learner = GBTRegressor(
+        labelCol=LABEL,
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        # MLlib's trees fit the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxBins=MAX_BINS,
+        seed=DEFAULT_SEED,
+    )
+    return BoostedModel(settings.features, learner.fit(examples))
 
 
-def fit_boosting(cells: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
-    """Fit one model on cells that were summarised without keys."""
+def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The label and ``features`` vector of each row, stored for the many passes that a learner makes.
 
-    def fit(lattice: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"model": [model.to_json() for model in _boost([lattice], settings)]})
+    The layout depends only on the rows' values, so seeded draws don't change with the input's order.
+    """
+    values = rows.select(*features, LABEL)
+    n_tasks = min(1 + math.ceil(values.count() / _ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    # Nights make half of all rows equal, so the hour takes part in spreading them.
+    spread = rows.repartition(n_tasks, *values.columns, "hour_ts").sortWithinPartitions(*values.columns)
+    return checkpoint(spread.select(LABEL, _vector(features)))
 
-    fitted = cells.groupBy().applyInPandas(fit, "model string").first()
-    return BoostedModel.from_json(fitted.model) if fitted else BoostedModel(None, settings.learning_rate, [])
 
+def with_prediction(model: Model, rows: DataFrame, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the output of any MLlib regressor that learnt from ``as_examples``; null where a feature is."""
+    scored = model.transform(rows.select("*", _vector(features)))
+    return scored.withColumn(name, F.when(all_finite(features), F.col("prediction"))).drop("features", "prediction")
 
-def fit_and_predict(
-    rows: DataFrame, cells: DataFrame, keys: Sequence[str], variants: Sequence[Boosting] = (Boosting(),)
-) -> DataFrame:
-    """Fit a model on ``cells`` for each key and ``variant`` number, and add its ``predicted_mw`` to ``rows``.
 
-    The models predict cells, so the rows themselves never leave the JVM.
-    """
-    model_keys = ["variant", *keys]
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, alike in groupby(_whole_groups(batches, model_keys), lambda lattice: lattice["variant"].iat[0]):
-            for lattices in batched(alike, _MODELS_AT_ONCE):
-                models = _boost(lattices, variants[number])
-                outputs = [model.predict_cells(lattice["cell"].to_numpy()) for model, lattice in zip(models, lattices)]
-                yield pd.concat(lattices).assign(predicted_mw=np.concatenate(outputs))
-
-    variant = F.explode(F.lit(list(range(len(variants))))).alias("variant")
-    tasks = cells.select(*keys, variant, "cell", "n_rows", "total")
-    schema = tasks.withColumn("predicted_mw", F.lit(None).cast("double")).schema
-    predictions = (
-        # Fitting costs far more than these few bytes suggest, so the partitions must not be coalesced.
-        tasks.repartition(shuffle_partitions(rows.sparkSession), *model_keys)
-        .sortWithinPartitions(*model_keys)
-        .mapInPandas(predict, schema)
-        .drop("n_rows", "total")
-    )
-    return attach(rows.withColumn("cell", cell_number()), predictions, [*keys, "cell"]).drop("cell")
-
-
-def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Each key's rows, from batches that are sorted by key."""
-    pieces = (piece for batch in batches for piece in batch.groupby(keys, sort=False))
-    for _, same_key in groupby(pieces, lambda piece: piece[0]):
-        yield pd.concat(rows for _, rows in same_key)
-
-
-def _boost(lattices: Sequence[pd.DataFrame], settings: Boosting) -> list[BoostedModel]:
-    """One model for each table of cells."""
-    cells = pd.concat([lattice.sort_values("cell") for lattice in lattices])
-    owners = np.arange(len(lattices)).repeat([len(lattice) for lattice in lattices])
-    points = bins_of(cells["cell"].to_numpy()) * np.isin(FEATURES, settings.features)
-    weights = cells["n_rows"].to_numpy(dtype=float)
-    # Single precision hides the order in which Spark summed, which could otherwise tip a tied split.
-    means = (cells["total"] / cells["n_rows"]).fillna(0).to_numpy(dtype=np.float32)
-    sizes = np.bincount(owners, weights)
-    bases = np.bincount(owners, weights * means) / np.maximum(sizes, 1)
-
-    residuals, stages = means - bases[owners], []
-    for _ in range(settings.n_trees):
-        trees, fitted = grow_trees(points, owners, weights, residuals, settings.max_depth)
-        stages.append(trees)
-        residuals -= settings.learning_rate * fitted
-    return [
-        BoostedModel(float(base) if size else None, settings.learning_rate, trees)
-        for base, size, *trees in zip(bases, sizes, *stages)
-    ]
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))).alias("features")

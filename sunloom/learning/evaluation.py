@@ -3,38 +3,35 @@
 import math
 import operator
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, mean_absolute, root_mean_square
-from sunloom.functions.times import day_number, week_start
+from sunloom.functions.times import day_number, day_start, week_start
 from sunloom.learning import linear
-from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting
-from sunloom.learning.cells import as_examples, leave_block_out, summarise_cells
-from sunloom.learning.examples import FEATURES, LABEL, complete_history
+from sunloom.learning.boosting import MAX_BINS, Boosting, as_examples, fit_boosting, with_prediction
+from sunloom.learning.examples import LABEL, complete_history
 from sunloom.measures import GRID
 from sunloom.operators.missing import drop_incomplete
+from sunloom.operators.periods import Period
 from sunloom.operators.reshape import aggregate_each
 from sunloom.operators.shift import values_around
 from sunloom.session import run_together, small_table
 from sunloom.sources.tables import HOURLY_HISTORY
-from sunloom.storage.workspace import checkpoint
 
 TEST_DAY_INTERVAL = 5
 N_FOLDS = 3
-# From the simplest to the most elaborate, which is how ties are settled.
-CANDIDATES = tuple(Boosting(n_trees, max_depth) for n_trees in (25, 50, 100) for max_depth in (3, 5))
+TRIED_DEPTHS = (3, 5)
+TRIED_TREES = (25, 50, 100)
 MIN_BACKTEST_ROWS = 1_000
 
-_CELL_PARTITIONS = 4
 _COMPARISON_SCHEMA = "model_name string, n_train bigint, n_test bigint, mae double, rmse double, r2 double"
 _TUNING_SCHEMA = "max_depth int, n_trees int, n_rows bigint, cv_rmse double, linear_cv_rmse double, is_best boolean"
 _BACKTEST_SCHEMA = "week_start date, n_train bigint, n_test bigint, mae double, rmse double, linear_rmse double"
@@ -50,7 +47,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_estimators() -> dict[str, Estimator]:
     """The MLlib regressors that take part in a comparison by default."""
     return {
-        "tree": DecisionTreeRegressor(maxDepth=6, maxBins=64, seed=DEFAULT_SEED),
+        "tree": DecisionTreeRegressor(maxDepth=6, maxBins=MAX_BINS, seed=DEFAULT_SEED),
         "forest": RandomForestRegressor(numTrees=20, maxDepth=6, featureSubsetStrategy="2", seed=DEFAULT_SEED),
     }
 
@@ -61,7 +58,7 @@ def compare_regressors(
     """Compare kinds of regressor, trained on four days in five and tested on the fifth.
 
     Least squares, ridge, lasso and boosting always take part. ``estimators`` may name any MLlib
-    regressors to set beside them, in place of a tree and a forest; they learn from weighted cells.
+    regressors to set beside them, in place of a tree and a forest.
     """
     rows = complete_history(spark, data_dir)
     is_test = day_number("hour_ts") % TEST_DAY_INTERVAL == 0
@@ -69,32 +66,27 @@ def compare_regressors(
     if len(sides) < 2:
         return small_table(spark, [], _COMPARISON_SCHEMA)
 
-    train, cells = sides[False], checkpoint(summarise_cells(rows.where(~is_test)))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    # A fixed layout makes a forest's random draws the same on every cluster.
-    arranged = cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
-    examples = assembler.transform(as_examples(arranged))
+    train, examples = sides[False], as_examples(rows.where(~is_test))
     estimators = tree_estimators() if estimators is None else estimators
-    fits = [
-        partial(model.fit, examples, {model.labelCol: LABEL, model.weightCol: "n_rows", model.predictionCol: name})
-        for name, model in estimators.items()
-    ]
-    boosted, *models = run_together(spark, partial(fit_boosting, cells), *fits)
+    fits = [partial(estimator.fit, examples, {estimator.labelCol: LABEL}) for estimator in estimators.values()]
+    boosted, *models = run_together(spark, partial(fit_boosting, rows.where(~is_test)), *fits)
     lines = {"linear": train.ridge(), "ridge": train.ridge(penalty=1.0), "lasso": train.lasso(alpha=1.0)}
 
-    test = assembler.transform(rows.where(is_test))
-    for model in models:
-        test = model.transform(test)
-    scored = test.withColumn("boosting", boosted.prediction()).withColumns(
+    scored = boosted.score(rows.where(is_test), "boosting").withColumns(
         {name: linear.linear_prediction(F.lit(line.tolist())) for name, line in lines.items()}
     )
+    for name, model in zip(estimators, models):
+        scored = with_prediction(model, scored, name)
     sizes = [F.lit(train.n_rows).cast("long").alias("n_train"), F.count("*").alias("n_test")]
     scores = {name: [*sizes, *error_metrics(LABEL, name)] for name in (*lines, *estimators, "boosting")}
     return aggregate_each(scored, [], scores, label="model_name")
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the depth and number of boosted trees by three-fold cross-validation over whole days."""
+    """Choose the depth and number of boosted trees by three-fold cross-validation over whole days.
+
+    A model's first trees are a model too, so each depth and fold is fitted only once.
+    """
     rows = complete_history(spark, data_dir).withColumn("fold", F.pmod(day_number("hour_ts"), N_FOLDS))
     folds = linear.collect_moments(rows, F.col("fold"))
     if len(folds) < N_FOLDS:
@@ -102,14 +94,20 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_rows = sum(fold.n_rows for fold in folds.values())
     linear_rmse = math.sqrt(_linear_cv_error(list(folds.values())) / n_rows)
-    cells = leave_block_out(summarise_cells(rows, ["fold"]), "fold", list(folds), use_later=True)
-    scored = fit_and_predict(rows, cells, ["fold"], CANDIDATES)
-    rmse = dict(scored.groupBy("variant").agg(root_mean_square(F.col(LABEL) - F.col("predicted_mw"))).collect())
-    best = min(sorted(rmse), key=rmse.get)
-    results = [
-        (candidate.max_depth, candidate.n_trees, n_rows, rmse[variant], linear_rmse, variant == best)
-        for variant, candidate in enumerate(CANDIDATES)
-    ]
+
+    def staged_errors(depth: int, fold: int) -> list[float]:
+        model = fit_boosting(rows.where(F.col("fold") != fold), Boosting(max(TRIED_TREES), depth))
+        return [error * folds[fold].n_rows for error in model.staged_errors(rows.where(F.col("fold") == fold))]
+
+    fits = list(product(TRIED_DEPTHS, folds))
+    errors = dict(zip(fits, run_together(spark, *(partial(staged_errors, *fit) for fit in fits))))
+    # From the simplest to the most elaborate, which is how ties are settled.
+    rmse = {
+        (depth, n_trees): math.sqrt(sum(errors[depth, fold][n_trees - 1] for fold in folds) / n_rows)
+        for n_trees, depth in product(TRIED_TREES, TRIED_DEPTHS)
+    }
+    best = min(rmse, key=rmse.get)
+    results = [(*candidate, n_rows, error, linear_rmse, candidate == best) for candidate, error in rmse.items()]
     return small_table(spark, results, _TUNING_SCHEMA)
 
 
@@ -124,21 +122,17 @@ def _linear_cv_error(folds: list[linear.Moments]) -> float:
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the boosted model and a linear one on each week, trained only on the weeks before it."""
-    rows = complete_history(spark, data_dir).withColumn("week_start", week_start("hour_ts"))
-    baselines = _weekly_baselines(linear.collect_moments(rows, F.col("week_start")))
-    if not baselines:
-        return small_table(spark, [], _BACKTEST_SCHEMA)
-
-    weeks = [week for week, _, _ in baselines]
-    cells = leave_block_out(summarise_cells(rows, ["week_start"]), "week_start", weeks, use_later=False)
+    rows = complete_history(spark, data_dir)
     error = F.col(LABEL) - F.col("predicted_mw")
-    return (
-        fit_and_predict(rows, cells, ["week_start"])
-        .groupBy("week_start")
-        .agg(F.count("*").alias("n_test"), mean_absolute(error).alias("mae"), root_mean_square(error).alias("rmse"))
-        .join(small_table(spark, baselines, "week_start date, n_train bigint, linear_rmse double"), "week_start")
-        .select("week_start", "n_train", "n_test", "mae", "rmse", "linear_rmse")
-    )
+
+    def test_week(monday: date, n_train: int, linear_rmse: float) -> tuple:
+        model = fit_boosting(rows.where(F.col("hour_ts") < day_start(F.lit(monday))))
+        week = model.score(Period(monday, monday + timedelta(days=6)).restrict(rows, "hour_ts"))
+        scores = week.agg(F.count("*"), mean_absolute(error), root_mean_square(error)).first()
+        return monday, n_train, *scores, linear_rmse
+
+    baselines = _weekly_baselines(linear.collect_moments(rows, week_start("hour_ts")))
+    return small_table(spark, run_together(spark, *(partial(test_week, *week) for week in baselines)), _BACKTEST_SCHEMA)
 
 
 def _weekly_baselines(weeks: Mapping[date, linear.Moments]) -> list[tuple]:

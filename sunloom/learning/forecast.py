@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloom.functions.times import day_number
+from sunloom.functions.numbers import NEGLIGIBLE
+from sunloom.functions.stats import mean_absolute, root_mean_square
+from sunloom.functions.times import add_hours, day_number, utc_day
 from sunloom.learning.boosting import BoostedModel, fit_boosting
-from sunloom.learning.cells import summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
-from sunloom.measures import CEILINGS, doubles
+from sunloom.measures import CEILINGS, GRID, GRID_HOUR, doubles
 from sunloom.operators.bounds import apply_bounds, limit_to
+from sunloom.operators.resample import hourly_mean, with_hour
 from sunloom.plans.collect import average_sites
 from sunloom.session import run_together
+from sunloom.sources.generation import GENERATION
 from sunloom.sources.irradiance import IRRADIANCE_SITES
 from sunloom.storage.day_table import DayTable
-from sunloom.storage.workspace import checkpoint, output_folder
+from sunloom.storage.workspace import checkpoint, output_folder, save_table
 
 ESTIMATE_COLUMNS = doubles([*FEATURES, "predicted_mw"])
 
@@ -23,12 +26,12 @@ _FORECAST_SCHEMA = f"grid_id bigint, reading_ts timestamp, payload_id bigint, {E
 
 def save_history_model(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Fit one model on the complete stored hours of all grids, and store it."""
-    fit_boosting(summarise_cells(complete_history(spark, data_dir))).save(spark, folder)
+    fit_boosting(complete_history(spark, data_dir)).save(spark, folder)
 
 
 def estimate_output(irradiance: DataFrame, model: BoostedModel) -> DataFrame:
     """Clean the features and add ``predicted_mw`` within the physical range; null if a feature is."""
-    scored = apply_bounds(irradiance, FEATURES).withColumn("predicted_mw", model.prediction())
+    scored = model.score(apply_bounds(irradiance, FEATURES))
     return scored.withColumn("predicted_mw", limit_to("predicted_mw", CEILINGS[LABEL]))
 
 
@@ -45,11 +48,40 @@ def forecast_day_ahead(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: save_history_model(spark, data_dir, model_dir),
         lambda: checkpoint(_latest_weather(IRRADIANCE_SITES.usable(spark, data_dir))),
     )
-    forecasts = DayTable(spark, f"{output_dir}/forecasts", _FORECAST_SCHEMA, "reading_ts")
-    forecasts.upsert(estimate_output(weather, BoostedModel.load(spark, model_dir)), _TARGET)
+    forecasts = DayTable(spark, f"{output_dir}/forecasts", _FORECAST_SCHEMA, "reading_ts", _TARGET)
+    forecasts.upsert(estimate_output(weather, BoostedModel.load(spark, model_dir)))
     return forecasts.read()
 
 
+def verify_day_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the stored day-ahead forecasts against the output reported afterwards, per grid and day.
+
+    ``skill`` is the share of the error of "the same hour yesterday" that the forecast removes; below 0
+    it does worse. Hours need a forecast, an actual and that baseline. They go to ``scored`` under ``output_dir``.
+    """
+    output_dir = output_folder(spark, "forecast", output_dir)
+
+    def reported_hours() -> DataFrame:
+        hours = apply_bounds(hourly_mean(GENERATION.usable(spark, data_dir), GRID, [LABEL]))
+        return checkpoint(hours.select(*GRID_HOUR, F.col(LABEL).alias("actual_mw")).dropna())
+
+    forecasts, actuals = run_together(spark, lambda: forecast_day_ahead(spark, data_dir, output_dir), reported_hours)
+    yesterdays = actuals.withColumn("hour_ts", add_hours("hour_ts", 24)).toDF(*GRID_HOUR, "baseline_mw")
+    pairs = with_hour(forecasts.where("predicted_mw IS NOT NULL")).join(actuals, GRID_HOUR).join(yesterdays, GRID_HOUR)
+    scored = save_table(pairs.select(*_TARGET, "actual_mw", "predicted_mw", "baseline_mw"), f"{output_dir}/scored")
+
+    error, baseline_rmse = F.col("predicted_mw") - F.col("actual_mw"), F.col("baseline_rmse")
+    days = scored.groupBy("grid_id", utc_day("reading_ts").alias("target_day")).agg(
+        F.count("*").alias("n_scored"),
+        F.avg("actual_mw").alias("mean_actual_mw"),
+        F.avg(error).alias("bias"),
+        mean_absolute(error).alias("mae"),
+        root_mean_square(error).alias("rmse"),
+        root_mean_square(F.col("baseline_mw") - F.col("actual_mw")).alias("baseline_rmse"),
+    )
+    return days.withColumn("skill", F.when(baseline_rmse >= NEGLIGIBLE, 1 - F.col("rmse") / baseline_rmse))
+
+
 def _latest_weather(site_readings: DataFrame) -> DataFrame:
     is_next_day = day_number("reading_ts") == day_number("fetched_at") + 1
     latest = F.max_by(F.struct("payload_id", *FEATURES), F.struct("fetched_at", "payload_id"))

@@ -1,21 +1,23 @@
 """Jobs that train boosted trees on a random four fifths of the hours and test them on the rest."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, root_mean_square
 from sunloom.functions.times import hour_label
-from sunloom.learning.boosting import Boosting, fit_and_predict, fit_boosting
-from sunloom.learning.cells import summarise_cells
+from sunloom.learning.boosting import BoostedModel, Boosting, fit_boosting
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
+from sunloom.learning.grid_boosting import boost_each_grid
 from sunloom.measures import GRID, GRID_HOUR, MEASURES
 from sunloom.operators.missing import drop_incomplete
 from sunloom.session import run_together, small_table
 from sunloom.sources.datasets import CORRECTED, DATASETS
-from sunloom.storage.workspace import checkpoint, output_folder, save_table
+from sunloom.storage.workspace import output_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +32,35 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def train_production_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    grid_id: int | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """The whole training job: read the corrected datasets, split, fit one model, predict and score.
 
-    Writes ``model``, ``predictions``, the held-out pairs ``held_out`` and their ``metrics`` under
-    ``output_dir``. Returns the actual and predicted output of every complete row.
+    The datasets are read as by ``load_dataset_csv``, so ``data_dir`` may be a published folder.
     """
     output_dir = output_folder(spark, "training", output_dir)
-    published = DATASETS.take_in(spark, data_dir, output_dir).accepted.where(F.col("edition") == CORRECTED)
-    rows = drop_incomplete(published, MEASURES).withColumn("is_test", is_held_out(LINE, seed))
+    published = DATASETS.take_in(spark, data_dir, output_dir, {"grid_id": grid_id}, quoted=quoted).accepted
+    return train_and_test(published.where(F.col("edition") == CORRECTED), LINE, output_dir, seed)
 
-    model = fit_boosting(summarise_cells(rows.where("NOT is_test")))
-    model.save(spark, f"{output_dir}/model")
-    scored = rows.select(*LINE, "is_test", F.col(LABEL).alias("actual_mw"), model.prediction().alias("predicted_mw"))
-    predictions = save_table(scored, f"{output_dir}/predictions")
 
-    _, metrics = run_together(
+def train_and_test(hours: DataFrame, keys: Sequence[str], output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hold out a fifth of the complete hours by their ``keys``, fit one model on the others, and score all.
+
+    Writes ``model``, ``predictions``, the held-out pairs ``held_out`` and their ``metrics`` under
+    ``output_dir``. Returns the actual and predicted output of every complete row.
+    """
+    spark, rows = hours.sparkSession, drop_incomplete(hours, MEASURES).withColumn("is_test", is_held_out(keys, seed))
+    model = fit_boosting(rows.where("NOT is_test"))
+    scored = model.score(rows).select(*keys, "is_test", F.col(LABEL).alias("actual_mw"), "predicted_mw")
+    predictions = save_table(scored, f"{output_dir}/predictions")
+    *_, metrics = run_together(
         spark,
+        lambda: model.save(spark, f"{output_dir}/model"),
         lambda: save_table(predictions.where("is_test").drop("is_test"), f"{output_dir}/held_out"),
         lambda: save_table(_held_out_metrics(predictions, []), f"{output_dir}/metrics").first(),
     )
@@ -64,12 +77,7 @@ def fit_boosting_per_grid(
     """
     output_dir = output_folder(spark, "grid-models", output_dir)
     rows = train_test_split(spark, data_dir, seed)
-    cells = (
-        summarise_cells(rows, GRID, learn_from=~F.col("is_test"))
-        .withColumn("grid_rows", F.sum("n_seen").over(Window.partitionBy(*GRID)))
-        .where(F.col("grid_rows") >= MIN_GRID_ROWS)
-    )
-    scored = fit_and_predict(rows, cells, GRID).withColumnRenamed(LABEL, "actual_mw")
+    scored = boost_each_grid(rows, MIN_GRID_ROWS).withColumnRenamed(LABEL, "actual_mw")
     predictions = save_table(
         scored.select(*GRID_HOUR, "is_test", "actual_mw", "predicted_mw"), f"{output_dir}/predictions"
     )
@@ -89,8 +97,7 @@ def model_error_by_hour(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     the morning and the other in the evening is the mark of a lag between irradiance and output.
     """
     rows = train_test_split(spark, data_dir, seed)
-    model = fit_boosting(summarise_cells(rows.where("NOT is_test")))
-    scored = rows.where("is_test").withColumn("predicted_mw", model.prediction())
+    scored = fit_boosting(rows.where("NOT is_test")).score(rows.where("is_test"))
     return scored.groupBy(hour_label("hour_ts").alias("hour_of_day")).agg(
         F.count("*").alias("n_test"),
         F.avg(F.col("predicted_mw") - F.col(LABEL)).alias("bias"),
@@ -106,20 +113,19 @@ def irradiance_feature_importance(spark: SparkSession, data_dir: str, seed: int
     models refitted without the feature and on it alone, next to the full model's, shows whether it is.
     """
     rows = train_test_split(spark, data_dir, seed)
-    cells = checkpoint(summarise_cells(rows, learn_from=~F.col("is_test")))
     without = {feature: tuple(other for other in FEATURES if other != feature) for feature in FEATURES}
     subsets = [FEATURES, *without.values(), *((feature,) for feature in FEATURES)]
 
-    def held_out_errors() -> dict:
-        scored = fit_and_predict(rows.where("is_test"), cells, [], [Boosting(features=s) for s in subsets])
-        errors = scored.groupBy("variant").agg(root_mean_square(F.col(LABEL) - F.col("predicted_mw")))
-        return {subsets[variant]: error for variant, error in errors.collect()}
+    def fit_and_test(features: tuple[str, ...]) -> tuple[BoostedModel, float | None]:
+        model = fit_boosting(rows.where("NOT is_test"), Boosting(features=features))
+        error = F.col(LABEL) - F.col("predicted_mw")
+        return model, model.score(rows.where("is_test")).agg(root_mean_square(error)).first()[0]
 
-    gains, rmse = run_together(spark, lambda: fit_boosting(cells).gains(), held_out_errors)
-    whole = sum(gains.values())
+    models, errors = zip(*run_together(spark, *(partial(fit_and_test, features) for features in subsets)))
+    rmse = dict(zip(subsets, errors))
     importance = [
-        (name, gain / whole if whole else None, rmse.get(FEATURES), rmse.get(without[name]), rmse.get((name,)))
-        for name, gain in gains.items()
+        (name, share, rmse[FEATURES], rmse[without[name]], rmse[(name,)])
+        for name, share in models[0].gain_shares().items()
     ]
     schema = "feature string, gain_share double, rmse double, rmse_without double, rmse_alone double"
     return small_table(spark, importance, schema)

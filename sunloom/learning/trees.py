@@ -1,34 +1,14 @@
-"""Weighted regression trees over small tables of summary points."""
+"""Regression trees on the few rows of single grids."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 
 
-@dataclass(frozen=True)
-class Tree:
-    """A complete binary tree, level by level. A point goes right where its feature exceeds the threshold."""
-
-    features: list[int]
-    thresholds: list[float]
-    gains: list[float]
-    leaves: list[float]
-
-    def predict(self, points: np.ndarray) -> np.ndarray:
-        """The leaf value of each row of ``points``."""
-        features, thresholds = np.array(self.features), np.array(self.thresholds)
-        rows = np.arange(len(points))
-        nodes = np.zeros(len(points), dtype=np.intp)
-        for _ in range(len(features).bit_length()):
-            nodes = 2 * nodes + 1 + (points[rows, features[nodes]] > thresholds[nodes])
-        return np.array(self.leaves)[nodes - len(features)]
-
-
-def grow_trees(
+def fitted_values(
     points: np.ndarray, owners: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int
-) -> tuple[list[Tree], np.ndarray]:
-    """The least-squares tree of each owner's points, and every point's fitted value.
+) -> np.ndarray:
+    """Grow the least-squares tree of each owner's points, and give every point the value of its leaf.
 
     ``points`` has one column of bin numbers per feature, and ``owners`` count from 0. Owners never
     affect each other; they are only grown together because numpy is slow on tiny arrays.
@@ -37,7 +17,7 @@ def grow_trees(
     n_trees, n_bins = owners.max() + 1, points.max() + 1
     sums = weights * targets
     slots = points + np.arange(n_features) * n_bins
-    nodes, splits = owners, []
+    nodes = owners
     for level in range(depth):
         shape = (n_trees * 2**level, n_features, n_bins)
         places = (nodes[:, None] * (n_features * n_bins) + slots).ravel()
@@ -45,18 +25,13 @@ def grow_trees(
             np.bincount(places, amounts.repeat(n_features), math.prod(shape)).reshape(shape)
             for amounts in (weights, sums)
         ]
-        features, thresholds, gains = _best_splits(*histograms)
-        splits.append([part.reshape(n_trees, -1) for part in (features, thresholds, gains)])
+        features, thresholds = _best_splits(*histograms)
         nodes = 2 * nodes + (points[np.arange(n_points), features[nodes]] > thresholds[nodes])
-
-    n_leaves = n_trees * 2**depth
-    leaves = np.bincount(nodes, sums, n_leaves) / np.maximum(np.bincount(nodes, weights, n_leaves), 1)
-    fields = [*map(np.hstack, zip(*splits)), leaves.reshape(n_trees, -1)]
-    return list(map(Tree, *(field.tolist() for field in fields))), leaves[nodes]
+    return (np.bincount(nodes, sums) / np.maximum(np.bincount(nodes, weights), 1))[nodes]
 
 
-def _best_splits(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's feature, threshold and fall in squared error, from histograms by node, feature and bin."""
+def _best_splits(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and threshold, from histograms by node, feature and bin."""
     n_nodes, _, n_bins = weights.shape
     left, left_sums = weights.cumsum(axis=2), sums.cumsum(axis=2)
     whole, whole_sums = left[:, :, -1:], left_sums[:, :, -1:]
@@ -68,6 +43,5 @@ def _best_splits(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.
     features, last_left = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), n_bins)
     chosen = left[nodes, features]
     first_right = (chosen <= chosen[nodes, last_left, None]).sum(axis=1)
-    best = gains[nodes, features, last_left]
     # The threshold lies midway across empty bins. A node that cannot be improved sends everything left.
-    return features, np.where(best > 0, (last_left + first_right) / 2, np.finfo(float).max), best
+    return features, np.where(gains[nodes, features, last_left] > 0, (last_left + first_right) / 2, np.inf)

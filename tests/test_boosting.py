@@ -3,15 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sunloom.catalog import job_sql
 from sunloom.learning import evaluation, training
 from sunloom.learning.boosting import BoostedModel, Boosting, fit_boosting
-from sunloom.learning.cells import leave_block_out, summarise_cells
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
-from sunloom.learning.forecast import forecast_day_ahead
+from sunloom.learning.forecast import forecast_day_ahead, verify_day_ahead
+from sunloom.learning.grid_boosting import boost_each_grid
 from sunloom.measures import CEILINGS, GRID_HOUR, doubles
 from sunloom.session import small_table
 from sunloom.sources import tables
@@ -44,7 +43,7 @@ def exhaustive_tree(points: np.ndarray, targets: np.ndarray, depth: int) -> np.n
     return fitted
 
 
-def test_boosting_on_cells_equals_exhaustive_boosting_on_rows(spark, tmp_path):
+def test_a_grids_model_equals_exhaustive_boosting(spark):
     chance = np.random.default_rng(1)
     points = chance.integers(0, 6, (500, 3)) * 100.0
     labels = points[:, 0] * np.sin(points[:, 1]) + chance.normal(points[:, 2], 50)
@@ -53,23 +52,27 @@ def test_boosting_on_cells_equals_exhaustive_boosting_on_rows(spark, tmp_path):
         expected += 0.1 * exhaustive_tree(points, labels - expected, 3)
 
     rows = small_table(spark, np.column_stack([points, labels, expected]), doubles([*FEATURES, LABEL, "expected"]))
-    fit_boosting(summarise_cells(rows), Boosting(n_trees=20)).save(spark, str(tmp_path))
-    scored = frame(rows.withColumn("predicted", BoostedModel.load(spark, str(tmp_path)).prediction()))
-    np.testing.assert_allclose(scored.predicted, scored.expected, atol=1e-3)
+    scored = frame(boost_each_grid(rows.selectExpr("*", "1 AS grid_id", "now() AS hour_ts", "false AS is_test"), 1))
+    np.testing.assert_allclose(scored.predicted_mw, scored.expected, atol=1e-3)
 
 
-def test_boosting_is_as_accurate_as_mllib(spark, sample):
-    rival = GBTRegressor(maxIter=25, maxDepth=3, stepSize=0.1)
-    rmse = dict(tuples(evaluation.compare_regressors(spark, sample, {"mllib": rival}), "model_name", "rmse"))
-    assert rmse["boosting"] <= 1.01 * rmse["mllib"]
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_a_saved_model_scores_alike_and_gives_null_without_a_feature(spark, sample, tmp_path, n_rows):
+    rows = small_table(spark, [(500, 300, 200), (0, 0, 0), (500, None, 200)], doubles(FEATURES))
+    model = fit_boosting(complete_history(spark, sample).limit(n_rows), Boosting(n_trees=2))
+    model.save(spark, str(tmp_path / "model"))
+    scored = tuples(BoostedModel.load(spark, str(tmp_path / "model")).score(rows))
+    assert scored == tuples(model.score(rows))
+    assert [row[-1] is None for row in scored] == [not n_rows, not n_rows, True]
 
 
-@pytest.mark.parametrize(("use_later", "expected"), [(False, [1, 1, 11]), (True, [111, 101, 11])])
-def test_a_block_never_learns_from_itself(spark, use_later, expected):
-    summaries = [(1, 5, 1, 2), (3, 5, 10, 20), (4, 5, 100, 200)]
-    cells = small_table(spark, summaries, "b int, cell int, n_rows long, total double")
-    found = tuples(leave_block_out(cells, "b", [2, 3, 4], use_later), "b", "n_rows", "total")
-    assert found == [(block, n_rows, 2 * n_rows) for block, n_rows in zip([2, 3, 4], expected)]
+@pytest.fixture(params=[0.001, 1, 10])
+def rescaled(request, spark, sample, history, tmp_path):
+    """A data folder and its complete hours, with the features in other units."""
+    scaled = {feature: F.col(feature) * request.param for feature in FEATURES}
+    stored = tables.HOURLY_HISTORY.read_raw(spark, sample).withColumns(scaled)
+    stored.write.parquet(str(tmp_path / tables.HOURLY_HISTORY.file_name))
+    return str(tmp_path), history.assign(**{feature: history[feature] * request.param for feature in FEATURES})
 
 
 def test_the_split_is_even_and_ignores_row_order(spark, data_dir, tmp_path):
@@ -100,7 +103,8 @@ def test_the_production_model(spark, sample, tmp_path):
     assert len(pd.read_parquet(tmp_path / "held_out")) == len(test)
 
 
-def test_models_per_grid(spark, sample, history, tmp_path):
+def test_models_per_grid(spark, rescaled, tmp_path):
+    sample, history = rescaled
     rows = history.merge(frame(training.fit_boosting_per_grid(spark, sample, str(tmp_path))), on=GRID_HOUR)
     assert len(rows) == len(history.groupby("grid_id").filter(lambda grid: len(grid) >= 200))
     held_out_errors = []
@@ -124,13 +128,14 @@ def test_held_out_labels_and_other_grids_never_affect_a_model(spark, sample, tmp
     assert before and before == after
 
 
-def test_models_do_not_depend_on_how_their_cells_are_batched(spark, sample, configure):
+def test_models_do_not_depend_on_how_their_rows_are_batched(spark, sample, configure):
     whole = tuples(training.fit_boosting_per_grid(spark, sample))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
     assert tuples(training.fit_boosting_per_grid(spark, sample)) == whole
 
 
-def test_comparing_regressors(spark, sample, history):
+def test_comparing_regressors(spark, rescaled):
+    sample, history = rescaled
     train, test = history[history.day % 5 != 0], history[history.day % 5 == 0]
     scores = frame(evaluation.compare_regressors(spark, sample)).set_index("model_name")
     errors = linear_errors(train, test)
@@ -163,11 +168,43 @@ def test_the_backtest_only_learns_from_earlier_weeks(spark, sample, history):
 
     week, *_, rmse, _ = weeks[2]
     train, test = (spark.createDataFrame(history[rows]) for rows in (mondays < week, mondays == week))
-    scored = frame(test.withColumn("predicted", fit_boosting(summarise_cells(train)).prediction()))
+    scored = frame(fit_boosting(train).score(test, "predicted"))
     assert rmse == pytest.approx(rms(scored.predicted - scored[LABEL]))
 
 
-def test_the_forecast_uses_the_latest_weather_of_the_day_before(spark, sample, history, tmp_path):
+@pytest.fixture(scope="module")
+def forecast_run(spark, sample, tmp_path_factory):
+    """A verification's folder and result, and the forecasts of a second run in that folder."""
+    folder = tmp_path_factory.mktemp("forecast")
+    return folder, frame(verify_day_ahead(spark, sample, str(folder))), forecast_day_ahead(spark, sample, str(folder))
+
+
+def test_the_stored_model_fits_the_history_as_well_as_a_line(spark, sample, history, forecast_run):
+    scored = frame(BoostedModel.load(spark, str(forecast_run[0] / "model")).score(complete_history(spark, sample)))
+    assert rms(scored.predicted_mw - scored[LABEL]) <= 1.05 * rms(linear_errors(history, history))
+
+
+def test_forecasts_are_verified_against_reported_output_and_the_day_before(sample, history, forecast_run):
+    folder, days, forecasts = forecast_run
+    readings = run_sql(sample, job_sql("collect_generation"))
+    actuals = readings.groupby(["grid_id", readings.reading_ts.dt.floor("h")])[LABEL].mean().clip(0)
+    actuals = actuals[actuals <= 22_000].reset_index(name="actual")
+    yesterdays = actuals.assign(reading_ts=actuals.reading_ts + pd.Timedelta(days=1))
+    pairs = frame(forecasts).dropna().merge(actuals).merge(yesterdays.rename(columns={"actual": "baseline"}))
+    expected = []
+    for key, day in pairs.groupby(["grid_id", pairs.reading_ts.dt.date]):
+        errors, baseline = day.predicted_mw - day.actual, rms(day.baseline - day.actual)
+        skill = 1 - rms(errors) / baseline if baseline >= 1e-6 else None
+        sizes = (errors.mean(), errors.abs().mean(), rms(errors))
+        expected.append((*key, len(day), day.actual.mean(), *sizes, baseline, skill))
+
+    found = days.sort_values(["grid_id", "target_day"], ignore_index=True)
+    pd.testing.assert_frame_equal(found, pd.DataFrame(expected, columns=days.columns))
+    assert len(pd.read_parquet(folder / "scored")) == len(pairs)
+    assert rms(pairs.predicted_mw - pairs.actual) <= 1.15 * rms(least_squares(history, pairs).clip(0) - pairs.actual)
+
+
+def test_the_forecast_uses_the_latest_weather_of_the_day_before(spark, sample, history, forecast_run):
     payloads = frame(tables.IRRADIANCE_PAYLOADS.read(spark, sample).select("payload_id", "endpoint", "fetched_at"))
     weather = run_sql(sample, job_sql("collect_irradiance")).merge(payloads.query("endpoint == 'forecast'"))
     weather = weather[(weather.reading_ts - weather.fetched_at.dt.normalize()).dt.days == 1]
@@ -175,8 +212,7 @@ def test_the_forecast_uses_the_latest_weather_of_the_day_before(spark, sample, h
     for feature in FEATURES:
         weather[feature] = weather[feature].clip(0).where(weather[feature] <= CEILINGS[feature])
 
-    forecast_day_ahead(spark, sample, str(tmp_path))
-    forecasts = forecast_day_ahead(spark, sample, str(tmp_path))
+    *_, forecasts = forecast_run
     assert_same_rows(forecasts.drop("predicted_mw"), weather[forecasts.columns[:-1]])
     rows = frame(forecasts)
     assert rows.predicted_mw.isna().equals(rows[list(FEATURES)].isna().any(axis=1))
