@@ -47,10 +47,15 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], measures: Sequence[str
     return stack(parts)
 
 
-def exact_boxes(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], rules: RankRules) -> DataFrame:
-    """The columns of ``complete_boxes``, for the box that ``QUARTILES`` or ``TUKEY_HINGES`` define."""
+def exact_boxes(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], rules: RankRules, largest: int | None = None
+) -> DataFrame:
+    """The columns of ``complete_boxes``, for the box that ``QUARTILES`` or ``TUKEY_HINGES`` define.
+
+    ``largest`` may bound the rows of a key, where they have been counted already.
+    """
     group = [*keys, "measure"]
-    small, large = split_by_group_size(rows, keys)
+    small, large = split_by_group_size(rows, keys, largest)
     parts = []
     if small is not None:
         boxes = _pick_from_arrays(small, keys, measures, rules).withColumns(_fences())

@@ -33,11 +33,16 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], largest: int | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of groups with at most ``SMALL_GROUP_ROWS``, and those of larger ones. Keys aren't null.
 
-    A side is None if all rows are on the other, which spares its plan.
+    A side is None if all rows are on the other, which spares its plan. A caller that knows a bound on
+    the ``largest`` group may spare the count.
     """
+    if largest is not None and largest <= SMALL_GROUP_ROWS:
+        return rows, None
     sizes = rows.groupBy(*keys).agg((F.count("*") > SMALL_GROUP_ROWS).alias("_is_large"))
     any_large, all_large = sizes.agg(F.bool_or("_is_large"), F.bool_and("_is_large")).first()
     if not any_large:

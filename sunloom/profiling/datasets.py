@@ -1,19 +1,18 @@
 """Jobs that describe published datasets, and compare them before and after a fix."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.stats import mean_absolute
+from sunloom.functions.times import hour_label
 from sunloom.measures import DNI, GRID, GRID_HOUR, MEASURES, REGIONAL_SOLAR, SOLAR
+from sunloom.operators.quantiles import QUARTILES, exact_boxes
 from sunloom.operators.reshape import aggregate_each
 from sunloom.operators.standardise import standardise
 from sunloom.profiling import describe
 from sunloom.session import run_together
 from sunloom.sources.datasets import CORRECTED, DATASETS, ORIGIN
-from sunloom.storage.workspace import checkpoint, output_folder, save_table
+from sunloom.storage.workspace import checkpoint, checkpoint_and_measure, output_folder, save_table
 
 DATASET = ["grid_id", "edition"]
 EDITIONS = (ORIGIN, CORRECTED)
@@ -21,36 +20,60 @@ EDITIONS = (ORIGIN, CORRECTED)
 _PEAK_COLUMNS = {DNI: "peak_hour_dni", SOLAR: "peak_hour_solar", REGIONAL_SOLAR: "peak_hour_csv"}
 
 
-def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid_id: int | None = None, quoted: bool = False
+) -> DataFrame:
     """Run the whole descriptive analysis of each published dataset, and return one headline row for each.
 
+    The datasets are read as by ``load_dataset_csv``, so ``data_dir`` may be a published folder.
+    """
+    output_dir = output_folder(spark, "profile", output_dir)
+    intake = DATASETS.take_in(spark, data_dir, output_dir, {"grid_id": grid_id}, quoted=quoted)
+    return profile_rows(intake.accepted, output_dir)
+
+
+def profile_rows(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Describe the hourly rows of each grid and edition, reading them four times and sorting them twice.
+
     Writes the tables ``summary``, ``boxes``, ``daily``, ``daily_trend``, ``hourly_boxes`` and ``peaks``
     under ``output_dir``. In the headline, a ``csv_ratio`` far from 1 means that regions are
     over-counted, and peak hours that differ mean that a clock is off.
     """
-    output_dir = output_folder(spark, "profile", output_dir)
-    rows = DATASETS.take_in(spark, data_dir, output_dir).accepted
-    days = checkpoint(describe.daily_means(rows, DATASET))
-    analyses = {
-        "summary": lambda: describe.summarise(rows, DATASET),
-        "boxes": lambda: describe.tukey_boxes(rows, DATASET),
-        "daily": lambda: standardise(days, DATASET, describe.DAILY_SCORES),
-        "daily_trend": lambda: describe.daily_trend(days, DATASET),
-        "hourly_boxes": lambda: describe.hourly_boxes(rows, DATASET),
-        "peaks": lambda: describe.peak_hours(rows, DATASET),
-    }
+    moments, found = checkpoint_and_measure(describe.moments(rows, DATASET), largest=F.max("n_rows"))
 
-    def write(name: str, analysis: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        return name, save_table(analysis(), f"{output_dir}/{name}")
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return save_table(table, f"{output_dir}/{name}")
 
-    tables = dict(run_together(spark, *(partial(write, *entry) for entry in analyses.items())))
-    return _headlines(rows, tables["daily_trend"], tables["peaks"])
+    def overall() -> DataFrame:
+        boxes = write("boxes", describe.tukey_boxes(rows, DATASET, found["largest"]))
+        return write("summary", describe.with_medians(moments, boxes, DATASET))
 
+    def by_day() -> DataFrame:
+        days = checkpoint(describe.daily_means(rows, DATASET))
+        write("daily", standardise(days, DATASET, describe.DAILY_SCORES))
+        return write("daily_trend", describe.daily_trend(days, DATASET))
 
-def _headlines(rows: DataFrame, trends: DataFrame, peaks: DataFrame) -> DataFrame:
-    sizes = rows.groupBy(*DATASET).agg(
-        F.count("*").alias("n_rows"), F.try_divide(F.avg(REGIONAL_SOLAR), F.avg(SOLAR)).alias("csv_ratio")
-    )
+    def by_hour() -> DataFrame:
+        hours, keys = rows.withColumn("hour_of_day", hour_label("hour_ts")), [*DATASET, "hour_of_day"]
+        boxes = checkpoint(exact_boxes(hours, keys, describe.CURVE_MEASURES, QUARTILES, found["largest"]))
+        write("hourly_boxes", _in_z_scores(boxes, moments))
+        return write("peaks", describe.highest_medians(boxes.selectExpr("*", "int(hour_of_day) AS hour"), DATASET))
+
+    _, trends, peaks = run_together(rows.sparkSession, overall, by_day, by_hour)
+    return _headlines(moments, trends, peaks)
+
+
+def _in_z_scores(boxes: DataFrame, moments: DataFrame) -> DataFrame:
+    """Standardising keeps the order of values, so it can be done to a box's five numbers instead of its rows."""
+    numbers = ("lower_whisker", *QUARTILES, "upper_whisker")
+    scores = {name: F.expr(f"({name} - mean_value) / sd_value") for name in numbers}
+    scaled = boxes.join(moments.where("sd_value > 0").drop("n_values"), [*DATASET, "measure"]).withColumns(scores)
+    return scaled.select(*boxes.columns).withColumnRenamed("median_value", "median_z")
+
+
+def _headlines(moments: DataFrame, trends: DataFrame, peaks: DataFrame) -> DataFrame:
+    means = (F.max(F.when(F.col("measure") == name, F.col("mean_value"))) for name in (REGIONAL_SOLAR, SOLAR))
+    sizes = moments.groupBy(*DATASET).agg(F.max("n_rows").alias("n_rows"), F.try_divide(*means).alias("csv_ratio"))
     peak_columns = peaks.groupBy(*DATASET).pivot("measure", list(_PEAK_COLUMNS)).agg(F.first("peak_hour"))
     return (
         sizes.join(trends.select(*DATASET, "n_days", "r_ghi_solar", "r_solar_csv"), DATASET, "left")

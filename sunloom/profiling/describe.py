@@ -26,10 +26,16 @@ CURVE_MEASURES = (DNI, SOLAR, REGIONAL_SOLAR)
 
 def summarise(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, minimum, maximum, mean, exact median and sample deviation per key and measure."""
+    return with_medians(moments(rows, keys), exact_quantiles(rows, keys, MEASURES, MEDIAN), keys)
+
+
+def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of a summary that needs no sort, and the key's ``n_rows``."""
 
     def statistics(measure: str) -> list[Column]:
         deviation = F.when(varies(measure), F.stddev_samp(measure)).when(F.count(measure) > 1, 0.0)
         return [
+            F.count("*").alias("n_rows"),
             F.count(measure).alias("n_values"),
             F.min(measure).alias("min_value"),
             F.max(measure).alias("max_value"),
@@ -37,15 +43,19 @@ def summarise(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             deviation.alias("sd_value"),
         ]
 
+    return aggregate_each(rows, keys, {measure: statistics(measure) for measure in MEASURES})
+
+
+def with_medians(unsorted: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A summary, from ``moments`` and any table that has the ``median_value`` of each key and measure."""
     group = [*keys, "measure"]
-    moments = aggregate_each(rows, keys, {measure: statistics(measure) for measure in MEASURES})
-    both = moments.join(exact_quantiles(rows, keys, MEASURES, MEDIAN), group, "left")
+    both = unsorted.join(medians.select(*group, "median_value"), group, "left")
     return both.select(*group, "n_values", "min_value", "max_value", "mean_value", "median_value", "sd_value")
 
 
-def tukey_boxes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tukey_boxes(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
     """A box plot with Tukey hinges per key and measure."""
-    boxes = exact_boxes(rows, keys, MEASURES, TUKEY_HINGES)
+    boxes = exact_boxes(rows, keys, MEASURES, TUKEY_HINGES, largest)
     return boxes.withColumnsRenamed({"q1": "lower_hinge", "q3": "upper_hinge"})
 
 
@@ -59,10 +69,15 @@ def hourly_boxes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def peak_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and curve measure, the hour of day with the highest median; the earliest on ties."""
+    hours = rows.withColumn("hour", hour_of_day("hour_ts"))
+    return highest_medians(exact_quantiles(hours, [*keys, "hour"], CURVE_MEASURES, MEDIAN), keys)
+
+
+def highest_medians(medians: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``peak_hours``, from the ``median_value`` of each key, measure and ``hour``."""
     group = [*keys, "measure"]
     return (
-        exact_quantiles(rows.withColumn("hour", hour_of_day("hour_ts")), [*keys, "hour"], CURVE_MEASURES, MEDIAN)
-        .withColumn("highest", F.max("median_value").over(Window.partitionBy(*group)))
+        medians.withColumn("highest", F.max("median_value").over(Window.partitionBy(*group)))
         .where(F.col("median_value") >= F.col("highest") - NOISE)
         .groupBy(*group)
         .agg(F.min("hour").alias("peak_hour"), F.min_by("median_value", "hour").alias("peak_median"))

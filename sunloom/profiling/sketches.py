@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED, uniform_draw
@@ -12,31 +12,46 @@ from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.quantiles import QUARTILES, complete_boxes
 from sunloom.operators.reshape import known_values, stack
 from sunloom.profiling.describe import CURVE_MEASURES
-from sunloom.session import shuffle_partitions
 from sunloom.sources.tables import FEEDS, HOURLY_HISTORY, REGIONAL_READINGS
 
-# A quantile's rank is off by at most the number of values divided by the accuracy.
-FINE_ACCURACY = 5_000
-BOX_ACCURACY = 1_000
+# The sizes of quantile sketches (Karnin, Lang and Liberty, 2016). Ranks are off by under 0.02% and
+# 0.1% in 99 cases out of 100, a fifth of what the jobs promise.
+FINE_SKETCH = 16_384
+BOX_SKETCH = 3_072
 # 2^17 buckets give a standard error of 0.3% in 64 kB.
 SKETCH_PRECISION = 17
 
 SCATTER_POINTS = 200
 
+# With a million scan tasks, neither level merges more than about a thousand sketches of a key.
+_TASK_GROUPS = 1_024
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all sketches of a key, so make one per core's worth of input rather than per split."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+def _task_group() -> Column:
+    """Every scan task makes its own sketches. They are merged within these groups first, and then across them."""
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")
+
+
+def sketch_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float], size: int) -> DataFrame:
+    """Per key, the exact ``n_values`` of ``value`` and the ``estimates`` of its quantiles at these shares."""
+    partial = values.select("*", _task_group()).groupBy(*keys, "task_group")
+    merged = F.kll_merge_agg_double("sketch", size)
+    return (
+        partial.agg(F.kll_sketch_agg_double("value", size).alias("sketch"))
+        .groupBy(*keys)
+        .agg(
+            F.kll_sketch_get_n_double(merged).alias("n_values"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(list(shares))).alias("estimates"),
+        )
+    )
 
 
 def approx_percentiles(values: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
     """Per key and ``pct``, the exact ``n_values`` and an ``estimate`` of that percentile of ``value``."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], FINE_ACCURACY)
+    found = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        _in_few_tasks(values)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_values"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("found"))
-        .select(key, "n_values", F.explode("found").alias("pct", "estimate"))
+        sketch_quantiles(values, [key], [percent / 100 for percent in percents], FINE_SKETCH)
+        .select(key, "n_values", F.explode(found).alias("pct", "estimate"))
         .select(key, "pct", "n_values", "estimate")
     )
 
@@ -52,9 +67,9 @@ def approx_hourly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["hour_of_day", "measure"]
     history = HOURLY_HISTORY.read(spark, data_dir).withColumn("hour_of_day", hour_label("hour_ts"))
     values = known_values(history, ["hour_of_day"], CURVE_MEASURES)
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], BOX_ACCURACY)
-    box = [quartiles[place].alias(name) for place, name in enumerate(QUARTILES)]
-    return complete_boxes(values, _in_few_tasks(values).groupBy(*group).agg(*box), group, F.lit(1))
+    box = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    boxes = sketch_quantiles(values, group, (0.25, 0.5, 0.75), BOX_SKETCH).select(*group, *box)
+    return complete_boxes(values, boxes, group, F.lit(1))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +91,9 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     key = [*REGION, "reading_ts"]
     n_keys = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n_rows"))
     return (
-        _in_few_tasks(drop_incomplete(REGIONAL_READINGS.read_raw(spark, data_dir), key))
-        .groupBy(utc_day("received_at").alias("day"))
+        drop_incomplete(REGIONAL_READINGS.read_raw(spark, data_dir), key)
+        .select(*key, utc_day("received_at").alias("day"), _task_group())
+        .groupBy("day", "task_group")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(*key), SKETCH_PRECISION).alias("sketch"))
         .withColumn("period_label", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .groupBy("period_label")

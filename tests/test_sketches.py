@@ -1,5 +1,7 @@
 """Approximate jobs stay within their stated error of exact answers computed in pandas."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from sunloom.measures import GRID_HOUR, MEASURES, SOLAR
 from sunloom.profiling import sketches
 from sunloom.sources import tables
-from tests.support import frame, reshuffled, tuples
+from tests.support import frame, plan_of, reshuffled, tuples
 
 
 def assert_quantile(values: pd.Series, estimate: float, share: float, allowed: float) -> None:
@@ -25,6 +27,14 @@ def test_fleet_quantiles(spark, data_dir):
         assert_quantile(history[measure].dropna(), estimate, percent / 100, 0.001)
 
 
+def test_sketches_of_many_scan_tasks_are_merged_within_the_error(spark):
+    values = spark.range(2_000_000, numPartitions=50).selectExpr("'all' AS key", "double(id) AS value")
+    percentiles = sketches.approx_percentiles(values, "key", (1, 50, 99))
+    assert not re.search(r"\bCoalesce \(", plan_of(percentiles))
+    for _, percent, n_values, estimate in tuples(percentiles):
+        assert n_values == 2_000_000 and estimate / n_values == pytest.approx(percent / 100, abs=0.001)
+
+
 def test_arrival_delays(spark, data_dir):
     feeds = {source: frame(feed.read(spark, data_dir)) for source, feed in tables.FEEDS.items()}
     found = tuples(sketches.approx_arrival_delay(spark, data_dir))
