@@ -27,8 +27,8 @@ def fill_hours(hourly: DataFrame, keys: Sequence[str], measures: Sequence[str])
     value it takes that value; before the first it stays null. ``is_added`` marks new hours, in which
     any other column is null, and ``<measure>_filled`` marks values that were missing.
 
-    Each row finds its anchors and then emits the hours up to the next row, so there is one shuffle,
-    one sort and no join against a calendar.
+    Each row finds its anchors and then emits the hours up to the next row, so the rows are shuffled
+    once and never joined against a calendar. The hours of a very long gap come from many tasks.
     """
     others = [name for name in hourly.columns if name not in (*keys, "hour_ts", *measures)]
     series = Window.partitionBy(*keys).orderBy("_from")

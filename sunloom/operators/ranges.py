@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloom.functions import ColumnOrName
+from sunloom.functions import ColumnOrName, as_column
+from sunloom.session import shuffle_partitions
 
 _BLOCK = 4_096
 
@@ -13,9 +14,15 @@ _BLOCK = 4_096
 def expand_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` up to ``last``, given in the column ``name``.
 
-    The range is unrolled block by block, so even a span of centuries builds no large array.
+    The range is unrolled block by block, so even a span of centuries builds no large array. Its first
+    block stays in the row's task, and only further ones are shuffled, to be unrolled by all tasks.
     """
-    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
+    first, last = as_column(first), as_column(last)
+    further = F.explode(F.sequence(first + _BLOCK, last, F.lit(_BLOCK)))
+    spread = rows.where(last >= first + _BLOCK).withColumn("_block", further)
+    # A few small rows stand for millions, so the partitions must not be coalesced.
+    spread = spread.repartition(shuffle_partitions(rows.sparkSession), "_block")
+    blocks = rows.withColumn("_block", first).unionByName(spread)
     block_end = F.least(F.col("_block") + (_BLOCK - 1), last)
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")
 

@@ -115,6 +115,13 @@ def test_expand_range_crosses_blocks(spark):
     assert tuples(expand_range(ranges, "a", "b", "n"), "n") == [(n,) for n in range(-5, 9_001)]
 
 
+def test_the_hours_up_to_a_misdated_reading_come_from_many_tasks(spark):
+    rows = [(1, hour(0), 0.0, None), (1, hour(1_000_000), 1_000_000.0, None)]
+    filled = fill_hours(small_table(spark, rows, SERIES_SCHEMA), ["k"], "ab")
+    tasks = frame(filled.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("a")))
+    assert list(tasks.sum())[1:] == [1_000_001, sum(range(1_000_001))] and tasks["count(1)"].max() < 250_000
+
+
 def test_subtract_day_ranges(spark):
     def ranges(*days):
         rows = [(1, date(2026, 1, first), date(2026, 1, last)) for first, last in days]
