@@ -24,7 +24,6 @@ from sunloom.operators.resample import hourly_mean_of_instants
 from sunloom.operators.reshape import aggregate_each, known_values
 from sunloom.plans.hourly import filled_regions, region_hours
 from sunloom.sources.tables import REGIONAL_READINGS
-from sunloom.storage.workspace import checkpoint
 
 NOMINAL_STEP_SECONDS = HOUR_SECONDS // 2
 # With two regions, each of two equals would look like the other's total.
@@ -187,18 +186,15 @@ def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_total_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot regions whose consumption is about the sum of the others', and so double the national total."""
-    consumption = F.col(CONSUMPTION)
-    hours = checkpoint(
-        hourly_mean_of_instants(_readings(spark, data_dir), REGION, [CONSUMPTION]).where(consumption > NEGLIGIBLE)
-    )
-    totals = (
-        hours.groupBy(*GRID_HOUR)
-        .agg(F.sum(consumption).alias("total"), F.count("*").alias("n_regions"))
-        .where(F.col("n_regions") >= MIN_REGIONS_FOR_TOTAL)
-    )
-    to_others = F.try_divide(consumption, F.col("total") - consumption)
+    own, rest, largest = F.col(CONSUMPTION), F.col("rest"), F.col("largest")
+    hours = hourly_mean_of_instants(_readings(spark, data_dir), REGION, [CONSUMPTION]).where(own > NEGLIGIBLE)
+    same_hour, entry = Window.partitionBy(*GRID_HOUR), F.struct(own, "region_name")
+    # Subtracting a huge value from a total that holds it would cancel all the others, so it is kept apart.
+    to_others = F.try_divide(own, F.when(entry == largest, rest).otherwise(rest - own + largest[CONSUMPTION]))
     return (
-        hours.join(totals, GRID_HOUR)
+        hours.withColumns({"largest": F.max(entry).over(same_hour), "n_regions": F.count("*").over(same_hour)})
+        .where(F.col("n_regions") >= MIN_REGIONS_FOR_TOTAL)
+        .withColumn("rest", F.sum(F.when(entry != largest, own)).over(same_hour))
         .groupBy(*REGION)
         .agg(F.count("*").alias("n_hours"), F.median(to_others).alias("median_ratio"))
         .withColumn("is_suspect", F.coalesce(F.col("median_ratio").between(*TOTAL_RATIO_RANGE), F.lit(False)))
