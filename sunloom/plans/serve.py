@@ -114,11 +114,12 @@ def _publish(datasets: DataFrame, runs: DataFrame, output_dir: str, output_forma
     period = F.concat_ws("_", "first_day", "last_day").alias("period")
     asked = runs.where(is_ok() & (F.col("output_format") == output_format)).select("grid_id", period).distinct()
     rows = datasets.select(*GRID_HOUR, *MEASURES, period).join(asked, asked.columns, "left_semi")
-    if Folder(spark, folder).names():
-        earlier = read_published(spark, folder, output_format, ["period"])
-        beside = attach(earlier, asked.select("period").distinct(), ["period"])
+    asked_again = []
+    if earlier := [name.removeprefix("period=") for name in Folder(spark, folder).names()]:
+        asked_again = asked.where(F.col("period").isin(earlier)).agg(F.collect_set("period")).first()[0]
+        beside = read_published(spark, folder, output_format, ["period"]).where(F.col("period").isin(asked_again))
         rows = rows.unionByName(beside.join(asked, asked.columns, "left_anti"))
-    publish_partitions(rows, folder, output_format, "period")
+    publish_partitions(rows, folder, output_format, "period", also_replace=asked_again)
 
 
 def _run_log(runs: DataFrame, datasets: DataFrame) -> DataFrame:

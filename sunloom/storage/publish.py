@@ -1,6 +1,6 @@
 """The published form of the hourly table: a folder of CSV or JSON Lines parts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -32,11 +32,15 @@ def publish(hourly: DataFrame, folder: str, output_format: str) -> None:
     replace_folder(hourly.sparkSession, folder, _writer(hourly.orderBy(*GRID_HOUR), output_format).save)
 
 
-def publish_partitions(hourly: DataFrame, folder: str, output_format: str, partition: str) -> None:
-    """Write one subfolder per value of ``partition``, replacing only the subfolders that get rows."""
+def publish_partitions(
+    hourly: DataFrame, folder: str, output_format: str, partition: str, also_replace: Iterable[str] = ()
+) -> None:
+    """Write one subfolder per value of ``partition``, replacing only those that get rows or are listed."""
     arranged = hourly.hint("rebalance", partition).sortWithinPartitions(partition, *GRID_HOUR)
     draft = draft_name()
     _writer(arranged, output_format, [partition]).partitionBy(partition).save(f"{folder}/{draft}")
+    for value in also_replace:
+        Folder(hourly.sparkSession, f"{folder}/{draft}/{partition}={value}").create()
     home = Folder(hourly.sparkSession, folder)
     for name in Folder(hourly.sparkSession, f"{folder}/{draft}").names():
         home.promote(f"{draft}/{name}", name)
