@@ -50,10 +50,10 @@ _LEDGER_SCHEMA = """
 """
 
 
-def download_payloads(
+def fetch_remote_payloads(
     spark: SparkSession,
     data_dir: str,
-    services: Mapping[str, Service],
+    services: Mapping[str, Service] | None = None,
     output_dir: str | None = None,
     daily_quota: int = DAILY_QUOTA,
     now: datetime | None = None,
@@ -66,6 +66,7 @@ def download_payloads(
     - ``no_sites`` or ``in_future``: there is nothing to ask for.
     - ``deferred``: the service's quota for this UTC day is spent. The oldest calls go first.
     - ``fetched`` or ``failed``, with the ``error``. Failed and deferred requests wait for the next run.
+    - ``due``: the request would be made, but this is a dry run, as no ``services`` were given.
     """
     now = (now or datetime.now(UTC)).astimezone(UTC)
     output_dir = output_folder(spark, "downloads", output_dir)
@@ -79,8 +80,11 @@ def download_payloads(
     pending = calls.where(F.isnull("status")).drop("status")
 
     due = checkpoint(_within_quota(pending, ledger.read([now.date().isoformat()]), daily_quota, now))
-    ledger.append(due)
-    made = _make_calls(due.join(parts, ["source", "grid_id", "part_no"], "left"), services, output_dir)
+    if services:
+        ledger.append(due)
+        made = _make_calls(due.join(parts, ["source", "grid_id", "part_no"], "left"), services, output_dir)
+    else:
+        made = due.selectExpr(*_CALL_KEY, "'due' AS status", "string(NULL) AS error")
 
     outcomes = pending.join(made, _CALL_KEY, "left").fillna("deferred", ["status"])
     log = stack([calls.where(F.isnotnull("status")), outcomes])
@@ -172,5 +176,5 @@ def _fetch_one(service: Service, call: Call, folder: TaskFolder, name: str) -> s
         body = service(call)
     except (OSError, HTTPException) as error:
         return f"{type(error).__name__}: {error}"
-    folder.put(name, body)
+    folder.put(name, [body])
     return None

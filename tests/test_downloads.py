@@ -10,12 +10,13 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from sunloom import cli
+from sunloom.catalog import job_sql
 from sunloom.plans import downloads
 from sunloom.plans.collect import scan_irradiance_sites
 from sunloom.sources import services, tables
 from sunloom.sources.generation import ENTRIES_FIELD
 from sunloom.sources.services import Call, GenerationService, WeatherService
-from tests.support import tuples, utc, write_table
+from tests.support import frame, run_sql, tuples, utc, write_table
 
 NOW = utc("2026-01-20T08:00")
 CALL = Call(7, date(2026, 1, 14), date(2026, 1, 15), "archive", [44.0, 48.5], [4.0, -2.0])
@@ -44,7 +45,8 @@ def test_downloads_reuse_respect_the_quota_and_resume(spark, tmp_path, monkeypat
 
     def statuses(generation, hours_later):
         both = {"generation": generation, "irradiance": weather}
-        log = downloads.download_payloads(spark, str(tmp_path), both, output_dir, 3, NOW + timedelta(hours=hours_later))
+        now = NOW + timedelta(hours=hours_later)
+        log = downloads.fetch_remote_payloads(spark, str(tmp_path), both, output_dir, 3, now)
         rows = tuples(log, "source", "status", "first_day", "endpoint")
         assert {row[2:] for row in rows if row[3] == "archive"} == {(date(2025, 6, 1), "archive")}
         return [Counter(row[1] for row in rows if row[0] == source) for source in both]
@@ -64,6 +66,22 @@ def test_downloads_reuse_respect_the_quota_and_resume(spark, tmp_path, monkeypat
     assert tuples(scan_irradiance_sites(spark, output_dir), "latitude") == [(41,), (41,), (42,), (42,), (43,), (43,)]
 
 
+def test_without_services_requests_are_only_listed(spark, awkward_dir, tmp_path):
+    log = frame(downloads.fetch_remote_payloads(spark, awkward_dir, output_dir=str(tmp_path)))
+    asked = run_sql(awkward_dir, job_sql("resolved_runs")).query("status == 'ok'")
+
+    def periods(rows, columns=("grid_id", "first_day", "last_day")):
+        return set(rows[list(columns)].itertuples(index=False, name=None))
+
+    for source, readings in (("generation", "solar_values"), ("irradiance", "site_values")):
+        own = log[log.source == source]
+        saved = periods(run_sql(awkward_dir, job_sql(readings)), ["grid_id", "start_date", "end_date"])
+        assert periods(own) == periods(asked)
+        assert periods(own[own.status == "reused"]) == periods(asked) & saved
+    assert set(log.status) == {"reused", "due", "no_sites"}
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+
 @pytest.fixture
 def wire(monkeypatch):
     """Stands in for the network: answers from ``replies`` in turn, and keeps the requests in ``sent``."""
