@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 
 from sunloom.catalog import JOB_GROUPS, JOBS
 from sunloom.plans.build import build_hourly_dataset
-from sunloom.plans.downloads import DAILY_QUOTA, download_payloads
+from sunloom.plans.downloads import DAILY_QUOTA, fetch_remote_payloads
+from sunloom.plans.ingest import SOURCES, ReadingStore
 from sunloom.session import create_session
 from sunloom.sources.services import GenerationService, WeatherService
 from sunloom.sources.tables import SOLAR_PARKS
@@ -68,9 +69,18 @@ def _build(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job, store its result as Parquet under the output folder and show its first rows."""
     job = JOBS[options.job]
-    writes_more = "output_dir" in inspect.signature(job).parameters
-    result = job(create_session(), options.data_dir, **({"output_dir": options.output_dir} if writes_more else {}))
-    save_table(result, f"{options.output_dir}/{options.job}").show()
+    accepted = inspect.signature(job).parameters
+    chosen = {name: getattr(options, name) for name in ("grid_id", "quoted") if getattr(options, name) is not None}
+    if unknown := chosen.keys() - accepted.keys():
+        raise ValueError(f"{options.job} does not take {' or '.join(sorted(unknown))}")
+    chosen |= {"output_dir": options.output_dir} if "output_dir" in accepted else {}
+    save_table(job(create_session(), options.data_dir, **chosen), f"{options.output_dir}/{options.job}").show()
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Take the new responses and exports under DATA_DIR, or that one file, into a stored table of readings."""
+    store = ReadingStore(create_session(), options.output_dir)
+    store.take_in(options.data_dir, options.source, options.grid_id, bool(options.quoted))
 
 
 def _fetch(options: argparse.Namespace) -> None:
@@ -82,7 +92,8 @@ def _fetch(options: argparse.Namespace) -> None:
         "generation": GenerationService(options.generation_url, options.token_url, *credentials),
         "irradiance": WeatherService({"forecast": options.forecast_url, "archive": options.archive_url}),
     }
-    requests = download_payloads(create_session(), options.data_dir, services, options.output_dir, options.daily_quota)
+    spark = create_session()
+    requests = fetch_remote_payloads(spark, options.data_dir, services, options.output_dir, options.daily_quota)
     save_table(requests, f"{options.output_dir}/requests").groupBy("source", "status").count().show()
 
 
@@ -105,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--data-dir", required=True, help="the folder of input tables or landed files")
     folders.add_argument("--output-dir", required=True, help="a folder that all executors can write to")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--grid-id", type=int, help="the grid of files that don't tell it")
+    files.add_argument("--quoted", action="store_const", const=True, help="allow double-quoted CSV fields")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
@@ -112,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
-    add("run", _run, folders).add_argument("job", choices=JOBS, metavar="job")
+    add("run", _run, folders, files).add_argument("job", choices=JOBS, metavar="job")
+    add("ingest", _ingest, folders, files).add_argument("--source", choices=SOURCES, help="default: by file name")
 
     build = add("build", _build, folders)
     build.add_argument("--start-date", help="first UTC day, YYYY-MM-DD (default: yesterday)")
