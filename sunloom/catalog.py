@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from sunloom.learning import evaluation, forecast, regression, robust, training
-from sunloom.plans import build, collect, direct_normal, energy, history, hourly, late, requests, series, serve
+from sunloom.plans import (
+    build,
+    collect,
+    direct_normal,
+    downloads,
+    end_to_end,
+    energy,
+    history,
+    hourly,
+    late,
+    requests,
+    series,
+    serve,
+)
 from sunloom.profiling import datasets, lag, sketches
 from sunloom.profiling import history as history_profile
 from sunloom.quality import exports, landed, parks, regions
@@ -24,6 +37,7 @@ Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Collecting": (
+        downloads.fetch_remote_payloads,
         collect.collect_generation,
         collect.collect_irradiance,
         collect.scan_irradiance_sites,
@@ -45,6 +59,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         hourly.unified_hourly,
         hourly.outer_join_sources,
         build.build_hourly_dataset,
+        end_to_end.build_profile_train,
         requests.validate_run_periods,
         requests.extract_run_periods,
         requests.plan_missing_fetches,
@@ -123,6 +138,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         evaluation.tune_boosting,
         evaluation.rolling_backtest,
         forecast.forecast_day_ahead,
+        forecast.verify_day_ahead,
     ),
     "Streaming": (
         generation.stream_generation_payloads,

@@ -8,18 +8,23 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from sunloom import cli
 from sunloom.operators.periods import Period
 from sunloom.plans.build import build_hourly_dataset
 from sunloom.plans.collect import collect_generation, load_dataset_csv, load_regional_csv
+from sunloom.plans.end_to_end import build_profile_train
 from sunloom.plans.serve import read_run_dataset, run_requested_builds
+from sunloom.profiling.datasets import profile_dataset
 from sunloom.quality.landed import summarise_quarantine, validate_landed_sources
-from sunloom.sources import landing, restore, tables
+from sunloom.sources import landing, loose_files, tables
 from sunloom.sources.checks import SourceError
 from sunloom.sources.generation import ENTRIES_FIELD, GENERATION
 from sunloom.sources.irradiance import VARIABLES
+from sunloom.sources.staging import through_files
 from tests.support import assert_same_rows, tuples, utc, write_table
 
 DAY = "2026-01-15"
@@ -104,11 +109,38 @@ def test_json_records_have_iso_times_and_explicit_nulls(spark, landed, tmp_path)
     assert (records[3]["timestamp"], records[3]["solar_production_mw"]) == (f"{DAY}T12:00:00.000000Z", None)
 
 
-def test_a_published_dataset_can_be_loaded_for_training(spark, tmp_path):
-    (tmp_path / "dataset_csv_lines").mkdir()
-    (tmp_path / "dataset_csv_lines" / "1,1,7,corrected.csv").write_text(DATASET)
-    loaded = tuples(load_dataset_csv(spark, str(tmp_path)))
-    assert loaded[-1] == (1, 6, 7, "corrected", utc(f"{DAY}T14:00"), 500, 110, None, 70, 525, 1400)
+def test_a_later_build_parses_only_what_is_new_or_changed(spark, landed, tmp_path):
+    build_hourly_dataset(spark, str(landed), str(tmp_path), DAY, DAY)
+    earlier = set(tmp_path.glob("intake/*/batch-*"))
+    land_grid(landed, 8)
+    land(landed, tables.REGIONAL_CSV_LINES, 7, 7, EXPORT.replace(";2000;-", ";2001;-"))
+    built = build_hourly_dataset(spark, str(landed), str(tmp_path), "2026-01-14", DAY)
+
+    added = set(tmp_path.glob("intake/*/batch-*")) - earlier
+    parsed = {batch.parent.name: set(pd.read_parquet(batch).grid_id) for batch in added}
+    assert parsed == {"generation": {8}, "irradiance": {8}, "regional": {7, 8}}
+    assert tuples(built.where("ghi = 0"), "grid_id", "consumption_mw") == [(7, 2001), (8, 2000)]
+    assert json.loads((tmp_path / f"report_2026-01-14_{DAY}.json").read_text())["intake"]["regional"]["accepted"] == 20
+
+
+def test_two_grids_are_built_profiled_and_trained_on_without_renaming_a_file(spark, landed, tmp_path):
+    land_grid(landed, 8)
+    result = build_profile_train(spark, str(landed), str(tmp_path), DAY, DAY)
+    hours = result.selectExpr("grid_id", "hour_ts", "actual_mw", "is_test IS NULL", "predicted_mw IS NULL")
+    expected = [(0, False, False), (270, False, False), (22_000, True, True), (None, True, True), (500, True, True)]
+    assert [row[2:] for row in tuples(hours)] == expected * 2
+    assert set(tuples(result, "csv_ratio", "r_ghi_solar", "peak_hour_solar")) == {(800 / 22_770, None, 11)}
+    assert list(pd.read_parquet(tmp_path / "training" / "metrics")) == ["n_test", "mae", "rmse", "r2"]
+    profiles = profile_dataset(spark, str(tmp_path / f"hourly_{DAY}_{DAY}.csv"))
+    assert tuples(profiles, "grid_id", "edition", "n_rows") == [(7, "corrected", 5), (8, "corrected", 5)]
+
+
+def test_a_dataset_of_any_name_takes_its_grid_and_edition_as_parameters_and_may_be_quoted(spark, tmp_path):
+    header = DATASET.splitlines()[0].replace("grid_id,timestamp", 'remark,"timestamp"')
+    (path := tmp_path / "my data+1.csv").write_text(f'{header}\n"a,""b""","{DAY} 09:00:00","1",1e-05,1.0E100,,5,6')
+    loaded = load_dataset_csv(spark, str(path), grid_id=3, edition="origin", quoted=True)
+    assert [row[1:] for row in tuples(loaded)] == [(2, 3, "origin", utc(f"{DAY}T09:00"), 1, 1e-5, 1e100, None, 5, 6)]
+    assert load_dataset_csv(spark, str(path), grid_id=3).isEmpty()
 
 
 def test_bad_arguments_fail_before_anything_is_read(spark, caplog):
@@ -169,7 +201,7 @@ def test_skipped_lines_are_reported_per_file(spark, landed, tmp_path):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_lines_keep_their_numbers_when_tasks_share_a_large_file(spark, tmp_path, monkeypatch, configure, ending):
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(loose_files, "WHOLE_FILE_BYTES", 100)
     configure("spark.sql.files.maxPartitionBytes", "500")
     files = {1: [f"é{n}" if n % 9 else "" for n in range(1, 1_000)], 2: ["small", "", "file"]}
     land(tmp_path, tables.REGIONAL_CSV_LINES, 1, 7, ending.join(files[1]) + ending)
@@ -178,25 +210,38 @@ def test_lines_keep_their_numbers_when_tasks_share_a_large_file(spark, tmp_path,
     assert tuples(landing.read_landed(spark, str(tmp_path), tables.REGIONAL_CSV_LINES)) == expected
 
 
-def test_restoring_an_archive_and_reading_its_files_is_a_round_trip(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(restore, "PART_LINES", 25)
-    archive = tables.DATASET_CSV_LINES.read_raw(spark, awkward_dir)
-    assert restore.restore_files(archive, tables.DATASET_CSV_LINES, str(tmp_path))
-    assert_same_rows(landing.read_files(spark, str(tmp_path), tables.DATASET_CSV_LINES), archive)
+def test_staging_an_archive_as_files_is_a_round_trip(spark, awkward_dir, tmp_path):
+    lines = [(1, 1, 7, "a,b %41+é", "two\nlines\r"), (1, 2, 7, "", ""), (1, 3, 7, "long " * 99, "%0A,%25,\0")]
+    folders = {"dataset_csv_lines": write_table(tmp_path, tables.DATASET_CSV_LINES, lines)}
+    for table in (tables.DATASET_CSV_LINES, tables.REGIONAL_CSV_LINES, tables.IRRADIANCE_PAYLOADS):
+        archive = table.read_raw(spark, folders.get(table.name, awkward_dir))
+        assert_same_rows(through_files(archive, table, str(tmp_path / f"staged_{table.name}")), archive)
+
 
+def test_very_many_payloads_go_through_a_few_files_like_any_others(spark, tmp_path):
+    body = json.dumps({ENTRIES_FIELD: [{"production_type": "SOLAR", "values": [{"start_date": f"{DAY}T09:00"}]}]})
+    rows = [(n, 1, date(2026, 1, 15), date(2026, 1, 15), utc(f"{DAY}T20:00"), body) for n in range(21_000)]
+    data_dir = write_table(tmp_path, tables.GENERATION_PAYLOADS, rows)
+    staged = landing.read_landed(spark, data_dir, tables.GENERATION_PAYLOADS, staging_dir=str(tmp_path / "staged"))
+    assert {Path(name).suffix for name in staged.inputFiles()} == {".json"} and len(staged.inputFiles()) < 100
+    assert collect_generation(spark, data_dir).count() == len(rows)
 
-def test_a_large_archive_is_read_in_place(spark, awkward_dir, monkeypatch):
-    restored = collect_generation(spark, awkward_dir)
-    monkeypatch.setattr(landing, "MAX_RESTORED_BYTES", 100)
-    assert landing.replay_landed(spark, awkward_dir, tables.GENERATION_PAYLOADS).inputFiles()[0].endswith(".parquet")
-    assert_same_rows(collect_generation(spark, awkward_dir), restored)
 
+def test_an_archive_without_a_column_is_named(spark, awkward_dir, tmp_path):
+    name = tables.GENERATION_PAYLOADS.file_name
+    pq.write_table(pq.read_table(Path(awkward_dir) / name).drop_columns("grid_id"), tmp_path / name)
+    with pytest.raises(SourceError, match="source generation_payloads lacks the column 'grid_id'"):
+        collect_generation(spark, str(tmp_path))
 
-@pytest.mark.parametrize(("edition", "text"), [("origin", "two\nlines"), ("very " * 60 + "long", "line")])
-def test_an_archive_that_files_cannot_hold_is_read_in_place(spark, tmp_path, edition, text):
-    rows = [(1, 1, 7, edition, text)]
-    data_dir = write_table(tmp_path, tables.DATASET_CSV_LINES, rows)
-    assert tuples(landing.replay_landed(spark, data_dir, tables.DATASET_CSV_LINES)) == rows
+
+def test_empty_and_oversized_files_are_reported(spark, landed):
+    land(landed, tables.GENERATION_PAYLOADS, 1, 7, "")
+    land(landed, tables.REGIONAL_CSV_LINES, 1, 7, "")
+    findings = tuples(validate_landed_sources(spark, str(landed)).where("item_id = 1"), "source", "status")
+    assert findings == [("generation", "unreadable"), ("regional", "unreadable")]
+    land(landed, tables.GENERATION_PAYLOADS, 2, 7, json.dumps({"remark": "x" * 21_000_000}))
+    quarantined = GENERATION.take_in(spark, str(landed)).quarantined
+    assert tuples(quarantined, "payload_id", "reason") == [(1, "unreadable"), (2, "too_large")]
 
 
 def test_archived_and_loose_files_are_read_together(spark, landed):
@@ -206,10 +251,10 @@ def test_archived_and_loose_files_are_read_together(spark, landed):
         load_dataset_csv(spark, str(landed))
 
 
-def test_a_misnamed_file_is_refused(spark, landed):
+def test_an_export_under_its_own_name_needs_only_a_grid(spark, landed, caplog):
     (landed / "regional_csv_lines" / "export.csv").write_text(EXPORT)
-    with pytest.raises(Exception, match="must be named <file_id>,<line_no>,<grid_id>.csv, not export.csv"):
-        landing.read_landed(spark, str(landed), tables.REGIONAL_CSV_LINES).collect()
+    assert load_regional_csv(spark, str(landed)).count() == 10 and "10 set aside as unknown_grid" in caplog.text
+    assert tuples(load_regional_csv(spark, str(landed), grid_id=3).groupBy("grid_id").count()) == [(3, 10), (7, 10)]
 
 
 def test_a_repeated_request_replaces_its_own_dataset_and_no_other(spark, landed, tmp_path):
@@ -233,3 +278,7 @@ def test_a_repeated_request_replaces_its_own_dataset_and_no_other(spark, landed,
     assert consumption(7, "csv") == [2001, 3100, 3300, 3500, 1400]
     assert consumption(8, "csv") == consumption(8, "json") == [2000, 3100, 3300, 3500, 1400]
     assert consumption(7, "json") == consumption(9, "csv") == []
+
+    land(landed, tables.REGIONAL_CSV_LINES, 8, 8, EXPORT.replace("-15", "-16"))
+    assert serve((8, "json")) == [(0, "ok", 0)]
+    assert consumption(8, "json") == [] and len(consumption(8, "csv")) == 5
