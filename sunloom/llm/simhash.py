@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunloom.llm.components import LINK_SCHEMA, connected_components, contract
+from sunloom.llm.frames import unused_name
 from sunloom.llm.words import Words, count_up, in_chunks, word_rule
 from sunloom.operators.skew import attach, salted_join
 from sunloom.storage.workspace import checkpoint
@@ -40,30 +41,39 @@ def near_duplicate_groups(
     """Give each row of (``doc_id``, ``text``) its ``fingerprint`` and ``component_id``.
 
     Fingerprints link at up to ``max_distance`` differing bits, and a component is named by the least
-    id in it. Null and empty texts have fingerprint 0 and link like any other. Repeated rows are
-    answered once each. A row without an id links to nothing and has no component. Other columns
-    are ignored.
+    id in it, or null if it has none. Null and empty texts have fingerprint 0 and link like any other.
+    Repeated rows are answered once each, and sharing an id links nothing. Other columns are ignored.
     """
-    if not 0 <= max_distance < _BYTES or shingle_words < 1:
-        raise ValueError(f"max_distance must be from 0 to {_BYTES - 1}, and shingle_words at least 1")
     marked = checkpoint(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    named = marked.where("doc_id IS NOT NULL")
-    distinct = checkpoint(named.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
-    parents = connected_components(link_fingerprints(distinct, max_distance))
-    labels = distinct.join(parents, "node", "left").select("fingerprint", F.coalesce("parent", "node").alias("least"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("least")).alias("component_id")
-    return salted_join(marked, labels, ["fingerprint"], "left").select("doc_id", "fingerprint", component)
+    rooted = checkpoint(_rooted_fingerprints(marked, F.col("doc_id").cast("long"), max_distance))
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    labels = salted_join(rooted, names, ["root"]).select("fingerprint", "component_id")
+    return salted_join(marked, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
+    """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    Rows that share an id stay or go together, and rows without one stay.
+    That is the row with the least id, where a missing id comes last. A hash of the text breaks ties,
+    and of rows with the same id and text any one stays.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return documents.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    row = unused_name(documents, "_row")
+    named = documents.withColumn(row, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    marked = named.select(row, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    kept = _rooted_fingerprints(marked, F.col(row), max_distance).groupBy("root").agg(F.min("least").alias(row))
+    return named.dropDuplicates([row]).join(kept.select(row), row).drop(row)
+
+
+def _rooted_fingerprints(marked: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, the ``least`` order among its rows, and the ``root`` of its component."""
+    if not 0 <= max_distance < _BYTES:
+        raise ValueError(f"max_distance must be from 0 to {_BYTES - 1}")
+    distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min(order).alias("least")))
+    parents = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    root = F.coalesce("parent", "fingerprint").alias("root")
+    return distinct.join(parents, "fingerprint", "left").select("fingerprint", "least", root)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -71,6 +81,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     A-Z count as a-z. A text with too few words is one shingle, and a text with none gives 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
 
     def of_chunk(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, _WORD_RULE)
@@ -94,7 +106,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect the ``node`` of every two distinct fingerprints within the distance.
+    """Links that connect every two of these distinct values of ``fingerprint`` that are within the distance.
 
     Pairs exist only inside tasks. What leaves a task is a spanning forest of the pairs it verified.
     """
@@ -106,7 +118,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     masks = [_byte_mask(positions) for positions in combinations(range(depth + max_distance), depth)]
     postings = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     key = ["mask", F.col("fingerprint").bitwiseAND(F.col("mask")), "tile"]
-    tiled = _tile_long_lists(postings.withColumn("bytes", key[1])).select("mask", "tile", "fingerprint", "node")
+    tiled = _tile_long_lists(postings.withColumn("bytes", key[1])).select("mask", "tile", "fingerprint")
     return tiled.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, LINK_SCHEMA)
 
 
@@ -126,8 +138,8 @@ def _tile_long_lists(postings: DataFrame) -> DataFrame:
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Regroup sorted postings into arrays of four rows, none of which ends in the middle of a tile."""
-    held = np.empty((4, 0), np.int64)
+    """Regroup sorted postings into arrays of three rows, none of which ends in the middle of a tile."""
+    held = np.empty((3, 0), np.int64)
     for batch in batches:
         held = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
         last_start = _list_starts(held)[-1]
@@ -137,14 +149,14 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _list_starts(postings: np.ndarray) -> np.ndarray:
-    masks, tiles, prints, _ = postings
+    masks, tiles, prints = postings
     keys = np.stack([masks, prints & masks, tiles])
     return np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0))))
 
 
 def _verified_pairs(postings: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """Hold each posting against the next of its list, then against the one after that, in all lists at once."""
-    masks, _, prints, nodes = postings
+    masks, _, prints = postings
     edges = np.append(_list_starts(postings), len(prints))
     list_ends = np.repeat(edges[1:], np.diff(edges))
     left, gap = np.arange(len(prints)), 1
@@ -158,5 +170,5 @@ def _verified_pairs(postings: np.ndarray, max_distance: int) -> Iterator[np.ndar
         passed_over = shared_bytes[verified] & ~own_masks
         linked = left[verified[(passed_over == 0) | ((passed_over & -passed_over) > own_masks)]]
         if len(linked):
-            yield np.stack([nodes[linked], nodes[linked + gap]])
+            yield np.stack([prints[linked], prints[linked + gap]])
         gap += 1

@@ -41,7 +41,8 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_stay(spark, tmp_path
         assert list(after.columns) == table.column_names and set(after.epoch) == set(after.score) == {"mine"}
         if name in ids:
             assert gone & set(ids.values()) == {ids[name]}
-            assert len(before) - len(after) == len(gone) < 0.15 * len(before)
+            n_repeats = int(name == "simhash_near_dedup")
+            assert len(before) - len(after) - n_repeats == len(gone) < 0.15 * len(before)
         else:
             assert 0.8 <= after.text.str.split().str.len().sum() / before.text.str.split().str.len().sum() < 0.9
         before = after
