@@ -112,15 +112,16 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
     """Add each row's ``shard`` and ``slot``, in place of any columns of those names.
 
-    Slots number a shard's rows from 0 without gaps, in a seeded random order; no task sorts a whole
-    shard. Rows that share a key, null included, get one shard and neighbouring slots. Texts play no
-    part, so they may be null, empty or of any length.
+    The ``key`` decides the shard, so "text" would keep equal texts together. Slots number a shard's rows
+    from 0 without gaps, in a seeded random order of ``row_id``; no task sorts a whole shard or key. Null
+    is a key and an id like any other, and rows that share both get neighbouring slots. Texts may be null,
+    empty or of any length, and no rows give none.
     """
     sharded = rows.withColumn("shard", tree.shard_of(F.col(key)))
-    order = F.xxhash64(F.lit(tree.seed), F.col(key))
+    order = F.xxhash64(F.lit(tree.seed), F.col(row_id))
     return offsets_in_hash_order(sharded, "shard", order, F.lit(1), "slot")
 
 
