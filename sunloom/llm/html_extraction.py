@@ -1,18 +1,20 @@
 """Extracting the main text of web pages by removing each site's template.
 
 A first pass hashes the subtrees of every page, and Spark counts on how many of a host's pages each
-occurs. A second pass deletes those that recur and keeps the remaining text. Only hashes are counted,
-with partial sums, so a host may hold any share of the pages.
+occurs. A second pass deletes those that recur. Counting cannot reveal what changes from page to page,
+such as adverts and comments, so the markup then decides among the blocks that remain. Only hashes are
+counted, with partial sums, so a host may hold any share of the pages.
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunloom.llm.frames import or_empty, unused_name
-from sunloom.llm.html_outline import UNMARKED, Outline
+from sunloom.llm.html_outline import FURNITURE, UNMARKED, Block, Outline, Subtree
 from sunloom.llm.words import in_chunks
 from sunloom.operators.skew import attach
 from sunloom.storage.workspace import checkpoint
@@ -25,11 +27,14 @@ class TemplateRule:
     """A subtree is template if it is on at least ``min_pages`` of a host's pages and on ``min_share`` of them.
 
     Articles do quote the same lines. So within an ``article`` or ``main`` element it takes ``marked_share``.
+    A large host has sections with templates of their own. So ``section_share`` is enough outside the element
+    that holds the text peculiar to a page.
     """
 
     min_pages: int = 5
     min_share: float = 0.3
     marked_share: float = 0.8
+    section_share: float = 0.01
 
 
 def host_of(url: Column) -> Column:
@@ -40,19 +45,21 @@ def host_of(url: Column) -> Column:
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """The recurring subtrees: ``host``, ``digest``, ``n_pages`` and their ``share`` of the host's pages.
 
-    Pages of a host with the very same subtrees count once, so copies of an article are not a template.
+    Pages of a host with the same content count once, so copies of an article are not a template.
     """
+    hashed = pa.struct({"content": pa.int64(), "digests": pa.list_(pa.int64())})
 
     def digests_of(chunk: pa.Array) -> pa.Array:
-        digests = (sorted({subtree.digest for subtree in Outline(page).subtrees}) for page in chunk.to_pylist())
-        return pa.array(digests, pa.list_(pa.int64()))
+        outlines = map(Outline, chunk.to_pylist())
+        return pa.array(((one.content_digest, sorted({s.digest for s in one.subtrees})) for one in outlines), hashed)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("content long, digests array<long>")
     def hash_subtrees(html: pa.Array) -> pa.Array:
         return in_chunks(digests_of, html)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
-    outlines = checkpoint(hosted.select("host", hash_subtrees("html").alias("digests")).distinct())
+    copies = hosted.select("host", hash_subtrees("html").alias("page")).groupBy("host", "page.content")
+    outlines = checkpoint(copies.agg(F.min("page.digests").alias("digests")))
     hosts = outlines.where(F.size("digests") > 0).groupBy("host").agg(F.count("*").alias("n_all"))
     subtrees = outlines.select("host", F.explode("digests").alias("digest"))
     counts = subtrees.groupBy("host", "digest").agg(F.count("*").alias("n_pages"))
@@ -60,7 +67,7 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         counts.where(F.col("n_pages") >= rule.min_pages), hosts.where(F.col("n_all") >= rule.min_pages), ["host"]
     )
     shares = recurring.select("host", "digest", "n_pages", (F.col("n_pages") / F.col("n_all")).alias("share"))
-    return shares.where(F.col("share") >= min(rule.min_share, rule.marked_share))
+    return shares.where(F.col("share") >= min(rule.min_share, rule.marked_share, rule.section_share))
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -72,12 +79,11 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     space, and blocks are joined by line feeds.
 
     Null or empty HTML gives empty text. Pages of any length or depth are read whole. A page without a
-    host has no template. Repeated rows are answered one by one.
+    host has no template. Repeated rows are answered one by one, and no pages give none.
     """
 
     def texts_of(chunk: pa.Array, templates: pa.Array) -> pa.Array:
-        shares = (dict(template.as_py() or ()) for template in templates)
-        texts = (_main_text(Outline(page), own, rule) for page, own in zip(chunk.to_pylist(), shares))
+        texts = (_main_text(Outline(page), _shares(own), rule) for page, own in zip(chunk.to_pylist(), templates))
         return pa.array(texts, pa.string())
 
     @F.arrow_udf("string")
@@ -92,11 +98,42 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     return matched.withColumn("text", main_text("html", template)).drop(host, template)
 
 
+def _shares(template: pa.MapScalar) -> dict[int, float]:
+    """The map as a dict, made column by column because a large host has hundreds of entries."""
+    return dict(zip(*(column.to_numpy().tolist() for column in template.values.flatten()))) if template.is_valid else {}
+
+
 def _main_text(outline: Outline, shares: dict[int, float], rule: TemplateRule) -> str:
-    marking = max((block.marking for block in outline.blocks), default=UNMARKED)
-    least_share = rule.min_share if marking == UNMARKED else rule.marked_share
-    kept = [block.marking == marking and (marking != UNMARKED or not block.is_links) for block in outline.blocks]
-    for digest, start, end in outline.subtrees:
-        if digest in shares and shares[digest] >= least_share:
-            kept[start:end] = [False] * (end - start)
-    return "\n".join(block.text for block, is_kept in zip(outline.blocks, kept) if is_kept)
+    blocks = _without_template(outline, shares, rule)
+    marking = max([UNMARKED, *(block.marking for block in blocks)])
+    best = (block for block in blocks if block.marking == marking)
+    return "\n".join(block.text for block in best if marking != UNMARKED or not block.is_links)
+
+
+def _without_template(outline: Outline, shares: dict[int, float], rule: TemplateRule) -> list[Block]:
+    blocks, recurring = outline.blocks, [subtree for subtree in outline.subtrees if subtree.digest in shares]
+    body = _body(outline, recurring)
+
+    def least_share(subtree: Subtree) -> float:
+        if any(block.marking > UNMARKED for block in blocks[subtree.start : subtree.end]):
+            return rule.marked_share
+        return rule.min_share if subtree.start < body.stop and body.start < subtree.end else rule.section_share
+
+    template = [subtree for subtree in recurring if shares[subtree.digest] >= least_share(subtree)]
+    return [blocks[number] for number in _outside(template, len(blocks))]
+
+
+def _body(outline: Outline, recurring: list[Subtree]) -> range:
+    """The blocks of the smallest element that has several, among them all the prose that does not recur."""
+    blocks = outline.blocks
+    own = [n for n in _outside(recurring, len(blocks)) if blocks[n].marking != FURNITURE and not blocks[n].is_links]
+    elements = (range(start, end) for _, start, end in outline.subtrees if own and end - start > 1)
+    return min((held for held in elements if own[0] in held and own[-1] in held), key=len, default=range(len(blocks)))
+
+
+def _outside(subtrees: list[Subtree], n_blocks: int) -> list[int]:
+    """The numbers of the blocks that lie in none of the subtrees."""
+    free = [True] * n_blocks
+    for _, start, end in subtrees:
+        free[start:end] = [False] * (end - start)
+    return list(compress(range(n_blocks), free))

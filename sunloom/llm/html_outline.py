@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
 # Elements, and words that start a class, id or role, which mark what is never part of an article.
-_FURNITURE = frozenset(
+_FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
 _FURNITURE_NAME = re.compile(
@@ -43,8 +44,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 
-# How surely the markup says that a block is main text.
-UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+# What the markup says of a block, from surely not to surely main text.
+FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = range(4)
 
 
 class Block(NamedTuple):
@@ -72,15 +73,19 @@ class _Element:
     in_header: bool = False
     content: list[str] = field(default_factory=list)
 
+    @property
+    def text_marking(self) -> int:
+        return FURNITURE if self.is_furniture or self.in_header else self.marking
+
 
 class Outline:
-    """The ``blocks`` and ``subtrees`` of a page, leaving out what its markup already declares to be furniture."""
+    """The ``blocks`` and ``subtrees`` of a page, without scripts, styles and furniture in the middle of a block."""
 
     def __init__(self, page: str | None):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self._open, self._n_open = [_Element("")], Counter()
-        self._pieces, self._in_link, self._has_plain_text = [], False, False
+        self._pieces, self._marking, self._in_link, self._has_plain_text = [], UNMARKED, False, False
 
         page, position = (page or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), 0
         for markup in _MARKUP.finditer(page):
@@ -95,8 +100,14 @@ class Outline:
         while len(self._open) > 1:
             self._close()
 
+    @property
+    def content_digest(self) -> int:
+        """The same for pages that differ only in their furniture."""
+        return _digest(block.text for block in self.blocks if block.marking != FURNITURE)
+
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture and not self._open[-1].in_header:
+        if text and (self._open[-1].tag in _BLOCKS or self._open[-1].text_marking != FURNITURE):
+            self._marking = self._open[-1].text_marking
             self._pieces.append(_decode(text))
             self._has_plain_text |= not self._in_link and any(map(str.isalnum, text))
 
@@ -127,7 +138,7 @@ class Outline:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             is_links = not self._has_plain_text and any(map(str.isalnum, text))
-            self.blocks.append(Block(text, self._open[-1].marking, is_links))
+            self.blocks.append(Block(text, self._marking, is_links))
             self._open[-1].content.append(text)
         self._pieces, self._has_plain_text = [], False
 
@@ -135,7 +146,7 @@ class Outline:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
         if element.content:
-            digest = xxhash.xxh3_64_intdigest("\n".join([element.tag, *element.content])) - 2**63
+            digest = _digest([element.tag, *element.content])
             self.subtrees.append(Subtree(digest, element.first_block, len(self.blocks)))
             self._open[-1].content.append(f"\t{digest}")
         return element.tag
@@ -148,7 +159,7 @@ def _classify(element: _Element, attributes: str) -> None:
     named = None if element.tag in ("html", "body", "main") else _FURNITURE_NAME.search(" ".join(names.values()))
     if element.tag == "header" or (named and named["header"]):
         element.in_header = True
-    elif named or is_hidden or element.tag in _FURNITURE:
+    elif named or is_hidden or element.tag in _FURNITURE_TAGS:
         element.is_furniture = True
     elif "article" in (element.tag, names.get("role")):
         element.marking, element.in_header = IN_ARTICLE, False
@@ -158,6 +169,10 @@ def _classify(element: _Element, attributes: str) -> None:
         element.in_header = False
 
 
+def _digest(lines: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(lines)) - 2**63
+
+
 def _decode(text: str) -> str:
     """Resolve character references. Python refuses numbers of thousands of digits, which name no character."""
     return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

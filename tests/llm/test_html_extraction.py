@@ -6,7 +6,7 @@ import re
 import pytest
 
 from sunloom.llm.html_extraction import extract_main_text, site_templates
-from sunloom.llm.html_outline import Outline
+from sunloom.llm.html_outline import FURNITURE, Outline
 from sunloom.llm.jobs import extract_pages
 from sunloom.session import small_table
 from tests.llm.corpora import sample_rows, with_clashing
@@ -39,7 +39,7 @@ def texts(table) -> list[str]:
     ids=range(9),
 )
 def test_blocks_of_broken_and_declared_markup(page, expected):
-    assert [block.text for block in Outline(page).blocks] == expected
+    assert [block.text for block in Outline(page).blocks if block.marking != FURNITURE] == expected
 
 
 def test_subtrees_that_recur_on_a_host_go_there_and_only_there(spark, either_plan):
@@ -58,13 +58,26 @@ def test_subtrees_that_recur_on_a_host_go_there_and_only_there(spark, either_pla
     assert counts == [*[("a.example", 30, 1)] * 3, ("b.example", 5, 0.5), ("b.example", 10, 1)]
 
 
+def test_copies_of_an_article_under_changing_adverts_are_no_template(spark):
+    page = "<div class=ad>advert {}</div><article>{}</article><div>Imprint</div>".format
+    stories = ["the same story"] * 50 + [f"story {n}" for n in range(5)]
+    assert texts(pages(spark, [(f"http://a/{n}", page(n, story)) for n, story in enumerate(stories)])) == stories
+
+
+def article_of(page: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
 def test_the_job_gives_the_articles_of_the_sample(spark):
-    expected = []
-    for page in sample_rows("pages"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        expected.append((page["page_id"], page["url"], text, len(text)))
-    assert tuples(extract_pages(spark, sample_dir("sf0.01"))) == sorted(expected)
+    articles = [(page["page_id"], page["url"], article_of(page["html"])) for page in sample_rows("pages")]
+    assert tuples(extract_pages(spark, sample_dir("sf0.01"))) == sorted((*row, len(row[-1])) for row in articles)
+
+
+def test_counting_alone_finds_the_templates_of_many_small_sections_and_spares_quotes(spark):
+    page = "<div>Section {0}</div><div><h1>Title {1}</h1><p>Story {1}<p>Quote {2}</div><div>Editor {0}</div>".format
+    table = pages(spark, [(f"http://a/{n}", page(n % 50, n, n % 4)) for n in range(300)])
+    assert texts(table) == [f"Title {n}\nStory {n}\nQuote {n % 4}" for n in range(300)]
 
 
 def test_nulls_long_pages_and_other_columns(spark):
