@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunloom.llm.words import Words, count_up, in_chunks, text_chunks, utf8, word_rule
 from sunloom.operators.skew import salted_join
@@ -39,6 +40,7 @@ _LONGEST_SEARCHED_PERIOD = 31
 # The tag tells apart different texts that were given the same id.
 _KEY = ["doc_id", "tag"]
 _ALONE, _FIRST, _LATER = range(3)
+_INPUT = "doc_id long, text string"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -56,8 +58,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, p
     if not 1 <= period <= window:
         raise ValueError("period must be from 1 to the window's length")
     anchoring = _Anchoring(window, period, difference_cover(period))
-    tagged = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"), "text")
-    # All three joins below read one and the same shuffle of these texts.
+    # All three joins below read one shuffle of the texts. An idle cast would make one of their plans differ.
+    tagged = documents.select("doc_id", "text").to(StructType.fromDDL(_INPUT)).withColumn("tag", F.hash("text"))
     texts = tagged.where("doc_id IS NOT NULL")
     copies = _later_copies(texts)
 
