@@ -127,8 +127,8 @@ def _compare(texts: DataFrame, choose: Callable, length: int, n_longs: int) -> D
     """Hash the chosen phrases, and tell of each whether another document has it, and whether a smaller one does.
 
     Tasks first compare the phrases they hold. Only a phrase's first document among those must meet
-    the other tasks' ones; the rest is settled and scatters by document. However common a phrase is,
-    its group thus gets one document's rows for every ``HELD_PHRASES``.
+    the other tasks' ones, in one row with all its ``positions``. The rest is settled and makes one row
+    per document. However common a phrase is, its group thus gets one row for every ``HELD_PHRASES``.
     """
     digest_columns = [f"digest_{number}" for number in range(n_longs)]
     digest = xxhash.xxh3_64_digest if n_longs == 1 else xxhash.xxh3_128_digest
@@ -142,8 +142,13 @@ def _compare(texts: DataFrame, choose: Callable, length: int, n_longs: int) -> D
 
     def settled(held: list[list[np.ndarray]]) -> pa.RecordBatch:
         ids, tags, digests, positions = map(np.concatenate, zip(*held))
-        columns = [_standing(ids, digests), ids, tags, *digests.T, positions]
-        return pa.record_batch(columns, ["standing", *_KEY, *digest_columns, "position"])
+        standing = _standing(ids, digests)
+        digests[standing == _LATER] = 0
+        columns = [standing, ids, tags, *digests.T]
+        kinds = _number_alike(np.column_stack(columns))
+        order, edges = np.argsort(kinds, kind="stable"), np.append(0, np.bincount(kinds).cumsum()).astype(np.int32)
+        folded = [*(column[order[edges[:-1]]] for column in columns), pa.ListArray.from_arrays(edges, positions[order])]
+        return pa.record_batch(folded, ["standing", *_KEY, *digest_columns, "positions"])
 
     def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -156,19 +161,18 @@ def _compare(texts: DataFrame, choose: Callable, length: int, n_longs: int) -> D
             yield settled(held)
 
     digest_fields = ", ".join(f"{name} long" for name in digest_columns)
-    phrases = texts.mapInArrow(hash_phrases, f"standing byte, doc_id long, tag int, {digest_fields}, position int")
+    schema = f"standing byte, doc_id long, tag int, {digest_fields}, positions array<int>"
     standing, doc_id = F.col("standing"), F.col("doc_id")
     equal = Window.partitionBy(*digest_columns, F.when(standing == _LATER, doc_id))
     first, last = F.min(doc_id).over(equal), F.max(doc_id).over(equal)
-    return phrases.withColumns(
+    return texts.mapInArrow(hash_phrases, schema).withColumns(
         {"is_shared": (standing != _ALONE) | (first < last), "is_later": (standing == _LATER) | (first < doc_id)}
     )
 
 
 def _standing(ids: np.ndarray, digests: np.ndarray) -> np.ndarray:
     """Whether each row's document is the only one here with its digest, the first of several, or a later one."""
-    whole = pa.Array.from_buffers(pa.binary(8 * digests.shape[1]), len(ids), [None, pa.py_buffer(digests.ravel())])
-    groups = whole.dictionary_encode().indices.to_numpy()
+    groups = _number_alike(digests)
     first = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(first, groups, ids)
     later = ids > first[groups]
@@ -176,8 +180,14 @@ def _standing(ids: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return np.select([later, has_later[groups]], [_LATER, _FIRST], _ALONE).astype(np.int8)
 
 
+def _number_alike(rows: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of a matrix of longs from 0."""
+    whole = pa.Array.from_buffers(pa.binary(8 * rows.shape[1]), len(rows), [None, pa.py_buffer(rows.ravel())])
+    return whole.dictionary_encode().indices.to_numpy()
+
+
 def _positions(phrases: DataFrame) -> DataFrame:
-    return phrases.groupBy(*_KEY).agg(F.collect_list("position").alias("positions"))
+    return phrases.groupBy(*_KEY).agg(F.flatten(F.collect_list("positions")).alias("positions"))
 
 
 def _cut(window: int) -> Column:

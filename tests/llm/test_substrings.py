@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunloom.catalog import job_sql
 from sunloom.llm import substrings, words
@@ -55,6 +56,13 @@ def test_overlapping_repeats_and_large_groups_match_brute_force(spark, at_scale,
     assert found(remove_repeated_passages(documents(spark, rows), window, period)) == every_window(rows, window)
 
 
+def test_a_phrase_that_fills_every_document_leaves_a_task_as_one_row_per_document(spark):
+    texts = documents(spark, [(n, "ha " * (500 + n)) for n in range(30)]).withColumn("tag", F.lit(0))
+    anchoring = substrings._Anchoring(50, 31, difference_cover(31))
+    anchors = substrings._compare(texts, anchoring.anchors, anchoring.length, n_longs=1)
+    assert tuples(anchors, "doc_id", "is_shared", "is_later") == [(n, True, n > 0) for n in range(30)]
+
+
 def test_spacing_nulls_repeated_rows_and_other_columns(spark):
     long = " ".join(prose(1, 150_000))
     rows = [(1, "a b c"), (1, "a b c"), (1, "x a b c"), (2, " É\ta\nb  c d\N{NO-BREAK SPACE}e\n"), (3, None), (4, "")]
