@@ -52,7 +52,8 @@ def test_a_grids_model_equals_exhaustive_boosting(spark):
         expected += 0.1 * exhaustive_tree(points, labels - expected, 3)
 
     rows = small_table(spark, np.column_stack([points, labels, expected]), doubles([*FEATURES, LABEL, "expected"]))
-    scored = frame(boost_each_grid(rows.selectExpr("*", "1 AS grid_id", "now() AS hour_ts", "false AS is_test"), 1))
+    one_grid = rows.selectExpr("*", "1 AS grid_id", "now() AS hour_ts", "false AS is_test")
+    scored = frame(boost_each_grid(one_grid, 1, Boosting(n_trees=20)))
     np.testing.assert_allclose(scored.predicted_mw, scored.expected, atol=1e-3)
 
 
