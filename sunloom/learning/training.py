@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, root_mean_square
 from sunloom.functions.times import hour_label
-from sunloom.learning.boosting import BoostedModel, Boosting, fit_boosting
+from sunloom.learning.boosting import MAX_BINS, BoostedModel, Boosting, fit_boosting
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
 from sunloom.learning.grid_boosting import boost_each_grid
 from sunloom.measures import GRID, GRID_HOUR, MEASURES
@@ -112,20 +112,32 @@ def irradiance_feature_importance(spark: SparkSession, data_dir: str, seed: int
     can stand in for one another, so a large share doesn't make one necessary; the held-out RMSE of
     models refitted without the feature and on it alone, next to the full model's, shows whether it is.
     """
-    rows = train_test_split(spark, data_dir, seed)
+    rows = _with_tails(train_test_split(spark, data_dir, seed))
     without = {feature: tuple(other for other in FEATURES if other != feature) for feature in FEATURES}
     subsets = [FEATURES, *without.values(), *((feature,) for feature in FEATURES)]
 
     def fit_and_test(features: tuple[str, ...]) -> tuple[BoostedModel, float | None]:
-        model = fit_boosting(rows.where("NOT is_test"), Boosting(features=features))
+        model = fit_boosting(rows.where("NOT is_test"), Boosting(features=(*features, *map(_tail, features))))
         error = F.col(LABEL) - F.col("predicted_mw")
         return model, model.score(rows.where("is_test")).agg(root_mean_square(error)).first()[0]
 
     models, errors = zip(*run_together(spark, *(partial(fit_and_test, features) for features in subsets)))
     rmse = dict(zip(subsets, errors))
-    importance = [
-        (name, share, rmse[FEATURES], rmse[without[name]], rmse[(name,)])
-        for name, share in models[0].gain_shares().items()
-    ]
+    parts = models[0].gain_shares()
+    shares = {name: None if parts[name] is None else parts[name] + parts[_tail(name)] for name in FEATURES}
+    importance = [(name, shares[name], rmse[FEATURES], rmse[without[name]], rmse[(name,)]) for name in FEATURES]
     schema = "feature string, gain_share double, rmse double, rmse_without double, rmse_alone double"
     return small_table(spark, importance, schema)
+
+
+def _with_tails(rows: DataFrame) -> DataFrame:
+    """Add a copy of each feature that varies only within its highest bin, and so gets split points there.
+
+    Rare huge readings share that bin with ordinary ones. Other features would be credited for telling them apart.
+    """
+    edges = rows.where("NOT is_test").agg(*(F.percentile_approx(name, 1 - 1 / MAX_BINS) for name in FEATURES)).first()
+    return rows.withColumns({_tail(name): F.greatest(name, F.lit(edge)) for name, edge in zip(FEATURES, edges)})
+
+
+def _tail(feature: str) -> str:
+    return f"{feature}_tail"
