@@ -1,20 +1,24 @@
-"""The dense features of a text from which toxicity is judged."""
+"""The dense features of a text from which toxicity is judged.
+
+Each distinct token of a chunk of texts is examined once, by Arrow's string kernels. Only the few that
+hold digits, symbols or stretched letters are read one by one.
+"""
 
 import re
 import string
-import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache, partial
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sunloom.llm.words import count_up, in_chunks
+from sunloom.llm.words import in_chunks
 
 # Common English insults and swear words, and words of threat. Other languages' are learnt from the labels.
 INSULTS = frozenset(
@@ -37,7 +41,8 @@ FOLDS = 5
 ALL_FOLDS = FOLDS
 _PASSAGE_WORDS = 100
 _EDGE_MARKS = string.punctuation + "¡¿«»“”‘’…"
-_SYMBOLS = frozenset("#$%&*@")
+_SYMBOL = "[#$%&*@]"
+_EXCLAMATION = r"!|\?\?"
 _STRETCHED = re.compile(r"(.)\1\1+")
 
 
@@ -71,30 +76,12 @@ FEATURES = (
 )
 
 
-def plain_word(token: str) -> str:
-    """A token in lower case without its punctuation, look-alike characters and stretched letters."""
-    word = token.strip(_EDGE_MARKS).lower()
-    if not word.isalpha():
-        word = "".join(filter(str.isalpha, word.translate(_LOOK_ALIKES))) if any(map(str.isalpha, word)) else ""
-    return _STRETCHED.sub(r"\1", word) if _STRETCHED.search(word) else word
-
-
-def stem_term(word: str) -> str:
-    """The lexicon entry that a word shares with its inflected forms."""
-    return f"{word[:STEM_LETTERS]}-"
-
-
 def lexicon_terms(text: Column) -> Column:
     """The distinct plain words of a text, and their stems."""
 
-    def of_chunk(plain: Callable[[str], str], texts: pa.Array) -> pa.Array:
-        words = (set(map(plain, (text or "").split())) - {""} for text in texts.to_pylist())
-        return pa.array(([*own, *set(map(stem_term, own))] for own in words), pa.list_(pa.string()))
-
     @F.arrow_udf("array<string>")
-    def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        plain = _remembered(plain_word)
-        return (in_chunks(partial(of_chunk, plain), texts) for texts in batches)
+    def terms(texts: pa.Array) -> pa.Array:
+        return in_chunks(_terms, texts)
 
     return terms(text)
 
@@ -110,53 +97,110 @@ def dense_features(text: Column, fold: Column, lexicon: Broadcast) -> Column:
     return toxicity_features(text, fold)
 
 
-def _remembered(function: Callable) -> Callable:
-    return lru_cache(maxsize=2**18)(function)
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of some texts. ``owners`` gives each one's text, and ``kinds`` its place among the distinct ones.
 
+    Those are given as ``typed``; ``bare``, in lower case without the punctuation around them; and as plain
+    ``words``, without look-alike characters and stretched letters. A token without letters has the empty word.
+    """
 
-class _Marker:
-    """Marks tokens, and remembers the kind of each recent one.
+    owners: np.ndarray
+    kinds: np.ndarray
+    typed: pa.Array
+    bare: pa.Array
+    words: pa.Array
 
-    A kind is a token's marks in every fold and, if a list or the lexicon knows its word, a code for that.
-    """
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Tokens":
+        """Split texts at white space. A null text has no tokens."""
+        pieces = pc.utf8_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        encoded = pieces.flatten().dictionary_encode()
+        typed, kinds = encoded.dictionary, encoded.indices.to_numpy()
+        is_token = _flags(pc.not_equal(typed, ""))[kinds]
+        bare = pc.utf8_lower(pc.utf8_trim(typed, _EDGE_MARKS))
+        is_odd = pa.array(~_flags(pc.utf8_is_alpha(bare)) | _may_be_stretched(bare))
+        mended = pa.array(map(_undisguised, bare.filter(is_odd).to_pylist()), pa.string())
+        owners = pc.list_parent_indices(pieces).to_numpy()
+        return cls(owners[is_token], kinds[is_token], typed, bare, pc.replace_with_mask(bare, is_odd, mended))
+
+    @property
+    def stems(self) -> pa.Array:
+        """The lexicon entry that each word shares with its inflected forms."""
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.words, 0, STEM_LETTERS), "-", "")
+
+    def hold(self, punctuation: str) -> np.ndarray:
+        """Whether each distinct token holds a match of the pattern, which no letter may match."""
+        found = ~_flags(pc.utf8_is_alpha(self.typed))
+        found[found] = _flags(pc.match_substring_regex(self.typed.filter(found), punctuation))
+        return found
+
+
+def _flags(booleans: pa.Array) -> np.ndarray:
+    return booleans.to_numpy(zero_copy_only=False)
+
+
+def _may_be_stretched(words: pa.Array) -> np.ndarray:
+    """Whether three equal characters in a row start in each word, when all are written without gaps."""
+    line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+    chars = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    triples = np.flatnonzero((chars[:-2] == chars[1:-1]) & (chars[:-2] == chars[2:]))
+    holders = np.searchsorted(np.cumsum(pc.utf8_length(words).to_numpy()), triples, side="right")
+    return np.bincount(holders, minlength=len(words)) > 0
+
+
+def _undisguised(bare: str) -> str:
+    if not any(map(str.isalpha, bare)):
+        return ""
+    return _STRETCHED.sub(r"\1", "".join(filter(str.isalpha, bare.translate(_LOOK_ALIKES))))
+
+
+class _Marker:
+    """Marks tokens by their looks, by the built-in lists and by a learnt lexicon."""
 
     def __init__(self, lexicon: Mapping[str, list[int]]):
-        self._lexicon, self._kinds = lexicon, {}
-        self._kind_of = _remembered(self._find_kind)
-
-    def mark(self, tokens: Iterator[str], folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's marks in its fold, and its word's code."""
-        kinds = np.fromiter(map(self._kind_of, tokens), np.int32, len(folds))
-        table = np.array(list(self._kinds), np.int64).reshape(-1, FOLDS + 2)
-        return table[kinds, folds], table[kinds, -1]
-
-    def _find_kind(self, token: str) -> int:
-        word = plain_word(token)
-        own = listed = _LISTED.get(word, 0)
-        if word != token:
-            own |= Mark.CAPITALS * (len(word) > 1 and token.isupper())
-            own |= Mark.EXCLAIMED * ("!" in token or "??" in token)
-            own |= Mark.SYMBOLS * (not _SYMBOLS.isdisjoint(token))
-            own |= Mark.OBFUSCATED * (word not in ("", token.strip(_EDGE_MARKS).lower().replace("'", "")))
-        marks, code = (own,) * (FOLDS + 1), 0
-        of_word, of_stem = self._lexicon.get(word), self._lexicon.get(stem_term(word))
-        if listed or of_word or of_stem:
-            marks = [own | a | b for a, b in zip(of_word or marks, of_stem or marks)]
-            code = zlib.crc32(word.encode())
-        return self._kinds.setdefault((*marks, code), len(self._kinds))
+        terms, unknown = list({**_LISTED, **lexicon}), [0] * (FOLDS + 1)
+        known = [[mark | _LISTED.get(term, 0) for mark in lexicon.get(term, unknown)] for term in terms]
+        self._terms, self._marks = pa.array(terms), np.array([*known, unknown], np.int16)
+
+    def mark(self, tokens: _Tokens, folds: np.ndarray) -> np.ndarray:
+        """Each token's marks in its fold."""
+        lengths = pc.utf8_length(tokens.words).to_numpy()
+        is_altered = _flags(pc.not_equal(tokens.words, pc.replace_substring(tokens.bare, "'", "")))
+        looks = {
+            Mark.CAPITALS: (lengths > 1) & _flags(pc.utf8_is_upper(tokens.typed)),
+            Mark.EXCLAIMED: tokens.hold(_EXCLAMATION),
+            Mark.SYMBOLS: tokens.hold(_SYMBOL),
+            Mark.OBFUSCATED: (lengths > 0) & is_altered,
+        }
+        marks = sum(np.int16(mark) * applies for mark, applies in looks.items())[tokens.kinds]
+        for terms in (tokens.words, tokens.stems):
+            entries = pc.index_in(terms, self._terms).fill_null(-1).to_numpy()
+            marks |= self._marks[entries[tokens.kinds], folds]
+        return marks
+
+
+def _terms(texts: pa.Array) -> pa.Array:
+    tokens = _Tokens.of(texts)
+    terms = pa.concat_arrays([tokens.words, tokens.stems]).dictionary_encode()
+    is_word = _flags(pc.not_equal(tokens.words, ""))[tokens.kinds]
+    numbers = terms.indices.to_numpy().reshape(2, -1)[:, tokens.kinds[is_word]]
+    uses = np.sort(tokens.owners[is_word] << 32 | numbers, axis=None)
+    owners, numbers = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, terms.dictionary.take(numbers))
 
 
 def _features(marker: _Marker, texts: pa.Array, folds: pa.Array) -> pa.Array:
-    tokens = [(text or "").split() for text in texts.to_pylist()]
-    n_words = np.fromiter(map(len, tokens), np.int64)
-    owners, _ = count_up(n_words)
-    marks, codes = marker.mark(chain.from_iterable(tokens), folds.to_numpy()[owners])
+    tokens = _Tokens.of(texts)
+    owners = tokens.owners
+    n_words, marks = np.bincount(owners, minlength=len(texts)), marker.mark(tokens, folds.to_numpy()[owners])
 
     def count(words: np.ndarray) -> np.ndarray:
-        return np.bincount(owners[words], minlength=len(tokens))
+        return np.bincount(owners[words], minlength=len(texts))
 
     def most(words: np.ndarray, values: np.ndarray) -> np.ndarray:
-        np.maximum.at(highest := np.zeros(len(tokens)), owners[words], values)
+        np.maximum.at(highest := np.zeros(len(texts)), owners[words], values)
         return highest
 
     found = {name: np.flatnonzero(marks & mask) for name, mask in _COUNTED.items()}
@@ -166,7 +210,8 @@ def _features(marker: _Marker, texts: pa.Array, folds: pa.Array) -> pa.Array:
 
     abuse, pronouns = found["abuse"], found["second_person"]
     for words in (abuse, np.union1d(abuse, found["suspect_word"])):
-        columns.append(count(words[np.unique(owners[words] << 32 | codes[words], return_index=True)[1]]))
+        codes = tokens.words.take(tokens.kinds[words]).dictionary_encode().indices.to_numpy()
+        columns.append(count(words[np.unique(owners[words] << 32 | codes, return_index=True)[1]]))
     nearness = np.zeros(len(abuse))
     for side in (0, 1) if len(pronouns) else ():
         nearest = pronouns[np.clip(np.searchsorted(pronouns, abuse) - side, 0, len(pronouns) - 1)]

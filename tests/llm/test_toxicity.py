@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunloom.llm.frames import share
 from sunloom.llm.jobs import read_table, score_toxicity
 from sunloom.llm.toxicity import TrainingSettings, train_toxicity
-from sunloom.llm.toxicity_features import ALL_FOLDS, FEATURES, Mark, dense_features
+from sunloom.llm.toxicity_features import ALL_FOLDS, FEATURES, Mark, dense_features, lexicon_terms
 from sunloom.session import small_table
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import frame, plan_of, sample_dir, tuples
@@ -59,6 +59,13 @@ def test_features_worked_out_by_hand(spark):
     assert empty == {} and features(0)[1] == {"n_words": 3}
 
 
+def test_terms_are_distinct_plain_words_and_their_stems(spark):
+    texts = [" Loooser, l0ser\N{NO-BREAK SPACE}LOSER! ", "aa a ÉÉÉtés", "12 ?! 😀😀😀", "", None]
+    table = documents(spark, enumerate(texts)).coalesce(1)
+    found = dict(table.select("doc_id", F.sort_array(lexicon_terms(F.col("text")))).collect())
+    assert found == {0: ["loser", "loser-"], 1: ["a", "a-", "aa", "aa-", "étés", "étés-"], 2: [], 3: [], 4: []}
+
+
 def test_unlisted_insults_are_learnt_despite_nulls_repeats_and_other_columns(spark):
     rows = [(n, " ".join(prose(n, 20 + n % 30) + ["zorp", "blarg"] * (n % 4 == 0))) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (None, 1), (1, None), (999, 1), (500, 0)]
