@@ -13,6 +13,8 @@ from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
 LINK_SCHEMA = "node long, parent long"
 # The links that a task holds in memory before it contracts them.
 HELD_LINKS = 500_000
+# Up to this many hooks, about 32 MB as a hash table, are broadcast. More are joined by a salted shuffle.
+BROADCAST_HOOKS = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,15 +28,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = checkpoint(links.select("node", "parent").distinct().mapInArrow(_contract_batches, LINK_SCHEMA))
         ends = links.unionByName(links.select(F.col("parent").alias("node")), allowMissingColumns=True)
         nodes = ends.groupBy("node").agg(F.min("parent").alias("hook"), F.count("*").alias("degree"))
-        hooks, found = checkpoint_and_measure(nodes.where("hook IS NOT NULL"), n_open=F.count_if(F.col("degree") > 1))
+        hooks, found = checkpoint_and_measure(
+            nodes.where("hook IS NOT NULL"), n_hooks=F.count("*"), n_open=F.count_if(F.col("degree") > 1)
+        )
         if not found["n_open"]:
             return links
-        links = _move_up(links, hooks.select("node", "hook"))
+        links = _move_up(links, hooks.select("node", "hook"), found["n_hooks"])
 
 
-def _move_up(links: DataFrame, hooks: DataFrame) -> DataFrame:
-    hooked = checkpoint(salted_join(links, hooks, ["node"]))
-    both = salted_join(hooked, hooks.toDF("parent", "parents_hook"), ["parent"], "left")
+def _move_up(links: DataFrame, hooks: DataFrame, n_hooks: int) -> DataFrame:
+    of_parents = hooks.toDF("parent", "parents_hook")
+    if n_hooks <= BROADCAST_HOOKS:
+        both = links.join(F.broadcast(hooks), "node").join(F.broadcast(of_parents), "parent", "left")
+    else:
+        both = salted_join(checkpoint(salted_join(links, hooks, ["node"])), of_parents, ["parent"], "left")
     return both.select(
         F.when(F.col("hook") == F.col("parent"), F.col("node")).otherwise(F.col("hook")).alias("node"),
         F.coalesce("parents_hook", "parent").alias("parent"),
