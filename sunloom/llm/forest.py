@@ -47,6 +47,10 @@ class Forest:
         """Leaves are numbered through the whole forest, this many for each tree in turn."""
         return self.thresholds.shape[1]
 
+    def first(self, n_trees: int) -> "Forest":
+        """The forest of the first trees. Their leaves keep their numbers."""
+        return Forest(self.normals[:n_trees], self.thresholds[:n_trees], self.radius)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
         points, leaves = _lift(vectors, self.radius), []

@@ -6,6 +6,8 @@ leaf, where candidates are reranked by their exact inner products.
 
 How many leaves are enough depends on the data, so it is measured: some queries are answered by brute
 force first, and all then visit as many leaves as it took to find the wanted share of those answers.
+A further tree spares visits, but shuffles every vector once more. The same measurement tells how many
+trees move the fewest rows, and only those are used.
 """
 
 import logging
@@ -39,6 +41,9 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 # The cost is the negated score, so that ascending order puts the nearest first and ties by id.
 _CANDIDATES = "query_id long, nearest array<struct<cost: double, vec_id: long>>"
 
+# A query, and the matrix of its true neighbours.
+Answer = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -46,6 +51,7 @@ class SearchSettings:
 
     Trees are made deep enough for ``leaf_rows`` vectors a leaf, as far as ``sample_rows`` allows. Only
     that sample and the ``probe_queries`` on which recall is measured are ever held in one place.
+    The search uses all ``n_trees``, or half or a quarter of them and so on, down to two.
     """
 
     n_trees: int = 8
@@ -84,9 +90,10 @@ def nearest_neighbours(
     depth = max(_MIN_DEPTH, math.ceil(math.log2(n_leaves)))
     forest = Forest.grow(_matrix(sample["embedding"], width), stored["radius"], settings.n_trees, depth, settings.seed)
 
-    index = _Index(entries, stored["n"], forest, width, k)
     probes = bounded_sample(queries, "vec_id", asked["n"], settings.probe_queries, settings.seed).toArrow()
-    best = index.search(queries, index.leaves_for_recall(probes, settings.recall))
+    answers = _true_neighbours(entries, stored["n"], probes, width, k)
+    forest, n_leaves = cheapest_search(forest, answers, settings.recall, asked["n"] / stored["n"])
+    best = _Index(entries, stored["n"], forest, width, k).search(queries, n_leaves)
     ranked = best.select("query_id", F.posexplode("nearest").alias("place", "found"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "0D - found.cost AS score")
 
@@ -106,6 +113,46 @@ def _contenders(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
+def _true_neighbours(entries: DataFrame, n_entries: int, probes: pa.Table, width: int, k: int) -> list[Answer]:
+    """Answer a few queries by brute force, in one pass over the vectors."""
+    shared_probes = share(entries.sparkSession, probes)
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_rerank(shared_probes.value, batch, width, k) for batch in batches)
+
+    lists = entries.mapInArrow(brute_force, _CANDIDATES)
+    truth = _merge(lists, k, n_entries / TILE_ROWS, 1).select("query_id", F.inline("nearest"))
+    found = entries.join(F.broadcast(truth), "vec_id").select("query_id", "embedding").toArrow()
+    neighbours, asked_by = _matrix(found["embedding"], width), found["query_id"].to_numpy()
+    asked = zip(probes["vec_id"].to_numpy(), _matrix(probes["embedding"], width))
+    return [(query, neighbours[asked_by == query_id]) for query_id, query in asked]
+
+
+def cheapest_search(
+    forest: Forest, answers: list[Answer], recall: float, queries_per_vector: float
+) -> tuple[Forest, int]:
+    """The trees to use and the leaves to visit that reach the recall on these answers with the least shuffle."""
+    halved = (forest.n_trees >> times for times in range(max(1, forest.n_trees.bit_length() - 1)))
+    visits = {n_trees: _leaves_for_recall(forest.first(n_trees), answers, recall) for n_trees in halved}
+    # A visit moves two rows: the query to the leaf, and its best candidates back.
+    n_trees = min(visits, key=lambda n: n + 2 * queries_per_vector * visits[n])
+    log.info("%d trees and %d leaves reach a recall of %g on the probes", n_trees, visits[n_trees], recall)
+    return forest.first(n_trees), visits[n_trees]
+
+
+def _leaves_for_recall(forest: Forest, answers: list[Answer], recall: float) -> int:
+    """How many leaves each of these queries must visit, for that share of their true neighbours to be met."""
+    met_at = []
+    for query, neighbours in answers:
+        unmet = forest.leaves_of(neighbours)
+        for n_visited, leaf in enumerate(forest.search(query), 1):
+            met = (unmet == leaf).any(axis=1)
+            met_at += [n_visited] * met.sum()
+            if not len(unmet := unmet[~met]):
+                break
+    return int(np.quantile(met_at or [1], recall, method="higher"))
+
+
 class _Index:
     """The vectors to search, with the forest that files them."""
 
@@ -114,31 +161,6 @@ class _Index:
         self.spark = entries.sparkSession
         self._shared_forest = share(self.spark, forest)
 
-    def leaves_for_recall(self, probes: pa.Table, recall: float) -> int:
-        """How many leaves each of these queries must visit, for that share of their true neighbours to be met."""
-        k, width, shared_probes = self.k, self.width, share(self.spark, probes)
-
-        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_rerank(shared_probes.value, batch, width, k) for batch in batches)
-
-        lists = self.entries.mapInArrow(brute_force, _CANDIDATES)
-        truth = _merge(lists, k, self.n_entries / TILE_ROWS, 1).select("query_id", F.inline("nearest"))
-        homes = self.entries.join(F.broadcast(truth), "vec_id").select("query_id", "embedding").toArrow()
-        leaves, asked_by = self.forest.leaves_of(_matrix(homes["embedding"], width)), homes["query_id"].to_numpy()
-
-        met_at = []
-        for query_id, query in zip(probes["vec_id"].to_numpy(), _matrix(probes["embedding"], width)):
-            unmet = leaves[asked_by == query_id]
-            for n_visited, leaf in enumerate(self.forest.search(query), 1):
-                met = (unmet == leaf).any(axis=1)
-                met_at += [n_visited] * met.sum()
-                if not len(unmet := unmet[~met]):
-                    break
-        met_at = np.array(met_at or [1])
-        enough = int(np.quantile(met_at, recall, method="higher"))
-        log.info("%d leaves give a recall of %.3f on %d queries", enough, np.mean(met_at <= enough), len(probes))
-        return enough
-
     def search(self, queries: DataFrame, n_leaves: int) -> DataFrame:
         """The best candidates of each query within its first ``n_leaves`` leaves."""
         filed = checkpoint(self.entries.withColumn("leaves", self._home_leaves()))

@@ -8,7 +8,7 @@ import pytest
 from sunloom.llm import neighbours
 from sunloom.llm.forest import Forest
 from sunloom.llm.jobs import search_embeddings
-from sunloom.llm.neighbours import SearchSettings, nearest_neighbours
+from sunloom.llm.neighbours import SearchSettings, cheapest_search, nearest_neighbours
 from sunloom.session import small_table
 from tests.llm.corpora import sample_rows, with_clashing
 from tests.support import sample_dir, tuples
@@ -57,6 +57,19 @@ def test_the_queue_yields_every_leaf_once_starting_with_the_querys_own():
     assert visited[:3] == list(homes[0]) and sorted(visited) == list(range(48))
 
 
+def test_few_queries_get_few_trees_and_more_leaves_for_the_same_recall():
+    points = np.random.default_rng(2).normal(size=(4_096, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = Forest.grow(points, 1.0, n_trees=8, depth=7, seed=0)
+    answers = [(query, points[np.argsort(points @ query)[-6:-1]]) for query in points[:60]]
+    (small, many), (large, few) = plans = [cheapest_search(forest, answers, 0.9, load) for load in (0.001, 100)]
+    assert 2 == small.n_trees < large.n_trees and few < many
+    for trees, n_leaves in plans:
+        met = [np.isin(trees.leaves_of(near), list(trees.search(query))[:n_leaves]) for query, near in answers]
+        assert np.any(met, axis=2).mean() >= 0.9
+    assert cheapest_search(forest.first(1), answers, 0.9, 1)[0].n_trees == 1
+
+
 def test_unusable_vectors_ties_repeated_rows_and_other_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(1, [1, 0]), (1, [1, 0]), (3, [2, 5]), (2, [2]), (4, [0, 1]), (None, [9, 9]), *enumerate(unusable, 10)]
