@@ -128,15 +128,18 @@ def _search_chunk(texts: pa.Array, pattern_sets: list[PatternSet], item_ids: lis
 
 
 def _merge_ranges(ranges: Column) -> Column:
-    """The same words as sorted ranges that neither overlap nor touch."""
+    """The same words as sorted ranges that neither overlap nor touch.
 
-    def add(merged: Column, new: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, new.end))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(new.start <= last.end, joined).otherwise(F.array_append(merged, new))
+    With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it.
+    """
+
+    def pair(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    return F.aggregate(F.sort_array(ranges), F.slice(ranges, 1, 0), add)
+    ends_before = F.array_prepend(F.sort_array(ranges["end"]), F.lit(None).cast("long"))
+    steps = F.zip_with(F.sort_array(ranges["start"]), ends_before, pair)
+    gaps = F.filter(steps, lambda step: F.coalesce(step.start > step.end, F.lit(True)))
+    return F.zip_with(F.array_compact(gaps["start"]), F.array_compact(gaps["end"]), pair)
 
 
 def _total_length(ranges: Column) -> Column:

@@ -94,3 +94,9 @@ def test_the_job_matches_its_sql_in_one_search_without_a_shuffle(spark):
     expected = run_sql(sample_dir("sf0.001"), job_sql("decontaminate"))
     assert_same_rows(result, expected)
     assert expected.contaminated.any()
+
+
+def test_a_text_with_very_many_nested_and_touching_hits(spark):
+    items = small_table(spark, [("1", "a b c"), ("2", "b"), ("3", "d e")], "item_id string, text string")
+    found = find_contamination(documents(spark, [(1, "a b c d e gap " * 30_000)]), items).first()
+    assert found.hits == [(6 * n, 6 * n + 5) for n in range(30_000)] and found.n_hit == 150_000
