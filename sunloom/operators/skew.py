@@ -54,8 +54,12 @@ def split_by_group_size(
 
 
 def scatter_key(rows: DataFrame) -> Column:
-    """A number that spreads a group, with exact copies going by their partition. A task retry repeats it."""
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    """A number that spreads a group, with exact copies going by their partition. A task retry repeats it.
+
+    Columns that hold maps or variants take no part, as Spark cannot hash them.
+    """
+    names = (name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name}`" for name in names), F.spark_partition_id())
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -184,6 +184,14 @@ def test_attach_spreads_a_hot_key_when_it_cannot_broadcast(spark, at_scale):
     assert frame(joined.withColumn("task", F.spark_partition_id()))["task"].value_counts().max() < 1_500
 
 
+def test_a_salted_join_carries_maps_variants_and_dotted_names(spark, at_scale):
+    rows = spark.range(100).selectExpr("0L AS k", "id AS `a.b`", "map('n', id) AS headers", "parse_json('1') AS meta")
+    joined = skew.salted_join(rows, spark.range(1).selectExpr("id AS k", "7 AS v"), ["k"])
+    assert joined.columns == [*rows.columns, "v"]
+    carried = joined.selectExpr("`a.b` AS id", "headers.n AS n", "int(meta) AS meta", "v")
+    assert tuples(carried) == [(n, n, 1, 7) for n in range(100)]
+
+
 def test_nearest_site_is_exact_without_pairing_everything(spark):
     chance = np.random.default_rng(5)
     sites = np.vstack([chance.normal([46, 2], 2, (1_500, 2)), chance.normal([46, 2], 0.01, (500, 2)), [[0, 179.9]]])
