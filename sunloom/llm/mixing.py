@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
-from sunloom.llm.frames import offsets_in_hash_order, or_empty, unused_name
+from sunloom.llm.frames import offsets_in_hash_order, unused_name
 from sunloom.operators.skew import attach
 from sunloom.storage.workspace import checkpoint
 
@@ -46,8 +46,8 @@ class Recipe:
 
     @property
     def path(self) -> Column:
-        """A row's leaf. A null name counts as the empty name."""
-        return F.array(*map(or_empty, self.levels))
+        """A row's leaf. Numbers count by their text, and a null name as the empty name."""
+        return F.array(*(F.coalesce(F.col(level).cast("string"), F.lit("")) for level in self.levels))
 
     def weight(self, path: Column, depth: int) -> Column:
         """The weight of the node with this path of ``depth`` names."""

@@ -72,3 +72,9 @@ def test_nulls_long_texts_repeated_rows_and_other_columns(spark):
     assert mix_documents(table.limit(0), recipe).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         Recipe({("web",): -1})
+
+
+def test_sources_may_be_numbered(spark):
+    table = small_table(spark, [(1, 7, "a b c d"), (2, None, "e f g h")], "doc_id long, source int, text string")
+    reads = plan_mixture(table, Recipe({("7",): 3}, total_tokens=4, levels=["source"]))
+    assert tuples(reads, "doc_id", "path", "tokens_taken") == [(1, ["7"], 3), (2, [""], 1)]
