@@ -63,15 +63,26 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
-    """The text with one mask in place of each run of overlapping spans."""
-
-    def cover(done: Column, span: Column) -> Column:
-        passed = F.concat(F.substring(text, done.end + 1, span.start - done.end), F.lit(mask))
-        kept = F.concat(done.kept, F.when(span.start >= done.end, passed).otherwise(""))
-        return F.struct(kept.alias("kept"), F.greatest(done.end, span.end).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("end"))
-    return F.aggregate(secrets, nothing, cover, lambda done: F.concat(done.kept, F.substr(text, done.end + 1)))
+    """The text with one mask in place of each run of overlapping spans. A null text stays null."""
+
+    def cover(text: str | None, spans: list[dict] | None) -> str | None:
+        if not text or not spans:
+            return text
+        pieces, reached = [], 0
+        for span in spans:
+            if span["start"] >= reached:
+                pieces += [text[reached : span["start"]], mask]
+            reached = max(reached, span["end"])
+        return "".join([*pieces, text[reached:]])
+
+    def cover_chunk(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(cover, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    @F.arrow_udf("string")
+    def redact_secrets(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return in_chunks(cover_chunk, texts, spans)
+
+    return redact_secrets(text, secrets)
 
 
 def scan_text(text: str) -> list[Span]:

@@ -136,3 +136,9 @@ def test_redaction_nulls_long_texts_repeated_rows_and_other_columns(spark):
         (None, ["rsa_key"], f"{filler} [SECRET]"),
     ]
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_dump_of_very_many_secrets_is_redacted_whole(spark):
+    # The password is made up for the test.
+    found = find_secrets(documents(spark, [(1, "é password=hunter22\n" * 200_000)]))
+    assert found.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "é password=[SECRET]\n" * 200_000
