@@ -5,17 +5,19 @@ model works in any language that they cover. A lexicon flatters the very rows it
 Each training row is therefore described by the lexicon of the other folds.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.llm.frames import bounded_sample, or_empty, share, unused_name
 from sunloom.llm.toxicity_features import ALL_FOLDS, FOLDS, Mark, dense_features, lexicon_terms
+from sunloom.storage.files import Folder, replace_folder
 from sunloom.storage.workspace import checkpoint
 
 TOXIC_FROM = 0.7
@@ -26,6 +28,7 @@ _SUSPECT_EVIDENCE, _SURE_EVIDENCE = 4.0, 9.0
 _SUSPECT_LIFT, _SURE_LIFT = 0.5, 0.85
 _CALIBRATION_FOLD = 0
 _ROWS_PER_TASK = 10_000
+_DESCRIPTION = "model.json"
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,28 @@ class ToxicityModel:
         chance = unused_name(documents, "_chance")
         return self.score(documents, chance).where(F.col(chance) < threshold).drop(chance)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder, in place of an earlier one, so that later crawls are judged alike."""
+
+        def write(path: str) -> None:
+            if self.trees is not None:
+                self.trees.save(f"{path}/trees")
+                self.calibration.save(f"{path}/calibration")
+            description = {"base_rate": self.base_rate, "lexicon": self.lexicon}
+            Folder(spark, path).add_text(_DESCRIPTION, json.dumps(description))
+
+        replace_folder(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model stored in a folder."""
+        home = Folder(spark, folder)
+        parts = json.loads(home.read_text(_DESCRIPTION))
+        if home.has("trees"):
+            parts["trees"] = GBTClassificationModel.load(f"{folder}/trees")
+            parts["calibration"] = IsotonicRegressionModel.load(f"{folder}/calibration")
+        return cls(**parts)
+
 
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sunloom.llm.frames import share
 from sunloom.llm.jobs import read_table, score_toxicity
-from sunloom.llm.toxicity import TrainingSettings, train_toxicity
+from sunloom.llm.toxicity import ToxicityModel, TrainingSettings, train_toxicity
 from sunloom.llm.toxicity_features import ALL_FOLDS, FEATURES, Mark, dense_features, lexicon_terms
 from sunloom.session import small_table
 from tests.llm.corpora import documents, prose, sample_rows
@@ -66,7 +66,7 @@ def test_terms_are_distinct_plain_words_and_their_stems(spark):
     assert found == {0: ["loser", "loser-"], 1: ["a", "a-", "aa", "aa-", "étés", "étés-"], 2: [], 3: [], 4: []}
 
 
-def test_unlisted_insults_are_learnt_despite_nulls_repeats_and_other_columns(spark):
+def test_unlisted_insults_are_learnt_despite_nulls_repeats_and_other_columns(spark, tmp_path):
     rows = [(n, " ".join(prose(n, 20 + n % 30) + ["zorp", "blarg"] * (n % 4 == 0))) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (None, 1), (1, None), (999, 1), (500, 0)]
     table = documents(spark, [*rows, rows[0], (500, None)], "label", "fold")
@@ -80,6 +80,11 @@ def test_unlisted_insults_are_learnt_despite_nulls_repeats_and_other_columns(spa
     assert kept.columns == table.columns and tuples(kept, "doc_id", "score") == [(n, "mine") for n in (1, 2, None)]
     assert model.score(table.limit(0)).isEmpty()
 
+    for stored in (model, ToxicityModel(1.0, {})):
+        stored.save(spark, str(tmp_path / "model"))
+        loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+        assert tuples(loaded.score(table), "doc_id", "score") == tuples(stored.score(table), "doc_id", "score")
+
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_labels_of_one_class_give_a_constant(spark, labels, expected):
