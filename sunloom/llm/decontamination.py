@@ -1,6 +1,7 @@
 """Finding benchmark passages in training documents by Wu-Manber multi-pattern search.
 
-The search tables go to the documents, so the corpus is read once and never shuffled.
+The search tables go to the documents, so the corpus is read once and never shuffled. A window that
+many items share, such as the instruction before each question, is compared once for all of them.
 """
 
 from collections.abc import Iterator
@@ -113,12 +114,14 @@ def _search_chunk(texts: pa.Array, pattern_sets: list[PatternSet], item_ids: lis
     hits, items = [[] for _ in range(len(texts))], [set() for _ in range(len(texts))]
     for patterns in pattern_sets:
         places, matched = patterns.search(words)
-        for row, item in set(zip(words.text_of(places).tolist(), patterns.source.text_of(matched).tolist())):
-            items[row].add(item_ids[item])
-        places = np.unique(places)
-        for run in filter(len, np.split(places, np.flatnonzero(np.diff(places) >= patterns.length) + 1)):
-            row = words.text_of(run[0])
-            hits[row].append((run[0] - words.bounds[row], run[-1] - words.bounds[row] + patterns.length))
+        edges = np.searchsorted(places, words.bounds)
+        for row in np.flatnonzero(np.diff(edges)).tolist():
+            own = slice(edges[row], edges[row + 1])
+            holders = patterns.source.text_of(patterns.copies_of(np.unique(matched[own])))
+            items[row].update(item_ids[item] for item in np.unique(holders).tolist())
+            starts = places[own] - words.bounds[row]
+            runs = np.split(starts, np.flatnonzero(np.diff(starts) > patterns.length) + 1)
+            hits[row] += [(run[0], run[-1] + patterns.length) for run in runs]
     columns = {
         "n_words": pa.array(words.counts),
         "hits": pa.array(hits, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),

@@ -1,7 +1,8 @@
 """Wu-Manber search (1994) for many word sequences of one length, with words as its alphabet."""
 
 from dataclasses import dataclass
-from operator import eq
+from itertools import chain, pairwise, starmap
+from operator import eq, ne
 
 import numpy as np
 import xxhash
@@ -16,7 +17,7 @@ _LANE_WORDS = 256
 
 @dataclass(frozen=True)
 class PatternSet:
-    """Patterns of ``length`` words, each given by the number of its first word in ``source``.
+    """Distinct patterns of ``length`` words. Pattern n starts at ``firsts[bounds[n]:bounds[n + 1]]`` in ``source``.
 
     ``shifts`` tells, by the hash of the last ``block`` words under the cursor, how far the cursor can
     jump without passing a match. Where it says 0, that suffix hash selects a bucket of patterns. The
@@ -29,10 +30,11 @@ class PatternSet:
     shifts: np.ndarray
     keys: np.ndarray
     firsts: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def build(cls, source: Words, firsts: np.ndarray, length: int) -> "PatternSet":
-        """Make the tables for the patterns that start at ``firsts``."""
+        """Make the tables for the patterns that start at ``firsts``. Equal ones become one."""
         block = min(_BLOCK_WORDS, (length + 1) // 2)
         last = length - block
         in_pattern = np.zeros(len(source), bool)
@@ -45,19 +47,28 @@ class PatternSet:
         for offset in range(last + 1):
             shifts[hashes[firsts + offset] % len(shifts)] = last - offset
         keys = _bucket_keys(hashes[firsts + last], hashes[firsts])
-        order = np.argsort(keys)
-        return cls(source, length, block, shifts, keys[order], firsts[order])
+        order = np.lexsort((_block_hashes(source, firsts, length), keys))
+        keys, firsts = keys[order], firsts[order]
+        is_new = starmap(ne, pairwise(chain([None], source.phrases(firsts, length))))
+        distinct = np.flatnonzero(np.fromiter(is_new, bool, len(firsts)))
+        return cls(source, length, block, shifts, keys[distinct], firsts, np.append(distinct, len(firsts)))
 
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence within one of the texts: its first word there, and the pattern's in ``source``."""
+        """Every occurrence within one of the texts, in order: its first word there, and the pattern's number."""
         places, suffixes = self._stops(words)
         keys = _bucket_keys(suffixes, _block_hashes(words, places, self.block))
         begins, ends = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
         stops, entries = count_up(ends - begins)
-        places, patterns = places[stops], self.firsts[begins[stops] + entries]
-        same = map(eq, words.phrases(places, self.length), self.source.phrases(patterns, self.length))
-        confirmed = np.fromiter(same, bool, len(places))
-        return places[confirmed], patterns[confirmed]
+        places, patterns = places[stops], begins[stops] + entries
+        wanted = self.source.phrases(self.firsts[self.bounds[patterns]], self.length)
+        confirmed = np.fromiter(map(eq, words.phrases(places, self.length), wanted), bool, len(places))
+        order = np.argsort(places[confirmed])
+        return places[confirmed][order], patterns[confirmed][order]
+
+    def copies_of(self, patterns: np.ndarray) -> np.ndarray:
+        """Every word of ``source`` at which one of these patterns starts."""
+        owners, copies = count_up(self.bounds[patterns + 1] - self.bounds[patterns])
+        return self.firsts[self.bounds[patterns[owners]] + copies]
 
     def _stops(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The places that the shift table cannot rule out, and the hash of the block that ends each."""

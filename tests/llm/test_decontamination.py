@@ -36,7 +36,8 @@ def test_the_search_finds_every_occurrence_and_none_across_texts(texts, length):
     starts = np.cumsum([0, *map(len, texts)])
     places = [(start + at, phrase) for start, text in zip(starts, texts) for at, phrase in windows(text, length)]
     expected = [(at, first) for at, phrase in places for first, other in windows(source, length) if phrase == other]
-    assert sorted(zip(*patterns.search(as_words(texts)))) == expected
+    found = zip(*patterns.search(as_words(texts)))
+    assert [(at, first) for at, pattern in found for first in patterns.copies_of(np.array([pattern]))] == expected
 
 
 def test_most_places_are_skipped_and_equal_hashes_alone_are_no_match(monkeypatch):
@@ -100,3 +101,14 @@ def test_a_text_with_very_many_nested_and_touching_hits(spark):
     items = small_table(spark, [("1", "a b c"), ("2", "b"), ("3", "d e")], "item_id string, text string")
     found = find_contamination(documents(spark, [(1, "a b c d e gap " * 30_000)]), items).first()
     assert found.hits == [(6 * n, 6 * n + 5) for n in range(30_000)] and found.n_hit == 150_000
+
+
+def test_a_window_that_all_items_share_is_confirmed_once_and_lists_them_all(spark):
+    instruction = prose(0, 13)
+    items = [[*instruction, f"question{n}"] for n in range(5_000)]
+    patterns = PatternSet.build(as_words(items), 14 * np.arange(len(items)), 13)
+    assert list(patterns.search(as_words([instruction * 3]))[0]) == [0, 13, 26]
+
+    benchmark = small_table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_contamination(documents(spark, [(1, " ".join(instruction * 40_000))]), benchmark).first()
+    assert found.hits == [(0, 520_000)] and found.item_ids == sorted(map(str, range(5_000)))
