@@ -5,6 +5,7 @@ is escaped more strictly and tried again. So harmless backslashes and angle brac
 while no text can forge or end a turn. The assembled text is then parsed and compared once more.
 """
 
+import codecs
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -132,8 +133,17 @@ def format_conversations(
 
 
 def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All that lies under a loss mask, unescaped and joined with nothing between."""
-    texts = F.transform(loss_spans, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
+    """All that lies under a loss mask, unescaped and joined with nothing between.
+
+    In UTF-8 every span would be counted out from the start. So the text is encoded once at a fixed width.
+    """
+
+    def cut(encoded: Column, span: Column) -> Column:
+        piece = F.substring(encoded, 4 * span.start + 1, 4 * (span.end - span.start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    texts = F.transform(once, lambda encoded: F.transform(loss_spans, lambda span: cut(encoded, span)))[0]
     return F.array_join(F.transform(texts, template.unescape), "")
 
 

@@ -6,8 +6,9 @@ import re
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from sunloom.llm.chat import ChatTemplate, format_conversations
+from sunloom.llm.chat import ChatTemplate, format_conversations, masked_text
 from sunloom.llm.jobs import audit_chat_format
 from sunloom.session import small_table
 from tests.llm.corpora import with_clashing
@@ -92,3 +93,11 @@ def test_nulls_ties_repeats_and_other_columns(spark):
 def test_markers_that_escapes_could_spell_are_refused(closing):
     with pytest.raises(ValueError, match="markers"):
         ChatTemplate(closing=closing)
+
+
+def test_the_mask_counts_code_points_and_keeps_a_leading_byte_order_mark(spark):
+    texts = ["\N{ZERO WIDTH NO-BREAK SPACE}a", "", "😀é", "\ufffe\0", "### 😀"] * 400
+    rows = [(1, turn, "assistant" if turn % 3 else "user", text) for turn, text in enumerate(texts)]
+    segments = format_conversations(small_table(spark, rows, "conv_id long, turn long, role string, text string"))
+    masked = segments.select(masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"))
+    assert tuples(masked) == [("".join(text for *_, role, text in rows if role == "assistant"),)]
