@@ -109,6 +109,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect every two of these distinct values of ``fingerprint`` that are within the distance.
 
     Pairs exist only inside tasks. What leaves a task is a spanning forest of the pairs it verified.
+    Its postings are in a total order, so a task that runs again emits the same forest.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     postings = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     key = ["mask", F.col("fingerprint").bitwiseAND(F.col("mask")), "tile"]
     tiled = _tile_long_lists(postings.withColumn("bytes", key[1])).select("mask", "tile", "fingerprint")
-    return tiled.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, LINK_SCHEMA)
+    return tiled.repartition(*key).sortWithinPartitions(*key, "fingerprint").mapInArrow(link, LINK_SCHEMA)
 
 
 def _byte_mask(positions: tuple[int, ...]) -> int:

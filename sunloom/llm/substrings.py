@@ -129,6 +129,7 @@ def _compare(texts: DataFrame, choose: Callable, length: int, n_longs: int) -> D
     Tasks first compare the phrases they hold. Only a phrase's first document among those must meet
     the other tasks' ones, in one row with all its ``positions``. The rest is settled and makes one row
     per document. However common a phrase is, its group thus gets one row for every ``HELD_PHRASES``.
+    Texts come in order of their keys, so a task that runs again holds the same phrases together.
     """
     digest_columns = [f"digest_{number}" for number in range(n_longs)]
     digest = xxhash.xxh3_64_digest if n_longs == 1 else xxhash.xxh3_128_digest
@@ -165,7 +166,7 @@ def _compare(texts: DataFrame, choose: Callable, length: int, n_longs: int) -> D
     standing, doc_id = F.col("standing"), F.col("doc_id")
     equal = Window.partitionBy(*digest_columns, F.when(standing == _LATER, doc_id))
     first, last = F.min(doc_id).over(equal), F.max(doc_id).over(equal)
-    return texts.mapInArrow(hash_phrases, schema).withColumns(
+    return texts.sortWithinPartitions(*_KEY).mapInArrow(hash_phrases, schema).withColumns(
         {"is_shared": (standing != _ALONE) | (first < last), "is_later": (standing == _LATER) | (first < doc_id)}
     )
 
