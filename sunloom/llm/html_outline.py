@@ -22,9 +22,11 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # The open elements that a start tag closes without saying so; any block also closes a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
+# Elements and roles that mark the content of a page.
+_CONTENT_ROLES = frozenset(("article", "main"))
 # Elements, and words that start a class, id or role, which mark what is never part of an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 _FURNITURE_NAME = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|global|user|reader|post|article)[-_]?)?"
@@ -71,6 +73,7 @@ class _Element:
     marking: int = UNMARKED
     is_furniture: bool = False
     in_header: bool = False
+    may_wrap: frozenset[str] = _CONTENT_ROLES
     content: list[str] = field(default_factory=list)
 
     @property
@@ -120,8 +123,9 @@ class Outline:
         while tag in _BLOCKS and self._open[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._close()
         parent = self._open[-1]
-        element = _Element(tag, len(self.blocks), parent.marking, parent.is_furniture, parent.in_header)
-        if not parent.is_furniture:
+        inherited = parent.marking, parent.is_furniture, parent.in_header, parent.may_wrap
+        element = _Element(tag, len(self.blocks), *inherited)
+        if element.may_wrap:
             _classify(element, attributes)
         if tag in _BLOCKS or element.is_furniture or element.in_header:
             self._open.append(element)
@@ -153,18 +157,27 @@ class Outline:
 
 
 def _classify(element: _Element, attributes: str) -> None:
-    """Note what an element's tag and attributes say about it. An article's headline counts even in a header."""
+    """Note what an element's tag and attributes say about it. An article's headline counts even in a header.
+
+    Some sites wrap a whole page in a form, or in a class such as "sidebar-left". So a ``main`` element
+    counts inside either, and an ``article`` inside a form. Under a class it may be a comment or a teaser.
+    """
     names = {name.lower(): "".join(value).lower() for name, *value in _NAMES.findall(attributes)}
     is_hidden = _HIDDEN.match(attributes) or "display:none" in names.pop("style", "").replace(" ", "")
     named = None if element.tag in ("html", "body", "main") else _FURNITURE_NAME.search(" ".join(names.values()))
+    roles = element.may_wrap & {element.tag, names.get("role")}
     if element.tag == "header" or (named and named["header"]):
         element.in_header = True
-    elif named or is_hidden or element.tag in _FURNITURE_TAGS:
+    elif is_hidden or element.tag in _FURNITURE_TAGS:
+        element.is_furniture, element.may_wrap = True, frozenset()
+    elif named:
+        element.is_furniture, element.may_wrap = True, frozenset(("main",))
+    elif element.tag == "form":
         element.is_furniture = True
-    elif "article" in (element.tag, names.get("role")):
-        element.marking, element.in_header = IN_ARTICLE, False
-    elif "main" in (element.tag, names.get("role")):
-        element.marking, element.in_header = max(element.marking, IN_MAIN), False
+    elif roles:
+        element.marking = IN_ARTICLE if "article" in roles else max(element.marking, IN_MAIN)
+        element.is_furniture = element.in_header = False
+        element.may_wrap = _CONTENT_ROLES
     if element.tag in _HEADINGS and element.marking != UNMARKED:
         element.in_header = False
 

@@ -86,3 +86,15 @@ def test_nulls_long_pages_and_other_columns(spark):
     assert texts(table) == ["", "", *(f"same\n{n}" for n in range(10)), "\n".join(["line"] * 200_000)]
     nothing = extract_main_text(table.limit(0))
     assert nothing.isEmpty() and nothing.columns == table.columns
+
+
+def test_content_survives_a_form_or_a_layout_class_around_the_whole_page(spark):
+    bodies = [
+        "<form><p>Log in</p><article><p>Story</p><form>Reply</form></article></form>",
+        '<div class="sidebar-left">Links<main><article>Story</article><p>Teaser</main></div>',
+        '<div class="nav-open"><div role="main">Story</div><p>Legal</div>',
+        '<p>Story</p><div class="comments"><form><article>First!</article></form></div>',
+        "<p>Story</p><form><div hidden><main>Draft</main></div><aside><article>Teaser</article></aside></form>",
+    ]
+    pages = small_table(spark, [(None, body) for body in bodies], "url string, html string")
+    assert tuples(extract_main_text(pages), "text") == [("Story",)] * len(bodies)
