@@ -38,14 +38,14 @@ _WORTH_A_LOOK = _ASSIGNED + r"|-----BEGIN |AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_-]{40}
 Span = tuple[str, int, int]
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
+def find_secrets(documents: DataFrame, whole_assignments: bool = False) -> DataFrame:
     """Add ``secrets`` to rows with a ``text``, in place of any column of that name.
 
     It lists (``kind``, ``start``, ``end``) in code points from 0, end excluded, in order of start. Beside
     the ``PATTERN_KINDS``, which come first among equal starts, there are ``signed_token`` and ``rsa_key``,
     ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key`` and ``openssh_key``. These are also found
     inside further layers of base64 or hex. Spans of different kinds may overlap, and that of an
-    assignment covers the value.
+    assignment covers the value; with ``whole_assignments`` it starts at the keyword instead.
 
     Null and empty texts have no secrets, long ones are scanned whole, and repeated rows one by one.
     """
@@ -53,7 +53,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     def scan_chunk(texts: pa.Array) -> pa.Array:
         suspects = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
-        return pa.array((scan_text(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)), spans)
+        pairs = zip(texts, suspects)
+        return pa.array((scan_text(text.as_py(), whole_assignments) if look else [] for text, look in pairs), spans)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan_secrets(texts: pa.Array) -> pa.Array:
@@ -85,10 +86,10 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return redact_secrets(text, secrets)
 
 
-def scan_text(text: str) -> list[Span]:
+def scan_text(text: str, whole_assignments: bool = False) -> list[Span]:
     """The secrets of one text."""
     matched = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_assignments else 1))
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest

@@ -102,7 +102,7 @@ def plain_patterns(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -124,6 +124,15 @@ def test_the_job_matches_the_plain_patterns(spark, tmp_path):
     assert tuples(scan_secrets(spark, str(tmp_path))) == expected
 
 
+def test_the_job_reports_an_assignment_from_its_keyword_but_judges_it_by_its_value(spark, tmp_path):
+    texts = ["😀 Password = 'hunter22'", f"token:{'0a' * 12}", "password=short"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:22", "assign:0:30,hex:6:30", ""]
+    assert tuples(scan_secrets(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(expected)
+    ]
+
+
 def test_redaction_nulls_long_texts_repeated_rows_and_other_columns(spark):
     filler = "a.-----BEGIN X----- " * 50_000 + "z" * 500_000
     overlapping = f"token={KEYS['ec_key'].hex()} and secret: hunter22."
