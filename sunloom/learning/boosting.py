@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees, fitted by MLlib on all training rows as they are."""
+"""Gradient-boosted regression trees, fitted by MLlib on all training rows, merged into weighted cells."""
 
 import json
 import math
@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.numbers import all_finite
+from sunloom.learning.binning import MAX_BINS, WEIGHT, Edges, bin_names, merge_cells, quantile_edges, with_bins
 from sunloom.learning.examples import FEATURES, LABEL
 from sunloom.session import shuffle_partitions
 from sunloom.storage.files import Folder, replace_folder
-from sunloom.storage.workspace import checkpoint
-
-# Split points are quantiles of the training rows, so no feature's scale or range matters.
-MAX_BINS = 256
+from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
 
 _ROWS_PER_TASK = 25_000
 _DESCRIPTION = "model.json"
@@ -37,20 +35,32 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted model. One that had no rows to learn from has no ``trees``, and predicts null."""
+    """A fitted model. One that had no rows to learn from has no ``trees``, and predicts null.
+
+    The trees read the numbers of the bins between ``edges`` or, without those, the features themselves.
+    """
 
     features: tuple[str, ...]
     trees: GBTRegressionModel | None
+    edges: Edges | None = None
 
     def score(self, rows: DataFrame, name: str = "predicted_mw") -> DataFrame:
         """Add the model's output for each row's features; null if one of them is."""
         if self.trees is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        return with_prediction(self.trees, rows, name, self.features)
+        binned, inputs = self._inputs(rows)
+        return with_prediction(self.trees, binned, name, inputs).drop(*bin_names(self.features))
 
     def staged_errors(self, rows: DataFrame) -> list[float]:
-        """The mean squared error on these rows of the first tree, of the first two, and so on."""
-        return self.trees.evaluateEachIteration(rows.select(LABEL, _vector(self.features)), "squared")
+        """The mean squared error on these rows of the first tree, of the first two, and so on; none without rows."""
+        if self.trees is None:
+            return []
+        binned, inputs = self._inputs(rows)
+        cells, found = checkpoint_and_measure(merge_cells(binned, inputs), within=F.sum("scatter") / F.sum(WEIGHT))
+        if found["within"] is None:
+            return []
+        between = self.trees.evaluateEachIteration(cells.select(LABEL, WEIGHT, _vector(inputs)), "squared")
+        return [error + found["within"] for error in between]
 
     def gain_shares(self) -> dict[str, float | None]:
         """Each feature's part of the squared error that all splits remove; None if there are no splits."""
@@ -63,7 +73,7 @@ class BoostedModel:
         def write(path: str) -> None:
             if self.trees is not None:
                 self.trees.save(f"{path}/trees")
-            Folder(spark, path).add_text(_DESCRIPTION, json.dumps({"features": self.features}))
+            Folder(spark, path).add_text(_DESCRIPTION, json.dumps({"features": self.features, "edges": self.edges}))
 
         replace_folder(spark, folder, write)
 
@@ -76,25 +86,38 @@ class BoostedModel:
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         """The model stored in a folder."""
         home = Folder(spark, folder)
-        features = tuple(json.loads(home.read_text(_DESCRIPTION))["features"])
-        return cls(features, GBTRegressionModel.load(f"{folder}/trees") if home.has("trees") else None)
+        description = json.loads(home.read_text(_DESCRIPTION))
+        trees = GBTRegressionModel.load(f"{folder}/trees") if home.has("trees") else None
+        return cls(tuple(description["features"]), trees, description.get("edges"))
+
+    def _inputs(self, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+        """The rows with the columns that the trees read, and their names."""
+        if self.edges is None:
+            return rows, self.features
+        return with_bins(rows, self.features, self.edges), bin_names(self.features)
 
 
 def fit_boosting(rows: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
-    """Fit one model on rows whose features and label are known."""
-    examples = as_examples(rows, settings.features)
-    if examples.isEmpty():
+    """Fit one model on rows whose features and label are known. They are read twice, however many trees grow."""
+    edges, bins = quantile_edges(rows, settings.features), bin_names(settings.features)
+    if not edges:
         return BoostedModel(settings.features, None)
+    cells = merge_cells(with_bins(rows, settings.features, edges), bins).drop("scatter")
+    cells, found = checkpoint_and_measure(cells, n_cells=F.count("*"))
+    spread = cells.repartition(_n_tasks(rows.sparkSession, found["n_cells"]), *bins).sortWithinPartitions(*bins)
+    examples = checkpoint(spread.select(LABEL, WEIGHT, _vector(bins)))
     learner = GBTRegressor(
         labelCol=LABEL,
+        weightCol=WEIGHT,
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         # MLlib's trees fit the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        maxBins=MAX_BINS,
+        # MLlib looks for split points in only maxBins squared rows, and must not miss a bin.
+        maxBins=max(MAX_BINS, math.isqrt(found["n_cells"]) + 1),
         seed=DEFAULT_SEED,
     )
-    return BoostedModel(settings.features, learner.fit(examples))
+    return BoostedModel(settings.features, learner.fit(examples), edges)
 
 
 def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -103,7 +126,7 @@ def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     The layout depends only on the rows' values, so seeded draws don't change with the input's order.
     """
     values = rows.select(*features, LABEL)
-    n_tasks = min(1 + math.ceil(values.count() / _ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    n_tasks = _n_tasks(rows.sparkSession, values.count())
     # Nights make half of all rows equal, so the hour takes part in spreading them.
     spread = rows.repartition(n_tasks, *values.columns, "hour_ts").sortWithinPartitions(*values.columns)
     return checkpoint(spread.select(LABEL, _vector(features)))
@@ -115,5 +138,9 @@ def with_prediction(model: Model, rows: DataFrame, name: str, features: Sequence
     return scored.withColumn(name, F.when(all_finite(features), F.col("prediction"))).drop("features", "prediction")
 
 
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    return min(1 + math.ceil(n_rows / _ROWS_PER_TASK), shuffle_partitions(spark))
+
+
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))).alias("features")

@@ -16,7 +16,8 @@ from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, mean_absolute, root_mean_square
 from sunloom.functions.times import day_number, day_start, week_start
 from sunloom.learning import linear
-from sunloom.learning.boosting import MAX_BINS, Boosting, as_examples, fit_boosting, with_prediction
+from sunloom.learning.binning import MAX_BINS
+from sunloom.learning.boosting import Boosting, as_examples, fit_boosting, with_prediction
 from sunloom.learning.examples import LABEL, complete_history
 from sunloom.measures import GRID
 from sunloom.operators.missing import drop_incomplete

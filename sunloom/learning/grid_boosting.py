@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunloom.learning.boosting import MAX_BINS, Boosting
+from sunloom.learning.binning import MAX_BINS
+from sunloom.learning.boosting import Boosting
 from sunloom.learning.examples import LABEL
 from sunloom.learning.trees import fitted_values
 from sunloom.session import shuffle_partitions

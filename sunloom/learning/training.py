@@ -1,6 +1,7 @@
 """Jobs that train boosted trees on a random four fifths of the hours and test them on the rest."""
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloom.functions.draws import DEFAULT_SEED
-from sunloom.functions.stats import error_metrics, root_mean_square
+from sunloom.functions.stats import error_metrics
 from sunloom.functions.times import hour_label
-from sunloom.learning.boosting import MAX_BINS, BoostedModel, Boosting, fit_boosting
+from sunloom.learning.binning import MAX_BINS
+from sunloom.learning.boosting import BoostedModel, Boosting, fit_boosting
 from sunloom.learning.examples import FEATURES, LABEL, complete_history, is_held_out
 from sunloom.learning.grid_boosting import boost_each_grid
 from sunloom.measures import GRID, GRID_HOUR, MEASURES
@@ -118,8 +120,8 @@ def irradiance_feature_importance(spark: SparkSession, data_dir: str, seed: int
 
     def fit_and_test(features: tuple[str, ...]) -> tuple[BoostedModel, float | None]:
         model = fit_boosting(rows.where("NOT is_test"), Boosting(features=(*features, *map(_tail, features))))
-        error = F.col(LABEL) - F.col("predicted_mw")
-        return model, model.score(rows.where("is_test")).agg(root_mean_square(error)).first()[0]
+        staged = model.staged_errors(rows.where("is_test"))
+        return model, math.sqrt(staged[-1]) if staged else None
 
     models, errors = zip(*run_together(spark, *(partial(fit_and_test, features) for features in subsets)))
     rmse = dict(zip(subsets, errors))
