@@ -1,10 +1,10 @@
 """Bringing irregular readings, stamped ``reading_ts``, to one row per series and UTC hour.
 
-Every step is an aggregation that combines on the map side and has the time in its key, so a dense
-series or a flood of copies is spread over all tasks.
+Readings are dealt out once, to tasks of a bounded size. Those of a dense series are dealt by the hour,
+and a flood of copies is combined on the map side, so either is spread over all tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.times import floor_hour, hour_number, hour_start
 from sunloom.operators.duplicates import collapse_mean
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.skew import attach
+from sunloom.operators.skew import attach, in_bounded_tasks
 from sunloom.storage.workspace import checkpoint_and_measure
 
 
@@ -21,19 +21,40 @@ def with_hour(readings: DataFrame) -> DataFrame:
     return drop_incomplete(readings, ["reading_ts"]).withColumn("hour_ts", floor_hour("reading_ts"))
 
 
+def by_whole_hours(
+    readings: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame], regroup: Sequence[str] = ()
+) -> DataFrame:
+    """Apply a step that groups by at least the keys and ``hour_ts`` to the readings that have them.
+
+    Series that share the first key, such as a grid's regions, stay together if they fit a task. Filling
+    them then needs no further shuffle. Otherwise the hours are dealt by ``regroup``, or else by series.
+    """
+    hourly = [*keys, "hour_ts"]
+    placed = drop_incomplete(with_hour(readings), [*keys, "reading_ts"])
+    return in_bounded_tasks(placed, step, hourly[:1], hourly, regroup=regroup or keys)
+
+
 def hourly_mean(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The plain mean of each hour's ``n_rows`` rows."""
     return collapse_mean(with_hour(readings), [*keys, "hour_ts"], measures)
 
 
-def hourly_mean_of_instants(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def hourly_mean_of_instants(
+    readings: DataFrame, keys: Sequence[str], measures: Sequence[str], regroup: Sequence[str] = ()
+) -> DataFrame:
     """Average per instant and then per hour, so that the hour's ``n_instants`` weigh the same.
 
     An instant that is sent ten times would otherwise dominate the ``n_rows`` rows of its hour.
+    ``regroup`` names the columns that the caller groups by next, if they aren't the keys.
     """
-    instants = collapse_mean(readings, [*keys, "reading_ts"], measures)
+    means = [F.avg(name).alias(name) for name in measures]
     counts = [F.count("*").alias("n_instants"), F.sum("n_rows").alias("n_rows")]
-    return with_hour(instants).groupBy(*keys, "hour_ts").agg(*(F.avg(name).alias(name) for name in measures), *counts)
+
+    def resample(rows: DataFrame) -> DataFrame:
+        instants = rows.groupBy(*keys, "hour_ts", "reading_ts").agg(*means, F.count("*").alias("n_rows"))
+        return instants.groupBy(*keys, "hour_ts").agg(*means, *counts)
+
+    return by_whole_hours(readings, keys, resample, regroup)
 
 
 def in_hours_of(readings: DataFrame, changed: DataFrame, series_hour: Sequence[str]) -> DataFrame:

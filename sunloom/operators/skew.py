@@ -1,11 +1,13 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding keys that hold too many rows for one task, and grouping and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from sunloom.operators.reshape import stack
 from sunloom.session import shuffle_partitions
 from sunloom.storage.workspace import checkpoint_and_measure
 
@@ -14,8 +16,11 @@ SMALL_GROUP_ROWS = 50_000
 BROADCAST_BYTES = 64 * 2**20
 # Any key outside the heaviest thousand holds at most a thousandth of the rows.
 SALTED_KEYS = 1_000
+# A task that groups rows by nearly distinct keys holds them all in memory, and gets about this many.
+ROWS_PER_TASK = 300_000
 
 _BUCKETS_PER_TASK = 16
+_SIZE_BUCKETS = 2**14
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -33,6 +38,42 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
 
 
+def in_bounded_tasks(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], *groupings: Sequence[str], regroup: Sequence[str] = ()
+) -> DataFrame:
+    """Apply a step that needs whole groups, in tasks whose number grows with the rows while their size doesn't.
+
+    Where most keys are distinct, combining on the map side saves nothing and holds a whole split in
+    memory, and tasks sized by compressed bytes get millions of rows. So the rows are counted and dealt
+    out beforehand, by the first of ``groupings`` under which their group fits a task. Any of these must
+    do for the step. Rows that fit under none, such as a flood of copies, do combine on the map side.
+
+    Unless the first grouping takes all rows, the result is dealt again by ``regroup``, for a step that follows.
+    """
+    parts, n_rows, n_cores = [], 0, rows.sparkSession.sparkContext.defaultParallelism
+    for keys in groupings:
+        bucket = F.pmod(F.xxhash64(*keys), _SIZE_BUCKETS)
+        counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+        sizes = dict(zip(counts["bucket"], counts["count"]))
+        n_rows = n_rows or sum(sizes.values())
+        largest = max(ROWS_PER_TASK, _BUCKETS_PER_TASK * n_rows / _SIZE_BUCKETS)
+        hot = [number for number, size in sizes.items() if size > largest]
+        n_fitting = sum(size for size in sizes.values() if size <= largest)
+        n_tasks = max(n_cores, math.ceil(n_fitting / ROWS_PER_TASK))
+        if not hot:
+            parts.append(step(rows.repartition(n_tasks, *keys)))
+            if keys == groupings[0]:
+                return parts[0]
+            break
+        if n_fitting:
+            parts.append(step(rows.where(~bucket.isin(hot)).repartition(n_tasks, *keys)))
+        rows = rows.where(bucket.isin(hot))
+    else:
+        parts.append(step(rows))
+    n_tasks = max(n_cores, math.ceil(n_rows / ROWS_PER_TASK))
+    return stack(parts).repartition(n_tasks, *regroup) if regroup else stack(parts)
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], largest: int | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:

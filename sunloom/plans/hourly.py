@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sunloom.measures import (
     CEILINGS,
+    GRID,
     GRID_HOUR,
     IRRADIANCE,
     MEASURES,
@@ -28,9 +29,8 @@ from sunloom.measures import (
     SOURCE_MEASURES,
 )
 from sunloom.operators.bounds import apply_bounds
-from sunloom.operators.duplicates import collapse_mean
 from sunloom.operators.interpolate import fill_hours
-from sunloom.operators.resample import hourly_mean_of_instants, with_hour
+from sunloom.operators.resample import by_whole_hours, hourly_mean_of_instants
 from sunloom.operators.reshape import stack
 from sunloom.session import run_together
 from sunloom.sources.tables import FEEDS, GENERATION_READINGS, IRRADIANCE_READINGS, REGIONAL_READINGS
@@ -99,9 +99,17 @@ def align_sources(generation: DataFrame, irradiance: DataFrame, regions: DataFra
 def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """``align_sources`` for the three feeds."""
     generation = solar_readings(GENERATION_READINGS.read(spark, data_dir))
-    irradiance = collapse_mean(IRRADIANCE_READINGS.read(spark, data_dir), ["grid_id", "reading_ts"], IRRADIANCE)
-    regions = filled_regions(REGIONAL_READINGS.read(spark, data_dir))
-    return align_sources(with_hour(generation), with_hour(irradiance), regions)
+
+    def plain_means(readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*GRID_HOUR).agg(F.avg(SOLAR).alias(SOLAR))
+
+    sources = run_together(
+        spark,
+        partial(by_whole_hours, generation, GRID, plain_means),
+        partial(hourly_mean_of_instants, IRRADIANCE_READINGS.read(spark, data_dir), GRID, IRRADIANCE),
+        partial(filled_regions, REGIONAL_READINGS.read(spark, data_dir)),
+    )
+    return align_sources(*sources)
 
 
 def join_sources(aligned: DataFrame) -> DataFrame:

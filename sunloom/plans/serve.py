@@ -48,7 +48,8 @@ def run_requested_builds(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def regional_hours() -> DataFrame:
         # Rows without a region add nothing to the totals, but they do show that the grid has an export.
-        return checkpoint(region_hours(REGIONAL.usable(spark, data_dir).fillna("", ["region_name"])))
+        readings = checkpoint(REGIONAL.usable(spark, data_dir).select(*REGIONAL.columns))
+        return checkpoint(region_hours(readings.fillna("", ["region_name"])))
 
     generation, irradiance, regional = run_together(spark, generation_hours, irradiance_hours, regional_hours)
     totals = sum_regions(fill_hours(regional.where("region_name != ''"), REGION, REGION_MEASURES))
