@@ -1,6 +1,7 @@
 """Refilling stored region hours after a change, while opening only the days that it can reach."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from sunloom.functions.times import day_start, utc_day
 from sunloom.measures import GRID, REGION, REGION_HOUR, REGION_MEASURES, doubles
 from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
 from sunloom.operators.reshape import stack
-from sunloom.operators.skew import attach
+from sunloom.operators.skew import attach, in_bounded_tasks
 from sunloom.storage.day_table import Commit, DayTable
 from sunloom.storage.workspace import checkpoint_and_measure
 
@@ -61,7 +62,8 @@ class RegionHistory:
 
     def filled(self) -> DataFrame:
         """The filled hours of the whole history."""
-        return fill_hours(self.hours.read().where(self._is_regional), REGION, REGION_MEASURES)
+        fill = partial(fill_hours, keys=REGION, measures=REGION_MEASURES)
+        return in_bounded_tasks(self.hours.read().where(self._is_regional), fill, GRID, REGION)
 
     def _with_edges(self, days: Sequence[str]) -> DataFrame:
         """All hours of these days, and only the edges of the others."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunloom.operators.resample import in_hours_of, with_hour
+from sunloom.operators.skew import in_bounded_tasks
 from sunloom.storage.day_table import Commit, DayTable
 
 
@@ -30,7 +31,11 @@ class HourlyMeans:
         """Log a batch, once, and bring the hours that it touches up to date."""
         sums = [F.sum(name).alias(name) for name in self._measures]
         counts = [F.count("*").alias("n_rows"), *(F.count(name).alias(f"n_{name}") for name in self._measures)]
-        change = self.log.append(batch.groupBy(*self._instant).agg(*sums, *counts), batch_id)
+
+        def per_instant(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self._instant).agg(*sums, *counts)
+
+        change = self.log.append(in_bounded_tasks(batch, per_instant, ["reading_ts"], self._instant), batch_id)
         self.log.expire()
         logged = self.log.read(change.written_days())
         if self.log.fills_its_days(change):
@@ -40,5 +45,9 @@ class HourlyMeans:
     def _resample(self, logged: DataFrame) -> DataFrame:
         n_rows = F.sum("n_rows").alias("n_rows")
         means = [F.expr(f"try_divide(sum({name}), sum(n_{name})) AS {name}") for name in self._measures]
-        instants = with_hour(logged.groupBy(*self._instant).agg(*means, n_rows)).groupBy(*self.hours.keys)
-        return self._finish(instants.agg(*(F.avg(name).alias(name) for name in self._measures), n_rows))
+
+        def per_hour(rows: DataFrame) -> DataFrame:
+            instants = rows.groupBy(*self._instant, "hour_ts").agg(*means, n_rows).groupBy(*self.hours.keys)
+            return instants.agg(*(F.avg(name).alias(name) for name in self._measures), n_rows)
+
+        return self._finish(in_bounded_tasks(with_hour(logged), per_hour, self.hours.keys))
