@@ -187,7 +187,8 @@ def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_total_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot regions whose consumption is about the sum of the others', and so double the national total."""
     own, rest, largest = F.col(CONSUMPTION), F.col("rest"), F.col("largest")
-    hours = hourly_mean_of_instants(_readings(spark, data_dir), REGION, [CONSUMPTION]).where(own > NEGLIGIBLE)
+    readings = _readings(spark, data_dir)
+    hours = hourly_mean_of_instants(readings, REGION, [CONSUMPTION], regroup=GRID_HOUR).where(own > NEGLIGIBLE)
     same_hour, entry = Window.partitionBy(*GRID_HOUR), F.struct(own, "region_name")
     # Subtracting a huge value from a total that holds it would cancel all the others, so it is kept apart.
     to_others = F.try_divide(own, F.when(entry == largest, rest).otherwise(rest - own + largest[CONSUMPTION]))
