@@ -11,7 +11,6 @@ from sunloom.functions.stats import mean_absolute, root_mean_square
 from sunloom.functions.times import (
     HOUR_SECONDS,
     MICROS_PER_SECOND,
-    floor_hour,
     hour_number,
     hour_start,
     seconds_between,
@@ -20,7 +19,7 @@ from sunloom.functions.times import (
 from sunloom.measures import CONSUMPTION, GRID_DAY, GRID_HOUR, REGION, REGION_MEASURES, SOLAR
 from sunloom.operators.interpolate import fill_hours, interpolate_between
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.resample import hourly_mean_of_instants
+from sunloom.operators.resample import by_whole_hours, hourly_mean_of_instants
 from sunloom.operators.reshape import aggregate_each, known_values
 from sunloom.plans.hourly import filled_regions, region_hours
 from sunloom.sources.tables import REGIONAL_READINGS
@@ -37,18 +36,21 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how much sub-hourly and repeated rows would inflate a plain sum of regional solar."""
-    hours = (
-        _readings(spark, data_dir)
-        .groupBy(*REGION, "reading_ts")
-        .agg(F.count("*").alias("n_rows"), F.sum(SOLAR).alias("raw_sum"), F.avg(SOLAR).alias(SOLAR))
-        .groupBy(*REGION, floor_hour("reading_ts").alias("hour_ts"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_instants"),
-            F.sum("raw_sum").alias("raw_sum"),
-            F.avg(SOLAR).alias(SOLAR),
+
+    def resample(readings: DataFrame) -> DataFrame:
+        return (
+            readings.groupBy(*REGION, "hour_ts", "reading_ts")
+            .agg(F.count("*").alias("n_rows"), F.sum(SOLAR).alias("raw_sum"), F.avg(SOLAR).alias(SOLAR))
+            .groupBy(*REGION, "hour_ts")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.count("*").alias("n_instants"),
+                F.sum("raw_sum").alias("raw_sum"),
+                F.avg(SOLAR).alias(SOLAR),
+            )
         )
-    )
+
+    hours = by_whole_hours(_readings(spark, data_dir), REGION, resample)
     return (
         fill_hours(hours, REGION, [SOLAR])
         .groupBy("grid_id", utc_day("hour_ts").alias("utc_day"))
