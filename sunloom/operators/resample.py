@@ -26,8 +26,8 @@ def by_whole_hours(
 ) -> DataFrame:
     """Apply a step that groups by at least the keys and ``hour_ts`` to the readings that have them.
 
-    Series that share the first key, such as a grid's regions, stay together if they fit a task. Filling
-    them then needs no further shuffle. Otherwise the hours are dealt by ``regroup``, or else by series.
+    Series that share the first key, such as a grid's regions, stay together if they fit a task. The result
+    is dealt by ``regroup``, or else by series, so that filling them runs in bounded tasks too.
     """
     hourly = [*keys, "hour_ts"]
     placed = drop_incomplete(with_hour(readings), [*keys, "reading_ts"])

@@ -48,7 +48,7 @@ def in_bounded_tasks(
     out beforehand, by the first of ``groupings`` under which their group fits a task. Any of these must
     do for the step. Rows that fit under none, such as a flood of copies, do combine on the map side.
 
-    Unless the first grouping takes all rows, the result is dealt again by ``regroup``, for a step that follows.
+    With ``regroup`` the result is dealt again by those columns, which bounds the tasks of a step that follows.
     """
     parts, n_rows, n_cores = [], 0, rows.sparkSession.sparkContext.defaultParallelism
     for keys in groupings:
@@ -62,8 +62,6 @@ def in_bounded_tasks(
         n_tasks = max(n_cores, math.ceil(n_fitting / ROWS_PER_TASK))
         if not hot:
             parts.append(step(rows.repartition(n_tasks, *keys)))
-            if keys == groupings[0]:
-                return parts[0]
             break
         if n_fitting:
             parts.append(step(rows.where(~bucket.isin(hot)).repartition(n_tasks, *keys)))
