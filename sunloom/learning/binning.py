@@ -30,8 +30,18 @@ Edges = Sequence[Sequence[float]]
 
 def quantile_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
     """The upper ends of each feature's bins but the last, from exact counts of all rows. Empty without rows."""
-    values = rows.select(F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
-    counts = checkpoint(values.groupBy("feature", "value").agg(F.count("*").alias("n")))
+    return edges_of_counts(count_values(rows, features))
+
+
+def count_values(rows: DataFrame, features: Sequence[str], blocks: Sequence[str] = ()) -> DataFrame:
+    """How often each feature has each value, within the blocks, like folds or weeks, that make up training sets."""
+    values = rows.select(*blocks, F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
+    return values.groupBy(*blocks, "feature", "value").agg(F.count("*").alias("n"))
+
+
+def edges_of_counts(counted: DataFrame) -> Edges:
+    """The ``quantile_edges`` of the rows in some blocks of ``count_values``, without reading those rows again."""
+    counts = checkpoint(counted.groupBy("feature", "value").agg(F.sum("n").alias("n")))
     ends = [F.expr(f"{rank} * {_RANK_STEPS} DIV total") for rank in ("(running - n)", "(running - 1)")]
     steps = (
         cumulate(counts, ["feature"], "value", "n")

@@ -20,6 +20,8 @@ from sunloom.storage.files import Folder, replace_folder
 from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
 
 _ROWS_PER_TASK = 25_000
+# Every level of every tree starts its tasks anew, and starting a much smaller one costs more than its cells do.
+_CELLS_PER_TASK = 250_000
 _DESCRIPTION = "model.json"
 
 
@@ -97,14 +99,18 @@ class BoostedModel:
         return with_bins(rows, self.features, self.edges), bin_names(self.features)
 
 
-def fit_boosting(rows: DataFrame, settings: Boosting = Boosting()) -> BoostedModel:
-    """Fit one model on rows whose features and label are known. They are read twice, however many trees grow."""
-    edges, bins = quantile_edges(rows, settings.features), bin_names(settings.features)
+def fit_boosting(rows: DataFrame, settings: Boosting = Boosting(), edges: Edges | None = None) -> BoostedModel:
+    """Fit one model on rows whose features and label are known.
+
+    However many trees grow, the rows are read twice, or once if the caller already has their ``edges``.
+    """
+    edges, bins = quantile_edges(rows, settings.features) if edges is None else edges, bin_names(settings.features)
     if not edges:
         return BoostedModel(settings.features, None)
     cells = merge_cells(with_bins(rows, settings.features, edges), bins).drop("scatter")
     cells, found = checkpoint_and_measure(cells, n_cells=F.count("*"))
-    spread = cells.repartition(_n_tasks(rows.sparkSession, found["n_cells"]), *bins).sortWithinPartitions(*bins)
+    n_tasks = _n_tasks(rows.sparkSession, found["n_cells"], _CELLS_PER_TASK)
+    spread = cells.repartition(n_tasks, *bins).sortWithinPartitions(*bins)
     examples = checkpoint(spread.select(LABEL, WEIGHT, _vector(bins)))
     learner = GBTRegressor(
         labelCol=LABEL,
@@ -126,7 +132,7 @@ def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     The layout depends only on the rows' values, so seeded draws don't change with the input's order.
     """
     values = rows.select(*features, LABEL)
-    n_tasks = _n_tasks(rows.sparkSession, values.count())
+    n_tasks = _n_tasks(rows.sparkSession, values.count(), _ROWS_PER_TASK)
     # Nights make half of all rows equal, so the hour takes part in spreading them.
     spread = rows.repartition(n_tasks, *values.columns, "hour_ts").sortWithinPartitions(*values.columns)
     return checkpoint(spread.select(LABEL, _vector(features)))
@@ -138,8 +144,8 @@ def with_prediction(model: Model, rows: DataFrame, name: str, features: Sequence
     return scored.withColumn(name, F.when(all_finite(features), F.col("prediction"))).drop("features", "prediction")
 
 
-def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    return min(1 + math.ceil(n_rows / _ROWS_PER_TASK), shuffle_partitions(spark))
+def _n_tasks(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    return min(1 + math.ceil(n_rows / rows_per_task), shuffle_partitions(spark))
 
 
 def _vector(features: Sequence[str]) -> Column:

@@ -16,9 +16,9 @@ from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.stats import error_metrics, mean_absolute, root_mean_square
 from sunloom.functions.times import day_number, day_start, week_start
 from sunloom.learning import linear
-from sunloom.learning.binning import MAX_BINS
+from sunloom.learning.binning import MAX_BINS, count_values, edges_of_counts
 from sunloom.learning.boosting import Boosting, as_examples, fit_boosting, with_prediction
-from sunloom.learning.examples import LABEL, complete_history
+from sunloom.learning.examples import FEATURES, LABEL, complete_history
 from sunloom.measures import GRID
 from sunloom.operators.missing import drop_incomplete
 from sunloom.operators.periods import Period
@@ -26,6 +26,7 @@ from sunloom.operators.reshape import aggregate_each
 from sunloom.operators.shift import values_around
 from sunloom.session import run_together, small_table
 from sunloom.sources.tables import HOURLY_HISTORY
+from sunloom.storage.workspace import checkpoint
 
 TEST_DAY_INTERVAL = 5
 N_FOLDS = 3
@@ -125,9 +126,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the boosted model and a linear one on each week, trained only on the weeks before it."""
     rows = complete_history(spark, data_dir)
     error = F.col(LABEL) - F.col("predicted_mw")
+    counts = checkpoint(count_values(rows.withColumn("week", week_start("hour_ts")), FEATURES, ["week"]))
 
     def test_week(monday: date, n_train: int, linear_rmse: float) -> tuple:
-        model = fit_boosting(rows.where(F.col("hour_ts") < day_start(F.lit(monday))))
+        edges = edges_of_counts(counts.where(F.col("week") < monday))
+        model = fit_boosting(rows.where(F.col("hour_ts") < day_start(F.lit(monday))), edges=edges)
         week = model.score(Period(monday, monday + timedelta(days=6)).restrict(rows, "hour_ts"))
         scores = week.agg(F.count("*"), mean_absolute(error), root_mean_square(error)).first()
         return monday, n_train, *scores, linear_rmse
