@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -38,6 +38,11 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep every core busy and to give none more than about ``ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def in_bounded_tasks(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], *groupings: Sequence[str], regroup: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def in_bounded_tasks(
 
     With ``regroup`` the result is dealt again by those columns, which bounds the tasks of a step that follows.
     """
-    parts, n_rows, n_cores = [], 0, rows.sparkSession.sparkContext.defaultParallelism
+    parts, n_rows, spark = [], 0, rows.sparkSession
     for keys in groupings:
         bucket = F.pmod(F.xxhash64(*keys), _SIZE_BUCKETS)
         counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
@@ -59,7 +64,7 @@ def in_bounded_tasks(
         largest = max(ROWS_PER_TASK, _BUCKETS_PER_TASK * n_rows / _SIZE_BUCKETS)
         hot = [number for number, size in sizes.items() if size > largest]
         n_fitting = sum(size for size in sizes.values() if size <= largest)
-        n_tasks = max(n_cores, math.ceil(n_fitting / ROWS_PER_TASK))
+        n_tasks = tasks_for(spark, n_fitting)
         if not hot:
             parts.append(step(rows.repartition(n_tasks, *keys)))
             break
@@ -68,7 +73,7 @@ def in_bounded_tasks(
         rows = rows.where(bucket.isin(hot))
     else:
         parts.append(step(rows))
-    n_tasks = max(n_cores, math.ceil(n_rows / ROWS_PER_TASK))
+    n_tasks = tasks_for(spark, n_rows)
     return stack(parts).repartition(n_tasks, *regroup) if regroup else stack(parts)
 
 

@@ -32,6 +32,7 @@ from sunloom.operators.bounds import apply_bounds
 from sunloom.operators.interpolate import fill_hours
 from sunloom.operators.resample import by_whole_hours, hourly_mean_of_instants
 from sunloom.operators.reshape import stack
+from sunloom.operators.skew import tasks_for
 from sunloom.session import run_together
 from sunloom.sources.tables import FEEDS, GENERATION_READINGS, IRRADIANCE_READINGS, REGIONAL_READINGS
 from sunloom.storage.workspace import checkpoint_and_measure, output_folder, save_report
@@ -77,18 +78,24 @@ def _contributions(filled: DataFrame) -> DataFrame:
     return filled.fillna(0.0, list(REGION_MEASURES)).withColumnRenamed(SOLAR, REGIONAL_SOLAR)
 
 
-def align_sources(generation: DataFrame, irradiance: DataFrame, regions: DataFrame) -> DataFrame:
+def align_sources(
+    generation: DataFrame, irradiance: DataFrame, regions: DataFrame, n_tasks: int | None = None
+) -> DataFrame:
     """Every grid and hour that any source has, with the six measures uncleaned and flags ``has_<source>``.
 
     Each input may have many rows per grid and ``hour_ts``: those of generation and irradiance are
     averaged, and the filled regions are summed. Stacking them lets one shuffle do the work of three
     aggregations and a full outer join.
+
+    Inputs that are already hourly gain little from combining on the map side. With ``n_tasks`` they are
+    dealt to that many tasks instead, so the hours that one holds don't depend on the session's partitions.
     """
     sources = {"generation": generation, "irradiance": irradiance, "regional": _contributions(regions)}
     stacked = stack(
         rows.selectExpr(*GRID_HOUR, *SOURCE_MEASURES[source], f"true AS has_{source}")
         for source, rows in sources.items()
     )
+    stacked = stacked.repartition(n_tasks, *GRID_HOUR) if n_tasks else stacked
     return stacked.groupBy(*GRID_HOUR).agg(
         *(F.avg(measure).alias(measure) for measure in (SOLAR, *IRRADIANCE)),
         *(F.sum(measure).alias(measure) for measure in SOURCE_MEASURES["regional"]),
@@ -109,7 +116,8 @@ def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(hourly_mean_of_instants, IRRADIANCE_READINGS.read(spark, data_dir), GRID, IRRADIANCE),
         partial(filled_regions, REGIONAL_READINGS.read(spark, data_dir)),
     )
-    return align_sources(*sources)
+    sizes = run_together(spark, *(feed.read_raw(spark, data_dir).count for feed in FEEDS.values()))
+    return align_sources(*sources, tasks_for(spark, max(sizes)))
 
 
 def join_sources(aligned: DataFrame) -> DataFrame:
