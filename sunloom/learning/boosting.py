@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from sunloom.functions.draws import DEFAULT_SEED
 from sunloom.functions.numbers import all_finite
 from sunloom.learning.binning import MAX_BINS, WEIGHT, Edges, bin_names, merge_cells, quantile_edges, with_bins
 from sunloom.learning.examples import FEATURES, LABEL
-from sunloom.session import shuffle_partitions
+from sunloom.session import run_together, shuffle_partitions
 from sunloom.storage.files import Folder, replace_folder
 from sunloom.storage.workspace import checkpoint, checkpoint_and_measure
 
@@ -104,26 +105,38 @@ def fit_boosting(rows: DataFrame, settings: Boosting = Boosting(), edges: Edges
 
     However many trees grow, the rows are read twice, or once if the caller already has their ``edges``.
     """
-    edges, bins = quantile_edges(rows, settings.features) if edges is None else edges, bin_names(settings.features)
+    (model,) = fit_depths(rows, [settings.max_depth], settings, edges)
+    return model
+
+
+def fit_depths(
+    rows: DataFrame, depths: Sequence[int], settings: Boosting = Boosting(), edges: Edges | None = None
+) -> list[BoostedModel]:
+    """``fit_boosting`` at each of several depths, side by side on cells that are merged only once."""
+    spark, bins = rows.sparkSession, bin_names(settings.features)
+    edges = quantile_edges(rows, settings.features) if edges is None else edges
     if not edges:
-        return BoostedModel(settings.features, None)
+        return [BoostedModel(settings.features, None) for _ in depths]
     cells = merge_cells(with_bins(rows, settings.features, edges), bins).drop("scatter")
     cells, found = checkpoint_and_measure(cells, n_cells=F.count("*"))
-    n_tasks = _n_tasks(rows.sparkSession, found["n_cells"], _CELLS_PER_TASK)
-    spread = cells.repartition(n_tasks, *bins).sortWithinPartitions(*bins)
+    spread = cells.repartition(_n_tasks(spark, found["n_cells"], _CELLS_PER_TASK), *bins).sortWithinPartitions(*bins)
     examples = checkpoint(spread.select(LABEL, WEIGHT, _vector(bins)))
-    learner = GBTRegressor(
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        # MLlib's trees fit the gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        # MLlib looks for split points in only maxBins squared rows, and must not miss a bin.
-        maxBins=max(MAX_BINS, math.isqrt(found["n_cells"]) + 1),
-        seed=DEFAULT_SEED,
-    )
-    return BoostedModel(settings.features, learner.fit(examples), edges)
+
+    def fit(depth: int) -> BoostedModel:
+        learner = GBTRegressor(
+            labelCol=LABEL,
+            weightCol=WEIGHT,
+            maxIter=settings.n_trees,
+            maxDepth=depth,
+            # MLlib's trees fit the gradient of the squared error, which is twice the residual.
+            stepSize=settings.learning_rate / 2,
+            # MLlib looks for split points in only maxBins squared rows, and must not miss a bin.
+            maxBins=max(MAX_BINS, math.isqrt(found["n_cells"]) + 1),
+            seed=DEFAULT_SEED,
+        )
+        return BoostedModel(settings.features, learner.fit(examples), edges)
+
+    return run_together(spark, *(partial(fit, depth) for depth in depths))
 
 
 def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

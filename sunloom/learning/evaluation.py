@@ -17,7 +17,7 @@ from sunloom.functions.stats import error_metrics, mean_absolute, root_mean_squa
 from sunloom.functions.times import day_number, day_start, week_start
 from sunloom.learning import linear
 from sunloom.learning.binning import MAX_BINS, count_values, edges_of_counts
-from sunloom.learning.boosting import Boosting, as_examples, fit_boosting, with_prediction
+from sunloom.learning.boosting import Boosting, as_examples, fit_boosting, fit_depths, with_prediction
 from sunloom.learning.examples import FEATURES, LABEL, complete_history
 from sunloom.measures import GRID
 from sunloom.operators.missing import drop_incomplete
@@ -96,16 +96,19 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_rows = sum(fold.n_rows for fold in folds.values())
     linear_rmse = math.sqrt(_linear_cv_error(list(folds.values())) / n_rows)
+    counts = checkpoint(count_values(rows, FEATURES, ["fold"]))
 
-    def staged_errors(depth: int, fold: int) -> list[float]:
-        model = fit_boosting(rows.where(F.col("fold") != fold), Boosting(max(TRIED_TREES), depth))
-        return [error * folds[fold].n_rows for error in model.staged_errors(rows.where(F.col("fold") == fold))]
+    def staged_errors(fold: int) -> dict[int, list[float]]:
+        is_test = F.col("fold") == fold
+        edges = edges_of_counts(counts.where(~is_test))
+        models = fit_depths(rows.where(~is_test), TRIED_DEPTHS, Boosting(max(TRIED_TREES)), edges)
+        staged = run_together(spark, *(partial(model.staged_errors, rows.where(is_test)) for model in models))
+        return {depth: [error * folds[fold].n_rows for error in own] for depth, own in zip(TRIED_DEPTHS, staged)}
 
-    fits = list(product(TRIED_DEPTHS, folds))
-    errors = dict(zip(fits, run_together(spark, *(partial(staged_errors, *fit) for fit in fits))))
+    errors = run_together(spark, *(partial(staged_errors, fold) for fold in folds))
     # From the simplest to the most elaborate, which is how ties are settled.
     rmse = {
-        (depth, n_trees): math.sqrt(sum(errors[depth, fold][n_trees - 1] for fold in folds) / n_rows)
+        (depth, n_trees): math.sqrt(sum(of_fold[depth][n_trees - 1] for of_fold in errors) / n_rows)
         for n_trees, depth in product(TRIED_TREES, TRIED_DEPTHS)
     }
     best = min(rmse, key=rmse.get)

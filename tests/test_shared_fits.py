@@ -1,5 +1,6 @@
 """What boosted models share, and the tasks that they start. The hours are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
@@ -69,3 +70,16 @@ def test_a_backtest_counts_values_once_and_bins_each_week_by_the_earlier_ones(sp
     rows, week = HOURLY_HISTORY.read(spark, history_dir), f"(unix_seconds(hour_ts) DIV 3600 - 96) DIV {WEEK_HOURS}"
     scored = frame(fit_boosting(rows.where(f"{week} < 2")).score(rows.where(f"{week} = 2")))
     assert weeks[1][1] == pytest.approx(rms(scored.predicted_mw - scored[LABEL]), rel=1e-9)
+
+
+def test_tuning_merges_each_folds_cells_once_for_all_depths(spark, history_dir, examples, countings, monkeypatch):
+    monkeypatch.setattr(evaluation, "TRIED_TREES", (1, 2))
+    results = frame(evaluation.tune_boosting(spark, history_dir)).set_index(["max_depth", "n_trees"])
+    assert (len(examples), len(set(map(id, examples))), len(countings)) == (6, 3, 1)
+
+    rows, errors = HOURLY_HISTORY.read(spark, history_dir), []
+    for fold in range(3):
+        is_test = f"unix_seconds(hour_ts) DIV 86400 % 3 = {fold}"
+        scored = frame(fit_boosting(rows.where(f"NOT ({is_test})"), Boosting(2, 5)).score(rows.where(is_test)))
+        errors.extend(scored.predicted_mw - scored[LABEL])
+    assert results.cv_rmse[5, 2] == pytest.approx(rms(np.array(errors)), rel=1e-9)
