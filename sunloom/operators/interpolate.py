@@ -20,7 +20,9 @@ def interpolate_between(before: Column, after: Column, hour: Column) -> Column:
     return before["value"] + rise * (hour - before["hour"]) / (after["hour"] - before["hour"])
 
 
-def fill_hours(hourly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def fill_hours(
+    hourly: DataFrame, keys: Sequence[str], measures: Sequence[str], within: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Give each series every hour from its own first to its last, and fill each measure.
 
     A missing value between two known ones is interpolated, however long the gap. After the last known
@@ -29,6 +31,7 @@ def fill_hours(hourly: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
     Each row finds its anchors and then emits the hours up to the next row, so the rows are shuffled
     once and never joined against a calendar. The hours of a very long gap come from many tasks.
+    ``within`` limits the emitted hours to those from one ``hour_number`` to another.
     """
     others = [name for name in hourly.columns if name not in (*keys, "hour_ts", *measures)]
     series = Window.partitionBy(*keys).orderBy("_from")
@@ -59,7 +62,7 @@ def fill_hours(hourly: DataFrame, keys: Sequence[str], measures: Sequence[str])
         values.append(on_line.otherwise(before["value"]).alias(name))
         flags.append(is_filled.alias(f"{name}_filled"))
 
-    return expand_range(anchored, "_from", "_until", "_hour").select(
+    return expand_range(anchored, "_from", "_until", "_hour", within).select(
         *keys,
         hour_start(hour).alias("hour_ts"),
         *values,
@@ -111,4 +114,5 @@ def fill_hours_within(spanned: DataFrame, keys: Sequence[str], measures: Sequenc
         .select(*span, F.inline("rows"))
     )
     needed = spanned.where(is_inside).select(*span, "hour_ts", *measures).unionByName(anchors)
-    return fill_hours(needed, span, measures).where(is_inside).select(*keys, "hour_ts", *measures)
+    filled = fill_hours(needed, span, measures, within=(hour_number("from_ts"), hour_number("until_ts")))
+    return filled.where(is_inside).select(*keys, "hour_ts", *measures)

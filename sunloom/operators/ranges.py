@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloom.functions import ColumnOrName, as_column
@@ -11,15 +11,23 @@ from sunloom.session import shuffle_partitions
 _BLOCK = 4_096
 
 
-def expand_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
+def expand_range(
+    rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str, within: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Repeat each row for every integer from ``first`` up to ``last``, given in the column ``name``.
 
     The range is unrolled block by block, so even a span of centuries builds no large array. Its first
     block stays in the row's task, and only further ones are shuffled, to be unrolled by all tasks.
+    ``within`` gives the lowest and highest integer that are wanted; no others are unrolled.
     """
-    first, last = as_column(first), as_column(last)
+    first, last, may_be_long = as_column(first), as_column(last), F.lit(True)
+    if within:
+        lowest, highest = within
+        first, last = F.greatest(first, lowest), F.least(last, highest)
+        # Where narrow limits are constants, this spares computing the rows again in search of further blocks.
+        rows, may_be_long = rows.where(first <= last), highest >= lowest + _BLOCK
     further = F.explode(F.sequence(first + _BLOCK, last, F.lit(_BLOCK)))
-    spread = rows.where(last >= first + _BLOCK).withColumn("_block", further)
+    spread = rows.where(may_be_long & (last >= first + _BLOCK)).withColumn("_block", further)
     # A few small rows stand for millions, so the partitions must not be coalesced.
     spread = spread.repartition(shuffle_partitions(rows.sparkSession), "_block")
     blocks = rows.withColumn("_block", first).unionByName(spread)
