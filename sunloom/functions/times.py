@@ -35,7 +35,14 @@ def parse_utc(text: ColumnOrName) -> Column:
         F.when(rest.rlike("[Z+-]"), "").otherwise("Z"),
     )
     is_iso = text.rlike(rf"^{DATE_PATTERN}[T ]{_CLOCK_PATTERN}{_OFFSET_PATTERN}?\z")
-    return F.when(is_iso, spelled_out.try_cast("timestamp_ltz"))
+    # The two usual forms need not be taken apart and searched for an offset.
+    minutes = rf"^{DATE_PATTERN}[T ]\d\d:\d\d"
+    return (
+        F.when((F.octet_length(text) == _MINUTE_WIDTH) & text.rlike(minutes), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{minutes}:\d\d{_OFFSET_PATTERN}\z"), text)
+        .when(is_iso, spelled_out)
+        .try_cast("timestamp_ltz")
+    )
 
 
 def written_day(text: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from sunloom.measures import REGION, REGION_MEASURES
 from sunloom.operators.interpolate import fill_hours_within
 from sunloom.operators.periods import Period
 from sunloom.operators.resample import with_hour
+from sunloom.operators.skew import tasks_for
 from sunloom.plans.collect import average_sites
 from sunloom.plans.hourly import align_sources, join_and_report, region_hours
 from sunloom.session import run_together
@@ -48,7 +49,8 @@ def build_hourly_dataset(
 
     intake_dir = f"{output_dir}/intake"
     intakes = run_together(spark, *(partial(source.top_up, spark, data_dir, intake_dir) for source in SOURCES))
-    hourly, measures = join_and_report(_align(period, *(intake.accepted for intake in intakes)))
+    n_tasks = tasks_for(spark, max(intake.counts["accepted"] for intake in intakes))
+    hourly, measures = join_and_report(_align(period, *(intake.accepted for intake in intakes), n_tasks))
 
     dataset = dataset_folder(output_dir, period, output_format)
     publish(hourly, dataset, output_format)
@@ -63,7 +65,9 @@ def dataset_folder(output_dir: str, period: Period, output_format: str) -> str:
     return f"{output_dir}/hourly_{period.label}.{output_format}"
 
 
-def _align(period: Period, generation: DataFrame, site_readings: DataFrame, regional: DataFrame) -> DataFrame:
+def _align(
+    period: Period, generation: DataFrame, site_readings: DataFrame, regional: DataFrame, n_tasks: int
+) -> DataFrame:
     first_hour, end = (day_start(F.lit(day)) for day in (period.first_day, period.last_day))
     spanned = region_hours(regional).withColumns({"from_ts": first_hour, "until_ts": add_hours(end, 23)})
     return align_sources(
@@ -71,4 +75,5 @@ def _align(period: Period, generation: DataFrame, site_readings: DataFrame, regi
         with_hour(average_sites(period.restrict(site_readings, "reading_ts"))),
         # Readings outside the period still anchor interpolation, but only the period is filled.
         fill_hours_within(spanned, REGION, REGION_MEASURES),
+        n_tasks,
     )

@@ -97,13 +97,14 @@ class LandedSource:
 
         landed = read_landed(spark, data_dir, self.table, staging_dir=output_folder(spark, self.table.name), only=new)
         observation = Observation()
-        added = self._sort_out(landed, {}).withColumn("batch", F.lit(batch)).observe(observation, *self._tallies())
+        added = self._sort_out(landed, {}).observe(observation, *self._tallies())
         added.write.parquet(f"{folder}/{batch}")
         items = save_table(items, f"{folder}/items")
         if new is None:
             return self._report(spark.read.schema(added.schema).parquet(f"{folder}/{batch}"), observation.get, folder)
         batches = {batch, *items.agg(F.collect_set("batch")).first()[0]}
         stored = spark.read.schema(added.schema).parquet(*(f"{folder}/{name}" for name in batches))
+        stored = stored.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS batch")
         current = attach(stored, items.drop("digest"), [item, "batch"])
         return self._report(current, current.agg(*self._tallies()).first().asDict(), folder)
 
