@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sunloom.functions.numbers import all_finite
 from sunloom.functions.times import utc_day
 from sunloom.measures import CEILINGS, CONSUMPTION, GRID_HOUR, MEASURES, SOLAR
+from sunloom.operators import skew
 from sunloom.operators.bounds import apply_bounds
 from sunloom.operators.periods import Period
 from sunloom.plans.hourly import unified_hourly
@@ -107,11 +108,13 @@ def backfill(
     ``should_stop`` is told the share done before each commit. A day that was written but not committed,
     whether because of it or of a crash, is invisible, and the next run writes it afresh.
     """
-    pending = sorted(set(rows.agg(F.collect_set(table.day)).first()[0]) - table.head().days.keys())
+    sizes = dict(rows.where(table.day.isNotNull()).groupBy(table.day).count().collect())
+    pending = sorted(sizes.keys() - table.head().days.keys())
     committed = []
     for days in batched(pending, days_per_write):
         period = Period(date.fromisoformat(days[0]), date.fromisoformat(days[-1]))
-        version = table.stage(period.restrict(rows, table.time_column).where(table.day.isin(*days)))
+        chosen = period.restrict(rows, table.time_column).where(table.day.isin(*days))
+        version = _stage_in_bounded_tasks(table, chosen, sum(sizes[day] for day in days))
         for day in days:
             if should_stop(len(committed) / len(pending)):
                 log.warning("backfill stopped before committing %s", day)
@@ -121,6 +124,15 @@ def backfill(
     return committed
 
 
+def _stage_in_bounded_tasks(table: DayTable, rows: DataFrame, n_rows: int) -> str:
+    """Rebalancing goes by compressed bytes and can leave a task millions of rows to sort, so many are cut by time."""
+    if n_rows <= skew.ROWS_PER_TASK:
+        return table.stage(rows)
+    n_tasks = skew.tasks_for(table.spark, n_rows)
+    pieces = rows.withColumn("_tie", skew.scatter_key(rows)).repartitionByRange(n_tasks, table.time_column, "_tie")
+    return table.stage(pieces, rebalance=False)
+
+
 def resume_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the hourly table by day, stop midway, resume, and total each stored grid and day.
 
