@@ -28,14 +28,19 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     """The rows of keys proven to hold at most one task's fair share, and the other rows if there are any.
 
     Rows are counted per hash bucket rather than per key. That bounds every group from above and
-    shuffles only a few counters per task, however many keys there are.
+    shuffles only a few counters per task, however many keys there are. If the first rows are many, they
+    come dealt by their keys to as many tasks as they need.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), n_tasks * _BUCKETS_PER_TASK)
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(SMALL_GROUP_ROWS, sum(sizes.values()) / n_tasks)
     hot = [number for number, size in sizes.items() if size > fair_share]
-    return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
+    ordinary, others = (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
+    n_ordinary = sum(size for size in sizes.values() if size <= fair_share)
+    if n_ordinary > ROWS_PER_TASK:
+        ordinary = ordinary.repartition(tasks_for(rows.sparkSession, n_ordinary), *keys)
+    return ordinary, others
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
