@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunloom.functions.times import day_start, utc_day
+from sunloom.functions.times import day_start, hour_number, utc_day
 from sunloom.measures import GRID, REGION, REGION_HOUR, REGION_MEASURES, doubles
 from sunloom.operators.interpolate import fill_hours, fill_hours_within, reach_of_changes
 from sunloom.operators.reshape import stack
@@ -62,9 +62,14 @@ class RegionHistory:
 
     def filled(self) -> DataFrame:
         """The filled hours of the whole history."""
-        fill = partial(fill_hours, keys=REGION, measures=REGION_MEASURES)
+        fill = partial(fill_hours, keys=REGION, measures=REGION_MEASURES, within=self._stored_span())
         return in_bounded_tasks(self.hours.read().where(self._is_regional), fill, GRID, REGION)
 
+    def _stored_span(self) -> tuple[Column, Column]:
+        """The first and last hour of the stored days. If no very long gap fits between, none is searched for."""
+        days = F.lit(list(self.hours.head().days)).cast("array<date>")
+        return hour_number(day_start(F.array_min(days))), hour_number(day_start(F.array_max(days))) + 23
+
     def _with_edges(self, days: Sequence[str]) -> DataFrame:
         """All hours of these days, and only the edges of the others."""
         whole = self.hours.read(days).where(self._is_regional).select(*REGION_HOUR, *REGION_MEASURES)

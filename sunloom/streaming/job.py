@@ -48,9 +48,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def table(self, name: str, schema: str, time_column: str, keys: Sequence[str] = ()) -> DayTable:
+    def table(
+        self, name: str, schema: str, time_column: str, keys: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> DayTable:
         """One of the job's tables. Versions that the job has replaced in it expire as it runs."""
-        self._tables.append(DayTable(self.spark, f"{self.output_dir}/{name}", schema, time_column, keys))
+        self._tables.append(DayTable(self.spark, f"{self.output_dir}/{name}", schema, time_column, keys, cluster_by))
         return self._tables[-1]
 
     def start(self, inbox_dir: str, interval: str | None = None, **reader_options) -> StreamingQuery:

@@ -33,7 +33,8 @@ class UnifiedHourlyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        hours = self.table("series_hours", f"hour_ts timestamp, {_COLUMNS}", "hour_ts", [*_SERIES, "hour_ts"])
+        schema = f"hour_ts timestamp, {_COLUMNS}"
+        hours = self.table("series_hours", schema, "hour_ts", [*_SERIES, "hour_ts"], cluster_by=["source"])
         self.means, self.regions = HourlyMeans(hours, _MEASURES), RegionHistory(hours, "source = 'regional'")
         self.hourly = self.table("hourly", HOURLY_HISTORY.schema, "hour_ts", GRID_HOUR)
 
