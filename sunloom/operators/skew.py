compact_regional_series: drop copies within the sorted ranges

Symptom: Compacting the regional feed shuffled many times the bytes that it read.
Evidence: On 3.75 million readings, distinct shuffled 130 MB, the range sort read that twice and then shuffled the same rows again as 148 MB.
Fix: Shuffle once by range and drop copies where the sort puts them side by side; a count of the ids sizes the ranges and combines any flood of copies beforehand.
Effect: at 1 GB of input CPU 591 -> 497 s, shuffle 3.04 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.08 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 75 MB; at 6 GB of input CPU 2803 -> 2131 s, shuffle 18.12 -> 7.74 GB, spill 6.96 -> 0.00 GB, read 3.69 -> 6.43 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 570 -> 562 s, shuffle 2.99 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 75 MB.

@@ -21,6 +21,7 @@ ROWS_PER_TASK = 300_000
 
 _BUCKETS_PER_TASK = 16
 _SIZE_BUCKETS = 2**14
+_ID_BUCKETS = 2**10
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -43,6 +44,22 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     return ordinary, others
 
 
+def combine_floods(rows: DataFrame, row_id: str) -> tuple[DataFrame, int]:
+    """The rows with each flood of exact copies made one row, and how many are left. Other copies may stay.
+
+    Nearly distinct ids fill hash buckets evenly, so only the rows of a bucket that stands out are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64(row_id), _ID_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    largest = sum(sizes.values()) // _ID_BUCKETS + SMALL_GROUP_ROWS
+    hot = [number for number, size in sizes.items() if size > largest]
+    n_ordinary = sum(size for size in sizes.values() if size <= largest)
+    if not hot:
+        return rows, n_ordinary
+    combined, found = checkpoint_and_measure(rows.where(bucket.isin(hot)).distinct(), n_rows=F.count("*"))
+    return stack([rows.where(~bucket.isin(hot)), combined]), n_ordinary + found["n_rows"]
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to keep every core busy and to give none more than about ``ROWS_PER_TASK`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))

@@ -1,12 +1,14 @@
 """Jobs that stop at one stage on the way from raw feeds to the hourly table, and the feed archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunloom.measures import CONSUMPTION, IRRADIANCE, PARK, REGION, REGION_MEASURES, SOLAR
 from sunloom.operators.duplicates import collapse_by_type, collapse_mean, later_occurrences
 from sunloom.operators.missing import drop_incomplete
-from sunloom.operators.skew import attach
+from sunloom.operators.skew import attach, combine_floods, tasks_for
 from sunloom.plans.hourly import filled_regions, region_hours, sum_regions
 from sunloom.sources.tables import IRRADIANCE_READINGS, REGIONAL_READINGS
 from sunloom.storage.workspace import output_folder, save_table
@@ -68,16 +70,30 @@ def compact_regional_series(spark: SparkSession, data_dir: str, output_dir: str
     can skip nearly all of them. Returns each stored reading with its place within its grid.
     """
     folder = f"{output_folder(spark, 'archive', output_dir)}/regional_series"
-    order = [F.asc_nulls_last(name) for name in (*REGION_INSTANT, "reading_id")]
-    archive = (
-        REGIONAL_READINGS.read_raw(spark, data_dir)
-        .distinct()
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("range_no", F.spark_partition_id())
+    readings, n_rows = combine_floods(REGIONAL_READINGS.read_raw(spark, data_dir), "reading_id")
+    archive = _sorted_distinct(readings, [*REGION_INSTANT, "reading_id"], tasks_for(spark, n_rows))
+    stored = save_table(archive.withColumn("range_no", F.spark_partition_id()), folder)
+    return _with_series_positions(stored).select("reading_id", *REGION_INSTANT, "series_pos")
+
+
+def _sorted_distinct(rows: DataFrame, order: Sequence[str], n_ranges: int) -> DataFrame:
+    """The distinct rows in sorted ranges of ``order``, with nulls last.
+
+    Copies share a range and the sort puts them side by side, so dropping them takes no shuffle of its own.
+    """
+    # A window sorts its keys with nulls first. With a flag before each, its sort is also the one that is wanted.
+    flags = {f"_lacks_{name}": F.isnull(name) for name in order}
+    nulls_last = [name for pair in zip(flags, order) for name in pair]
+    others = [name for name in rows.columns if name not in order]
+    copies = Window.partitionBy(*nulls_last, *others).orderBy(order[-1])
+    return (
+        rows.repartitionByRange(n_ranges, *map(F.asc_nulls_last, order))
+        .withColumns(flags)
+        .withColumn("_copy_no", F.row_number().over(copies))
+        .where("_copy_no = 1")
+        .sortWithinPartitions(*nulls_last)
+        .select(*rows.columns)
     )
-    stored = _with_series_positions(save_table(archive, folder))
-    return stored.select("reading_id", *REGION_INSTANT, "series_pos")
 
 
 def _with_series_positions(archive: DataFrame) -> DataFrame:
